@@ -31,6 +31,8 @@ class Backlog:
     """
 
     def __init__(self, table: Table) -> None:
+        if table.ensure(kind=EVENT_ROWS).kind != EVENT_ROWS:
+            raise ValueError(f"a backlog needs a table of event rows, but {table.path} holds {table.kind.name}")
         self.table = table
         self.ledger = table.companion("ledger", LEDGER)
         self._targets = [(quarantine(table), REJECTED_LINES), (table, EVENT_ROWS), (self.ledger, LEDGER)]

@@ -31,8 +31,8 @@ class Scan:
         return cls(prefix, stem and stem[:-1] + bytes([stem[-1] + 1]), pattern)
 
     @classmethod
-    def of_key(cls, key: bytes) -> Scan:
-        return cls(key, key + b"\x00")
+    def of_key(cls, key: bytes, pattern: str | None = None) -> Scan:
+        return cls(key, key + b"\x00", pattern)
 
     @classmethod
     def of_aircraft(cls, table: Table, fleet: str, sn: str) -> Scan:

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 from saltwing.functions.columns import key_hex
 from saltwing.operators import documents, search
 from saltwing.operators.documents import EVENT_MAPPING
+from saltwing.operators.search import RELEVANCE_WEIGHTS
 from saltwing.sources.exports import read_export, read_lines, store_table
 from saltwing.sources.warehouse import Warehouse
 
 FACET_FIELDS = ("sn", "event_name", "event_type", "event_func", "pilot_initiated")
 
-# A word in an event's name says more about it than a word in its diagnostic text.
-RELEVANCE_WEIGHTS = {"event_name": 2.0, "lds_data": 1.0}
-
 
 def index_batch_rebuild(spark: SparkSession, dataset: str) -> DataFrame:
     """Rebuild the search collection from the whole event table, switch it live and return its documents."""

@@ -91,8 +91,13 @@ class Table:
         return self
 
     def ensure(self, layout: Layout = STANDARD_LAYOUT, kind: Kind | None = None) -> Table:
-        """Create the table unless it exists."""
-        return self if self.exists() else self.create(layout, kind)
+        """Create the table unless it exists. An existing one keeps its layout, and its kind if it has one."""
+        if not self.exists():
+            return self.create(layout, kind)
+        commit = self.newest()
+        if kind and not commit.kind:
+            self._advance(commit, kind=kind)
+        return self
 
     def companion(self, name: str, kind: Kind) -> Table:
         """A table that belongs to this one, such as its quarantine."""
