@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from saltwing.cli.command import TABLE, WAREHOUSE, argument, command, named_table
 from saltwing.layout import DEFAULT_REGION_BYTES, Layout
 from saltwing.operators import changes, rekeying
-from saltwing.operators.cells import cell_history
+from saltwing.operators.contents import cell_history
 from saltwing.schema import CHANGE_SCHEMA
 from saltwing.sources.exports import attach_export
 from saltwing.sources.warehouse import Warehouse
@@ -49,7 +49,7 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 
 @command(TABLE, argument("changes", "Parquet files of the change feed"), WAREHOUSE)
 def apply_changes(spark: SparkSession, options: Namespace) -> None:
-    """Merge a batch of puts and deletes into a table of cells."""
+    """Merge a batch of puts and deletes into an event table."""
     changes.apply_changes(spark.read.schema(CHANGE_SCHEMA).parquet(options.changes), named_table(spark, options))
 
 
@@ -63,7 +63,7 @@ def resalt(spark: SparkSession, options: Namespace) -> None:
 
 @command(TABLE, TARGET, WAREHOUSE)
 def migrate(spark: SparkSession, options: Namespace) -> None:
-    """Upsert a text-keyed table into a binary-keyed table of cells without overwriting newer data."""
+    """Upsert a text-keyed table into a binary-keyed event table without overwriting newer data."""
     rekeying.migrate_text_keys(cell_history(named_table(spark, options)), named_table(spark, options, "target"))
 
 

@@ -42,3 +42,18 @@ def key_hex(name: str = "key_hex") -> Column:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def labelled_union(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows of the frames, with a first column `label` that names the frame each came from."""
+    return union_all(frame.select(F.lit(name).alias(label), "*") for name, frame in frames.items())
+
+
+def filled_columns(frame: DataFrame) -> Column:
+    """How many of a frame's columns are not null in a row."""
+    return F.expr(" + ".join(f"int({quoted(name)} IS NOT NULL)" for name in frame.columns) or "0")
+
+
+def quoted(name: str) -> str:
+    """Any name as an SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"

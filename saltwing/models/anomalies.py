@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltwing.functions.columns import record
-from saltwing.operators.events import EXCEEDANCE, is_exceedance, stored_events
+from saltwing.operators.events import graded_events, is_exceedance
 from saltwing.operators.ordering import with_position
 from saltwing.operators.series import points
 from saltwing.schema import AIRCRAFT, OPERATION, SERIES
@@ -45,11 +45,10 @@ def score_operations(chunks: DataFrame, cells: DataFrame) -> DataFrame:
         F.count_if(F.col("trait") == "unusable").alias("signals"),
         F.max(worst).alias("worst"),
     )
-    reported = stored_events(cells, EXCEEDANCE).groupBy(*OPERATION).agg(F.count_if(is_exceedance()).alias("exceedances"))
+    reported = graded_events(cells).groupBy(*OPERATION).agg(F.count_if(is_exceedance()).alias("exceedances"))
     described = scores.join(reported, OPERATION, "left").fillna(0, "exceedances").withColumn("calm", -F.col("score"))
-    return with_position(described, [], ["calm", *OPERATION]).select(
-        "position", *OPERATION, "score", "signals", "worst.top_signal", "worst.top_trait", "worst.top_deviation", "exceedances"
-    )
+    ranked = with_position(described, [], ["calm", *OPERATION])
+    return ranked.select("position", *OPERATION, "score", "signals", "worst.*", "exceedances").drop("size")
 
 
 def _traits(chunks: DataFrame) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saltwing.operators.key_sets import KeySet
 from saltwing.operators.lines import LOAD, event_rows, judge_event_lines
 from saltwing.operators.load_reports import line_tallies
 from saltwing.operators.loading import quarantine, quarantine_rows
 from saltwing.sources.files import Files
-from saltwing.sources.kinds import EVENT_ROWS, REJECTED_LINES, Kind
-from saltwing.sources.tables import Segment, Step, Table
-from saltwing.sources.workspace import cut_lineage
+from saltwing.sources.kinds import CELLS, EVENT_ROWS, REJECTED_LINES, Kind
+from saltwing.sources.snapshots import Segment, Step
+from saltwing.sources.tables import Table
 
 LEDGER = Kind(
     "published loads",
@@ -31,8 +32,8 @@ class Backlog:
     """
 
     def __init__(self, table: Table) -> None:
-        if table.ensure(kind=EVENT_ROWS).kind != EVENT_ROWS:
-            raise ValueError(f"a backlog needs a table of event rows, but {table.path} holds {table.kind.name}")
+        if table.ensure(kind=EVENT_ROWS).kind not in (EVENT_ROWS, CELLS):
+            raise ValueError(f"a backlog needs an event table, but {table.path} holds {table.kind.name}")
         self.table = table
         self.ledger = table.companion("ledger", LEDGER)
         self._targets = [(quarantine(table), REJECTED_LINES), (table, EVENT_ROWS), (self.ledger, LEDGER)]
@@ -49,24 +50,25 @@ class Backlog:
         if self._files.exists(self._note_path(step)):
             return True
         missing = lines.select(*LOAD).distinct().join(self.ledger.read(), LOAD, "left_anti")
-        wave = cut_lineage(missing.orderBy("loaded_at", "fleet").limit(loads_per_wave) if loads_per_wave else missing)
-        if wave.isEmpty():
+        wave = KeySet(missing.orderBy("loaded_at", "fleet").limit(loads_per_wave) if loads_per_wave else missing)
+        if not wave.count:
             return False
-        judged = judge_event_lines(lines.join(wave, LOAD, "left_semi"), self.table.layout.salts)
-        outputs = [quarantine_rows(judged, step), event_rows(judged).drop("lines"), line_tallies(judged, LOAD)]
-        staged = [target.stage(rows, kind).path for (target, kind), rows in zip(self._targets, outputs)]
+        judged = judge_event_lines(wave.select(lines), self.table.layout.salts)
+        winners = event_rows(judged, ranged=True).drop("lines")
+        outputs = [quarantine_rows(judged, step), winners, line_tallies(judged, LOAD)]
+        staged = [target.stage(rows, kind, ranged=True) for (target, kind), rows in zip(self._targets, outputs)]
         self._files.write_json(self._note_path(step), staged)
         return True
 
     def publish_wave(self) -> None:
         """Publish the staged wave. Tables that took it before a stop skip it."""
         step = self._next_step()
-        for (target, kind), path in zip(self._targets, self._files.read_json(self._note_path(step))):
-            target.publish(Segment(path), kind, step)
+        for (target, kind), segment in zip(self._targets, self._files.read_json(self._note_path(step))):
+            target.publish(Segment(*segment), kind, step)
 
     def account(self) -> DataFrame:
         """The ledger, with the number of the table's current rows that each load supplied."""
-        current = self.table.read().groupBy(*LOAD).agg(F.count("*").alias("rows_current"))
+        current = self.table.newest().only(EVENT_ROWS).read().groupBy(*LOAD).agg(F.count("*").alias("rows_current"))
         return self.ledger.read().join(current, LOAD, "left").fillna(0, "rows_current")
 
     def _next_step(self) -> Step:

@@ -5,21 +5,22 @@ Functions that take cells accept any number of versions and copies of each; the
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from saltwing.functions.text import flag, integer
-from saltwing.schema import DEFAULT_FAMILY, EVENT_QUALIFIERS, SERIES_QUALIFIERS
-from saltwing.sources.kinds import BINARY_CELLS, CELLS, EVENT_ROWS, SERIES_ROWS
-from saltwing.sources.tables import Table
+from saltwing.schema import DEFAULT_FAMILY, EVENT_QUALIFIERS
 
 CELL = ["row_key", "family", "qualifier"]
 
+# The 14 event cells of a key form one bundle, and each other cell is a bundle of its own. Aggregating by bundle makes
+# one record of a usual row before any shuffle, while a key with a huge number of qualifiers stays spread over tasks.
+BUNDLE = ["row_key", "other_family", "other_qualifier"]
+
 _CONVERSIONS = {"string": lambda text: text, "int": integer, "boolean": flag}
-_QUALIFIERS_OF_KIND = {EVENT_ROWS.name: EVENT_QUALIFIERS, SERIES_ROWS.name: SERIES_QUALIFIERS}
 
 
 @dataclass(frozen=True)
@@ -68,40 +69,13 @@ def count_event_cells(family: str = DEFAULT_FAMILY) -> Column:
     return F.bit_count(F.shiftright(F.bit_or(bit), 1))
 
 
-def to_cells(
-    rows: DataFrame, qualifiers: Mapping[str, str], family: str = DEFAULT_FAMILY, value_type: str = "string"
-) -> DataFrame:
-    """One cell per row and column in `qualifiers`, versioned by the row's `written_at` or else its `loaded_at`."""
-    version = "written_at" if "written_at" in rows.columns else "loaded_at"
-    pairs = [part for name, qualifier in qualifiers.items() for part in (F.lit(qualifier), F.col(name).cast(value_type))]
-    cell = F.stack(F.lit(len(qualifiers)), *pairs).alias("qualifier", "cell_value")
-    return rows.select("row_key", F.lit(family).alias("family"), F.col(version).alias("written_at"), cell)
-
-
-def table_cells(table: Table, keys_where: Column | None = None, regions: Sequence[int] | None = None) -> DataFrame:
-    """The current cells of a table, whether it holds cells, event rows or series rows."""
-    commit, rows = table.newest(), table.read(keys_where, regions)
-    kind = commit.kind or CELLS
-    if kind in (CELLS, BINARY_CELLS):
-        return rows.select(*CELL, "written_at", "cell_value")
-    if kind.name not in _QUALIFIERS_OF_KIND:
-        raise ValueError(f"the table at {table.path} holds {kind.name}, which have no cells")
-    value_type = "binary" if kind == SERIES_ROWS else "string"
-    return to_cells(rows, _QUALIFIERS_OF_KIND[kind.name], commit.layout.family, value_type)
-
+def current_cells(cells: DataFrame, *bundled_by: str) -> DataFrame:
+    """The latest version of each cell. At equal times the greatest value wins.
 
-def cell_history(table: Table, keys_where: Column | None = None, regions: Sequence[int] | None = None) -> DataFrame:
-    """Like `table_cells`, but older versions may remain where that spares a shuffle that the caller makes anyway."""
-    commit = table.newest()
-    if commit.is_export and commit.kind == CELLS:
-        return table.versions(keys_where).select(*CELL, "written_at", "cell_value")
-    return table_cells(table, keys_where, regions)
-
-
-def current_cells(cells: DataFrame) -> DataFrame:
-    """The latest version of each cell. At equal times the greatest value wins."""
+    Cells that are partitioned by the columns of their bundle need no shuffle if those are named in `bundled_by`.
+    """
     latest = F.max(F.struct("written_at", "cell_value")).alias("latest")
-    return cells.groupBy(*CELL).agg(latest).select(*CELL, "latest.*")
+    return cells.groupBy(*dict.fromkeys([*CELL, *bundled_by])).agg(latest).select(*CELL, "latest.*")
 
 
 def version_counts(cells: DataFrame) -> DataFrame:
@@ -115,17 +89,24 @@ def gather(cells: DataFrame, fields: Sequence[Field], *aggregates: Column) -> Da
 
 
 def gather_counted(cells: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
-    """Like `gather`, with the number of distinct `cells` of each key.
+    """Like `gather`, with the number of distinct `cells` of each key."""
+    bundles = _by_bundle(cells).agg(count_event_cells().alias("cells"), *(field.current() for field in fields))
+    count = F.sum(F.col("cells") + F.col("other_qualifier").isNotNull().cast("int")).alias("cells")
+    return bundles.groupBy("row_key").agg(count, *(F.max(field.name).alias(field.name) for field in fields))
 
-    The event cells of a key collapse into one record before the shuffle. Other cells stay apart until they are
-    distinct, so a key with a huge number of qualifiers is still counted by many tasks.
+
+def bundle_cells(cells: DataFrame) -> DataFrame:
+    """The current cells in one row per `BUNDLE`, as a list `cells` of at most 14.
+
+    Work that depends on the key alone is then done once per bundle, and the key crosses a shuffle once.
     """
-    other = ~is_event_cell()
-    parts = cells.groupBy(
-        "row_key", F.when(other, F.col("family")).alias("_family"), F.when(other, F.col("qualifier")).alias("_other")
-    ).agg(count_event_cells().alias("cells"), *(field.current() for field in fields))
-    count = F.sum(F.col("cells") + F.col("_other").isNotNull().cast("int")).alias("cells")
-    return parts.groupBy("row_key").agg(count, *(F.max(field.name).alias(field.name) for field in fields))
+    version = F.struct("written_at", "cell_value")
+    names = [(F.lit(DEFAULT_FAMILY), F.lit(qualifier)) for qualifier in sorted(EVENT_QUALIFIERS.values())]
+    found = []
+    for family, qualifier in [*names, (F.col("other_family"), F.col("other_qualifier"))]:
+        latest = F.max(F.when((F.col("qualifier") == qualifier) & (F.col("family") == family), version))
+        found.append(latest.withField("family", family).withField("qualifier", qualifier))
+    return _by_bundle(cells).agg(F.array_compact(F.array(*found)).alias("cells"))
 
 
 def wide_event_rows(cells: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame:
@@ -134,3 +115,9 @@ def wide_event_rows(cells: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame
     names = F.sort_array(F.transform(others, lambda cell: F.array_join(cell, ":")))
     fields = [event_field(name, family=family) for name in EVENT_QUALIFIERS]
     return gather(cells, fields, names.alias("other_cells"), F.max("written_at").alias("written_at"))
+
+
+def _by_bundle(cells: DataFrame) -> GroupedData:
+    other = ~is_event_cell()
+    names = {f"other_{name}": F.when(other, F.col(name)) for name in ("family", "qualifier")}
+    return cells.withColumns(names).groupBy(*BUNDLE)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from saltwing.functions.columns import union_all
 from saltwing.operators.cells import CELL
+from saltwing.operators.key_sets import KeySet
 from saltwing.sources.kinds import CELLS
 from saltwing.sources.tables import Table
 
@@ -29,23 +30,28 @@ def effective_changes(changes: DataFrame) -> DataFrame:
 
 
 def apply_changes(changes: DataFrame, table: Table) -> Table:
-    """Publish a batch of changes into a cell table, all at once. Only the cells that change are written.
+    """Publish a batch of changes into an event table, all at once. Only the cells that change are written.
 
     Each cell ends up as its last change left it, unless its row was deleted after that. Cells remember that `seq`,
     and deletions stay as markers until compaction, so batches can be repeated or applied out of order.
     """
     feed = effective_changes(changes).withColumnRenamed("changed_at", "written_at")
-    stored = table.versions().join(feed.select("row_key").distinct(), "row_key", "left_semi").select(*feed.columns)
-    history = union_all([feed.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))])
-    row_deletions = history.where("family IS NULL").groupBy("row_key").agg(F.max("seq").alias("deleted_seq"))
+    stored = KeySet(feed.select("row_key")).narrow(table.newest().taking(CELLS).versions())
+    history = union_all([feed, stored.select(*feed.columns, F.col("seq").alias("applied_seq"))])
     cells = history.groupBy(*CELL).agg(
         F.max("seq").alias("cell_seq"),
         F.max_by("cell_value", "seq").alias("last_value"),
-        F.max(F.when(~F.col("is_new"), F.col("seq"))).alias("applied_seq"),
+        F.max("applied_seq").alias("applied_seq"),
         # The feed's clock decides nothing: a change is versioned no earlier than what it replaces.
         F.max("written_at").alias("written_at"),
     )
-    seq = F.greatest("cell_seq", "deleted_seq")
+    row_deletions = (
+        history.where("family IS NULL")
+        .groupBy("row_key")
+        .agg(F.max("seq").alias("deleted_seq"), (~F.max("seq").eqNullSafe(F.max("applied_seq"))).alias("is_fresh"))
+    )
+    # A deletion that the table has taken before still cancels earlier changes, but spares what was loaded since.
+    seq = F.when(F.col("cell_seq").isNotNull() | F.col("is_fresh"), F.greatest("cell_seq", "deleted_seq"))
     outcome = cells.join(row_deletions, "row_key", "left").where(~seq.eqNullSafe(F.col("applied_seq")))
     value = F.when(seq == F.col("cell_seq"), F.col("last_value"))
     return table.upsert(outcome.withColumns({"cell_value": value, "seq": seq, "origin": F.lit("feed")}), CELLS)

@@ -5,39 +5,23 @@ from __future__ import annotations
 import string
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltwing.functions.columns import union_all
+from saltwing.functions.columns import filled_columns, labelled_union, quoted
 from saltwing.functions.keys import leading_number
-from saltwing.operators.cells import cell_history, gather_counted
-from saltwing.operators.scans import Scan, scan_totals
-from saltwing.schema import EVENT_QUALIFIERS, SERIES_QUALIFIERS
-from saltwing.sources.kinds import BINARY_CELLS, CELLS, EVENT_ROWS, SERIES_ROWS
+from saltwing.operators.contents import table_rows
+from saltwing.operators.scans import Scan, scan_rows, scan_totals
+from saltwing.sources.kinds import CELLS
 from saltwing.sources.tables import Table
 
 # The 100 printable ASCII characters, white space included.
 PRINTABLE_BYTES = sorted(string.printable.encode())
 
-_CELLS_PER_ROW = {EVENT_ROWS.name: len(EVENT_QUALIFIERS), SERIES_ROWS.name: len(SERIES_QUALIFIERS)}
-
-
-def cells_per_row(table: Table, scan: Scan | None = None) -> DataFrame:
-    """The key and number of `cells` of each current row. In a derived table, each non-null value is a cell."""
-    commit = table.newest()
-    kind = commit.kind or CELLS
-    narrowing = (scan.condition(), scan.regions(commit.layout)) if scan else ()
-    if kind in (CELLS, BINARY_CELLS):
-        return gather_counted(cell_history(table, *narrowing))
-    rows = table.read(*narrowing)
-    if kind.name in _CELLS_PER_ROW:
-        return rows.select("row_key", F.lit(_CELLS_PER_ROW[kind.name]).alias("cells"))
-    return rows.select(*kind.keys, _filled_columns(rows.drop(*kind.keys, "region")).alias("cells"))
-
 
 def count_tables(tables: Mapping[str, Table]) -> DataFrame:
     """The rows and cells of each table."""
-    return _per_table(tables, lambda table: scan_totals(cells_per_row(table)))
+    return _per_table(tables, lambda table: scan_totals(table_rows(table)))
 
 
 def count_printable_prefixes(tables: Mapping[str, Table]) -> DataFrame:
@@ -45,7 +29,7 @@ def count_printable_prefixes(tables: Mapping[str, Table]) -> DataFrame:
     printable = Scan(bytes([PRINTABLE_BYTES[0]]), bytes([PRINTABLE_BYTES[-1] + 1]))
 
     def count(table: Table) -> DataFrame:
-        rows = cells_per_row(table, printable).withColumn("first_byte", leading_number(F.col("row_key"), 1))
+        rows = scan_rows(table, printable).withColumn("first_byte", leading_number(F.col("row_key"), 1))
         counts = rows.groupBy("first_byte").agg(F.count("*").alias("row_count"), F.sum("cells").alias("cell_count"))
         return counts.where(F.col("first_byte").isin(PRINTABLE_BYTES))
 
@@ -56,7 +40,7 @@ def count_scan(tables: Mapping[str, Table], scan: Scan) -> DataFrame:
     """For each table: the rows in a scan's range, and the rows and cells that also match its pattern."""
 
     def count(table: Table) -> DataFrame:
-        return cells_per_row(table, Scan(scan.start, scan.stop)).agg(
+        return scan_rows(table, Scan(scan.start, scan.stop)).agg(
             F.count("*").alias("range_rows"),
             F.count_if(scan.matches()).alias("matched_rows"),
             F.coalesce(F.sum(F.when(scan.matches(), F.col("cells"))), F.lit(0)).alias("matched_cells"),
@@ -67,25 +51,19 @@ def count_scan(tables: Mapping[str, Table], scan: Scan) -> DataFrame:
 
 def count_catalog_tables(spark: SparkSession, database: str) -> DataFrame:
     """The rows, columns and non-null values of each table in a database of Spark's catalog."""
-    counts = []
-    for entry in spark.catalog.listTables(database):
-        if not entry.isTemporary:
-            rows = spark.table(f"{_quoted(database)}.{_quoted(entry.name)}")
-            totals = scan_totals(rows.select(_filled_columns(rows).alias("cells")))
-            name, width = F.lit(entry.name).alias("table_name"), F.lit(len(rows.columns)).alias("column_count")
-            counts.append(totals.select(name, "row_count", width, "cell_count"))
-    return union_all(counts)
+
+    def count(name: str) -> DataFrame:
+        rows = spark.table(f"{quoted(database)}.{quoted(name)}")
+        totals = scan_totals(rows.select(filled_columns(rows).alias("cells")))
+        return totals.select("row_count", F.lit(len(rows.columns)).alias("column_count"), "cell_count")
+
+    names = [entry.name for entry in spark.catalog.listTables(database) if not entry.isTemporary]
+    if not names:
+        raise ValueError(f"the database {database} has no tables to count")
+    return labelled_union("table_name", {name: count(name) for name in names})
 
 
 def _per_table(tables: Mapping[str, Table], count: Callable[[Table], DataFrame]) -> DataFrame:
     if not tables:
         raise ValueError("there are no tables to count")
-    return union_all(count(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items())
-
-
-def _filled_columns(rows: DataFrame) -> Column:
-    return F.expr(" + ".join(f"int({_quoted(name)} IS NOT NULL)" for name in rows.columns) or "0")
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+    return labelled_union("table_name", {name: count(table) for name, table in tables.items()})

@@ -11,17 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from saltwing.functions.columns import key_hex, names_where
+from saltwing.functions.columns import key_hex, names_where, union_all
 from saltwing.functions.text import COLLECTION_DATE_PATTERN, DATE_FORMATS, DateFormat, format_instant, parse_date
 from saltwing.layout import STANDARD_LAYOUT, Layout
-from saltwing.operators.cells import Field, cell_history, current_cells, gather
+from saltwing.operators.cells import Field, current_cells, gather
 from saltwing.operators.changes import effective_changes
+from saltwing.operators.contents import column_of, field_values, table_parts
+from saltwing.operators.key_sets import KeySet
 from saltwing.operators.lines import EVENT_LINES
 from saltwing.operators.loading import load_lines
-from saltwing.schema import EVENT_QUALIFIERS
 from saltwing.sources.files import Files
-from saltwing.sources.kinds import EVENT_ROWS, Kind
+from saltwing.sources.kinds import CELLS, EVENT_ROWS, Kind
+from saltwing.sources.snapshots import Part
 from saltwing.sources.tables import Table
+from saltwing.sources.workspace import cut_lineage
 
 # The fields of an event document: name, qualifier of the cell that fills it, and type.
 EVENT_MAPPING = (
@@ -61,10 +64,19 @@ def mapped_fields(*names: str) -> list[Field]:
     return [by_name[name] for name in names]
 
 
+def untyped(mapping: Sequence[Field]) -> list[Field]:
+    """A mapping that leaves every field as text, so that a cell shows even if it does not fit its type."""
+    return [replace(field, type="string") for field in mapping]
+
+
 def is_mapped(mapping: Sequence[Field]) -> Column:
     """Whether some field is filled from a cell."""
-    families = {field.family: [other.qualifier for other in mapping if other.family == field.family] for field in mapping}
-    return reduce(or_, ((F.col("family") == name) & F.col("qualifier").isin(*known) for name, known in families.items()))
+
+    def is_mapped_in(family: str) -> Column:
+        qualifiers = [field.qualifier for field in mapping if field.family == family]
+        return (F.col("family") == family) & F.col("qualifier").isin(qualifiers)
+
+    return reduce(or_, map(is_mapped_in, sorted({field.family for field in mapping})))
 
 
 def documents(cells: DataFrame, mapping: Sequence[Field] = EVENT_MAPPING) -> DataFrame:
@@ -72,14 +84,18 @@ def documents(cells: DataFrame, mapping: Sequence[Field] = EVENT_MAPPING) -> Dat
     return gather(cells.where(is_mapped(mapping)), mapping)
 
 
-def table_documents(table: Table, mapping: Sequence[Field] = EVENT_MAPPING) -> DataFrame:
-    """The documents of a table. Wide event rows are converted in place, without a detour through cells."""
-    commit = table.newest()
-    columns = {(commit.layout.family, qualifier): name for name, qualifier in EVENT_QUALIFIERS.items()}
-    if commit.kind != EVENT_ROWS or any((field.family, field.qualifier) not in columns for field in mapping):
-        return documents(cell_history(table), mapping)
-    typed = (field.convert(F.col(columns[field.family, field.qualifier])).alias(field.name) for field in mapping)
-    return table.read().select("row_key", *typed)
+def stored_documents(parts: Sequence[Part], mapping: Sequence[Field] = EVENT_MAPPING) -> DataFrame:
+    """The documents of an event table's parts. Whole rows are converted in place, without a shuffle."""
+
+    def documents_of(part: Part) -> DataFrame:
+        if part.kind == CELLS:
+            return documents(part.rows, mapping)
+        if part.kind != EVENT_ROWS:
+            raise ValueError(f"{part.kind.name} cannot be indexed")
+        has_mapped_cell = any(column_of(field, part) for field in mapping)
+        return part.rows.where(F.lit(has_mapped_cell)).select("row_key", *field_values(part, mapping))
+
+    return union_all(map(documents_of, parts))
 
 
 def ensure_collection(collection: Table, fields: Sequence[Field], layout: Layout = STANDARD_LAYOUT) -> Table:
@@ -98,7 +114,7 @@ def only_known_fields(docs: DataFrame, kind: Kind) -> DataFrame:
 def rebuild_collection(table: Table, mapping: Sequence[Field], collection: Table) -> Table:
     """Index a whole table beside the live collection, and switch over when that is complete."""
     kind = ensure_collection(collection, mapping, table.layout).kind
-    return collection.switch_to(only_known_fields(table_documents(table, mapping), kind), kind)
+    return collection.switch_to(only_known_fields(stored_documents(table_parts(table), mapping), kind), kind)
 
 
 def load_and_index(lines: DataFrame, table: Table, collection: Table) -> Table:
@@ -130,8 +146,8 @@ def last_changes(changes: DataFrame, mapping: Sequence[Field] = EVENT_MAPPING) -
     )
 
 
-def changed_documents(last: DataFrame, cells: DataFrame, mapping: Sequence[Field] = EVENT_MAPPING) -> DataFrame:
-    """The documents of the rows in `last_changes`, given the cells from before the feed.
+def changed_documents(last: DataFrame, before: DataFrame, mapping: Sequence[Field] = EVENT_MAPPING) -> DataFrame:
+    """The documents of the rows in `last_changes`, given their `untyped` documents from before the feed.
 
     A row that is left without a mapped cell has `deleted` set.
     """
@@ -142,10 +158,9 @@ def changed_documents(last: DataFrame, cells: DataFrame, mapping: Sequence[Field
         survives = change["seq"] == F.greatest(change["seq"], deleted_seq)
         return F.when(survives, change["cell_value"]).when(deleted_seq.isNull(), F.col(field.name)).alias(field.name)
 
-    before = documents(cells, [replace(field, type="string") for field in mapping])
     texts = last.join(before, "row_key", "left").select("row_key", *map(text_of, mapping))
     deleted = F.when(F.coalesce(*(field.name for field in mapping)).isNull(), True).alias("deleted")
-    return texts.select("row_key", *(field.convert(F.col(field.name)).alias(field.name) for field in mapping), deleted)
+    return texts.select("row_key", *_typed(mapping), deleted)
 
 
 def index_drift(indexed: DataFrame, changed: DataFrame, mapping: Sequence[Field] = EVENT_MAPPING) -> DataFrame:
@@ -162,6 +177,13 @@ def index_drift(indexed: DataFrame, changed: DataFrame, mapping: Sequence[Field]
     return compared.select(key_hex("id"), drift.alias("drift"), differing.alias("fields")).where("drift IS NOT NULL")
 
 
+def drift_under_feed(cells: DataFrame, changes: DataFrame, mapping: Sequence[Field] = EVENT_MAPPING) -> DataFrame:
+    """The `index_drift` of a collection that was built from `cells` and has not followed `changes`."""
+    before = cut_lineage(documents(KeySet(changes.select("row_key")).narrow(cells), untyped(mapping)))
+    changed = changed_documents(last_changes(changes, mapping), before, mapping)
+    return index_drift(before.select("row_key", *_typed(mapping)), changed, mapping)
+
+
 def field_quality(cells: DataFrame, mapping: Sequence[Field] = EVENT_MAPPING) -> DataFrame:
     """For each family and qualifier: the field it fills, if any, and how many cells are empty or do not fit it."""
     text = F.col("cell_value")
@@ -198,3 +220,7 @@ def normalise_dates(
         "parsed.format_no",
         format_instant(F.col("parsed.instant"), output_pattern, output_zone).alias("normalised"),
     )
+
+
+def _typed(mapping: Sequence[Field]) -> list[Column]:
+    return [field.convert(F.col(field.name)).alias(field.name) for field in mapping]

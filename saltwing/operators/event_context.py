@@ -7,37 +7,26 @@ stretch of one series and read off running values there, so a crowded operation
 from __future__ import annotations
 
 from collections.abc import Mapping
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saltwing.functions.columns import key_hex, record, slot_of, union_all
-from saltwing.operators.events import EXCEEDANCE, is_exceedance, stored_events
+from saltwing.operators.events import EXCEEDANCE, graded_events, is_exceedance, stored_events
+from saltwing.operators.nearby import Span, points_in_stretches, points_near
 from saltwing.operators.ordering import Running, with_running
 from saltwing.operators.runs import BLOCK_MS
-from saltwing.operators.series import good_points, good_samples
 from saltwing.operators.series_stats import summarise_series
 from saltwing.schema import OPERATION, SERIES
+from saltwing.sources.workspace import cut_lineage
 
 _STATISTICS = {"points": F.sum, "total": F.sum, "low": F.min, "high": F.max}
 
 
-class Span(NamedTuple):
-    """A stretch of time relative to an event, both ends included."""
-
-    from_ms: int
-    to_ms: int
-
-    @property
-    def length_ms(self) -> int:
-        return self.to_ms - self.from_ms + 1
-
-
 def summarise_operations(cells: DataFrame, chunks: DataFrame) -> DataFrame:
     """One row per operation with the counts of its events, series and points, and which of the two kinds it has."""
     events = stored_events(cells, EXCEEDANCE).select(*OPERATION, "eid", "exceedance", "offset_ms")
-    series = summarise_series(chunks).select(*SERIES, "points", "good_points", F.col("last_offset_ms").alias("offset_ms"))
+    series = summarise_series(chunks).selectExpr(*SERIES, "points", "good_points", "last_offset_ms AS offset_ms")
     coverage = F.when(F.count("id") == 0, "events_only").when(F.count("eid") == 0, "series_only").otherwise("both")
     return (
         union_all([events, series])
@@ -56,7 +45,7 @@ def summarise_operations(cells: DataFrame, chunks: DataFrame) -> DataFrame:
 def signals_around_events(cells: DataFrame, chunks: DataFrame, reach_ms: int = 30_000) -> DataFrame:
     """For each event and signal: the good points within `reach_ms`, their extremes, and their means on either side."""
     spans = {"before": Span(-reach_ms, -1), "after": Span(0, reach_ms)}
-    return span_statistics(stored_events(cells), good_points(chunks), spans).select(
+    return with_signal_spans(stored_events(cells), chunks, spans).select(
         key_hex(),
         "id",
         (F.col("before.points") + F.col("after.points")).alias("points"),
@@ -69,19 +58,27 @@ def signals_around_events(cells: DataFrame, chunks: DataFrame, reach_ms: int = 3
 
 def signals_at_exceedances(cells: DataFrame, chunks: DataFrame) -> DataFrame:
     """For each exceedance and series of its operation: the last good value at or before it, and that value's age."""
-    exceedances = stored_events(cells, EXCEEDANCE).where(is_exceedance())
-    probes = exceedances.join(chunks.select(*SERIES).distinct(), OPERATION)
-    timeline = union_all([probes.select(*SERIES, "offset_ms", "row_key", "exceedance"), good_samples(chunks)])
-    sample = F.when(F.col("row_key").isNull(), F.struct("offset_ms", "reading"))
-    # A sample has no row key, so it sorts before the probes at its own offset.
-    carried = with_running(
-        timeline.withColumn("block", slot_of(F.col("offset_ms"), BLOCK_MS)),
-        SERIES,
-        ["offset_ms", "row_key"],
-        last=Running("max", sample),
+    exceedances = cut_lineage(graded_events(cells).where(is_exceedance()))
+    probes = exceedances.join(chunks.select(*SERIES).distinct(), OPERATION).drop("eid")
+    samples = (
+        points_in_stretches(chunks, exceedances, OPERATION)
+        .where("good")
+        .groupBy(*SERIES, "stretch")
+        .agg(F.max(F.struct("offset_ms", "reading")).alias("sample"))
+        .select(*SERIES, "sample", "sample.offset_ms")
     )
-    age = F.col("offset_ms") - F.col("last.offset_ms")
-    return carried.where("row_key IS NOT NULL").select(key_hex(), "id", "exceedance", "last.reading", age.alias("age_ms"))
+    timeline = cut_lineage(union_all([probes, samples]).withColumn("block", slot_of(F.col("offset_ms"), BLOCK_MS)))
+    # A sample has no row key, so it sorts before the probes at its own offset.
+    carried = with_running(timeline, SERIES, ["offset_ms", "row_key"], last=Running("max", F.col("sample")))
+    age = (F.col("offset_ms") - F.col("last.offset_ms")).alias("age_ms")
+    return carried.where("row_key IS NOT NULL").select(key_hex(), "id", "exceedance", "last.reading", age)
+
+
+def with_signal_spans(events: DataFrame, chunks: DataFrame, spans: Mapping[str, Span]) -> DataFrame:
+    """`span_statistics` over the good points of some chunks. Points far from any event are never shuffled."""
+    saved = cut_lineage(events.join(chunks.select(*OPERATION).distinct(), OPERATION, "left_semi"))
+    reach = Span(min(span.from_ms for span in spans.values()), max(span.to_ms for span in spans.values()))
+    return span_statistics(saved, points_near(chunks, saved, OPERATION, reach).where("good"), spans)
 
 
 def span_statistics(events: DataFrame, points: DataFrame, spans: Mapping[str, Span]) -> DataFrame:
@@ -93,7 +90,7 @@ def span_statistics(events: DataFrame, points: DataFrame, spans: Mapping[str, Sp
     width = min(span.length_ms for span in spans.values())
     if width < 1 or max(span.length_ms for span in spans.values()) > width + 1:
         raise ValueError("spans must not be empty, and their lengths may differ by one millisecond at most")
-    samples = (
+    samples = cut_lineage(
         points.groupBy(*SERIES, F.col("offset_ms").cast("long").alias("at_ms"))
         .agg(
             F.count("*").alias("points"),

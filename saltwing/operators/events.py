@@ -25,6 +25,11 @@ def stored_events(cells: DataFrame, *fields: Field) -> DataFrame:
     return only_well_formed(rows).withColumnsRenamed({"id": "eid", "key_offset_ms": "offset_ms"})
 
 
+def graded_events(cells: DataFrame) -> DataFrame:
+    """The events that have an exceedance cell. All other cells are dropped as they are read."""
+    return stored_events(cells.where(EXCEEDANCE.is_source()), EXCEEDANCE)
+
+
 def is_exceedance() -> Column:
     """Whether an event that was read with the field `EXCEEDANCE` went beyond a limit."""
     return F.col(EXCEEDANCE.name) > 0
@@ -75,7 +80,7 @@ def event_bursts(cells: DataFrame, max_gap_ms: int = 30_000) -> DataFrame:
     All events in a slot as wide as the gap belong to one burst, so bursts are found among slots, not events.
     """
     slot = [*OPERATION, "slot"]
-    kinds = (
+    kinds = cut_lineage(
         stored_events(cells, EXCEEDANCE)
         .withColumn("slot", slot_of(F.col("offset_ms"), max_gap_ms))
         .groupBy(*slot, "eid")
@@ -111,7 +116,8 @@ def exceedance_precursors(cells: DataFrame, lookback_ms: int = MINUTE_MS) -> Dat
     or its last in the slot before is recent enough. So an exceedance meets one row per kind, never single events.
     """
     offset = F.col("offset_ms")
-    events = stored_events(cells, EXCEEDANCE).withColumn("slot", slot_of(offset, lookback_ms))
+    slotted = stored_events(cells, EXCEEDANCE).withColumn("slot", slot_of(offset, lookback_ms))
+    events = cut_lineage(slotted.drop("row_key"))
     own_and_next = F.array(
         record(slot=F.col("slot"), own=offset, previous=F.lit(None).cast("long")),
         record(slot=F.col("slot") + 1, own=F.lit(None).cast("long"), previous=offset),

@@ -1,0 +1,72 @@
+"""Cutting a large frame down to a set of keys, in the way that the measured size of the set allows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from saltwing.operators.contents import table_parts
+from saltwing.sources.snapshots import Part
+from saltwing.sources.tables import Table
+from saltwing.sources.workspace import cut_lineage
+
+# The library broadcasts nothing that takes more memory than this.
+MAX_BROADCAST_BYTES = 32 << 20
+
+# Up to this many row keys are handed to the Parquet reader, which then skips regions, row groups and pages.
+MAX_PUSHED_KEYS = 1000
+
+# What a hash table needs for a row beside its values.
+_ROW_OVERHEAD_BYTES = 32
+
+
+def broadcast_if_small(saved: DataFrame) -> DataFrame:
+    """Mark a saved frame for broadcasting if it is small enough. Otherwise a join shuffles it as usual."""
+    return F.broadcast(saved) if _measure(saved)[1] <= MAX_BROADCAST_BYTES else saved
+
+
+class KeySet:
+    """The distinct rows of a frame of key columns, saved and measured."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        saved = cut_lineage(keys.distinct())
+        self.count, size = _measure(saved)
+        self._is_small = size <= MAX_BROADCAST_BYTES
+        self._keys = F.broadcast(saved) if self._is_small else saved
+
+    def select(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that have one of the keys."""
+        return rows.join(self._keys, self._keys.columns, "left_semi")
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """`select` if that takes no shuffle, else all rows.
+
+        This is for rows that are aggregated and then joined with the keys anyway, so that a hot key never crosses a
+        shuffle unaggregated.
+        """
+        return self.select(rows) if self._is_small else rows
+
+    def rows_in(self, table: Table) -> DataFrame:
+        """The current rows of a table under these row keys."""
+        return self.select(table.read(*self._pruning(table)))
+
+    def parts_in(self, table: Table) -> list[Part]:
+        """The parts of a table, each narrowed to these row keys."""
+        return [part._replace(rows=self.narrow(part.rows)) for part in table_parts(table, *self._pruning(table))]
+
+    def _pruning(self, table: Table) -> tuple[Column | None, list[int] | None]:
+        if self.count > MAX_PUSHED_KEYS or not self._is_small:
+            return None, None
+        keys = [bytes(row.row_key) for row in self._keys.collect()]
+        listed = ", ".join(f"X'{key.hex()}'" for key in keys) or "NULL"
+        return F.expr(f"row_key IN ({listed})"), sorted(set(map(table.layout.region_at, keys)))
+
+
+def _measure(frame: DataFrame) -> tuple[int, int]:
+    """The rows of a frame, and the bytes that they would take in a broadcast."""
+    widths = (
+        F.coalesce(F.octet_length(name), F.lit(0)) + 8 if type_name in ("string", "binary") else F.lit(8)
+        for name, type_name in frame.dtypes
+    )
+    rows, size = frame.agg(F.count("*"), F.sum(sum(widths, _ROW_OVERHEAD_BYTES))).first()
+    return rows, size or 0

@@ -37,7 +37,8 @@ def is_rejected() -> Column:
 
 
 def accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(has_verdict(ACCEPTED))
+    """The accepted lines. Their key is marked as never null, or each join would build it again just to test that."""
+    return judged.where(has_verdict(ACCEPTED)).withColumn("row_key", F.coalesce("row_key", F.lit(b"")))
 
 
 def judge_event_lines(lines: DataFrame, salts: int = STANDARD_LAYOUT.salts) -> DataFrame:
@@ -69,20 +70,25 @@ def judge_series_lines(lines: DataFrame, salts: int = STANDARD_LAYOUT.salts) ->
     return _with_keys(judged, F.col("id"), _first_int32(F.col("offsets.data")), salts)
 
 
-def event_rows(judged: DataFrame) -> DataFrame:
-    """One row per key from its winning line: the latest load, then the greatest line. `lines` counts them all."""
+def event_rows(judged: DataFrame, ranged: bool = False) -> DataFrame:
+    """One row per key from its winning line: the latest load, then the greatest line. `lines` counts them all.
+
+    With `ranged`, the rows are partitioned by ranges of keys, ready to be written.
+    """
     winner = F.max(F.struct("loaded_at", "line", "fleet", "optime_ms", "ts_ms"))
     winners = accepted(judged).groupBy("row_key").agg(winner.alias("winner"), F.count("*").alias("lines"))
-    # The line alone crosses the shuffle; splitting it again is cheaper than sending its fields along.
+    winners = winners.repartitionByRange("row_key") if ranged else winners
+    # The line alone crosses the shuffles; splitting it again is cheaper than sending its fields along.
     split = winners.select("row_key", "winner.*", "lines").withColumn("parts", _split_line(EVENT_FIELDS))
     return split.selectExpr("*", *_name_parts([*EVENT_FIELDS, "surplus"])).drop("parts", "line")
 
 
-def series_rows(judged: DataFrame) -> DataFrame:
-    """One row per key from its winning `line`, with the payloads unpacked and the load time as `written_at`."""
+def series_rows(judged: DataFrame, ranged: bool = False) -> DataFrame:
+    """Like `event_rows`, with the winning `line`, its payloads unpacked and its load time as `written_at`."""
     unpacked = accepted(judged).withColumns({column: F.col(name)["data"] for name, column in PAYLOAD_COLUMNS.items()})
     winner = F.max(F.struct(F.col("loaded_at").alias("written_at"), "line", "optime_ms", *SERIES_QUALIFIERS))
-    return unpacked.groupBy("row_key").agg(winner.alias("winner")).select("row_key", "winner.*")
+    winners = unpacked.groupBy("row_key").agg(winner.alias("winner")).select("row_key", "winner.*")
+    return winners.repartitionByRange("row_key") if ranged else winners
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:
@@ -97,7 +103,7 @@ class LineFormat:
 
     name: str
     judge: Callable[..., DataFrame]
-    rows: Callable[[DataFrame], DataFrame]
+    rows: Callable[..., DataFrame]
     kind: Kind
     # The column that is worth storing only when a load can arrive in parts.
     bookkeeping: str

@@ -7,11 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltwing.functions.columns import key_hex, names_where, record
-from saltwing.operators.cells import CELL, event_field, gather
+from saltwing.functions.columns import key_hex, names_where, record, union_all
+from saltwing.operators.cells import event_field, gather
+from saltwing.operators.key_sets import KeySet
 from saltwing.operators.lines import ACCEPTED, CORRUPT, HEADER, accepted, has_verdict, is_rejected
 from saltwing.schema import EVENT_FIELDS, PAYLOAD_COLUMNS
+from saltwing.sources.kinds import CELLS, EVENT_ROWS
+from saltwing.sources.snapshots import Part
 from saltwing.sources.tables import Table
+from saltwing.sources.workspace import cut_lineage
 
 
 def line_tallies(judged: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -38,28 +42,25 @@ def rejects_by_file(quarantined: DataFrame) -> DataFrame:
 
 def key_conflicts(judged_events: DataFrame) -> DataFrame:
     """The keys whose event lines differ, with the fields they differ in and whether the latest load is undecided."""
-    variant = F.substring_index("line", "\t", len(EVENT_FIELDS)).alias("variant")
-    variants = accepted(judged_events).groupBy("row_key", "loaded_at", variant).agg(F.count("*").alias("copies"))
-    # Most keys occur once. Only the others are worth the field-by-field comparison.
-    repeated = (
-        variants.groupBy("row_key")
-        .agg(F.sum("copies").alias("lines"), F.max("loaded_at").alias("last_load"), F.count("*").alias("records"))
-        .where("records > 1")
+    records = cut_lineage(_records_of_repeated_keys(accepted(judged_events)))
+    variants = (
+        records.groupBy("row_key", "variant")
+        .agg(F.sum("copies").alias("copies"), F.unix_micros(F.max("loaded_at")).alias("last_load"))
+        .withColumn("parts", F.split("variant", "\t"))
     )
-    parts = F.split("variant", "\t")
+    parts, last_load = F.col("parts"), F.col("last_load")
     differs = {name: F.min(parts[place]) != F.max(parts[place]) for place, name in enumerate(EVENT_FIELDS)}
-    in_last_load = F.when(F.col("loaded_at") == F.col("last_load"), F.col("variant"))
-    compared = (
-        variants.join(repeated, "row_key")
-        .groupBy("row_key", "lines")
-        .agg(
-            F.count_distinct("variant").alias("variants"),
-            F.count_distinct("loaded_at").alias("loads"),
-            F.array_join(names_where(differs), ",").alias("differing"),
-            (F.min(in_last_load) != F.max(in_last_load)).alias("tied"),
-        )
+    # The latest load holds several variants exactly if its greatest is not its least.
+    greatest, least = F.max(F.struct(last_load, "variant")), F.min(F.struct(-last_load, "variant"))
+    compared = variants.groupBy("row_key").agg(
+        F.sum("copies").alias("lines"),
+        F.count("*").alias("variants"),
+        F.array_join(names_where(differs), ",").alias("differing"),
+        (greatest["variant"] != least["variant"]).alias("tied"),
     )
-    return compared.where("variants > 1").select(key_hex(), "lines", "variants", "loads", "differing", "tied")
+    loads = records.groupBy("row_key").agg(F.count_distinct("loaded_at").alias("loads"))
+    conflicts = compared.where("variants > 1").join(loads, "row_key")
+    return conflicts.select(key_hex(), "lines", "variants", "loads", "differing", "tied")
 
 
 def parameter_collisions(judged_series: DataFrame) -> DataFrame:
@@ -122,19 +123,26 @@ def preview_load(rows: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def cell_merge_outcome(table: Table, shown: Sequence[str]) -> DataFrame:
-    """For each key of a cell table: whether loads or the earlier contents have it, and how many cells loads won."""
-    from_load = F.col("origin").eqNullSafe("load")
-    loaded, stored = F.bool_or(from_load), F.bool_or(~from_load)
-    origin = F.when(loaded & stored, "both").when(loaded, "load").otherwise("store")
-    origins = table.versions().groupBy("row_key").agg(origin.alias("origin"))
-    rows = gather(
-        table.read().select(*CELL, "written_at", "cell_value", "origin"),
-        [event_field(name) for name in shown],
-        F.count("*").alias("cells"),
-        F.count_if(from_load).alias("cells_from_load"),
-        F.max("written_at").alias("written_at"),
-    )
-    return rows.join(origins, "row_key").select(key_hex(), "origin", "cells", "cells_from_load", "written_at", *shown)
+    """For each key of an event table: whether loads or the earlier contents have it, and how many cells loads won."""
+    snapshot = table.newest().taking(CELLS)
+    loaded_keys = snapshot.only(EVENT_ROWS).read().select("row_key", F.lit(True).alias("was_loaded"))
+
+    def describe(part: Part) -> DataFrame:
+        if part.kind == EVENT_ROWS:
+            counts = dict.fromkeys(["cells", "cells_from_load"], F.lit(len(EVENT_FIELDS)))
+            return part.rows.withColumns({"origin": F.lit("load"), "written_at": F.col("loaded_at"), **counts})
+        rows = gather(
+            part.rows,
+            [event_field(name, family=part.family) for name in shown],
+            F.count("*").alias("cells"),
+            F.count_if(F.col("origin") == "load").alias("cells_from_load"),
+            F.max("written_at").alias("written_at"),
+        )
+        origin = F.when(F.col("was_loaded") | (F.col("cells_from_load") > 0), "both").otherwise("store")
+        return rows.join(loaded_keys, "row_key", "left").withColumn("origin", origin)
+
+    columns = [key_hex(), "origin", "cells", "cells_from_load", "written_at", *shown]
+    return union_all(describe(part).select(*columns) for part in snapshot.parts())
 
 
 def row_merge_outcome(table: Table) -> DataFrame:
@@ -148,3 +156,15 @@ def row_merge_outcome(table: Table) -> DataFrame:
         .otherwise("stale")
     )
     return table.read().join(table.versions().groupBy("row_key").agg(outcome.alias("outcome")), "row_key")
+
+
+def _records_of_repeated_keys(lines: DataFrame) -> DataFrame:
+    """The `copies` of each key, load and `variant` of the 14 fields, for at least the keys that have several lines.
+
+    Most keys have one. Counting hashes finds the others, so that only their lines are compared.
+    """
+    hashed = lines.withColumn("key_hash", F.xxhash64("logical_key"))
+    repeated = KeySet(hashed.groupBy("key_hash").count().where("count > 1").select("key_hash"))
+    variant = F.substring_index("line", "\t", len(EVENT_FIELDS)).alias("variant")
+    records = repeated.narrow(hashed).groupBy("key_hash", "row_key", "loaded_at", variant)
+    return repeated.select(records.agg(F.count("*").alias("copies")))

@@ -8,12 +8,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltwing.operators.cells import to_cells
-from saltwing.operators.lines import CORRUPT, EVENT_LINES, LOAD, LineFormat, has_verdict, is_rejected, rejected_lines
-from saltwing.schema import EVENT_QUALIFIERS
-from saltwing.sources.kinds import CELLS, REJECTED_LINES
+from saltwing.operators.key_sets import KeySet
+from saltwing.operators.lines import CORRUPT, LOAD, LineFormat, has_verdict, is_rejected, rejected_lines
+from saltwing.sources.kinds import REJECTED_LINES
 from saltwing.sources.landing import read_text_lines
-from saltwing.sources.tables import Step, Table
+from saltwing.sources.snapshots import Step
+from saltwing.sources.tables import Table
 from saltwing.sources.workspace import cached, cut_lineage
 
 
@@ -64,7 +64,8 @@ def load_strictly(lines: DataFrame, line_format: LineFormat, table: Table, stagi
         )
         outcomes = cut_lineage(tallies.withColumn("rows_published", F.expr("if(published, rows_published, 0)")))
         quarantine(table).upsert(quarantine_rows(judged), REJECTED_LINES)
-        _upsert_rows(judged.join(outcomes.where("published"), LOAD, "left_semi"), line_format, table, staging)
+        passing = KeySet(outcomes.where("published").select(*LOAD))
+        _upsert_rows(passing.select(judged), line_format, table, staging)
     return outcomes
 
 
@@ -104,9 +105,6 @@ def judged_lines(lines: DataFrame, line_format: LineFormat, table: Table) -> Abs
 def _upsert_rows(
     judged: DataFrame, line_format: LineFormat, table: Table, staging: str | None, step: Step | None = None
 ) -> Table:
-    rows, commit = line_format.rows(judged), table.newest()
-    if line_format is EVENT_LINES and commit.kind == CELLS:
-        # Rows are dealt into key ranges before they become 14 cells each.
-        cells = to_cells(rows.repartitionByRange("row_key"), EVENT_QUALIFIERS, commit.layout.family)
-        return table.upsert(cells.withColumn("origin", F.lit("load")), CELLS, step, staging, ranged=True)
-    return table.upsert(rows if step else rows.drop(line_format.bookkeeping), line_format.kind, step, staging)
+    rows = line_format.rows(judged, ranged=True)
+    rows = rows if step else rows.drop(line_format.bookkeeping)
+    return table.upsert(rows, line_format.kind, step, staging, ranged=True)

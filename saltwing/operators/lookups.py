@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,42 +14,18 @@ from saltwing.functions.keys import (
     binary_key,
     leading_number,
     logical_key,
+    logical_part,
     prefix_end,
     reverse_time,
 )
 from saltwing.layout import STANDARD_LAYOUT
-from saltwing.operators.cells import Field, cell_history, event_field, gather_counted
+from saltwing.operators.cells import Field, event_field, gather_counted
 from saltwing.operators.events import stored_events
+from saltwing.operators.key_sets import KeySet
 from saltwing.operators.ordering import Running, range_join, range_totals, with_position
 from saltwing.operators.series import good_curves, stored_chunks
 from saltwing.schema import AIRCRAFT, OPERATION
-from saltwing.sources.tables import Table
-
-MAX_PUSHED_KEYS = 1000
-
-
-class KeySet:
-    """The distinct `row_key`s of a frame, to be looked up in tables.
-
-    A few keys are handed to the Parquet reader, which skips regions, row groups and pages; many are joined.
-    """
-
-    def __init__(self, keys: DataFrame) -> None:
-        self._keys = keys.select("row_key")
-        first = [bytes(row.row_key) for row in self._keys.take(MAX_PUSHED_KEYS + 1)]
-        self._few = first if len(first) <= MAX_PUSHED_KEYS else None
-
-    def rows_in(self, table: Table) -> DataFrame:
-        return self._look_up(table, Table.read)
-
-    def cells_in(self, table: Table) -> DataFrame:
-        return self._look_up(table, cell_history)
-
-    def _look_up(self, table: Table, read: Callable[..., DataFrame]) -> DataFrame:
-        if self._few is None:
-            return read(table).join(self._keys, "row_key", "left_semi")
-        listed = ", ".join(f"X'{key.hex()}'" for key in self._few) or "NULL"
-        return read(table, F.expr(f"row_key IN ({listed})"), sorted(set(map(table.layout.region_at, self._few))))
+from saltwing.sources.workspace import cut_lineage
 
 
 def number_rows(cells: DataFrame) -> DataFrame:
@@ -62,7 +38,7 @@ def number_rows(cells: DataFrame) -> DataFrame:
 def get_rows(requests: DataFrame, cells: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Answer the 'get' requests: whether the key was `found`, its number of `cells` and the chosen fields."""
     gets = requests.where("request_kind = 'get'").select("request_id", F.col("start_key").alias("row_key"))
-    rows = gather_counted(cells.join(gets.select("row_key").distinct(), "row_key", "left_semi"), fields)
+    rows = gather_counted(KeySet(gets.select("row_key")).narrow(cells), fields)
     return gets.join(rows, "row_key", "left").select(
         "request_id",
         F.col("cells").isNotNull().alias("found"),
@@ -89,7 +65,7 @@ def scan_ranges(requests: DataFrame, cells: DataFrame) -> DataFrame:
 
 def aircraft_events(requests: DataFrame, cells: DataFrame, salts: int = STANDARD_LAYOUT.salts) -> DataFrame:
     """The events of each request's aircraft and time window, numbered in key order: newest operation first."""
-    events = _of_requested_aircraft(stored_events(cells, event_field("eventname")), requests, salts)
+    events = stored_events(_narrow_to_aircraft(cells, requests), event_field("eventname"))
     rows = events.select(F.col("row_key").alias("key"), "row_key", "optime_ms", "eid", "offset_ms", "eventname")
     return range_join(rows, _key_ranges(requests, salts)).select(
         "request_id",
@@ -107,18 +83,19 @@ def aircraft_curves(requests: DataFrame, series_rows: DataFrame, salts: int = ST
 
     A curve is decoded and merged once, however many requests ask for it.
     """
-    chunks = _of_requested_aircraft(stored_chunks(series_rows), requests, salts)
+    rightly_salted = leading_number(F.col("row_key"), 2) == aircraft_salt(salts)
+    chunks = stored_chunks(_narrow_to_aircraft(series_rows, requests)).where(rightly_salted)
     operations = chunks.groupBy(*OPERATION).agg(F.min("row_key").alias("key"))
-    wanted = range_join(operations, _key_ranges(requests, salts))
+    wanted = cut_lineage(range_join(operations, _key_ranges(requests, salts)))
     curves = good_curves(chunks.join(wanted.select(*OPERATION).distinct(), OPERATION, "left_semi"))
     return wanted.join(curves, OPERATION).select("request_id", "optime_ms", "id", "chunks", "offsets", "readings")
 
 
-def _of_requested_aircraft(rows: DataFrame, requests: DataFrame, salts: int) -> DataFrame:
-    """The rows of aircraft that some request names, if they lie under the right salt."""
-    aircraft = requests.select(*AIRCRAFT).distinct().withColumn("salt", aircraft_salt(salts))
-    salted = rows.withColumn("salt", leading_number(F.col("row_key"), 2))
-    return salted.join(aircraft, [*AIRCRAFT, "salt"], "left_semi").drop("salt")
+def _narrow_to_aircraft(rows: DataFrame, requests: DataFrame) -> DataFrame:
+    """Drop the rows of aircraft that no request names as they are read, by a look at the start of the raw key."""
+    requested = KeySet(requests.select(logical_key().alias("aircraft")))
+    aircraft = F.substring_index(logical_part(F.col("row_key")).cast("string"), "|", len(AIRCRAFT))
+    return requested.narrow(rows.withColumn("aircraft", aircraft)).drop("aircraft")
 
 
 def _key_ranges(requests: DataFrame, salts: int) -> DataFrame:

@@ -1,0 +1,67 @@
+"""Looking closely only at the points that matter.
+
+A series has far more points than moments of interest, such as events or unusable values. So time is cut into slots,
+each chunk is told which slots lie near such a moment, and the points of all other slots can be dropped, or reduced to
+one row per slot, before they cross a shuffle.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from saltwing.functions.columns import slot_of
+from saltwing.operators.series import points
+
+# About four minutes, for when far points are reduced to a row per slot, and 16 seconds, for when they are dropped.
+WIDE_SLOT_MS = 1 << 18
+NARROW_SLOT_MS = 1 << 14
+
+# Slots are listed by their place in a cycle of this length, which bounds each list. A slot that shares its place with
+# a near one is merely looked at more closely than it needs to be.
+SLOT_CYCLE = 1024
+
+
+class Span(NamedTuple):
+    """A stretch of time relative to a moment, both ends included."""
+
+    from_ms: int
+    to_ms: int
+
+    @property
+    def length_ms(self) -> int:
+        return self.to_ms - self.from_ms + 1
+
+
+def points_near(chunks: DataFrame, moments: DataFrame, group: Sequence[str], reach: Span) -> DataFrame:
+    """All points within `reach` of the `offset_ms` of a moment of their group, and a few more."""
+    return _marked_points(chunks, moments, group, reach, NARROW_SLOT_MS).where("near")
+
+
+def points_in_stretches(chunks: DataFrame, moments: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The points of the groups that have a moment, each with the `stretch` of time that it falls into.
+
+    Around the `offset_ms` of a moment, every offset is a stretch of its own. Elsewhere a stretch is a whole slot.
+    """
+    offset = F.col("offset_ms")
+    stretch = F.when(F.col("near"), offset).otherwise(slot_of(offset, WIDE_SLOT_MS) * WIDE_SLOT_MS)
+    return _marked_points(chunks, moments, group, Span(0, 0), WIDE_SLOT_MS).withColumn("stretch", stretch)
+
+
+def _marked_points(chunks: DataFrame, moments: DataFrame, group: Sequence[str], reach: Span, slot_ms: int) -> DataFrame:
+    offset = F.col("offset_ms").cast("long")
+    reached = F.sequence(slot_of(offset + reach.from_ms, slot_ms), slot_of(offset + reach.to_ms, slot_ms))
+    listed = (
+        moments.select(*group, F.explode(reached).alias("slot"))
+        .groupBy(*group)
+        .agg(F.collect_set(_place_in_cycle(F.col("slot"))).alias("near_slots"))
+    )
+    near = F.array_contains("near_slots", _place_in_cycle(slot_of(offset, slot_ms)))
+    return points(chunks.join(listed, list(group))).withColumn("near", near).drop("near_slots")
+
+
+def _place_in_cycle(slot: Column) -> Column:
+    return F.pmod(slot, F.lit(SLOT_CYCLE)).cast("short")

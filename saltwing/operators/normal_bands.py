@@ -8,6 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from saltwing.operators.key_sets import broadcast_if_small
 from saltwing.sources.workspace import cut_lineage
 
 # Tasks receive the helper below by value, so executors do not need the package installed.
@@ -42,10 +43,8 @@ def normal_bands(points: DataFrame, deviations: float = 3.0, bins: int = HISTOGR
         return histogram.iloc[:1][[*POOL, "points"]].assign(**_clip(histogram.sort_values("origin"), deviations))
 
     values = cut_lineage(points.groupBy(*POOL, "reading").agg(F.count("*").alias("copies")))
-    unsettled = values.groupBy(*POOL).agg(
-        F.sum("copies").alias("points"), F.min("reading").alias("low"), F.max("reading").alias("high")
-    )
-    settled = None
+    whole = F.sum("copies").alias("points"), F.min("reading").alias("low"), F.max("reading").alias("high")
+    settled, unsettled = None, cut_lineage(values.groupBy(*POOL).agg(*whole))
     while True:
         advanced = _histograms(values, unsettled, bins).groupBy(*POOL).applyInPandas(clip, _BAND_SCHEMA)
         bands = cut_lineage(advanced if settled is None else advanced.unionByName(settled.repartition(*POOL)))
@@ -59,9 +58,10 @@ def _histograms(values: DataFrame, bands: DataFrame, bins: int) -> DataFrame:
     reading, low, width, copies = F.col("reading"), F.col("low"), F.col("width"), F.col("copies")
     bounds = bands.select(*POOL, "points", "low", "high", ((F.col("high") - low) / bins).alias("width"))
     origin = low + F.coalesce(F.floor(F.try_divide(reading - low, width)), F.lit(0)) * width
-    inside = values.join(bounds, POOL).where("reading BETWEEN low AND high").withColumn("origin", origin)
+    inside = values.join(broadcast_if_small(bounds), POOL).where("reading BETWEEN low AND high")
     shift = reading - F.col("origin")
-    return inside.groupBy(*POOL, "points", "width", "origin").agg(
+    binned = inside.withColumn("origin", origin).groupBy(*POOL, "points", "width", "origin")
+    return binned.agg(
         F.sum(copies).alias("copies"),
         F.min(reading).alias("least"),
         F.max(reading).alias("greatest"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from saltwing.functions.keys import (
 )
 from saltwing.functions.text import has_shape
 from saltwing.layout import STANDARD_LAYOUT, Layout
-from saltwing.operators.cells import current_cells
+from saltwing.operators.cells import BUNDLE, bundle_cells, current_cells
 from saltwing.operators.lines import accepted
 from saltwing.sources.kinds import CELLS, REJECTED_CELLS
 from saltwing.sources.tables import Table
@@ -34,34 +36,47 @@ def resalt(cells: DataFrame, target: Table, layout: Layout) -> Table:
 
     Salts are computed afresh, so wrongly salted rows are repaired and their twins merge cell by cell.
     """
-    target.create(layout)
-    return target.upsert(_moved(with_key_pieces(cells), F.col("well_formed"), 2, target), CELLS)
+    moved = _move(cells, _read_binary_keys, target.create(layout))
+    return target.upsert(moved, CELLS, ranged=True)
 
 
 def migrate_text_keys(legacy_cells: DataFrame, target: Table) -> DataFrame:
-    """Upsert cells with text keys into a binary-keyed cell table, and return the keys they moved to.
+    """Upsert cells with text keys into a binary-keyed event table, and return the keys they moved to.
 
     A moved cell keeps its version and loses ties, so it never overwrites anything as new as itself.
     """
-    salt_width = TEXT_SALT_DIGITS + 1
-    text_salt = F.decode(F.substring("row_key", 1, salt_width), "ISO-8859-1")
-    movable = F.col("well_formed") & has_shape(text_salt, rf"\d{{{TEXT_SALT_DIGITS}}}\|")
-    moved = _moved(with_key_pieces(legacy_cells, salt_width), movable, salt_width, target)
-    target.upsert(moved.withColumn("origin", F.lit("legacy")), CELLS)
+    moved = _move(legacy_cells, _read_text_keys, target)
+    target.upsert(moved.withColumn("origin", F.lit("legacy")), CELLS, ranged=True)
     return target.versions().where("origin = 'legacy'").select("row_key").distinct()
 
 
 def text_keys(judged: DataFrame, salted_text: Column, salts: int = STANDARD_LAYOUT.salts) -> DataFrame:
     """Each binary key of accepted lines beside its text key, salted by `salted_text` of the winning line."""
-    winning_text = F.max_by(salted_text, F.struct("loaded_at", "line"))
+    # Lines of one key can name different aircraft only if a piece holds a bar. Other lines need not travel.
+    deciding_line = F.when(F.substring_index("logical_key", "|", 5) != F.col("logical_key"), F.col("line"))
+    winning_text = F.max_by(salted_text, F.struct("loaded_at", deciding_line))
     salted = accepted(judged).groupBy("row_key").agg(salt_of_hash(string_hash(winning_text), salts).alias("text_salt"))
     logical = logical_part(F.col("row_key")).cast("string")
     return salted.select(key_hex(), "text_salt", text_key(F.col("text_salt"), logical).alias("text_key"))
 
 
-def _moved(parsed: DataFrame, movable: Column, salt_width: int, target: Table) -> DataFrame:
-    """Quarantine the cells that cannot move, and return the winners among the others under the target's keys."""
-    stuck = parsed.where(~movable).select(*REJECTED_CELLS.keys, "cell_value").distinct()
+def _move(cells: DataFrame, read_keys: Callable[[DataFrame], DataFrame], target: Table) -> DataFrame:
+    """Quarantine the cells that cannot move, and return the winners among the others in ranges of their new keys."""
+    stuck = read_keys(cells).where("NOT well_formed").select(*REJECTED_CELLS.keys, "cell_value").distinct()
     unmoved_cells(target).upsert(stuck, REJECTED_CELLS)
-    new_key = binary_key(aircraft_salt(target.layout.salts), logical_part(F.col("row_key"), salt_width))
-    return current_cells(parsed.where(movable).withColumn("row_key", new_key))
+    new_key = binary_key(aircraft_salt(target.layout.salts), F.col("logical_key"))
+    bundles = read_keys(bundle_cells(cells)).where("well_formed").withColumn("row_key", new_key)
+    # Twins differ only in their old salt, so at most 65,536 versions of a cell meet here.
+    return current_cells(bundles.repartitionByRange(*BUNDLE).select(*BUNDLE, F.inline("cells")), *BUNDLE)
+
+
+def _read_binary_keys(rows: DataFrame) -> DataFrame:
+    return with_key_pieces(rows).withColumn("logical_key", logical_part(F.col("row_key")))
+
+
+def _read_text_keys(rows: DataFrame) -> DataFrame:
+    width = TEXT_SALT_DIGITS + 1
+    has_salt = has_shape(F.decode(F.substring("row_key", 1, width), "ISO-8859-1"), r"\d+\|")
+    return with_key_pieces(rows, width).withColumns(
+        {"well_formed": F.col("well_formed") & has_salt, "logical_key": logical_part(F.col("row_key"), width)}
+    )

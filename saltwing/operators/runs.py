@@ -1,4 +1,4 @@
-"""Maximal runs of neighbouring samples in the same state: the common core of gaps, episodes and bursts."""
+"""Maximal runs of neighbouring samples in the same state: the common core of outages, episodes and bursts."""
 
 from __future__ import annotations
 
@@ -15,6 +15,11 @@ BLOCK_MS = 1 << 20
 Aggregate = Callable[[str], Column]
 
 
+def extent() -> list[Column]:
+    """The aggregates that give a group of points the `from_ms` and `to_ms` of a sample."""
+    return [F.min("offset_ms").alias("from_ms"), F.max("offset_ms").alias("to_ms")]
+
+
 def find_runs(
     samples: DataFrame,
     group: Sequence[str],

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from saltwing.functions.keys import aircraft_salt, binary_key, logical_key
 from saltwing.layout import Layout
-from saltwing.operators.cells import Field, cell_history, gather_counted, table_cells
+from saltwing.operators.cells import Field
+from saltwing.operators.contents import table_cells, table_rows
 from saltwing.sources.tables import Table
 
 
@@ -75,7 +76,7 @@ def scan_cells(table: Table, scan: Scan) -> DataFrame:
 
 def scan_rows(table: Table, scan: Scan, fields: Sequence[Field] = ()) -> DataFrame:
     """One row per key found, with the chosen fields and its number of `cells`."""
-    return gather_counted(cell_history(table, scan.condition(), scan.regions(table.layout)), fields)
+    return table_rows(table, fields, scan.condition(), scan.regions(table.layout))
 
 
 def scan_totals(rows: DataFrame) -> DataFrame:

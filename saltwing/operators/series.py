@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from saltwing.functions.columns import slot_of
 from saltwing.functions.keys import only_well_formed
 from saltwing.functions.packed import float32_array, int32_array, uint8_array, uint16_array
-from saltwing.schema import FLOAT_PARAM_ID, SERIES, SERIES_QUALIFIERS
+from saltwing.schema import FLOAT_PARAM_ID, PAYLOAD_COLUMNS, SERIES, SERIES_QUALIFIERS
 
 _LISTS = ("offsets", "readings", "flags")
 
@@ -63,19 +63,14 @@ def is_good(reading: Column, flag: Column) -> Column:
 
 
 def points(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per point, with its chunk's `row_key` and series, `position`, `offset_ms`, `reading`, `flag`, `good`.
+    """One row per point, with its `position`, `offset_ms`, `reading`, `flag` and `good` in place of the packed bytes.
 
     With `keep_empty`, a chunk without points gives one row with a null position, so that its series still shows.
     """
-    zipped = with_arrays(chunks).select("row_key", *SERIES, F.posexplode_outer(_point_list()).alias("position", "at"))
-    unfolded = zipped.select(
-        "row_key",
-        *SERIES,
-        "position",
-        F.col("at.offsets").alias("offset_ms"),
-        F.col("at.readings").alias("reading"),
-        F.col("at.flags").alias("flag"),
-    ).withColumn("good", is_good(F.col("reading"), F.col("flag")))
+    kept = [name for name in chunks.columns if name not in PAYLOAD_COLUMNS.values()]
+    zipped = with_arrays(chunks).select(*kept, F.posexplode_outer(_point_list()).alias("position", "at"))
+    named = zipped.select(*kept, "position", "at.*").toDF(*kept, "position", "offset_ms", "reading", "flag")
+    unfolded = named.withColumn("good", is_good(F.col("reading"), F.col("flag")))
     return unfolded if keep_empty else unfolded.where("position IS NOT NULL")
 
 

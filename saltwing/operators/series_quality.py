@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saltwing.functions.columns import key_hex, names_where, record, slot_of
+from saltwing.operators.nearby import points_in_stretches
 from saltwing.operators.ordering import range_join
-from saltwing.operators.runs import find_runs
+from saltwing.operators.runs import extent, find_runs
 from saltwing.operators.series import points, with_arrays
 from saltwing.schema import MINUTE_MS, SERIES
 
@@ -35,10 +36,8 @@ def audit_chunks(chunks: DataFrame) -> DataFrame:
 def overlapping_chunks(chunks: DataFrame) -> DataFrame:
     """The pairs of chunks of one series whose spans meet, with the offsets they share and those they disagree at."""
     pair = ["first_key", "second_key", "from_ms", "to_ms"]
-    pairs = _overlapping_spans(chunks)
-    sides = pairs.withColumn("row_key", F.explode(F.array("first_key", "second_key")))
-    involved = chunks.join(sides.select("row_key").distinct(), "row_key", "left_semi")
-    shared_span = sides.join(points(involved), "row_key").where("offset_ms BETWEEN from_ms AND to_ms")
+    sides = _overlapping_spans(chunks).withColumn("row_key", F.explode(F.array("first_key", "second_key")))
+    shared_span = points(chunks.join(sides, "row_key")).where("offset_ms BETWEEN from_ms AND to_ms")
     in_first, good = F.col("row_key") == F.col("first_key"), F.col("good")
     good_reading = F.when(good, F.col("reading"))
     both_good = F.bool_or(good & in_first) & F.bool_or(good & ~in_first)
@@ -54,25 +53,49 @@ def overlapping_chunks(chunks: DataFrame) -> DataFrame:
 
 
 def recording_gaps(chunks: DataFrame, min_gap_ms: int = MINUTE_MS) -> DataFrame:
-    """The neighbouring offsets of a series that lie more than `min_gap_ms` apart."""
-    # No gap fits inside a slot of this width, so a slot's first and last offset stand for all its points.
-    slots = (
-        points(chunks)
-        .groupBy(*SERIES, slot_of(F.col("offset_ms"), min_gap_ms).alias("slot"))
-        .agg(F.min("offset_ms").alias("from_ms"), F.max("offset_ms").alias("to_ms"), F.lit(True).alias("state"))
+    """The neighbouring offsets of a series that lie more than `min_gap_ms` apart.
+
+    Each chunk is first cut into stretches without such a gap, so no single point is shuffled.
+    """
+    # Stretches that start in one slot leave no gap between them. A minute's slots divide 32-bit offsets into 71,584,
+    # which bounds the rows of a series in the window.
+    stretches = (
+        _unbroken_stretches(chunks, min_gap_ms)
+        .groupBy(*SERIES, slot_of(F.col("start"), min_gap_ms))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )
-    recorded = find_runs(slots, SERIES, max_gap_ms=min_gap_ms).where("next_ms IS NOT NULL")
-    return recorded.selectExpr(*SERIES, "to_ms AS from_ms", "next_ms AS to_ms", "bigint(next_ms) - to_ms AS gap_ms")
+    earlier = Window.partitionBy(*SERIES).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    pauses = stretches.select(*SERIES, F.max("end").over(earlier).alias("from_ms"), F.col("start").alias("to_ms"))
+    gap = F.col("to_ms").cast("long") - F.col("from_ms")
+    return pauses.withColumn("gap_ms", gap).where(gap > min_gap_ms)
 
 
 def invalid_runs(chunks: DataFrame) -> DataFrame:
     """The maximal runs of offsets without a good point, with the offset at which the sensor recovered."""
-    offsets = points(chunks).groupBy(*SERIES, "offset_ms").agg(F.bool_or("good").alias("state"))
-    samples = offsets.selectExpr(*SERIES, "state", "offset_ms AS from_ms", "offset_ms AS to_ms", "1 AS samples")
+    samples = (
+        points_in_stretches(chunks, points(chunks).where("NOT good"), SERIES)
+        .groupBy(*SERIES, "stretch")
+        .agg(*extent(), F.bool_or("good").alias("state"), F.lit(1).alias("samples"))
+    )
     bad = find_runs(samples, SERIES, measures={"samples": F.sum}).where("NOT state")
     return bad.select(*SERIES, "from_ms", "to_ms", "samples", F.col("next_ms").alias("recovered_ms"))
 
 
+def _unbroken_stretches(chunks: DataFrame, max_gap_ms: int) -> DataFrame:
+    """The `start` and `end` of each maximal run of a chunk's offsets that lie at most `max_gap_ms` apart."""
+    ordered = F.col("ordered")
+
+    def far_from_neighbour(step: int) -> Column:
+        def is_far(offset: Column, place: Column) -> Column:
+            return F.coalesce(F.abs(offset.cast("long") - F.get(ordered, place + step)) > max_gap_ms, F.lit(True))
+
+        return F.filter(ordered, is_far)
+
+    stretches = F.arrays_zip(far_from_neighbour(-1).alias("start"), far_from_neighbour(1).alias("end"))
+    in_order = with_arrays(chunks).select(*SERIES, F.sort_array("offsets").alias("ordered"))
+    return in_order.select(*SERIES, F.inline(stretches))
+
+
 def _overlapping_spans(chunks: DataFrame) -> DataFrame:
     """Sorted by start, the chunks that overlap one and come after it form a range, so no other pair is looked at."""
     spans = with_arrays(chunks.where(F.length("offset_bytes") >= 4)).select(

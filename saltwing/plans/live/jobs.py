@@ -63,7 +63,7 @@ def stream_aircraft_status(spark: SparkSession, dataset: str) -> DataFrame:
     replay, board = Replay(spark), Warehouse.fresh(spark).table("aircraft_status")
     lines = _landing_lines(spark, dataset, "event_lines", replay)
     replay.run(lambda run: boards.follow_aircraft_status(lines, board, run))
-    return board.read()
+    return board.read().drop("loaded_at", "line")
 
 
 def stream_operation_match(spark: SparkSession, dataset: str) -> DataFrame:

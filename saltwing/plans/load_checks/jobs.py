@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltwing.functions.columns import union_all
+from saltwing.functions.columns import labelled_union
 from saltwing.operators import load_reports
 from saltwing.operators.file_groups import overlapping_file_groups
 from saltwing.operators.lines import event_rows, judge_event_lines, judge_series_lines, rejected_lines
@@ -28,18 +30,12 @@ def param_rejects(spark: SparkSession, dataset: str) -> DataFrame:
 
 def reject_counts(spark: SparkSession, dataset: str) -> DataFrame:
     """Count the rejected lines of each file by reason, to see which senders and faults matter most."""
-    return union_all(
-        load_reports.rejects_by_file(rejected_lines(judged)).select(F.lit(kind).alias("kind"), "*")
-        for kind, judged in _both_kinds(spark, dataset).items()
-    )
+    return _for_both_kinds(spark, dataset, lambda judged: load_reports.rejects_by_file(rejected_lines(judged)))
 
 
 def load_file_report(spark: SparkSession, dataset: str) -> DataFrame:
     """Account for every file: its headers, rejected and accepted lines, and the row keys that they make."""
-    return union_all(
-        load_reports.line_tallies(judged, ["file_path"]).select(F.lit(kind).alias("kind"), "*")
-        for kind, judged in _both_kinds(spark, dataset).items()
-    )
+    return _for_both_kinds(spark, dataset, lambda judged: load_reports.line_tallies(judged, ["file_path"]))
 
 
 def event_key_conflicts(spark: SparkSession, dataset: str) -> DataFrame:
@@ -75,8 +71,8 @@ def _series(spark: SparkSession, dataset: str) -> DataFrame:
     return judge_series_lines(read_lines(spark, dataset, "param_lines"))
 
 
-def _both_kinds(spark: SparkSession, dataset: str) -> dict[str, DataFrame]:
-    return {"event": _events(spark, dataset), "param": _series(spark, dataset)}
+def _for_both_kinds(spark: SparkSession, dataset: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    return labelled_union("kind", {"event": report(_events(spark, dataset)), "param": report(_series(spark, dataset))})
 
 
 def _quarantined(judged: DataFrame) -> DataFrame:

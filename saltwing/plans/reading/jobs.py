@@ -14,6 +14,7 @@ from saltwing.operators.cells import event_field
 from saltwing.operators.scans import Scan, scan_cells, scan_rows, scan_table, scan_totals
 from saltwing.schema import TORQUE
 from saltwing.sources.exports import STORE_NAMESPACE, open_store, ordinary_tables, read_export, store_table
+from saltwing.sources.workspace import cut_lineage
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +46,7 @@ def scan_range_regex(
 ) -> DataFrame:
     """Return the LDS text of the rows in a key range whose key matches a pattern, and log the scan's totals."""
     found = open_store(spark, dataset, table).table(f"{namespace}:{table}")
-    rows = scan_rows(found, Scan(start, stop, pattern), [event_field("ldsdata")])
+    rows = cut_lineage(scan_rows(found, Scan(start, stop, pattern), [event_field("ldsdata")]))
     log.info("scan of %s:%s found %d rows with %d cells", namespace, table, *scan_totals(rows).first())
     return rows.select(key_hex(), "ldsdata", "cells")
 

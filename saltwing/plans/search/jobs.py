@@ -11,6 +11,7 @@ from saltwing.operators.documents import EVENT_MAPPING
 from saltwing.operators.search import RELEVANCE_WEIGHTS
 from saltwing.sources.exports import read_export, read_lines, store_table
 from saltwing.sources.warehouse import Warehouse
+from saltwing.sources.workspace import cut_lineage
 
 FACET_FIELDS = ("sn", "event_name", "event_type", "event_func", "pilot_initiated")
 
@@ -40,10 +41,8 @@ def index_date_normalise(spark: SparkSession, dataset: str) -> DataFrame:
 
 def index_drift_audit(spark: SparkSession, dataset: str) -> DataFrame:
     """Find the documents that are out of date in a collection that has not followed the change feed."""
-    changes = read_export(spark, dataset, "event_changes")
-    touched = read_export(spark, dataset, "event_store").join(changes.select("row_key").distinct(), "row_key", "left_semi")
-    changed = documents.changed_documents(documents.last_changes(changes), touched)
-    return documents.index_drift(documents.documents(touched), changed)
+    cells, changes = read_export(spark, dataset, "event_store"), read_export(spark, dataset, "event_changes")
+    return documents.drift_under_feed(cells, changes)
 
 
 def search_facets(spark: SparkSession, dataset: str) -> DataFrame:
@@ -59,7 +58,7 @@ def search_filtered_top(spark: SparkSession, dataset: str) -> DataFrame:
         "event_type IN ('WARNING', 'CAUTION') AND has_lds AND duration BETWEEN 10 AND 3600"
     )
     order = [F.desc_nulls_last("exceedence"), F.desc("duration"), F.asc("id")]
-    return search.first_page(hits.select(key_hex("id"), *shown), order)
+    return search.first_page(cut_lineage(hits.select(key_hex("id"), *shown)), order)
 
 
 def search_lds_words(spark: SparkSession, dataset: str, query: str = "chip detector") -> DataFrame:

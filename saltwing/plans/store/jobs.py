@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltwing.functions.columns import key_hex, union_all
+from saltwing.functions.columns import key_hex, labelled_union
 from saltwing.layout import Layout
 from saltwing.operators import key_health
 from saltwing.operators.cells import CELL, version_counts, wide_event_rows
@@ -83,7 +83,5 @@ def salt_layout_comparison(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def _for_binary_keyed_tables(spark: SparkSession, dataset: str, report: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    return union_all(
-        report(read_export(spark, dataset, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in ("event_store", "param_store")
-    )
+    reports = {name: report(read_export(spark, dataset, name)) for name in ("event_store", "param_store")}
+    return labelled_union("table_name", reports)

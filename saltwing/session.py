@@ -1,16 +1,24 @@
-"""A Spark session with the settings that suit the library's jobs."""
+"""A Spark session with the settings that suit the library's jobs. No result depends on any of them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on these settings; they only make the jobs faster and tidier.
+# The settings that can still be given to a running session.
+TUNING = {
+    # A million cells fit into about 3 MB of Parquet, so Spark's smallest split of 4 MiB would leave cores idle.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Split a hot join key even where the next step must then shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 RECOMMENDED_SETTINGS = {
+    **TUNING,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -21,3 +29,22 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Start a session, or return the running one. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("saltwing").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that the session has not chosen itself, and return their names."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """`fill_in_settings` for the length of a block."""
+    filled = fill_in_settings(spark, settings)
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)

@@ -1,4 +1,7 @@
-"""A dataset: a folder of Parquet exports, each named `<table>.parquet`."""
+"""A dataset: a folder of Parquet exports, each named `<table>.parquet`.
+
+Opening one gives the session those settings of `saltwing.session.TUNING` that it has not chosen itself.
+"""
 
 from __future__ import annotations
 
@@ -7,8 +10,10 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saltwing import schema
+from saltwing.session import TUNING, fill_in_settings
 from saltwing.sources.files import Files
 from saltwing.sources.kinds import CELLS, SERIES_ROWS
 from saltwing.sources.tables import Table
@@ -31,8 +36,8 @@ EXPORT_SCHEMAS = {
 STORE_NAMESPACE = "store"
 STORE_SUFFIX = "_store"
 
-# Spark makes no input split below 4 MiB, so with less than this per core, half of the cores would be idle.
-_THIN_BYTES_PER_CORE = 2 << 20
+# The usual upper size of a Parquet row group, which is the least that one task can read.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def export_path(folder: str, name: str) -> str:
@@ -46,16 +51,20 @@ def export_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the known exports, with its declared schema."""
+    fill_in_settings(spark, TUNING)
     return spark.read.schema(EXPORT_SCHEMAS[name]).parquet(export_path(folder, name))
 
 
 def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An export of raw lines. Parsing costs far more than reading, so a small one is first dealt out to all cores."""
-    lines = read_export(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    if Files(spark).size(export_path(folder, name)) < cores * _THIN_BYTES_PER_CORE:
-        return lines.repartition(cores)
-    return lines
+    """An export of raw lines.
+
+    Parsing costs far more than reading, so an export with too few row groups for the cores is first dealt out.
+    """
+    lines, cores = read_export(spark, folder, name), spark.sparkContext.defaultParallelism
+    if Files(spark).size(export_path(folder, name)) >= cores * _ROW_GROUP_BYTES // 2:
+        return lines
+    busy_tasks = lines.select(F.spark_partition_id()).distinct().count()
+    return lines.repartition(cores) if busy_tasks < cores // 2 else lines
 
 
 def attach_export(warehouse: Warehouse, table_name: str, path: str) -> Table:
@@ -66,6 +75,7 @@ def attach_export(warehouse: Warehouse, table_name: str, path: str) -> Table:
 
 def open_store(spark: SparkSession, folder: str, *names: str) -> Warehouse:
     """A fresh warehouse whose namespace `store` holds the named store exports, or all that the folder lists."""
+    fill_in_settings(spark, TUNING)
     warehouse = Warehouse.fresh(spark)
     for name in names or [name for name in export_names(spark, folder) if name.endswith(STORE_SUFFIX)]:
         attach_export(warehouse, f"{STORE_NAMESPACE}:{name}", export_path(folder, name))

@@ -2,9 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from saltwing.schema import CELL_SCHEMA, EVENT_FIELDS, LINE_SCHEMA, SERIES, SERIES_ROW_SCHEMA
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from saltwing.schema import (
+    CELL_SCHEMA,
+    DEFAULT_FAMILY,
+    EVENT_FIELDS,
+    EVENT_QUALIFIERS,
+    LINE_SCHEMA,
+    SERIES,
+    SERIES_QUALIFIERS,
+    SERIES_ROW_SCHEMA,
+)
 
 
 @dataclass(frozen=True)
@@ -14,6 +27,7 @@ class Kind:
     Among the versions of a key, the one with the greatest `precedence` (SQL expressions) is current; remaining ties
     go to the later publish. `totals` names columns that are instead aggregated over all versions, with the SQL
     aggregate for each. A current row that fails the condition `live` marks a deletion and is hidden from readers.
+    `qualifiers` names the cell that each column stands for, in rows that can also be seen as cells.
     """
 
     name: str
@@ -22,6 +36,7 @@ class Kind:
     precedence: list[str] = field(default_factory=list)
     totals: dict[str, str] = field(default_factory=dict)
     live: str = "true"
+    qualifiers: dict[str, str] = field(default_factory=dict)
 
     @property
     def by_row_key(self) -> bool:
@@ -39,6 +54,7 @@ EVENT_ROWS = Kind(
     keys=["row_key"],
     precedence=["loaded_at", f"concat_ws(chr(9), {', '.join(EVENT_FIELDS)}, surplus)"],
     totals={"lines": "sum"},
+    qualifiers=EVENT_QUALIFIERS,
 )
 
 # One row per chunk of a series. Loads repeat the key's `optime_ms` so that readers can skip files by time.
@@ -48,15 +64,21 @@ SERIES_ROWS = Kind(
     f"{SERIES_ROW_SCHEMA}, optime_ms bigint, line string",
     keys=["row_key"],
     precedence=["written_at", "line"],
+    qualifiers=SERIES_QUALIFIERS,
 )
 
 # Cells of any family and qualifier, each with a version of its own. `origin` is 'load', 'legacy' or 'feed', and null
-# for cells that came with the table; `seq` is the change that last touched the cell. Migrated cells lose all ties.
+# for cells that came with the table; `seq` is the change that last touched the cell. At equal times a change beats a
+# load, a load beats what the table came with, and a migrated cell loses.
 CELLS = Kind(
     "cells",
     f"{CELL_SCHEMA}, origin string, seq bigint",
     keys=["row_key", "family", "qualifier"],
-    precedence=["written_at", "origin IS DISTINCT FROM 'legacy'", "if(origin = 'legacy', cell_value, NULL)"],
+    precedence=[
+        "written_at",
+        "CASE origin WHEN 'feed' THEN 2 WHEN 'load' THEN 1 WHEN 'legacy' THEN -1 ELSE 0 END",
+        "if(origin = 'legacy', cell_value, NULL)",
+    ],
     live="cell_value IS NOT NULL",
 )
 
@@ -100,3 +122,13 @@ REJECTED_LINES = Kind(
 
 # Cells that could not be moved to a new key, with all their versions.
 REJECTED_CELLS = Kind("rejected cells", CELL_SCHEMA, keys=["row_key", "family", "qualifier", "written_at"])
+
+
+def to_cells(rows: DataFrame, kind: Kind, family: str = DEFAULT_FAMILY, kept: Sequence[str] = ()) -> DataFrame:
+    """Event or series rows as cells, in order of qualifier. Each has the version and the `kept` columns of its row."""
+    if not kind.qualifiers:
+        raise ValueError(f"{kind.name} have no cells")
+    version, value_type = kind.precedence[0], "binary" if kind == SERIES_ROWS else "string"
+    pairs = sorted(f"'{qualifier}', {value_type}({name})" for name, qualifier in kind.qualifiers.items())
+    cell = F.expr(f"stack({len(pairs)}, {', '.join(pairs)})").alias("qualifier", "cell_value")
+    return rows.select("row_key", *kept, F.lit(family).alias("family"), F.col(version).alias("written_at"), cell)

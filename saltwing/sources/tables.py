@@ -1,8 +1,9 @@
 """Parquet tables with all-or-nothing publishing.
 
-A table is a folder. Spark writes each load to a new sub-folder, a segment, which nobody reads until a numbered
-commit file lists it. Readers therefore see a table before or after a publish, never between, and an upsert costs
-as much as its own rows, not the table's. Nothing is ever overwritten or removed.
+Plain Parquet has neither an upsert nor a safe way to replace a folder that is being read, and the jobs need both.
+So Spark writes each load to a new sub-folder, a segment, which nobody reads until a numbered commit file lists it.
+Readers see a table before or after a publish, never between, and an upsert costs as much as its own rows, not the
+table's. Nothing is ever overwritten or removed.
 
     commits/00000007.json       layout, kind and the list of live segments
     data/<segment>/region=3/    Parquet files, sorted by key
@@ -15,18 +16,17 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
+from dataclasses import replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from saltwing.functions.columns import union_all
 from saltwing.layout import STANDARD_LAYOUT, Layout
 from saltwing.sources.files import Files
-from saltwing.sources.kinds import CELLS, Kind
+from saltwing.sources.kinds import Kind
+from saltwing.sources.snapshots import Segment, Snapshot, Step
 
 # Beyond this many segments, an upsert merges the small recent ones so that reads stay cheap.
 MAX_SEGMENTS = 16
@@ -39,39 +39,6 @@ PARQUET_OPTIONS = {
 }
 
 
-class Segment(NamedTuple):
-    """A folder of Parquet files with one row per key, or an attached export, which may hold anything in any order."""
-
-    path: str
-    attached: bool = False
-
-
-class Step(NamedTuple):
-    """A numbered step of a resumable writer, such as a micro-batch. A table takes each step once."""
-
-    writer: str
-    number: int
-
-
-@dataclass(frozen=True)
-class Commit:
-    """The state of a table after one publish. `kind` is unset until the first rows arrive."""
-
-    number: int
-    layout: Layout
-    kind: Kind | None = None
-    segments: list[Segment] = field(default_factory=list)
-    steps: dict[str, int] = field(default_factory=dict)
-
-    @property
-    def is_export(self) -> bool:
-        """Whether the table is just one attached export."""
-        return [segment.attached for segment in self.segments] == [True]
-
-    def includes(self, step: Step | None) -> bool:
-        return step is not None and step.number <= self.steps.get(step.writer, -1)
-
-
 class Table:
     """A handle on the table in a folder. Each call works on the newest commit."""
 
@@ -81,42 +48,37 @@ class Table:
         self._files = Files(spark)
 
     def exists(self) -> bool:
-        return self._files.exists(self._commit_path(0))
+        return self._has_commit(0)
 
     def create(self, layout: Layout = STANDARD_LAYOUT, kind: Kind | None = None) -> Table:
         """Create the table, empty. Raises FileExistsError and leaves it untouched if it exists."""
         if self.exists():
             raise FileExistsError(f"the table at {self.path} exists")
-        self._save(Commit(0, layout, kind))
+        self._files.write_json(self._commit_path(0), Snapshot(self.spark, self.path, 0, layout, kind).to_json())
         return self
 
     def ensure(self, layout: Layout = STANDARD_LAYOUT, kind: Kind | None = None) -> Table:
         """Create the table unless it exists. An existing one keeps its layout, and its kind if it has one."""
         if not self.exists():
             return self.create(layout, kind)
-        commit = self.newest()
-        if kind and not commit.kind:
-            self._advance(commit, kind=kind)
+        snapshot = self.newest()
+        if kind and not snapshot.kind:
+            self._commit(snapshot.taking(kind))
         return self
 
     def companion(self, name: str, kind: Kind) -> Table:
         """A table that belongs to this one, such as its quarantine."""
         return Table(self.spark, f"{self.path}/{name}").ensure(self.layout, kind)
 
-    def newest(self) -> Commit:
-        """The newest commit. Numbers have no holes, so a search finds it without listing a long history."""
+    def newest(self) -> Snapshot:
+        """The table as it is now. Commit numbers have no holes, so a long history need not be listed."""
         if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.path}")
         bound = 1
-        while self._files.exists(self._commit_path(bound)):
+        while self._has_commit(bound):
             bound *= 2
-        first_free = bisect_left(
-            range(bound), True, lo=bound // 2 + 1, key=lambda number: not self._files.exists(self._commit_path(number))
-        )
-        saved = self._files.read_json(self._commit_path(first_free - 1))
-        kind = saved["kind"] and Kind(**saved["kind"])
-        segments = [Segment(*segment) for segment in saved["segments"]]
-        return Commit(saved["number"], Layout(**saved["layout"]), kind, segments, saved["steps"])
+        number = bisect_left(range(bound), True, lo=bound // 2 + 1, key=lambda tried: not self._has_commit(tried)) - 1
+        return Snapshot.from_json(self.spark, self.path, number, self._files.read_json(self._commit_path(number)))
 
     @property
     def layout(self) -> Layout:
@@ -127,13 +89,12 @@ class Table:
         return self.newest().kind
 
     def read(self, keys_where: Column | None = None, regions: Sequence[int] | None = None) -> DataFrame:
-        """The current rows. `keys_where`, a condition on key columns, and `regions` both prune files."""
-        commit = self.newest()
-        return self._current(commit, keys_where, regions).where((commit.kind or CELLS).live)
+        """The current rows. `keys_where`, a condition on the key, and `regions` both let Spark skip files."""
+        return self.newest().read(keys_where, regions)
 
-    def versions(self, keys_where: Column | None = None) -> DataFrame:
-        """All stored rows, superseded ones too. `segment_no` tells which publish each came with."""
-        return self._versions(self.newest(), keys_where)
+    def versions(self) -> DataFrame:
+        """All stored rows, superseded ones too. `segment_no` rises with the publish that each came with."""
+        return self.newest().versions()
 
     def stage(self, rows: DataFrame, kind: Kind, staging: str | None = None, ranged: bool = False) -> Segment:
         """Write rows, one per key, where readers do not see them yet.
@@ -142,11 +103,10 @@ class Table:
         that overfills its region is written by many; pass `ranged` if the rows are partitioned that way already.
         With `staging`, a folder on the table's file system, the files reach the table's folder only when complete.
         """
-        commit = self.newest()
         rows = rows.selectExpr(*_conform(rows, kind))
         if kind.by_row_key:
             rows = rows if ranged else rows.repartitionByRange(*kind.keys)
-            rows = rows.withColumn("region", commit.layout.region_of(F.col("row_key")))
+            rows = rows.withColumn("region", self.layout.region_of(F.col("row_key")))
             writer = rows.sortWithinPartitions("region", *kind.keys).write.partitionBy("region")
         else:
             writer = rows.sortWithinPartitions(*kind.keys).write
@@ -155,27 +115,24 @@ class Table:
         writer.options(**PARQUET_OPTIONS).parquet(f"{staging}/{name}" if staging else home)
         if staging:
             self._files.move(f"{staging}/{name}", home)
-        return Segment(f"data/{name}")
+        return Segment(f"data/{name}", kind.name)
 
     def publish(self, segment: Segment, kind: Kind, step: Step | None = None) -> None:
         """Add a staged segment to the table, unless `step` was published before."""
-        commit = self.newest()
-        if commit.includes(step):
-            return
-        self._check_kind(commit, kind)
-        steps = commit.steps | ({step.writer: step.number} if step else {})
-        self._advance(commit, kind=kind, segments=[*commit.segments, segment], steps=steps)
+        snapshot = self.newest().taking(kind)
+        if not snapshot.includes(step):
+            steps = snapshot.steps | ({step.writer: step.number} if step else {})
+            self._commit(replace(snapshot, segments=[*snapshot.segments, segment], steps=steps))
 
     def upsert(
         self, rows: DataFrame, kind: Kind, step: Step | None = None, staging: str | None = None, ranged: bool = False
     ) -> Table:
         """Stage and publish rows. A step that the table already includes is skipped without reading them."""
-        commit = self.newest()
-        if not commit.includes(step):
-            self._check_kind(commit, kind)
+        snapshot = self.newest().taking(kind)
+        if not snapshot.includes(step):
             self.publish(self.stage(rows, kind, staging, ranged), kind, step)
-            if len(commit.segments) >= MAX_SEGMENTS:
-                self._merge_recent_segments()
+            if len(snapshot.only(kind).segments) >= MAX_SEGMENTS:
+                self._merge_recent_segments(kind)
         return self
 
     def switch_to(self, rows: DataFrame, kind: Kind, ranged: bool = False) -> Table:
@@ -183,23 +140,22 @@ class Table:
 
         Raises FileExistsError if something else was published meanwhile, which the switch would lose.
         """
-        commit = self.newest()
-        self._advance(commit, kind=kind, segments=[self.stage(rows, kind, ranged=ranged)])
+        snapshot = self.newest()
+        self._commit(replace(snapshot, kind=kind, segments=[self.stage(rows, kind, ranged=ranged)]))
         return self
 
     def attach(self, export: str, kind: Kind) -> Table:
         """Make an existing Parquet export part of the table without copying it."""
         if not self._files.exists(export):
             raise FileNotFoundError(export)
-        self.publish(Segment(self._files.absolute(export), attached=True), kind)
+        self.publish(Segment(self._files.absolute(export), kind.name, attached=True), kind)
         return self
 
     def compact(self) -> Table:
-        """Rewrite the table so that it holds only its current rows."""
-        commit = self.newest()
-        if commit.segments:
-            current = self._current(commit).where(commit.kind.live)
-            self._advance(commit, segments=[self.stage(current, commit.kind)])
+        """Rewrite the table so that it holds only its current rows, and switch over when that is complete."""
+        snapshot = self.newest()
+        if snapshot.segments:
+            self._commit(replace(snapshot, segments=[self.stage(part.rows, part.kind) for part in snapshot.parts()]))
         return self
 
     def unused_folders(self) -> list[str]:
@@ -209,77 +165,33 @@ class Table:
         names = self._files.names(data) if self._files.exists(data) else []
         return [f"{data}/{name}" for name in names if f"data/{name}" not in live]
 
-    def _merge_recent_segments(self) -> None:
+    def _merge_recent_segments(self, kind: Kind) -> None:
         """Merge the newest segments back to the first that is much larger, so big ones are seldom rewritten."""
-        commit = self.newest()
-        sizes = [self._files.size(self._location(segment)) for segment in commit.segments]
+        snapshot = self.newest()
+        alike = snapshot.only(kind)
+        sizes = [self._files.size(snapshot.location(segment)) for segment in alike.segments]
         start = len(sizes) - 2
         while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
             start -= 1
-        merged = self.stage(self._current(replace(commit, segments=commit.segments[start:])), commit.kind)
-        self._advance(commit, segments=[*commit.segments[:start], merged])
-
-    def _versions(
-        self, commit: Commit, keys_where: Column | None = None, regions: Sequence[int] | None = None
-    ) -> DataFrame:
-        kind = commit.kind or CELLS
-        schema = f"{kind.schema}, region int" if kind.by_row_key else kind.schema
-        if not commit.segments:
-            return self.spark.createDataFrame([], f"{schema}, segment_no int")
-        frames = []
-        for number, segment in enumerate(commit.segments):
-            rows = self.spark.read.schema(schema).parquet(self._location(segment))
-            if segment.attached and kind.by_row_key:
-                rows = rows.withColumn("region", commit.layout.region_of(F.col("row_key")))
-            elif regions is not None:
-                rows = rows.where(f"region IN ({', '.join(map(str, regions)) or 'NULL'})")
-            frames.append(rows.withColumn("segment_no", F.lit(number)))
-        return union_all(frames) if keys_where is None else union_all(frames).where(keys_where)
-
-    def _current(
-        self, commit: Commit, keys_where: Column | None = None, regions: Sequence[int] | None = None
-    ) -> DataFrame:
-        rows = self._versions(commit, keys_where, regions)
-        if len(commit.segments) > 1 or commit.is_export:
-            rows = _winning_versions(rows, commit.kind)
-        return rows.drop("segment_no")
-
-    def _check_kind(self, commit: Commit, kind: Kind) -> None:
-        if commit.kind not in (None, kind):
-            raise ValueError(f"the table at {self.path} holds {commit.kind.name} and cannot take these {kind.name}")
-
-    def _advance(self, commit: Commit, **changes) -> None:
-        self._save(replace(commit, number=commit.number + 1, **changes))
-
-    def _save(self, commit: Commit) -> None:
-        self._files.write_json(self._commit_path(commit.number), asdict(commit))
+        recent = replace(alike, segments=alike.segments[start:])
+        others = [segment for segment in snapshot.segments if segment not in recent.segments]
+        self._commit(replace(snapshot, segments=[*others, self.stage(recent.winners(), kind)]))
+
+    def _commit(self, changed: Snapshot) -> None:
+        """Publish a changed snapshot under the next number, which fails if another writer took that number first."""
+        self._files.write_json(self._commit_path(changed.number + 1), changed.to_json())
+
+    def _has_commit(self, number: int) -> bool:
+        return self._files.exists(self._commit_path(number))
 
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/commits/{number:08d}.json"
 
-    def _location(self, segment: Segment) -> str:
-        return segment.path if segment.attached else f"{self.path}/{segment.path}"
-
 
 def _conform(rows: DataFrame, kind: Kind) -> list[str]:
     """The kind's columns, with null for those that the rows leave out. Keys cannot be left out."""
-    given = {*rows.columns, *kind.keys}
+    given = {name: f"`{name}`" for name in [*rows.columns, *kind.keys]}
     return [
-        f"cast({f'`{column.name}`' if column.name in given else 'NULL'} AS {column.dataType.simpleString()}) "
-        f"AS `{column.name}`"
+        f"cast({given.get(column.name, 'NULL')} AS {column.dataType.simpleString()}) AS `{column.name}`"
         for column in StructType.fromDDL(kind.schema)
     ]
-
-
-def _winning_versions(versions: DataFrame, kind: Kind) -> DataFrame:
-    """One row per key.
-
-    A written segment adds one version of a key at most. An attached export may repeat a key without limit, but
-    Spark applies a filter on the first row number before the shuffle too, so only one per input task travels.
-    """
-    order = [F.expr(expression).desc() for expression in [*kind.precedence, "segment_no"]]
-    best_first = Window.partitionBy(*kind.keys).orderBy(*order)
-    whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = {name: F.expr(f"{aggregate}({name})").over(whole) for name, aggregate in kind.totals.items()}
-    ranked = versions.withColumns({"_place": F.row_number().over(best_first), **totals})
-    return ranked.where("_place = 1").drop("_place")

@@ -12,24 +12,31 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saltwing.functions.columns import slot_of, union_all
 from saltwing.functions.text import integer
+from saltwing.operators.key_sets import KeySet
 from saltwing.operators.lines import accepted, judge_event_lines, judge_series_lines
 from saltwing.schema import AIRCRAFT, HOUR_MS, OPERATION
 from saltwing.sources.kinds import Kind
+from saltwing.sources.snapshots import Step
 from saltwing.sources.tables import Table
+from saltwing.sources.workspace import cut_lineage
 from saltwing.streaming.runner import Run
 
 HOURLY_COUNTS = Kind(
     "hourly counts", "fleet string, hour_ms bigint, events bigint, exceedances bigint", keys=["fleet", "hour_ms"]
 )
 
-# A batch of late files reports an older operation, which loses; its load time counts all the same.
+# `loaded_at` and `line` are kept so that a line of a later batch can be compared with the one on the board.
 AIRCRAFT_STATUS = Kind(
     "aircraft status",
     "fleet string, sn string, optime_ms bigint, ts_ms bigint, eid string, eventname string, "
-    "operation_events bigint, last_loaded_at timestamp",
+    "operation_events bigint, last_loaded_at timestamp, loaded_at timestamp, line string",
     keys=AIRCRAFT,
-    precedence=["optime_ms"],
-    totals={"last_loaded_at": "max"},
+)
+
+NEWEST_EVENTS = Kind(
+    "events of the newest operations",
+    "fleet string, sn string, optime_ms bigint, logical_key string",
+    keys=[*OPERATION, "logical_key"],
 )
 
 OPERATION_ARRIVALS = Kind(
@@ -39,6 +46,9 @@ OPERATION_ARRIVALS = Kind(
     keys=OPERATION,
 )
 
+# The columns of an aircraft's status line, in the order in which they decide between lines.
+_STATUS_LINE = ["optime_ms", "ts_ms", "loaded_at", "line", "eid", "eventname"]
+
 
 def follow_hourly_exceedances(event_lines: DataFrame, board: Table, run: Run) -> StreamingQuery:
     """Count each fleet's distinct events per hour of event time, and those that any line reported as exceedances."""
@@ -58,35 +68,49 @@ def follow_hourly_exceedances(event_lines: DataFrame, board: Table, run: Run) ->
 
 
 def follow_aircraft_status(event_lines: DataFrame, board: Table, run: Run) -> StreamingQuery:
-    """Show each aircraft's newest operation, its number of events and its last event."""
-    lines = accepted(judge_event_lines(event_lines))
-    reports = lines.select(*OPERATION, "loaded_at", F.struct("ts_ms", "loaded_at", "line", "eid", "eventname").alias("last"))
-    new_keys = lines.select(*OPERATION, "row_key").dropDuplicates()
-    operations = (
-        union_all([reports, new_keys])
-        .groupBy(*OPERATION)
-        .agg(F.max("last").alias("last"), F.count("row_key").alias("events"), F.max("loaded_at").alias("loaded_at"))
-    )
+    """Show each aircraft's newest operation, its number of events and its last event.
 
-    def newest_per_aircraft(batch: DataFrame) -> DataFrame:
-        status = F.struct("optime_ms", "last.ts_ms", "last.eid", "last.eventname", F.col("events").alias("operation_events"))
-        newest = batch.groupBy(*AIRCRAFT).agg(F.max(status).alias("status"), F.max("loaded_at").alias("last_loaded_at"))
-        return newest.select(*AIRCRAFT, "status.*", "last_loaded_at")
+    Only the keys of each aircraft's newest operation are remembered, so the state does not grow with the history.
+    """
+    remembered = board.ensure(kind=AIRCRAFT_STATUS).companion("newest_events", NEWEST_EVENTS)
 
-    return run.into_table(operations, board, AIRCRAFT_STATUS, newest_per_aircraft)
+    def publish(batch: DataFrame, step: Step) -> None:
+        lines = accepted(judge_event_lines(batch))
+        status = cut_lineage(_latest_status(board.read(), lines))
+        newest = KeySet(status.select(*OPERATION))
+        events = newest.narrow(union_all([remembered.read(), lines.select(*NEWEST_EVENTS.keys)])).distinct()
+        remembered.switch_to(newest.select(events), NEWEST_EVENTS)
+        counts = remembered.read().groupBy(*OPERATION).agg(F.count("*").alias("operation_events"))
+        board.upsert(status.where("has_news").join(counts, OPERATION), AIRCRAFT_STATUS, step)
 
+    return run.each_batch(event_lines, publish)
 
-def follow_operation_arrivals(event_lines: DataFrame, series_lines: DataFrame, board: Table, run: Run) -> StreamingQuery:
+
+def follow_operation_arrivals(
+    event_lines: DataFrame, series_lines: DataFrame, board: Table, run: Run
+) -> StreamingQuery:
     """Tell for each operation when its first event and series lines arrived, and so when it became complete.
 
     The streams are united and aggregated rather than joined, so the state is two times per operation, not its lines.
     """
     events_at, series_at = F.col("events_at"), F.col("series_at")
+    sides = {"events_at": judge_event_lines(event_lines), "series_at": judge_series_lines(series_lines)}
     arrivals = union_all(
-        accepted(judged).select(*OPERATION, F.col("loaded_at").alias(name))
-        for name, judged in {"events_at": judge_event_lines(event_lines), "series_at": judge_series_lines(series_lines)}.items()
+        accepted(judged).select(*OPERATION, F.col("loaded_at").alias(name)) for name, judged in sides.items()
     )
-    firsts = arrivals.groupBy(*OPERATION).agg(F.min(events_at).alias("events_at"), F.min(series_at).alias("series_at"))
+    firsts = arrivals.groupBy(*OPERATION).agg(*(F.min(name).alias(name) for name in sides))
     status = F.when(series_at.isNull(), "events_only").when(events_at.isNull(), "series_only").otherwise("complete")
     complete_at = F.when(status == "complete", F.greatest(events_at, series_at))
     return run.into_table(firsts.withColumns({"status": status, "complete_at": complete_at}), board, OPERATION_ARRIVALS)
+
+
+def _latest_status(shown: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each aircraft's status line among the one `shown` and new lines, and whether it `has_news` at all."""
+    news = lines.withColumns({"last_loaded_at": F.col("loaded_at"), "has_news": F.lit(True)})
+    reports = union_all([shown, news.select(*AIRCRAFT, *_STATUS_LINE, "last_loaded_at", "has_news")])
+    latest = reports.groupBy(*AIRCRAFT).agg(
+        F.max(F.struct(*_STATUS_LINE)).alias("status"),
+        F.max("last_loaded_at").alias("last_loaded_at"),
+        F.bool_or("has_news").alias("has_news"),
+    )
+    return latest.select(*AIRCRAFT, "status.*", "last_loaded_at", "has_news")

@@ -17,11 +17,14 @@ from saltwing.operators.documents import (
     last_changes,
     only_known_fields,
     rebuild_collection,
+    stored_documents,
+    untyped,
 )
-from saltwing.operators.lookups import KeySet
+from saltwing.operators.key_sets import KeySet
 from saltwing.operators.search import facet_counts
 from saltwing.sources.kinds import Kind
-from saltwing.sources.tables import Step, Table
+from saltwing.sources.snapshots import Step
+from saltwing.sources.tables import Table
 from saltwing.sources.workspace import cut_lineage
 from saltwing.streaming.runner import Run
 
@@ -65,8 +68,8 @@ def follow_changes(
         last = cut_lineage(batch)
         if collection.newest().includes(step):
             return
-        keys = KeySet(last)
-        changed = changed_documents(last, keys.cells_in(table), mapping)
+        keys = KeySet(last.select("row_key"))
+        changed = changed_documents(last, stored_documents(keys.parts_in(table), untyped(mapping)), mapping)
         if facets:
             # Counts go first: they need the old documents, which a repeated batch must still find.
             changed = cut_lineage(changed)

@@ -11,7 +11,8 @@ from saltwing.operators.loading import judged_lines, load_judged, load_lines
 from saltwing.operators.series import merge_series, stored_chunks
 from saltwing.schema import SERIES
 from saltwing.sources.kinds import EVENT_ROWS, MERGED_SERIES, SERIES_ROWS
-from saltwing.sources.tables import Step, Table
+from saltwing.sources.snapshots import Step
+from saltwing.sources.tables import Table
 from saltwing.streaming.runner import Run
 
 

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from saltwing.session import default_settings
 from saltwing.sources.kinds import Kind
-from saltwing.sources.tables import Step, Table
+from saltwing.sources.snapshots import Step
+from saltwing.sources.tables import Table
 
 # No file is ever too late, so state is never dropped. RocksDB keeps it on disk instead of the executors' heap.
 STATE_SETTINGS = {
@@ -18,6 +19,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -45,6 +47,7 @@ class Run:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = updates.writeStream.outputMode("update").option("checkpointLocation", self.progress)
+        # A stream keeps the settings that it was started with.
         with default_settings(updates.sparkSession, STATE_SETTINGS):
             return writer.trigger(**trigger).foreachBatch(handle).start()
 
@@ -62,16 +65,3 @@ class Run:
                 table.upsert(finish(batch) if finish else batch, kind, step)
 
         return self.each_batch(updates, publish)
-
-
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for a while, those settings that the session has not chosen. A stream keeps the ones it started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.maxMetadataStringLength": "10000",
         # No result may depend on the session's zone, so the tests run in an unusual one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -14,6 +14,10 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     """Floating-point numbers may differ in the last digits, and NaN equals NaN."""
     found, wanted = (sorted(map(_comparable, rows), key=_sort_key) for rows in (rows_of(actual), expected))

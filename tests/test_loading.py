@@ -8,8 +8,9 @@ import pytest
 
 from saltwing.layout import Layout
 from saltwing.operators.backlog import Backlog
-from saltwing.operators.cells import CELL, table_cells, wide_event_rows
+from saltwing.operators.cells import CELL, wide_event_rows
 from saltwing.operators.changes import apply_changes
+from saltwing.operators.contents import table_cells
 from saltwing.operators.lines import EVENT_LINES, SERIES_LINES
 from saltwing.operators.loading import MalformedLoadError, load_files, load_lines, load_strictly, quarantine
 from saltwing.operators.rekeying import migrate_text_keys, resalt, unmoved_cells

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from saltwing.functions.columns import slot_of
 from saltwing.operators import ordering
-from saltwing.operators.event_context import Span, span_statistics
+from saltwing.operators.event_context import span_statistics
 from saltwing.operators.file_groups import connected_components
+from saltwing.operators.nearby import Span
 from saltwing.operators.ordering import Running, magnitude_block, range_join, range_totals, with_position, with_running
 from saltwing.operators.runs import find_runs
 from tests.support.compare import assert_same_rows

@@ -4,12 +4,12 @@ import re
 
 import pytest
 
-from saltwing.operators import lookups
-from saltwing.operators.lookups import KeySet
+from saltwing.operators import key_sets
+from saltwing.operators.key_sets import KeySet
 from saltwing.operators.scans import Scan, scan_rows, scan_table
 from saltwing.sources.exports import store_table
 from tests.support import plain
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -57,15 +57,23 @@ def test_an_exact_key_is_not_a_prefix(table):
 def test_an_aircraft_is_read_from_its_own_region(table, keys):
     scan, salt = Scan.of_aircraft(table, "RW7", "QK-31"), plain.salt("RW7QK-31")
     assert found(table, scan) == [key for key in keys if key.startswith(bytes([0, salt]) + b"RW7|QK-31|")] != []
-    plan = scan_table(table, scan)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(scan_table(table, scan))
     assert re.search(rf"PartitionFilters: \[.*region#\d+ = {salt // 10}\)", plan)
     assert "GreaterThanOrEqual(row_key" in plan
 
 
-@pytest.mark.parametrize("pushed", [5, 1000])
-def test_key_sets_find_the_same_rows_whether_pushed_or_joined(spark, table, keys, monkeypatch, pushed):
-    monkeypatch.setattr(lookups, "MAX_PUSHED_KEYS", pushed)
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(
+    "limit, sign_in_plan",
+    [(None, "In(row_key"), ("MAX_PUSHED_KEYS", "BroadcastHashJoin"), ("MAX_BROADCAST_BYTES", "SortMergeJoin")],
+)
+def test_key_sets_find_the_same_rows_whatever_their_size(spark, table, keys, monkeypatch, limit, sign_in_plan):
+    if limit:
+        monkeypatch.setattr(key_sets, limit, 5)
     wanted = [(key,) for key in keys[:40] + keys[-5:]]
-    key_set = KeySet(spark.createDataFrame([*wanted, (b"absent",)], "row_key binary"))
-    for rows in (key_set.rows_in(table), key_set.cells_in(table)):
-        assert_same_rows(rows.select("row_key").distinct(), wanted)
+    key_set = KeySet(spark.createDataFrame([*wanted, *wanted, (b"absent",)], "row_key binary"))
+    assert sign_in_plan in plan_of(key_set.rows_in(table))
+    assert_same_rows(key_set.rows_in(table).select("row_key").distinct(), wanted)
+    (part,) = key_set.parts_in(table)
+    narrowed = [(key,) for key in keys] if limit == "MAX_BROADCAST_BYTES" else wanted
+    assert_same_rows(part.rows.select("row_key").distinct(), narrowed)

@@ -14,7 +14,7 @@ from saltwing.schema import TABLE_SPEC_SCHEMA
 from saltwing.sources import tables
 from saltwing.sources.exports import ordinary_tables
 from saltwing.sources.kinds import CELLS, Kind
-from saltwing.sources.tables import Step
+from saltwing.sources.snapshots import Step
 from saltwing.sources.workspace import new_folder, shared_folder
 from tests.support.compare import assert_same_rows
 
