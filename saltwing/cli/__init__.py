@@ -7,6 +7,7 @@ import logging
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from saltwing.cli import jobs, loads, reads, streams, tables
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("saltwing").setLevel(logging.INFO)
     try:
         result = options.handler(get_session(), options)
-    except (ValueError, OSError) as refusal:
+    except (ValueError, OSError, AnalysisException) as refusal:
         print(f"saltwing: {refusal}", file=sys.stderr)
         return 1
     if isinstance(result, DataFrame) and options.output:

@@ -10,9 +10,10 @@ from pyspark.sql import SparkSession
 from saltwing.cli.command import TABLE, WAREHOUSE, argument, command, named_table
 from saltwing.layout import DEFAULT_REGION_BYTES, Layout
 from saltwing.operators import changes, rekeying
-from saltwing.operators.contents import cell_history
+from saltwing.operators.contents import cell_history, table_cells
 from saltwing.schema import CHANGE_SCHEMA
 from saltwing.sources.exports import attach_export
+from saltwing.sources.kinds import SERIES_ROWS
 from saltwing.sources.warehouse import Warehouse
 
 SALTING = argument("regions", "number of regions", type=int), argument("salts_per_region", "salts in each", type=int)
@@ -40,6 +41,14 @@ def attach(spark: SparkSession, options: Namespace) -> None:
     attach_export(Warehouse(spark, options.warehouse), options.table, options.export)
 
 
+@command(TABLE, argument("export", "new folder, such as <dataset>/event_store.parquet"), WAREHOUSE)
+def export(spark: SparkSession, options: Namespace) -> None:
+    """Write the current cells of an event table, or the rows of a series table, as an export that jobs can read."""
+    table = named_table(spark, options)
+    rows = table.read().drop("region", "optime_ms", "line") if table.kind == SERIES_ROWS else table_cells(table)
+    rows.write.parquet(options.export)
+
+
 @command(TABLE, WAREHOUSE)
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite a table with only its current rows, and print the folders that it no longer uses."""
@@ -67,4 +76,4 @@ def migrate(spark: SparkSession, options: Namespace) -> None:
     rekeying.migrate_text_keys(cell_history(named_table(spark, options)), named_table(spark, options, "target"))
 
 
-COMMANDS = [create_table, attach, compact, apply_changes, resalt, migrate]
+COMMANDS = [create_table, attach, export, compact, apply_changes, resalt, migrate]

@@ -62,10 +62,14 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", " ")), " "), "")
 
 
+def utc_day(epoch_ms: Column) -> Column:
+    """The UTC date of an instant."""
+    return F.date_from_unix_date(F.floor(epoch_ms / DAY_MS).cast("int"))
+
+
 def utc_month(epoch_ms: Column) -> Column:
     """The UTC month of an instant as YYYY-MM."""
-    day = F.date_from_unix_date(F.floor(epoch_ms / DAY_MS).cast("int"))
-    return F.substring_index(day.cast("string"), "-", 2)
+    return F.substring_index(utc_day(epoch_ms).cast("string"), "-", 2)
 
 
 def parse_date(text: Column, formats: Sequence[DateFormat] = DATE_FORMATS, zone: str = "UTC") -> Column:

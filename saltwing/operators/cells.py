@@ -78,11 +78,6 @@ def current_cells(cells: DataFrame, *bundled_by: str) -> DataFrame:
     return cells.groupBy(*dict.fromkeys([*CELL, *bundled_by])).agg(latest).select(*CELL, "latest.*")
 
 
-def version_counts(cells: DataFrame) -> DataFrame:
-    """How many distinct `versions` each cell has."""
-    return cells.groupBy(*CELL).agg(F.count_distinct("written_at").alias("versions"))
-
-
 def gather(cells: DataFrame, fields: Sequence[Field], *aggregates: Column) -> DataFrame:
     """One row per key with the fields' current values and any further aggregates, in a single shuffle."""
     return cells.groupBy("row_key").agg(*(field.current() for field in fields), *aggregates)

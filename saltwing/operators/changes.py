@@ -2,25 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltwing.functions.columns import union_all
+from saltwing.functions.text import utc_day
 from saltwing.operators.cells import CELL
 from saltwing.operators.key_sets import KeySet
+from saltwing.operators.ordering import Running, in_slices, with_running
 from saltwing.sources.kinds import CELLS
 from saltwing.sources.tables import Table
 
 
+def has_effect() -> Column:
+    """Whether a change is of a known kind and brings all that its kind needs."""
+    kind = F.col("change_kind")
+    names_cell = F.col("family").isNotNull() & F.col("qualifier").isNotNull()
+    puts = (kind == "put") & names_cell & F.col("cell_value").isNotNull()
+    return puts | ((kind == "delete_cell") & names_cell) | (kind == "delete_row")
+
+
 def effective_changes(changes: DataFrame) -> DataFrame:
     """The changes that do something, in a uniform shape.
 
     A deletion has a null `cell_value`, and the deletion of a row a null `family` and `qualifier` as well.
     """
     kind = F.col("change_kind")
-    names_cell = F.col("family").isNotNull() & F.col("qualifier").isNotNull()
-    puts = (kind == "put") & names_cell & F.col("cell_value").isNotNull()
-    return changes.where(puts | ((kind == "delete_cell") & names_cell) | (kind == "delete_row")).select(
+    return changes.where(has_effect()).select(
         "row_key",
         *(F.when(kind != "delete_row", F.col(name)).alias(name) for name in ("family", "qualifier")),
         F.when(kind == "put", F.col("cell_value")).alias("cell_value"),
@@ -55,3 +63,18 @@ def apply_changes(changes: DataFrame, table: Table) -> Table:
     outcome = cells.join(row_deletions, "row_key", "left").where(~seq.eqNullSafe(F.col("applied_seq")))
     value = F.when(seq == F.col("cell_seq"), F.col("last_value"))
     return table.upsert(outcome.withColumns({"cell_value": value, "seq": seq, "origin": F.lit("feed")}), CELLS)
+
+
+def audit_feed(changes: DataFrame) -> DataFrame:
+    """For each UTC day: its changes, their repeated deliveries, and the numbers that the feed skipped before them."""
+    seq, day = F.col("seq"), utc_day(F.unix_millis("changed_at")).alias("day")
+    distinct = changes.groupBy(seq, day, has_effect().alias("has_effect")).agg(F.count("*").alias("copies"))
+    stepped = with_running(in_slices(distinct, ["seq"]), [], ["seq"], previous=Running("max", seq))
+    return stepped.groupBy("day").agg(
+        F.count("*").alias("changes"),
+        F.sum(F.col("copies") - 1).alias("repeats"),
+        F.count_if(~F.col("has_effect")).alias("without_effect"),
+        F.sum(F.coalesce(seq - F.col("previous") - 1, F.lit(0))).alias("missing"),
+        F.min(seq).alias("first_seq"),
+        F.max(seq).alias("last_seq"),
+    )

@@ -56,9 +56,10 @@ def hot_aircraft(judged_events: DataFrame, min_share: float = 0.015, layout: Lay
     """
     counts = accepted(judged_events).groupBy(*AIRCRAFT).agg(F.count("*").alias("lines"))
     totalled = counts.withColumn("total_lines", counts.agg(F.sum("lines")).scalar())
-    hot = totalled.where(F.col("lines") >= F.col("total_lines") * min_share).withColumn("salt", aircraft_salt(layout.salts))
-    region = F.floor(F.col("salt") / layout.salts_per_region).cast("int").alias("region")
-    return hot.select(*AIRCRAFT, "lines", "salt", region, "total_lines")
+    hot = totalled.where(F.col("lines") >= F.col("total_lines") * min_share)
+    salt = aircraft_salt(layout.salts)
+    region = F.floor(salt / layout.salts_per_region).cast("int")
+    return hot.select(*AIRCRAFT, "lines", salt.alias("salt"), region.alias("region"), "total_lines")
 
 
 def signal_quantiles(chunks: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from saltwing.functions.columns import key_hex, record, slot_of, union_all
 from saltwing.operators.events import EXCEEDANCE, graded_events, is_exceedance, stored_events
 from saltwing.operators.nearby import Span, points_in_stretches, points_near
-from saltwing.operators.ordering import Running, with_running
+from saltwing.operators.ordering import Running, range_totals, with_running
 from saltwing.operators.runs import BLOCK_MS
 from saltwing.operators.series_stats import summarise_series
-from saltwing.schema import OPERATION, SERIES
+from saltwing.schema import MINUTE_MS, OPERATION, SERIES
 from saltwing.sources.workspace import cut_lineage
 
 _STATISTICS = {"points": F.sum, "total": F.sum, "low": F.min, "high": F.max}
@@ -74,6 +74,17 @@ def signals_at_exceedances(cells: DataFrame, chunks: DataFrame) -> DataFrame:
     return carried.where("row_key IS NOT NULL").select(key_hex(), "id", "exceedance", "last.reading", age)
 
 
+def without_exceedance(episodes: DataFrame, cells: DataFrame, margin_ms: int = MINUTE_MS) -> DataFrame:
+    """The episodes whose operation has no exceedance from `margin_ms` before `from_ms` to as long after `to_ms`."""
+
+    def moment(offset: str, shift_ms: int = 0) -> Column:
+        return F.struct(*OPERATION, (F.col(offset).cast("long") + shift_ms).alias("at_ms"))
+
+    exceedances = graded_events(cells).where(is_exceedance()).groupBy(moment("offset_ms").alias("key")).count()
+    ranges = episodes.withColumns({"low": moment("from_ms", -margin_ms), "high": moment("to_ms", margin_ms + 1)})
+    return range_totals(exceedances, ranges, weight="count").where("total = 0").select(*episodes.columns)
+
+
 def with_signal_spans(events: DataFrame, chunks: DataFrame, spans: Mapping[str, Span]) -> DataFrame:
     """`span_statistics` over the good points of some chunks. Points far from any event are never shuffled."""
     saved = cut_lineage(events.join(chunks.select(*OPERATION).distinct(), OPERATION, "left_semi"))

@@ -64,4 +64,5 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _all_stars(links: DataFrame) -> bool:
     """Whether every node that links downwards has no other link."""
     ends = links.selectExpr("stack(2, node, true, lower, false) AS (node, links_down)")
-    return ends.groupBy("node").agg((F.bool_or("links_down") & (F.count("*") > 1)).alias("open")).where("open").isEmpty()
+    unfinished = F.bool_or("links_down") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unfinished.alias("unfinished")).where("unfinished").isEmpty()

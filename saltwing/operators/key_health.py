@@ -17,10 +17,12 @@ from saltwing.functions.keys import (
 )
 from saltwing.functions.text import time_ms
 from saltwing.layout import STANDARD_LAYOUT, Layout
-from saltwing.operators.cells import count_event_cells, event_field, gather
+from saltwing.operators.cells import count_event_cells, current_cells, event_field, gather
 from saltwing.operators.table_specs import salts_of_spec
 from saltwing.schema import AIRCRAFT, EVENT_FIELDS
 
+_VERSION_BYTES = 8
+
 
 def distinct_keys(rows: DataFrame) -> DataFrame:
     return rows.select("row_key").distinct()
@@ -81,6 +83,15 @@ def region_balance(rows: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFra
     return regions.withColumn("share", F.coalesce(share, F.lit(0.0)))
 
 
+def region_sizes(cells: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+    """The uncompressed bytes of each region's current cells, and into how many `parts` the layout's limit cuts it."""
+    size = sum(map(F.octet_length, ["row_key", "family", "qualifier", "cell_value"]), _VERSION_BYTES)
+    regions = current_cells(cells).groupBy(layout.region_of(F.col("row_key")).alias("region"))
+    fill = F.try_divide("bytes", F.lit(layout.max_region_bytes))
+    sized = regions.agg(F.count("*").alias("cells"), F.sum(size).alias("bytes"))
+    return sized.withColumns({"fill": fill, "parts": F.ceil(fill)})
+
+
 def compare_layouts(specs: DataFrame, rows: DataFrame) -> DataFrame:
     """For each usable spec, how evenly its salts and regions would spread the well-formed keys of `rows`.
 

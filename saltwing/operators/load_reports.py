@@ -11,7 +11,7 @@ from saltwing.functions.columns import key_hex, names_where, record, union_all
 from saltwing.operators.cells import event_field, gather
 from saltwing.operators.key_sets import KeySet
 from saltwing.operators.lines import ACCEPTED, CORRUPT, HEADER, accepted, has_verdict, is_rejected
-from saltwing.schema import EVENT_FIELDS, PAYLOAD_COLUMNS
+from saltwing.schema import AIRCRAFT, DAY_MS, EVENT_FIELDS, OPERATION, PAYLOAD_COLUMNS
 from saltwing.sources.kinds import CELLS, EVENT_ROWS
 from saltwing.sources.snapshots import Part
 from saltwing.sources.tables import Table
@@ -40,6 +40,22 @@ def rejects_by_file(quarantined: DataFrame) -> DataFrame:
     return quarantined.groupBy("file_path", "reason").agg(F.sum("copies").alias("lines"))
 
 
+def delivery_delays(judged: DataFrame, late_after_days: float) -> DataFrame:
+    """For each aircraft, how long its operations take to reach their first load, and how many come late or again."""
+    first_load, delay = F.min("loaded_at"), F.col("delay_days")
+    operations = accepted(judged).groupBy(*OPERATION).agg(
+        ((F.unix_micros(first_load) / 1000 - F.col("optime_ms")) / DAY_MS).alias("delay_days"),
+        (F.max("loaded_at") > first_load).alias("resent"),
+    )
+    return operations.groupBy(*AIRCRAFT).agg(
+        F.count("*").alias("operations"),
+        F.count_if(delay > late_after_days).alias("late_operations"),
+        F.count_if("resent").alias("resent_operations"),
+        F.avg(delay).alias("mean_delay_days"),
+        F.max(delay).alias("max_delay_days"),
+    )
+
+
 def key_conflicts(judged_events: DataFrame) -> DataFrame:
     """The keys whose event lines differ, with the fields they differ in and whether the latest load is undecided."""
     records = cut_lineage(_records_of_repeated_keys(accepted(judged_events)))

@@ -75,7 +75,8 @@ def with_running(frame: DataFrame, group: Sequence[str], order: Sequence[str], *
         return (F.least if measure.aggregate == "min" else F.greatest)(other_blocks, own_block)
 
     added = (combined(name, measure).alias(name) for name, measure in measures.items())
-    return frame.join(carried, place).select(*frame.columns, *added).drop("block")
+    # The window shuffles the frame by these columns anyway, so a broadcast of either side could only cost.
+    return frame.join(carried.hint("merge"), place).select(*frame.columns, *added).drop("block")
 
 
 def with_position(frame: DataFrame, group: Sequence[str], order: Sequence[str], **measures: Running) -> DataFrame:
@@ -133,9 +134,9 @@ def _interleaved(rows: DataFrame, ranges: DataFrame, **measures: Running) -> Dat
     """Rows and range ends in one order, with the number of `rows_before` each. An end precedes an equal row."""
     low, high = F.col("low"), F.col("high")
     # An inverted range shrinks to its start, so the lower of a range's two ends is always where it begins.
-    both_ends = F.array(record(unbounded=F.lit(False), key=low), record(unbounded=high.isNull(), key=F.greatest(low, high)))
+    both_ends = record(unbounded=F.lit(False), key=low), record(unbounded=high.isNull(), key=F.greatest(low, high))
     identity = F.struct(*(name for name in ranges.columns if name not in ("low", "high")))
-    ends = ranges.select(F.inline(both_ends), F.lit(False).alias("is_row"), identity.alias("range"))
+    ends = ranges.select(F.inline(F.array(*both_ends)), F.lit(False).alias("is_row"), identity.alias("range"))
     contents = F.struct(*(name for name in rows.columns if name != "key"))
     items = rows.select(F.lit(False).alias("unbounded"), "key", F.lit(True).alias("is_row"), contents.alias("row"))
     order = ["unbounded", "key", "is_row", "range"]

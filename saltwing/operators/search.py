@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Mapping, Sequence
 
@@ -35,8 +36,8 @@ def facet_counts(docs: DataFrame, fields: Sequence[str], weight: Column | None =
     values = docs.select(
         F.stack(F.lit(len(fields)), *pairs).alias("field", "facet_value"),
         (F.lit(1) if weight is None else weight).alias("weight"),
-    )
-    return values.where("facet_value IS NOT NULL").groupBy("field", "facet_value").agg(F.sum("weight").alias("documents"))
+    ).where("facet_value IS NOT NULL")
+    return values.groupBy("field", "facet_value").agg(F.sum("weight").alias("documents"))
 
 
 def ranked_facets(hits: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -93,15 +94,19 @@ def rank_by_relevance(
     total, mean_length, *holders = counted.agg(
         F.count("*"), F.avg("_length"), *(F.count_if(F.col(name) > 0) for name in frequencies)
     ).first()
-    damping = BM25_SATURATION * (1 - BM25_LENGTH_PENALTY + BM25_LENGTH_PENALTY * F.col("_length") / (mean_length or 1))
-    score = sum(
-        F.log1p(F.lit((total - count + 0.5) / (count + 0.5))) * (BM25_SATURATION + 1) * F.col(name) / (F.col(name) + damping)
-        for name, count in zip(frequencies, holders)
-    )
+    relative_length = F.col("_length") / (mean_length or 1)
+    score = sum(_bm25(F.col(name), relative_length, count, total) for name, count in zip(frequencies, holders))
     matched = sum((F.col(name) > 0).cast("int") for name in frequencies)
     hits = counted.select("id", *shown, matched.alias("matched_words"), score.alias("score")).where("matched_words > 0")
     return first_page(hits, [F.desc("score"), F.asc("id")], size)
 
 
+def _bm25(frequency: Column, relative_length: Column, holders: int, total: int) -> Column:
+    """What a word that `holders` of `total` documents have adds to the score of one of them."""
+    rarity = math.log1p((total - holders + 0.5) / (holders + 0.5))
+    damping = BM25_SATURATION * (1 - BM25_LENGTH_PENALTY + BM25_LENGTH_PENALTY * relative_length)
+    return rarity * (BM25_SATURATION + 1) * frequency / (frequency + damping)
+
+
 def _occurrences(found: Column, word: str) -> Column:
     return F.size(found) - F.size(F.array_remove(found, word))

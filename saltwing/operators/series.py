@@ -79,11 +79,6 @@ def good_points(chunks: DataFrame) -> DataFrame:
     return points(chunks).where("good").select(*SERIES, "offset_ms", "reading")
 
 
-def good_samples(chunks: DataFrame) -> DataFrame:
-    """One `reading` per series and offset: the greatest good value there."""
-    return good_points(chunks).groupBy(*SERIES, "offset_ms").agg(F.max("reading").alias("reading"))
-
-
 def merge_series(chunks: DataFrame) -> DataFrame:
     """One row per series with all its points as parallel lists, by offset, then row key, then position.
 

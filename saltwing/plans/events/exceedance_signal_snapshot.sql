@@ -1,5 +1,6 @@
 WITH probes AS (
-    SELECT * FROM stored_events JOIN (SELECT DISTINCT fleet, sn, optime_ms, id FROM series_chunks) USING (fleet, sn, optime_ms)
+    SELECT * FROM stored_events
+    JOIN (SELECT DISTINCT fleet, sn, optime_ms, id FROM series_chunks) USING (fleet, sn, optime_ms)
     WHERE exceedance > 0
 ), paired AS (
     SELECT probe.key_hex, id, exceedance, reading, probe.offset_ms - point.offset_ms AS age, good AND age >= 0 AS known

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from saltwing.operators import event_context, events
 from saltwing.operators.diagnostics import decode_diagnostics
 from saltwing.operators.series import stored_chunks
+from saltwing.operators.series_stats import limit_episodes
+from saltwing.schema import TORQUE, TORQUE_LIMIT
 from saltwing.sources.exports import read_export
 
 
@@ -50,9 +52,15 @@ def exceedance_signal_snapshot(spark: SparkSession, dataset: str) -> DataFrame:
     return event_context.signals_at_exceedances(_cells(spark, dataset), _chunks(spark, dataset))
 
 
+def unreported_limit_episodes(spark: SparkSession, dataset: str) -> DataFrame:
+    """Find the times when torque was above its limit but no exceedance was recorded, so that nobody inspected it."""
+    episodes = limit_episodes(_chunks(spark, dataset, TORQUE), TORQUE_LIMIT).drop("id")
+    return event_context.without_exceedance(episodes, _cells(spark, dataset))
+
+
 def _cells(spark: SparkSession, dataset: str) -> DataFrame:
     return read_export(spark, dataset, "event_store")
 
 
-def _chunks(spark: SparkSession, dataset: str) -> DataFrame:
-    return stored_chunks(read_export(spark, dataset, "param_store"))
+def _chunks(spark: SparkSession, dataset: str, *signals: str) -> DataFrame:
+    return stored_chunks(read_export(spark, dataset, "param_store"), signals)

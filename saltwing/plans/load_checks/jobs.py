@@ -38,6 +38,11 @@ def load_file_report(spark: SparkSession, dataset: str) -> DataFrame:
     return _for_both_kinds(spark, dataset, lambda judged: load_reports.line_tallies(judged, ["file_path"]))
 
 
+def delivery_delays(spark: SparkSession, dataset: str, late_after_days: float = 14) -> DataFrame:
+    """Show how long each aircraft's events take to arrive, to find recorders that are read out late or repeatedly."""
+    return load_reports.delivery_delays(_events(spark, dataset), late_after_days)
+
+
 def event_key_conflicts(spark: SparkSession, dataset: str) -> DataFrame:
     """Find the event keys with differing records, of which a load silently keeps one."""
     return load_reports.key_conflicts(_events(spark, dataset))

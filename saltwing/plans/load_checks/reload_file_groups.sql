@@ -1,7 +1,8 @@
 WITH RECURSIVE held AS (
     SELECT DISTINCT file_path, fleet, sn, optime_ms FROM judged_lines WHERE verdict = 'accepted'
 ), links AS (
-    SELECT DISTINCT a.file_path AS source, b.file_path AS target FROM held AS a JOIN held AS b USING (fleet, sn, optime_ms)
+    SELECT DISTINCT a.file_path AS source, b.file_path AS target
+    FROM held AS a JOIN held AS b USING (fleet, sn, optime_ms)
 ), reach AS (
     SELECT file_path, file_path AS other FROM event_lines
     UNION SELECT file_path, target FROM reach JOIN links ON source = other

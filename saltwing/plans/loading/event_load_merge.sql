@@ -2,7 +2,8 @@ WITH versions AS (
     SELECT key_hex, family, qualifier, written_at, cell_value, false AS loaded FROM current_cells
     UNION ALL SELECT key_hex, family, qualifier, written_at, cell_value, true FROM loaded_cells
 ), ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY key_hex, family, qualifier ORDER BY written_at DESC, loaded DESC) = 1 AS wins
+    SELECT *,
+           row_number() OVER (PARTITION BY key_hex, family, qualifier ORDER BY written_at DESC, loaded DESC) = 1 AS wins
     FROM versions
 )
 SELECT key_hex, CASE WHEN bool_and(loaded) THEN 'load' WHEN bool_or(loaded) THEN 'both' ELSE 'store' END AS origin,

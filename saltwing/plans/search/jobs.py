@@ -69,7 +69,8 @@ def search_lds_words(spark: SparkSession, dataset: str, query: str = "chip detec
 
 def search_ranked(spark: SparkSession, dataset: str, query: str = "gearbox chip detector") -> DataFrame:
     """Return the hundred documents whose name and LDS text are most relevant to a free-text query."""
-    docs = _documents(spark, dataset, "sn", "timestamp", *RELEVANCE_WEIGHTS)
+    # How rare a word is depends on all documents, also those without any of the searched fields.
+    docs = documents.documents(read_export(spark, dataset, "event_store"))
     return search.rank_by_relevance(docs, query, RELEVANCE_WEIGHTS, shown=["sn", "event_name", "timestamp"])
 
 

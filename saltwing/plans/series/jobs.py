@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 from saltwing.functions.columns import key_hex
 from saltwing.operators import series, series_quality, series_stats
 from saltwing.operators.normal_bands import normal_bands
-from saltwing.schema import MINUTE_MS, ROTOR_SPEED, TEMPERATURE, TORQUE
+from saltwing.schema import MINUTE_MS, ROTOR_SPEED, TEMPERATURE, TORQUE, TORQUE_LIMIT
 from saltwing.sources.exports import read_export
 from saltwing.sources.kinds import MERGED_SERIES, POINTS
 from saltwing.sources.warehouse import Warehouse
 
-# Torque is in percent of its continuous limit.
-TORQUE_LIMIT = 100.0
-
 
 def series_chunk_decode(spark: SparkSession, dataset: str) -> DataFrame:
     """Decode the packed bytes of every current series row, malformed keys included, into typed arrays."""

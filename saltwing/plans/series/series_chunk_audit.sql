@@ -1,5 +1,6 @@
 WITH counted AS (
-    SELECT *, len(offsets)::INTEGER AS offset_count, len(readings)::INTEGER AS value_count, len(flags)::INTEGER AS flag_count
+    SELECT *, len(offsets)::INTEGER AS offset_count, len(readings)::INTEGER AS value_count,
+           len(flags)::INTEGER AS flag_count
     FROM series_chunks
 ), checked AS (
     SELECT key_hex, unnest([

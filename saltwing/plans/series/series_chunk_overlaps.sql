@@ -1,7 +1,8 @@
 WITH spans AS (
     SELECT fleet, sn, optime_ms, id, key_hex, min(offset_ms) AS low, max(offset_ms) AS high FROM all_points GROUP BY ALL
 ), pairs AS (
-    SELECT a.key_hex AS first_hex, b.key_hex AS second_hex, greatest(a.low, b.low) AS from_ms, least(a.high, b.high) AS to_ms
+    SELECT a.key_hex AS first_hex, b.key_hex AS second_hex,
+           greatest(a.low, b.low) AS from_ms, least(a.high, b.high) AS to_ms
     FROM spans AS a JOIN spans AS b USING (fleet, sn, optime_ms, id) WHERE a.key_hex < b.key_hex AND from_ms <= to_ms
 ), shared AS (
     SELECT a.key_hex AS first_hex, b.key_hex AS second_hex, count(DISTINCT offset_ms) AS offsets,

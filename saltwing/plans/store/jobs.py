@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltwing.functions.columns import key_hex, labelled_union
-from saltwing.layout import Layout
+from saltwing.layout import STANDARD_LAYOUT, Layout
 from saltwing.operators import key_health
-from saltwing.operators.cells import CELL, version_counts, wide_event_rows
-from saltwing.operators.changes import apply_changes
+from saltwing.operators.cells import CELL, wide_event_rows
+from saltwing.operators.changes import apply_changes, audit_feed
 from saltwing.operators.lookups import number_rows
 from saltwing.operators.rekeying import migrate_text_keys, resalt
+from saltwing.operators.versions import corrections, version_counts
 from saltwing.sources.exports import read_export, store_table
 from saltwing.sources.kinds import WIDE_EVENTS
 from saltwing.sources.warehouse import Warehouse
@@ -29,6 +30,11 @@ def store_compaction(spark: SparkSession, dataset: str) -> DataFrame:
     return after.join(before, CELL).select(key_hex(), "family", "qualifier", "written_at", "cell_value", "versions")
 
 
+def cell_corrections(spark: SparkSession, dataset: str) -> DataFrame:
+    """List every reload or edit that changed a stored value, as an audit trail to keep before compacting."""
+    return corrections(read_export(spark, dataset, "event_store"))
+
+
 def store_rows_from_cells(spark: SparkSession, dataset: str) -> DataFrame:
     """Write the event table as one wide row per key, for columnar analysis."""
     rows = wide_event_rows(read_export(spark, dataset, "event_store"))
@@ -42,6 +48,11 @@ def store_apply_changes(spark: SparkSession, dataset: str) -> DataFrame:
     return table.read().select(key_hex(), "family", "qualifier", "cell_value", F.col("seq").alias("last_seq"))
 
 
+def change_feed_audit(spark: SparkSession, dataset: str) -> DataFrame:
+    """Check each day of the change feed for lost, repeated and unusable changes before anything relies on it."""
+    return audit_feed(read_export(spark, dataset, "event_changes"))
+
+
 def store_resalt(spark: SparkSession, dataset: str, layout: Layout = WIDER_LAYOUT) -> DataFrame:
     """Copy the event table to a layout with more salts, which also repairs wrongly salted rows."""
     table = resalt(read_export(spark, dataset, "event_store"), Warehouse.fresh(spark).table("event"), layout)
@@ -76,6 +87,11 @@ def region_balance(spark: SparkSession, dataset: str) -> DataFrame:
     return _for_binary_keyed_tables(spark, dataset, key_health.region_balance)
 
 
+def region_sizes(spark: SparkSession, dataset: str, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+    """Measure how full each region of the event table is, to see which will outgrow the layout's limit first."""
+    return key_health.region_sizes(read_export(spark, dataset, "event_store"), layout)
+
+
 def salt_layout_comparison(spark: SparkSession, dataset: str) -> DataFrame:
     """Compare the requested numbers of regions and salts by the skew that they would give on the real keys."""
     specs, cells = read_export(spark, dataset, "table_specs"), read_export(spark, dataset, "event_store")

@@ -8,4 +8,5 @@ WITH moved AS (
     UNION ALL SELECT * EXCLUDE (versions), 'store' FROM current_cells WHERE key_hex IN (SELECT key_hex FROM moved)
 )
 SELECT * FROM merged
-QUALIFY row_number() OVER (PARTITION BY key_hex, family, qualifier ORDER BY written_at DESC, origin DESC, cell_value DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY key_hex, family, qualifier
+                           ORDER BY written_at DESC, origin DESC, cell_value DESC) = 1

@@ -6,7 +6,8 @@ WITH checked AS (
         if(docs.sn <> event.sn, 'sn_differs', NULL),
         if(event_id <> eid, 'eid_differs', NULL),
         if(optime IS NOT NULL AND start.ms IS DISTINCT FROM optime_ms, 'optime_differs', NULL),
-        if("timestamp" IS NOT NULL AND instant.ms IS DISTINCT FROM optime_ms + offset_ms, 'ts_differs', NULL)] AS findings
+        if("timestamp" IS NOT NULL AND instant.ms IS DISTINCT FROM optime_ms + offset_ms, 'ts_differs', NULL)
+    ] AS findings
     FROM stored_events AS event
     JOIN aircraft_hashes USING (fleet, sn)
     LEFT JOIN (SELECT key_hex, count(*) AS mapped FROM current_cells JOIN event_fields USING (family, qualifier)

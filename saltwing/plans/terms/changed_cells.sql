@@ -5,7 +5,8 @@ WITH puts AS (
     SELECT hex(row_key), family, qualifier, cell_value, seq FROM event_changes
     WHERE change_kind = 'put' AND family IS NOT NULL AND qualifier IS NOT NULL AND cell_value IS NOT NULL
 ), last_puts AS (
-    SELECT * FROM puts QUALIFY row_number() OVER (PARTITION BY key_hex, family, qualifier ORDER BY last_seq DESC NULLS LAST) = 1
+    SELECT * FROM puts
+    QUALIFY row_number() OVER (PARTITION BY key_hex, family, qualifier ORDER BY last_seq DESC NULLS LAST) = 1
 )
 SELECT * FROM last_puts AS put
 WHERE NOT EXISTS (

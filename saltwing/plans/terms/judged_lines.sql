@@ -8,7 +8,8 @@ SELECT split.*, start.ms AS optime_ms, event.ms AS ts_ms, (hash % 100)::INTEGER
             WHEN start.ms IS NULL THEN 'bad_optime' WHEN start.ms < 0 THEN 'before_1970'
             WHEN event.ms IS NULL THEN 'bad_ts' ELSE 'accepted' END AS verdict,
        CASE WHEN verdict = 'accepted' THEN printf('%04X', salt) || hex(encode(
-            concat_ws('|', fleet, sn, 9223372036854775807 - start.ms::HUGEINT, f[4], event.ms - start.ms))) END AS key_hex
+            concat_ws('|', fleet, sn, 9223372036854775807 - start.ms::HUGEINT, f[4], event.ms - start.ms)))
+       END AS key_hex
 FROM split
 LEFT JOIN aircraft_hashes USING (fleet, sn)
 LEFT JOIN times AS start ON start.text = f[3]

@@ -8,7 +8,8 @@ WITH stored AS (
     FROM stored
 )
 SELECT table_name, row_key, logical, piece[1] AS fleet, piece[2] AS sn,
-       try(9223372036854775807 - piece[3]::BIGINT) AS optime_ms, piece[4] AS id, TRY_CAST(piece[5] AS BIGINT) AS offset_ms
+       try(9223372036854775807 - piece[3]::BIGINT) AS optime_ms, piece[4] AS id,
+       TRY_CAST(piece[5] AS BIGINT) AS offset_ms
 FROM readable
 WHERE len(piece) = 5 AND regexp_full_match(piece[3], '\d{19}') AND regexp_full_match(piece[5], '-?\d{1,15}')
   AND optime_ms BETWEEN 0 AND 253402300799999

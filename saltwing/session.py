@@ -4,17 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+from saltwing.sources.files import Files
+
 # The settings that can still be given to a running session.
 TUNING = {
     # A million cells fit into about 3 MB of Parquet, so Spark's smallest split of 4 MiB would leave cores idle.
     "spark.sql.files.openCostInBytes": "512k",
     # Split a hot join key even where the next step must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark estimates sizes from file sizes, and cells and packed series take dozens of times that in memory.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
 }
 
+# Shuffles start with a partition for this much compressed input, up to a limit. Spark merges those that stay small.
+INPUT_BYTES_PER_PARTITION = 64 << 20
+MAX_PARTITIONS = 100_000
+
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 RECOMMENDED_SETTINGS = {
     **TUNING,
     "spark.sql.session.timeZone": "UTC",
@@ -24,6 +35,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Keeps threads that share a session from taking back each other's temporary settings.
+_temporary_settings = Lock()
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without `master`, the one given to spark-submit applies."""
@@ -31,6 +45,15 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tune(spark: SparkSession, input_folder: str) -> None:
+    """Fill in `TUNING`, and more shuffle partitions if the files in a folder need them."""
+    fill_in_settings(spark, TUNING)
+    if spark.conf.get(INITIAL_PARTITIONS, None) is None:
+        partitions = min(Files(spark).size(input_folder) // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
+        if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+            spark.conf.set(INITIAL_PARTITIONS, partitions)
+
+
 def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those settings that the session has not chosen itself, and return their names."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
@@ -42,9 +65,10 @@ def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[s
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """`fill_in_settings` for the length of a block."""
-    filled = fill_in_settings(spark, settings)
-    try:
-        yield
-    finally:
-        for key in filled:
-            spark.conf.unset(key)
+    with _temporary_settings:
+        filled = fill_in_settings(spark, settings)
+        try:
+            yield
+        finally:
+            for key in filled:
+                spark.conf.unset(key)

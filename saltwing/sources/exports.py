@@ -1,6 +1,6 @@
 """A dataset: a folder of Parquet exports, each named `<table>.parquet`.
 
-Opening one gives the session those settings of `saltwing.session.TUNING` that it has not chosen itself.
+Reading from one tunes the session for it, which changes no setting that the session has chosen itself.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltwing import schema
-from saltwing.session import TUNING, fill_in_settings
+from saltwing.session import tune
 from saltwing.sources.files import Files
 from saltwing.sources.kinds import CELLS, SERIES_ROWS
 from saltwing.sources.tables import Table
@@ -51,7 +51,7 @@ def export_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the known exports, with its declared schema."""
-    fill_in_settings(spark, TUNING)
+    tune(spark, folder)
     return spark.read.schema(EXPORT_SCHEMAS[name]).parquet(export_path(folder, name))
 
 
@@ -75,7 +75,7 @@ def attach_export(warehouse: Warehouse, table_name: str, path: str) -> Table:
 
 def open_store(spark: SparkSession, folder: str, *names: str) -> Warehouse:
     """A fresh warehouse whose namespace `store` holds the named store exports, or all that the folder lists."""
-    fill_in_settings(spark, TUNING)
+    tune(spark, folder)
     warehouse = Warehouse.fresh(spark)
     for name in names or [name for name in export_names(spark, folder) if name.endswith(STORE_SUFFIX)]:
         attach_export(warehouse, f"{STORE_NAMESPACE}:{name}", export_path(folder, name))

@@ -27,7 +27,7 @@ class Kind:
     Among the versions of a key, the one with the greatest `precedence` (SQL expressions) is current; remaining ties
     go to the later publish. `totals` names columns that are instead aggregated over all versions, with the SQL
     aggregate for each. A current row that fails the condition `live` marks a deletion and is hidden from readers.
-    `qualifiers` names the cell that each column stands for, in rows that can also be seen as cells.
+    Rows that can also be seen as cells have the `qualifiers` of their columns, and the `cell_type` of the values.
     """
 
     name: str
@@ -37,6 +37,7 @@ class Kind:
     totals: dict[str, str] = field(default_factory=dict)
     live: str = "true"
     qualifiers: dict[str, str] = field(default_factory=dict)
+    cell_type: str = "string"
 
     @property
     def by_row_key(self) -> bool:
@@ -65,6 +66,7 @@ SERIES_ROWS = Kind(
     keys=["row_key"],
     precedence=["written_at", "line"],
     qualifiers=SERIES_QUALIFIERS,
+    cell_type="binary",
 )
 
 # Cells of any family and qualifier, each with a version of its own. `origin` is 'load', 'legacy' or 'feed', and null
@@ -128,7 +130,7 @@ def to_cells(rows: DataFrame, kind: Kind, family: str = DEFAULT_FAMILY, kept: Se
     """Event or series rows as cells, in order of qualifier. Each has the version and the `kept` columns of its row."""
     if not kind.qualifiers:
         raise ValueError(f"{kind.name} have no cells")
-    version, value_type = kind.precedence[0], "binary" if kind == SERIES_ROWS else "string"
-    pairs = sorted(f"'{qualifier}', {value_type}({name})" for name, qualifier in kind.qualifiers.items())
+    pairs = sorted(f"'{qualifier}', {kind.cell_type}({name})" for name, qualifier in kind.qualifiers.items())
     cell = F.expr(f"stack({len(pairs)}, {', '.join(pairs)})").alias("qualifier", "cell_value")
-    return rows.select("row_key", *kept, F.lit(family).alias("family"), F.col(version).alias("written_at"), cell)
+    version = F.col(kind.precedence[0]).alias("written_at")
+    return rows.select("row_key", *kept, F.lit(family).alias("family"), version, cell)

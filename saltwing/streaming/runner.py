@@ -51,10 +51,8 @@ class Run:
         with default_settings(updates.sparkSession, STATE_SETTINGS):
             return writer.trigger(**trigger).foreachBatch(handle).start()
 
-    def into_table(
-        self, updates: DataFrame, table: Table, kind: Kind, finish: Callable[[DataFrame], DataFrame] | None = None
-    ) -> StreamingQuery:
-        """Upsert the changed rows of a stateful stream, after `finish` has had its turn on each batch."""
+    def into_table(self, updates: DataFrame, table: Table, kind: Kind) -> StreamingQuery:
+        """Upsert the changed rows of a stateful stream."""
         table.ensure(kind=kind)
 
         def publish(batch: DataFrame, step: Step) -> None:
@@ -62,6 +60,6 @@ class Run:
                 # Spark saves a batch's state only as its rows are read, so even a repeated batch must be read.
                 batch.write.format("noop").mode("append").save()
             else:
-                table.upsert(finish(batch) if finish else batch, kind, step)
+                table.upsert(batch, kind, step)
 
         return self.each_batch(updates, publish)

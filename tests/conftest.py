@@ -7,18 +7,19 @@ from saltwing.session import get_session
 from saltwing.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.build import write_dataset
+from tests.support.settings import DATASETS, cluster_like
 
 pytest.register_assert_rewrite("tests.support.compare")
 
-# What small inputs would otherwise hide: many partitions, and joins that shuffle both sides.
-CLUSTER_LIKE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # The tests run thousands of tiny stages, none long enough to repay the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.maxMetadataStringLength": "10000",
@@ -32,11 +33,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def many_partitions(spark):
-    for key, value in CLUSTER_LIKE.items():
-        spark.conf.set(key, value)
-    yield
-    for key in CLUSTER_LIKE:
-        spark.conf.unset(key)
+    with cluster_like(spark):
+        yield
 
 
 @pytest.fixture
@@ -64,9 +62,8 @@ def empty(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def dataset(request):
-    """Each of the three datasets in turn. The awkward one is spread over many partitions."""
-    if request.param == "awkward":
-        request.getfixturevalue("many_partitions")
-    return request.getfixturevalue(request.param)
+@pytest.fixture(params=DATASETS)
+def dataset(request, spark):
+    """Each of the datasets in turn."""
+    with cluster_like(spark, request.param == "awkward"):
+        yield request.getfixturevalue(request.param)

@@ -23,7 +23,8 @@ OPERATIONS = [(*aircraft, start) for aircraft in AIRCRAFT for start in STARTS]
 OFFSETS = [base + 30_000 * step + nudge for base in (0, 990_000) for step in range(-2, 6) for nudge in (-1, 0, 1)]
 FAR_OFFSETS = [-(2**31), 2**31 - 1, 5_000_000]
 
-NUMBERS = ["0", "1", "2", "10", "007", " 42", "3600 ", "3601", "+5", "-1", "2147483647", "2147483648", "1.5", "", "x", "٣"]
+NUMBERS = ["0", "1", "2", "10", "007", " 42", "3600 ", "3601", "+5", "-1", "2147483647"]
+NUMBERS += ["2147483648", "1.5", "", "x", "٣"]
 FLAGS = ["true", "TRUE", " t ", "Yes", "y", "1", "false", "F", "no", "0", "", "on", "2"]
 NOTES = [
     "",
@@ -101,7 +102,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
     event_keys = [_key(chance, ["7", "70", "8", ""], chance.choice(OFFSETS)) for _ in range(420)] + MALFORMED_KEYS
     event_keys += [row_key(*OPERATIONS[0], "7", offset) for offset in ("-0", "007", 10**15 - 1, -(10**14))]
-    legacy_keys = [_text_key(chance, key) for key in chance.choices(event_keys, k=260)] + [b"04", b"05", b"06312", b"08"]
+    legacy_keys = [_text_key(chance, key) for key in chance.choices(event_keys, k=260)]
+    legacy_keys += [b"04", b"05", b"06312", b"08"]
     return {
         "event_lines": _with_copies(chance, _lines(chance, [_event_line(chance) for _ in range(1200)])),
         "param_lines": _with_copies(chance, _lines(chance, [_series_line(chance) for _ in range(500)])),
@@ -169,7 +171,9 @@ def _cells(chance: random.Random, keys: list[bytes]) -> list[tuple]:
 
 
 def _lines(chance: random.Random, texts: list[tuple[str, str]]) -> list[tuple]:
-    lines = [(f"/in/{fleet}/{chance.randrange(400)}.tsv", fleet, week(chance.randrange(3)), text) for fleet, text in texts]
+    lines = [
+        (f"/in/{fleet}/{chance.randrange(400)}.tsv", fleet, week(chance.randrange(3)), text) for fleet, text in texts
+    ]
     # Loads of one or two lines, so that some pass a strict load and some have nothing to publish.
     return lines + [(f"/in/é{n}", fleet, week(9 + n // 2), text) for n, (fleet, text) in enumerate(texts[:60])]
 
@@ -238,7 +242,7 @@ def _series_rows(chance: random.Random) -> list[tuple]:
 
 def _changes(chance: random.Random, keys: list[bytes]) -> list[tuple]:
     changes = []
-    for seq in range(-50, 450):
+    for seq in [*range(-50, 450), 455, 10**12]:
         kind = chance.choice(["put"] * 8 + ["delete_cell"] * 4 + ["delete_row"] * 2 + ["PUT"])
         family, qualifier = chance.choice([*CELL_NAMES[6:12], ("m", "X"), (None, "X"), ("f", None), (None, None)])
         text = _cell_text(chance, qualifier) if chance.random() < 0.9 else None
@@ -249,15 +253,16 @@ def _changes(chance: random.Random, keys: list[bytes]) -> list[tuple]:
 def _key_requests(chance: random.Random, keys: list[bytes]) -> list[tuple]:
     def bound() -> bytes | None:
         key = chance.choice(keys)
-        return chance.choice([key, key, key, key + b"\x00", key[: chance.randrange(40)], b"\xff", b"\x00\xff", b"", None])
+        prefix = key[: chance.randrange(40)]
+        return chance.choice([key, key, key, key + b"\x00", prefix, b"\xff", b"\x00\xff", b"", None])
 
-    return [(number, chance.choice(["get", "prefix", "range", "range", "GET"]), bound(), bound()) for number in range(300)]
+    kinds = ["get", "prefix", "range", "range", "GET"]
+    return [(number, chance.choice(kinds), bound(), bound()) for number in range(300)]
 
 
 def _aircraft_requests(chance: random.Random) -> list[tuple]:
     near = [instant(start) + timedelta(microseconds=nudge) for start in STARTS for nudge in (-1, 0, 1, 1000)]
     times = [*near, None, None, None, None, instant(-86_400_000)]
     strangers = [(None, "QK-312"), ("RW7", None), ("RW7", "nobody"), ("RW7|QK-312", str(GREATEST_LONG - START_MS))]
-    return [
-        (number, *chance.choice(AIRCRAFT + strangers), chance.choice(times), chance.choice(times)) for number in range(90)
-    ]
+    names = AIRCRAFT + strangers
+    return [(number, *chance.choice(names), chance.choice(times), chance.choice(times)) for number in range(90)]

@@ -5,8 +5,16 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable
 from datetime import datetime, timezone
+from pathlib import Path
 
-from pyspark.sql import DataFrame
+import duckdb
+from pyspark.sql import DataFrame, SparkSession
+
+from saltwing.plans.registry import all_jobs
+from saltwing.plans.statements import statement
+
+# Joins without a key, and Python that is called row by row.
+_SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -26,6 +34,20 @@ def assert_same_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     assert len(found) == len(wanted), f"left over: {(found[len(wanted) :] or wanted[len(found) :])[:3]}"
 
 
+def assert_job_matches_statement(spark: SparkSession, dataset: str, name: str) -> None:
+    """A job gives the columns and rows that DuckDB makes of its statement, by a plan that can scale."""
+    with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'UTC'")
+        for export in Path(dataset).glob("*.parquet"):
+            database.read_parquet(str(export)).create_view(export.stem)
+        expected = database.sql(statement(name))
+        actual = all_jobs()[name](spark, dataset)
+        assert actual.columns == expected.columns
+        assert_same_rows(actual, expected.fetchall())
+    plan = plan_of(actual)
+    assert not [operator for operator in _SLOW_OPERATORS if operator in plan]
+
+
 def _comparable(value):
     if isinstance(value, (tuple, list)):
         return tuple(map(_comparable, value))

@@ -35,7 +35,8 @@ def result_of(saltwing, tmp_path_factory):
 
 @pytest.fixture(autouse=True)
 def files(tmp_path):
-    events = [event_line(offset=1, ldsdata="chip detector"), event_line(offset=312, exceedance="1"), event_line(sn="B"), "?"]
+    events = [event_line(offset=1, ldsdata="chip detector"), event_line(offset=312, exceedance="1")]
+    events += [event_line(sn="B"), "?"]
     for name, lines in {"events": events, "series": [series_line([0, 5], [1, 2])]}.items():
         (tmp_path / name).mkdir()
         (tmp_path / name / "a.tsv").write_text("\n".join(lines))
@@ -57,6 +58,15 @@ def test_create_load_count_scan(saltwing, result_of, capsys):
     assert result_of("scan RW7 param --cells f:R", "f_R", "cells") == [(b"1", 6)]
 
 
+def test_exported_tables_are_a_dataset_for_the_jobs(spark, saltwing, tmp_path):
+    for table, command in {"event": "load-events ~/events", "param": "load-series ~/series"}.items():
+        saltwing(f"create-table {table} f 10 10")
+        saltwing(f"{command} ~/staging {table} f RW7 100")
+        saltwing(f"export {table} ~/dataset/{table}_store.parquet")
+    summary = all_jobs()["operation_summary"](spark, str(tmp_path / "dataset"))
+    assert sorted(summary.select("sn", "events", "points").collect()) == [("A1", 2, 2), ("B", 1, 0)]
+
+
 def test_index_and_search(saltwing, result_of, tmp_path):
     for _ in range(2):
         saltwing("load-and-index ~/events RW7:event RW7 docs")
@@ -88,7 +98,8 @@ def test_maintaining_an_attached_export(spark, saltwing, result_of, awkward, tmp
     saltwing("compact event")
     saltwing("index event rebuilt")
     assert result_of("show followed") == result_of("show rebuilt")
-    assert result_of("show followed_facets") == result_of("search rebuilt --facets has_lds", "field", "facet_value", "hits")
+    counted = result_of("search rebuilt --facets has_lds", "field", "facet_value", "hits")
+    assert result_of("show followed_facets") == counted
     saltwing(f"attach legacy {awkward}/legacy_store.parquet")
     saltwing("resalt event wider 32 8")
     saltwing("migrate legacy wider")
@@ -104,6 +115,7 @@ def test_maintaining_an_attached_export(spark, saltwing, result_of, awkward, tmp
         ("load-events ~/events ~/staging event f RW7 99", "100 salts"),
         ("load-events ~/events ~/staging event f RW7 100 --strict", "1 malformed"),
         ("load-events ~/events ~/staging absent f RW7 100", "no table"),
+        ("load-events ~/nowhere ~/staging event f RW7 100", "nowhere"),
         ("scan a b --prefix x --key y", "not several"),
     ],
 )

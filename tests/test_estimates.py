@@ -32,8 +32,8 @@ def test_fleet_counts(spark, dataset):
 
 def test_hot_aircraft(spark, dataset):
     counts = Counter(line.operation[:2] for line in plain.accepted_lines(dataset, "event"))
-    hot = [(aircraft, lines) for aircraft, lines in counts.items() if lines >= 0.015 * counts.total()]
-    expected = [(*name, lines, plain.salt("".join(name)), plain.salt("".join(name)) // 10, counts.total()) for name, lines in hot]
+    salts = {name: plain.salt("".join(name)) for name, lines in counts.items() if lines >= 0.015 * counts.total()}
+    expected = [(*name, counts[name], salt, salt // 10, counts.total()) for name, salt in salts.items()]
     assert sorted(jobs.approx_hot_aircraft(spark, dataset).collect()) == sorted(expected)
 
 
@@ -66,15 +66,18 @@ def test_split_keys_from_a_sample_ignore_how_many_cells_a_key_has(spark):
 
 
 def test_a_tiny_table_repeats_its_keys_as_splits(spark):
-    assert sorted(row.split_no for row in propose_split_keys(numbered_keys(spark, 0, 2)).collect()) == list(range(1, 16))
+    splits = propose_split_keys(numbered_keys(spark, 0, 2)).collect()
+    assert sorted(split.split_no for split in splits) == list(range(1, 16))
 
 
 def test_key_membership(spark, dataset):
     stored = {cell.row_key for cell in plain.read(dataset, "event_store")}
-    gets = [get for get in plain.read(dataset, "key_requests") if get.request_kind == "get" and get.start_key is not None]
+    requests = plain.read(dataset, "key_requests")
+    gets = [get for get in requests if get.request_kind == "get" and get.start_key is not None]
     rows = jobs.approx_key_membership(spark, dataset).collect()
     assert sorted(row[:2] for row in rows) == sorted((get.request_id, plain.upper_hex(get.start_key)) for get in gets)
-    passed, stopped = ({bytes.fromhex(r.key_hex) for r in rows if r.maybe_present is answer} for answer in (True, False))
+    passed = {bytes.fromhex(row.key_hex) for row in rows if row.maybe_present is True}
+    stopped = {bytes.fromhex(row.key_hex) for row in rows if row.maybe_present is False}
     assert not stopped & (stored | passed) and passed | stopped == {get.start_key for get in gets}
     assert len(passed - stored) <= 0.02 * len((passed | stopped) - stored) + 3
 

@@ -65,7 +65,8 @@ def test_a_strict_load_skips_corrupt_payloads_but_stops_at_malformed_lines(wareh
 
 
 def test_a_failing_load_does_not_overwrite_a_passing_one(spark, warehouse):
-    lines = [("a", "F", week(1), event_line(dur="1")), ("b", "F", week(2), event_line(dur="2")), ("c", "F", week(2), "")]
+    lines = [("a", "F", week(1), event_line(dur="1")), ("b", "F", week(2), event_line(dur="2"))]
+    lines += [("c", "F", week(2), "")]
     table = warehouse.table("event").create()
     load_strictly(spark.createDataFrame(lines, LINE_SCHEMA), EVENT_LINES, table)
     assert_same_rows(table.read().select("dur"), [("1",)])
@@ -100,7 +101,8 @@ def test_loading_again_changes_nothing(spark, warehouse, awkward, line_format, e
 
 @pytest.mark.parametrize("publishes_before_stop", [0, 3, 4, 5])
 def test_a_backlog_survives_a_stop_anywhere(spark, warehouse, monkeypatch, publishes_before_stop):
-    rows = [(f"{n}.tsv", "F", week(n), line) for n in (1, 2) for line in (event_line(), event_line(offset=n), "", HEADER)]
+    files = {n: [event_line(), event_line(offset=n), "", HEADER] for n in (1, 2)}
+    rows = [(f"{n}.tsv", "F", week(n), line) for n, texts in files.items() for line in texts]
     lines, table = spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1), warehouse.table("event")
     publish, allowance = Table.publish, iter(range(publishes_before_stop))
 
@@ -147,7 +149,8 @@ def test_migrating_twice_changes_nothing_and_stuck_cells_are_kept(spark, awkward
     once = rows_of(contents(table))
     migrate_text_keys(legacy, table)
     assert_same_rows(contents(table), once)
-    movable = [row for row in rows_of(legacy) if row[0][:3].isdigit() and row[0][3:4] == b"|" and plain.key_pieces(row[0][2:])]
+    salted = [row for row in rows_of(legacy) if row[0][:3].isdigit() and row[0][3:4] == b"|"]
+    movable = [row for row in salted if plain.key_pieces(row[0][2:])]
     assert_same_rows(contents(unmoved_cells(table)), set(rows_of(legacy)) - set(movable))
 
 

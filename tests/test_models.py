@@ -116,7 +116,8 @@ def temperature_examples(dataset):
 
 def test_temperature_model_estimates_every_later_minute(spark, dataset):
     estimated = jobs.temperature_model(spark, dataset)
-    later = [(*minute, actual) for minute, actual in temperature_examples(dataset).items() if minute[2] >= TRAINING_ENDS_MS]
+    examples = temperature_examples(dataset)
+    later = [(*minute, actual) for minute, actual in examples.items() if minute[2] >= TRAINING_ENDS_MS]
     assert_same_rows(estimated.drop("estimate"), later)
     assert all(math.isfinite(row.estimate) for row in estimated.collect())
 
@@ -153,7 +154,8 @@ def test_anomalies_are_judged_against_the_aircraft(spark, tmp_path):
 
 
 def test_anomaly_scores_rank_every_operation_with_points(spark, dataset):
-    chunks = [row for row in plain.stored_series_rows(dataset) if plain.key_pieces(row.row_key) and plain.points_of(row)]
+    stored = plain.stored_series_rows(dataset)
+    chunks = [row for row in stored if plain.key_pieces(row.row_key) and plain.points_of(row)]
     rows = sorted(jobs.operation_anomaly_scores(spark, dataset).collect())
     assert sorted(row[1:4] for row in rows) == sorted({plain.key_pieces(row.row_key)[:3] for row in chunks})
     assert [row.position for row in rows] == list(range(1, len(rows) + 1))

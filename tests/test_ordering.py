@@ -22,7 +22,11 @@ def test_running_values_cross_blocks(spark):
     rows = [(g, at, chance.choice([None, *range(9)])) for g in "ab" for at in chance.sample(range(-90, 90), 50)]
     frame = spark.createDataFrame(rows, "g string, at int, v int").withColumn("block", slot_of(F.col("at"), 7))
     value = F.col("v")
-    measures = {"before": Running("sum", value), "after": Running("min", value, "after"), "top": Running("max", value, "all")}
+    measures = {
+        "before": Running("sum", value),
+        "after": Running("min", value, "after"),
+        "top": Running("max", value, "all"),
+    }
 
     def values(group, keep):
         return [v for g, at, v in rows if g == group and v is not None and keep(at)]
@@ -78,7 +82,8 @@ def test_runs_do_not_depend_on_the_blocks(spark, block_ms, max_gap_ms):
         if last:
             last["next"] = at
         runs.append({"g": group, "state": state, "from": at, "to": at, "next": None, "n": 1})
-    frame = spark.createDataFrame(samples, "g string, state boolean, from_ms int").selectExpr("*", "from_ms to_ms", "1 n")
+    frame = spark.createDataFrame(samples, "g string, state boolean, from_ms int")
+    frame = frame.selectExpr("*", "from_ms to_ms", "1 n")
     assert_same_rows(find_runs(frame, ["g"], max_gap_ms, {"n": F.sum}, block_ms), [tuple(r.values()) for r in runs])
 
 

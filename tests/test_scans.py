@@ -64,16 +64,16 @@ def test_an_aircraft_is_read_from_its_own_region(table, keys):
 
 @pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize(
-    "limit, sign_in_plan",
-    [(None, "In(row_key"), ("MAX_PUSHED_KEYS", "BroadcastHashJoin"), ("MAX_BROADCAST_BYTES", "SortMergeJoin")],
+    "pushed, broadcast, in_plan",
+    [(1000, 10**6, "In(row_key"), (5, 10**6, "BroadcastHashJoin"), (5, 5, "SortMergeJoin")],
 )
-def test_key_sets_find_the_same_rows_whatever_their_size(spark, table, keys, monkeypatch, limit, sign_in_plan):
-    if limit:
-        monkeypatch.setattr(key_sets, limit, 5)
+def test_key_sets_find_the_same_rows_whatever_their_size(spark, table, keys, monkeypatch, pushed, broadcast, in_plan):
+    monkeypatch.setattr(key_sets, "MAX_PUSHED_KEYS", pushed)
+    monkeypatch.setattr(key_sets, "MAX_BROADCAST_BYTES", broadcast)
     wanted = [(key,) for key in keys[:40] + keys[-5:]]
     key_set = KeySet(spark.createDataFrame([*wanted, *wanted, (b"absent",)], "row_key binary"))
-    assert sign_in_plan in plan_of(key_set.rows_in(table))
+    assert in_plan in plan_of(key_set.rows_in(table))
     assert_same_rows(key_set.rows_in(table).select("row_key").distinct(), wanted)
     (part,) = key_set.parts_in(table)
-    narrowed = [(key,) for key in keys] if limit == "MAX_BROADCAST_BYTES" else wanted
+    narrowed = [(key,) for key in keys] if in_plan == "SortMergeJoin" else wanted
     assert_same_rows(part.rows.select("row_key").distinct(), narrowed)

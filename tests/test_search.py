@@ -24,7 +24,8 @@ def test_a_rebuild_drops_unknown_fields_and_vanished_rows(spark, warehouse):
     mapping = [Field("grade", "G", "int", "m"), Field("remark", "R")]
     collection = ensure_collection(warehouse.table("docs"), [mapping[0], Field("unfilled", "U")])
     rebuild_collection(holding((b"\x01", "m", "G", week(0), "1")), mapping, collection)
-    rebuild_collection(holding((b"\x02", "m", "G", week(0), "07"), (b"\x02", "f", "R", week(0), "x")), mapping, collection)
+    replaced = holding((b"\x02", "m", "G", week(0), "07"), (b"\x02", "f", "R", week(0), "x"))
+    rebuild_collection(replaced, mapping, collection)
     assert live_documents(collection).columns == ["id", "grade", "unfilled"]
     assert_same_rows(live_documents(collection), [("02", 7, None)])
 
@@ -69,7 +70,8 @@ def test_diagnostic_texts(spark):
         "barcode=1F;Öl": ("partial", None, None, None, "Öl", 1),
         "chip detector seen": ("free_text", None, None, None, "chip detector seen", 3),
     }
-    cells = [(plain.row_key("F", "S", START_MS, "7", n), "f", "LD", week(1), text) for n, text in enumerate([*cases, ""])]
+    texts = {plain.row_key("F", "S", START_MS, "7", n): text for n, text in enumerate([*cases, ""])}
+    cells = [(key, "f", "LD", week(1), text) for key, text in texts.items()]
     outdated = [(key, "f", "LD", week(0), "code=1;ch=1;old") for key, *_ in cells]
     decoded = decode_diagnostics(spark.createDataFrame(cells + outdated, CELL_SCHEMA))
     assert_same_rows(decoded.drop("key_hex"), [("F", "S", START_MS, "7", *fields) for fields in cases.values()])

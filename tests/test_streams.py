@@ -43,9 +43,9 @@ def crash_after_publishing_to(table):
     """Fail the batch when its rows are in `table` but its progress is not saved, so that Spark will repeat it."""
     publish = Table.publish
 
-    def publish_and_crash(target, *arguments):
-        publish(target, *arguments)
-        if target.path == table.path:
+    def publish_and_crash(target, segment, kind, step):
+        publish(target, segment, kind, step)
+        if step and target.path == table.path:
             raise RuntimeError("power cut")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
@@ -80,7 +80,8 @@ def test_a_winning_chunk_replaces_its_points_in_the_merged_series(spark, warehou
 
 @pytest.mark.parametrize("crashing", ["facets", "docs"])
 def test_late_changes_and_repeated_batches_leave_index_and_facets_right(spark, warehouse, landing, run, crashing):
-    cells = [(key, "f", qualifier, week(0), text) for key in (b"a", b"b") for qualifier, text in [("ET", "OLD"), ("X", "1")]]
+    texts = {"ET": "OLD", "X": "1"}
+    cells = [(key, "f", qualifier, week(0), text) for key in (b"a", b"b") for qualifier, text in texts.items()]
     table = warehouse.table("event").create().upsert(spark.createDataFrame(cells, CELL_SCHEMA), CELLS)
     collection, facets = warehouse.table("docs"), Facets(warehouse.table("facets"), ["event_type"])
 
@@ -107,10 +108,25 @@ def test_state_survives_a_repeated_batch(spark, warehouse, landing, run):
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_the_status_board_remembers_only_the_newest_operation(spark, warehouse, landing, run):
+    lines, board = stream_lines(spark, str(landing)), warehouse.table("status")
+    land_lines(landing, 1, *(event_line(offset=n) for n in range(5)), event_line(sn="B"))
+    boards.follow_aircraft_status(lines, board, run).awaitTermination()
+    land_lines(landing, 2, event_line(START_MS + 5, 9, eid="last"), event_line(START_MS + 5, 1))
+    with crash_after_publishing_to(board):
+        boards.follow_aircraft_status(lines, board, run).awaitTermination()
+    land_lines(landing, 3, event_line(START_MS + 5, 1), event_line(START_MS + 5, 2))
+    boards.follow_aircraft_status(lines, board, run).awaitTermination()
+    shown = board.read().select("sn", "eid", "operation_events", "last_loaded_at")
+    assert_same_rows(shown, [("A1", "last", 3, week(3)), ("B", "7", 1, week(1))])
+    assert board.companion("newest_events", boards.NEWEST_EVENTS).versions().count() == 4
+
+
 def test_a_running_board_is_unmoved_by_a_late_file(spark, warehouse, landing, run):
     board = warehouse.table("status")
     land_lines(landing, 1, event_line(START_MS + 5, eid="new"))
-    stream = boards.follow_aircraft_status(stream_lines(spark, str(landing)), board, Run(run.progress, "100 milliseconds"))
+    continuous = Run(run.progress, "100 milliseconds")
+    stream = boards.follow_aircraft_status(stream_lines(spark, str(landing)), board, continuous)
     try:
         stream.processAllAvailable()
         write_export(landing.parent / "late.parquet", "event_lines", [("b", "F", week(9), event_line(offset=9999))])

@@ -18,7 +18,14 @@ from saltwing.sources.snapshots import Step
 from saltwing.sources.workspace import new_folder, shared_folder
 from tests.support.compare import assert_same_rows
 
-SCORES = Kind("scores", "name string, rank int, note string, hits bigint", ["name"], ["rank"], {"hits": "sum"}, "note <> ''")
+SCORES = Kind(
+    "scores",
+    "name string, rank int, note string, hits bigint",
+    keys=["name"],
+    precedence=["rank"],
+    totals={"hits": "sum"},
+    live="note <> ''",
+)
 
 
 def scores(spark, *rows):
