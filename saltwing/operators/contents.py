@@ -61,7 +61,7 @@ def column_of(field: Field, part: Part) -> str | None:
 
 def field_values(part: Part, fields: Sequence[Field]) -> list[Column]:
     """The typed fields of whole rows, taken in place without a detour through cells."""
-    texts = (F.expr(column_of(field, part) or "string(NULL)") for field in fields)
+    texts = (F.expr(column_of(field, part) or "NULL").cast(part.kind.cell_type) for field in fields)
     return [field.convert(text).alias(field.name) for field, text in zip(fields, texts)]
 
 

@@ -22,6 +22,9 @@ from saltwing.sources.workspace import cut_lineage
 
 _STATISTICS = {"points": F.sum, "total": F.sum, "low": F.min, "high": F.max}
 
+# Events of one instant share their probes, so the rows in a stretch of time are bounded by its length.
+_INSTANT = [*OPERATION, "offset_ms"]
+
 
 def summarise_operations(cells: DataFrame, chunks: DataFrame) -> DataFrame:
     """One row per operation with the counts of its events, series and points, and which of the two kinds it has."""
@@ -59,7 +62,7 @@ def signals_around_events(cells: DataFrame, chunks: DataFrame, reach_ms: int = 3
 def signals_at_exceedances(cells: DataFrame, chunks: DataFrame) -> DataFrame:
     """For each exceedance and series of its operation: the last good value at or before it, and that value's age."""
     exceedances = cut_lineage(graded_events(cells).where(is_exceedance()))
-    probes = exceedances.join(chunks.select(*SERIES).distinct(), OPERATION).drop("eid")
+    probes = exceedances.select(*_INSTANT).distinct().join(chunks.select(*SERIES).distinct(), OPERATION)
     samples = (
         points_in_stretches(chunks, exceedances, OPERATION)
         .where("good")
@@ -67,11 +70,11 @@ def signals_at_exceedances(cells: DataFrame, chunks: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("offset_ms", "reading")).alias("sample"))
         .select(*SERIES, "sample", "sample.offset_ms")
     )
-    timeline = cut_lineage(union_all([probes, samples]).withColumn("block", slot_of(F.col("offset_ms"), BLOCK_MS)))
-    # A sample has no row key, so it sorts before the probes at its own offset.
-    carried = with_running(timeline, SERIES, ["offset_ms", "row_key"], last=Running("max", F.col("sample")))
+    placing = {"block": slot_of(F.col("offset_ms"), BLOCK_MS), "is_probe": F.col("sample").isNull()}
+    timeline = cut_lineage(union_all([probes, samples]).withColumns(placing))
+    carried = with_running(timeline, SERIES, ["offset_ms", "is_probe"], last=Running("max", F.col("sample")))
     age = (F.col("offset_ms") - F.col("last.offset_ms")).alias("age_ms")
-    return carried.where("row_key IS NOT NULL").select(key_hex(), "id", "exceedance", "last.reading", age)
+    return exceedances.join(carried.where("is_probe"), _INSTANT).select(key_hex(), "id", "exceedance", "last.reading", age)
 
 
 def without_exceedance(episodes: DataFrame, cells: DataFrame, margin_ms: int = MINUTE_MS) -> DataFrame:
@@ -120,7 +123,7 @@ def span_statistics(events: DataFrame, points: DataFrame, spans: Mapping[str, Sp
     }
     parts = union_all([samples, probes]).withColumns(read_off).where("span IS NOT NULL AND points > 0")
     per_instant = parts.groupBy(*SERIES, "offset_ms").agg(*(_joined_parts(name) for name in spans))
-    return events.join(per_instant, [*OPERATION, "offset_ms"])
+    return events.join(per_instant, _INSTANT)
 
 
 def _probes(events: DataFrame, spans: Mapping[str, Span], width: int) -> DataFrame:
@@ -131,7 +134,7 @@ def _probes(events: DataFrame, spans: Mapping[str, Span], width: int) -> DataFra
         ends.append(record(span=F.lit(name), is_head=F.lit(False), at_ms=start, slot=slot_of(start, width)))
         next_slot = F.nullif(slot_of(end, width), slot_of(start, width))
         ends.append(record(span=F.lit(name), is_head=F.lit(True), at_ms=end, slot=next_slot))
-    return events.select(*OPERATION, "offset_ms").distinct().select("*", F.inline(F.array(*ends)))
+    return events.select(*_INSTANT).distinct().select("*", F.inline(F.array(*ends)))
 
 
 def _joined_parts(span: str) -> Column:

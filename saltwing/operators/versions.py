@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from saltwing.functions.columns import key_hex
 from saltwing.operators.cells import CELL
+from saltwing.operators.key_sets import KeySet
 from saltwing.operators.ordering import Running, in_slices, with_running
 
 
@@ -18,8 +19,8 @@ def version_counts(cells: DataFrame) -> DataFrame:
 def corrections(cells: DataFrame) -> DataFrame:
     """Each version that gave its cell another value than the version before, with both values."""
     varies = F.min("cell_value") != F.max("cell_value")
-    corrected = cells.groupBy(*CELL).agg(varies.alias("varies")).where("varies").select(*CELL)
-    versions = cells.select(*CELL, "written_at", "cell_value").distinct().join(corrected, CELL)
+    corrected = KeySet(cells.groupBy(*CELL).agg(varies.alias("varies")).where("varies").select(*CELL))
+    versions = corrected.select(corrected.narrow(cells).select(*CELL, "written_at", "cell_value").distinct())
     previous = Running("max", F.struct("written_at", "cell_value"))
     steps = with_running(in_slices(versions, [*CELL, "written_at"]), CELL, ["written_at"], previous=previous)
     old, new = F.col("previous.cell_value"), F.col("cell_value")

@@ -21,8 +21,15 @@ class Files:
         located = self._path(path)
         return located.getFileSystem(self._settings), located
 
-    def absolute(self, path: str) -> str:
+    def _find(self, path: str) -> tuple[Any, Any]:
         system, located = self._locate(path)
+        if not system.exists(located):
+            raise FileNotFoundError(f"{path} does not exist")
+        return system, located
+
+    def absolute(self, path: str) -> str:
+        """The full URI of something that exists."""
+        system, located = self._find(path)
         return system.makeQualified(located).toString()
 
     def exists(self, path: str) -> bool:
@@ -31,12 +38,12 @@ class Files:
 
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
-        system, located = self._locate(path)
+        system, located = self._find(path)
         return system.getContentSummary(located).getLength()
 
     def names(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries."""
-        system, located = self._locate(folder)
+        system, located = self._find(folder)
         return sorted(status.getPath().getName() for status in system.listStatus(located))
 
     def make_folder(self, path: str) -> None:
@@ -53,7 +60,7 @@ class Files:
             raise OSError(f"could not move {source} to {target}")
 
     def read_json(self, path: str) -> Any:
-        system, located = self._locate(path)
+        system, located = self._find(path)
         stream = system.open(located)
         try:
             return json.loads(bytes(stream.readAllBytes()))

@@ -146,8 +146,6 @@ class Table:
 
     def attach(self, export: str, kind: Kind) -> Table:
         """Make an existing Parquet export part of the table without copying it."""
-        if not self._files.exists(export):
-            raise FileNotFoundError(export)
         self.publish(Segment(self._files.absolute(export), kind.name, attached=True), kind)
         return self
 

@@ -6,6 +6,9 @@ distinct things, which makes it independent of the order in which lines arrive a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -60,7 +63,7 @@ def follow_hourly_exceedances(event_lines: DataFrame, board: Table, run: Run) ->
         F.explode(roles).alias("as_exceedance"),
     )
     counts = (
-        sightings.dropDuplicates()
+        _first_sightings(sightings)
         .groupBy("fleet", "hour_ms")
         .agg(F.count_if(~F.col("as_exceedance")).alias("events"), F.count_if("as_exceedance").alias("exceedances"))
     )
@@ -104,6 +107,20 @@ def follow_operation_arrivals(
     return run.into_table(firsts.withColumns({"status": status, "complete_at": complete_at}), board, OPERATION_ARRIVALS)
 
 
+def _first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, once.
+
+    On a stream, `dropDuplicates` shuffles every row, so all copies of a row would meet in one task. Copies within an
+    Arrow batch are therefore dropped first.
+    """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(drop_copies, stream.schema).dropDuplicates()
+
+
 def _latest_status(shown: DataFrame, lines: DataFrame) -> DataFrame:
     """Each aircraft's status line among the one `shown` and new lines, and whether it `has_news` at all."""
     news = lines.withColumns({"last_loaded_at": F.col("loaded_at"), "has_news": F.lit(True)})

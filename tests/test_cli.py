@@ -116,6 +116,7 @@ def test_maintaining_an_attached_export(spark, saltwing, result_of, awkward, tmp
         ("load-events ~/events ~/staging event f RW7 100 --strict", "1 malformed"),
         ("load-events ~/events ~/staging absent f RW7 100", "no table"),
         ("load-events ~/nowhere ~/staging event f RW7 100", "nowhere"),
+        ("count --namespace unknown", "does not exist"),
         ("scan a b --prefix x --key y", "not several"),
     ],
 )
