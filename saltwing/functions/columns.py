@@ -18,7 +18,8 @@ def with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are computed once per row.
 
     Spark pushes a filter below a projection by pasting the projected expressions into it, which would parse a
-    line or key again for every mention. Filters cannot pass a generator, so the columns come out of one.
+    line or key again for every mention. Filters cannot pass a generator, so the columns come out of one. That also
+    keeps them compiled where a higher-order function uses them, which would otherwise interpret its whole argument.
     """
     packed = frame.withColumn("_computed", record(**columns))
     return packed.select("*", F.inline(F.array("_computed"))).drop("_computed")

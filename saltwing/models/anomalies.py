@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from saltwing.functions.columns import record
 from saltwing.operators.events import graded_events, is_exceedance
 from saltwing.operators.ordering import with_position
-from saltwing.operators.series import points
+from saltwing.operators.quantiles import series_quantiles
+from saltwing.operators.series import point_count
 from saltwing.schema import AIRCRAFT, OPERATION, SERIES
 from saltwing.sources.workspace import cut_lineage
 
@@ -52,10 +53,14 @@ def score_operations(chunks: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _traits(chunks: DataFrame) -> DataFrame:
-    deciles = F.percentile_approx(F.when(F.col("good"), F.col("reading")), [0.1, 0.5, 0.9], 1000)
-    series = points(chunks).groupBy(*SERIES).agg(deciles.alias("q"), F.avg((~F.col("good")).cast("int")).alias("bad"))
-    stacked = "stack(3, 'level', q[1], 'swing', q[2] - q[0], 'unusable', bad) AS (trait, value)"
-    return series.selectExpr(*SERIES, stacked).where("value IS NOT NULL")
+    sizes = chunks.groupBy(*SERIES).agg(F.sum(point_count()).alias("points")).where("points > 0")
+    series = sizes.join(series_quantiles(chunks, low=0.1, middle=0.5, high=0.9), SERIES, "left")
+    traits = {
+        "level": F.col("middle"),
+        "swing": F.col("high") - F.col("low"),
+        "unusable": 1 - F.coalesce("good_points", F.lit(0)) / F.col("points"),
+    }
+    return series.withColumns(traits).unpivot(SERIES, list(traits), "trait", "value").where("value IS NOT NULL")
 
 
 def _usual(traits: DataFrame, peers: Sequence[str], name: str) -> DataFrame:

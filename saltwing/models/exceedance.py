@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltwing.models.features import constant_model, fenced_features, find_fences
-from saltwing.operators.event_context import with_signal_spans
 from saltwing.operators.events import graded_events, is_exceedance
-from saltwing.operators.nearby import Span
 from saltwing.operators.series import stored_chunks
+from saltwing.operators.time_joins import Span, join_span_statistics
 from saltwing.schema import MINUTE_MS, TORQUE
 
 FEATURES = ("mean", "high", "low")
@@ -22,7 +21,7 @@ FEATURES = ("mean", "high", "low")
 def examples(cells: DataFrame, series_rows: DataFrame, lookback_ms: int = MINUTE_MS) -> DataFrame:
     """The events with a readable exceedance cell and a torque point in the lookback, with `label` and features."""
     events = graded_events(cells).withColumn("label", is_exceedance()).where("label IS NOT NULL")
-    described = with_signal_spans(events, stored_chunks(series_rows, [TORQUE]), {"torque": Span(-lookback_ms, 0)})
+    described = join_span_statistics(events, stored_chunks(series_rows, [TORQUE]), {"torque": Span(-lookback_ms, 0)})
     return described.select("row_key", "optime_ms", "label", *(f"torque.{name}" for name in FEATURES))
 
 

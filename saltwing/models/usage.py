@@ -7,11 +7,11 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltwing.operators.ordering import Running, magnitude_block, with_position, with_running
-from saltwing.operators.series import good_points, stored_chunks
+from saltwing.operators.ordering import Running, with_position
+from saltwing.operators.quantiles import series_quantiles
+from saltwing.operators.series import stored_chunks
 from saltwing.schema import MINUTE_MS, OPERATION, TORQUE
 from saltwing.sources.files import Files
-from saltwing.sources.workspace import cut_lineage
 
 FEATURES = ("median_torque", "spread", "minutes")
 
@@ -52,27 +52,11 @@ class UsageModel:
 
 def torque_profiles(series_rows: DataFrame) -> DataFrame:
     """The exact median and interquartile range of each operation's torque, and the minutes that it covers."""
-    values = cut_lineage(
-        good_points(stored_chunks(series_rows, [TORQUE]))
-        .groupBy(*OPERATION, "reading")
-        .agg(F.count("*").alias("copies"), F.min("offset_ms").alias("first_ms"), F.max("offset_ms").alias("last_ms"))
-    )
-    copies = F.col("copies")
-    ranked = with_running(
-        values.withColumn("block", magnitude_block(F.col("reading"))),
-        OPERATION,
-        ["reading"],
-        below=Running("sum", copies),
-        points=Running("sum", copies, "all"),
-    )
-
-    def quantile(share: float) -> Column:
-        return F.min(F.when(F.col("below") + copies >= share * F.col("points"), F.col("reading")))
-
-    return ranked.groupBy(*OPERATION).agg(
-        quantile(0.5).alias("median_torque"),
-        (quantile(0.75) - quantile(0.25)).alias("spread"),
-        ((F.max("last_ms").cast("long") - F.min("first_ms")) / MINUTE_MS).alias("minutes"),
+    return series_quantiles(stored_chunks(series_rows, [TORQUE]), lower=0.25, median_torque=0.5, upper=0.75).select(
+        *OPERATION,
+        "median_torque",
+        (F.col("upper") - F.col("lower")).alias("spread"),
+        ((F.col("last_ms").cast("long") - F.col("first_ms")) / MINUTE_MS).alias("minutes"),
     )
 
 

@@ -1,29 +1,16 @@
-"""Events and sensor series side by side, matched on the operation that both keys name.
-
-No event is ever paired with single points. Events become probes that are sorted in among the samples of a short
-stretch of one series and read off running values there, so a crowded operation costs its size, not its square.
-"""
+"""Events and sensor series side by side, matched on the operation that both keys name."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saltwing.functions.columns import key_hex, record, slot_of, union_all
+from saltwing.functions.columns import key_hex, union_all
 from saltwing.operators.events import EXCEEDANCE, graded_events, is_exceedance, stored_events
-from saltwing.operators.nearby import Span, points_in_stretches, points_near
-from saltwing.operators.ordering import Running, range_totals, with_running
-from saltwing.operators.runs import BLOCK_MS
+from saltwing.operators.ordering import range_totals
 from saltwing.operators.series_stats import summarise_series
+from saltwing.operators.time_joins import Span, join_last_points, join_span_statistics
 from saltwing.schema import MINUTE_MS, OPERATION, SERIES
-from saltwing.sources.workspace import cut_lineage
-
-_STATISTICS = {"points": F.sum, "total": F.sum, "low": F.min, "high": F.max}
-
-# Events of one instant share their probes, so the rows in a stretch of time are bounded by its length.
-_INSTANT = [*OPERATION, "offset_ms"]
 
 
 def summarise_operations(cells: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -48,7 +35,7 @@ def summarise_operations(cells: DataFrame, chunks: DataFrame) -> DataFrame:
 def signals_around_events(cells: DataFrame, chunks: DataFrame, reach_ms: int = 30_000) -> DataFrame:
     """For each event and signal: the good points within `reach_ms`, their extremes, and their means on either side."""
     spans = {"before": Span(-reach_ms, -1), "after": Span(0, reach_ms)}
-    return with_signal_spans(stored_events(cells), chunks, spans).select(
+    return join_span_statistics(stored_events(cells), chunks, spans).select(
         key_hex(),
         "id",
         (F.col("before.points") + F.col("after.points")).alias("points"),
@@ -61,20 +48,9 @@ def signals_around_events(cells: DataFrame, chunks: DataFrame, reach_ms: int = 3
 
 def signals_at_exceedances(cells: DataFrame, chunks: DataFrame) -> DataFrame:
     """For each exceedance and series of its operation: the last good value at or before it, and that value's age."""
-    exceedances = cut_lineage(graded_events(cells).where(is_exceedance()))
-    probes = exceedances.select(*_INSTANT).distinct().join(chunks.select(*SERIES).distinct(), OPERATION)
-    samples = (
-        points_in_stretches(chunks, exceedances, OPERATION)
-        .where("good")
-        .groupBy(*SERIES, "stretch")
-        .agg(F.max(F.struct("offset_ms", "reading")).alias("sample"))
-        .select(*SERIES, "sample", "sample.offset_ms")
-    )
-    placing = {"block": slot_of(F.col("offset_ms"), BLOCK_MS), "is_probe": F.col("sample").isNull()}
-    timeline = cut_lineage(union_all([probes, samples]).withColumns(placing))
-    carried = with_running(timeline, SERIES, ["offset_ms", "is_probe"], last=Running("max", F.col("sample")))
-    age = (F.col("offset_ms") - F.col("last.offset_ms")).alias("age_ms")
-    return exceedances.join(carried.where("is_probe"), _INSTANT).select(key_hex(), "id", "exceedance", "last.reading", age)
+    answered = join_last_points(graded_events(cells).where(is_exceedance()), chunks)
+    age = F.col("offset_ms") - F.col("last.offset_ms")
+    return answered.select(key_hex(), "id", "exceedance", "last.reading", age.alias("age_ms"))
 
 
 def without_exceedance(episodes: DataFrame, cells: DataFrame, margin_ms: int = MINUTE_MS) -> DataFrame:
@@ -86,62 +62,3 @@ def without_exceedance(episodes: DataFrame, cells: DataFrame, margin_ms: int = M
     exceedances = graded_events(cells).where(is_exceedance()).groupBy(moment("offset_ms").alias("key")).count()
     ranges = episodes.withColumns({"low": moment("from_ms", -margin_ms), "high": moment("to_ms", margin_ms + 1)})
     return range_totals(exceedances, ranges, weight="count").where("total = 0").select(*episodes.columns)
-
-
-def with_signal_spans(events: DataFrame, chunks: DataFrame, spans: Mapping[str, Span]) -> DataFrame:
-    """`span_statistics` over the good points of some chunks. Points far from any event are never shuffled."""
-    saved = cut_lineage(events.join(chunks.select(*OPERATION).distinct(), OPERATION, "left_semi"))
-    reach = Span(min(span.from_ms for span in spans.values()), max(span.to_ms for span in spans.values()))
-    return span_statistics(saved, points_near(chunks, saved, OPERATION, reach).where("good"), spans)
-
-
-def span_statistics(events: DataFrame, points: DataFrame, spans: Mapping[str, Span]) -> DataFrame:
-    """Add a struct(points, mean, low, high) per span to events, once for each signal with a point in some span.
-
-    Time is cut into slots as long as the spans, which may differ in length by one millisecond. A span is then the
-    tail of one slot and the head of the next, and both are running values within a slot.
-    """
-    width = min(span.length_ms for span in spans.values())
-    if width < 1 or max(span.length_ms for span in spans.values()) > width + 1:
-        raise ValueError("spans must not be empty, and their lengths may differ by one millisecond at most")
-    samples = cut_lineage(
-        points.groupBy(*SERIES, F.col("offset_ms").cast("long").alias("at_ms"))
-        .agg(
-            F.count("*").alias("points"),
-            F.sum("reading").alias("total"),
-            F.min("reading").alias("low"),
-            F.max("reading").alias("high"),
-        )
-        .withColumn("slot", slot_of(F.col("at_ms"), width))
-    )
-    probes = _probes(events, spans, width).join(samples.select(*SERIES, "slot").distinct(), [*OPERATION, "slot"])
-    in_slot = Window.partitionBy(*SERIES, "slot")
-    head, tail = in_slot.orderBy("at_ms"), in_slot.orderBy(F.desc("at_ms"))
-    read_off = {
-        name: F.when(F.col("is_head"), aggregate(name).over(head)).otherwise(aggregate(name).over(tail))
-        for name, aggregate in _STATISTICS.items()
-    }
-    parts = union_all([samples, probes]).withColumns(read_off).where("span IS NOT NULL AND points > 0")
-    per_instant = parts.groupBy(*SERIES, "offset_ms").agg(*(_joined_parts(name) for name in spans))
-    return events.join(per_instant, _INSTANT)
-
-
-def _probes(events: DataFrame, spans: Mapping[str, Span], width: int) -> DataFrame:
-    """For each distinct event time and span, the slot whose tail it covers and, if any, the slot whose head."""
-    ends = []
-    for name, span in spans.items():
-        start, end = F.col("offset_ms") + span.from_ms, F.col("offset_ms") + span.to_ms
-        ends.append(record(span=F.lit(name), is_head=F.lit(False), at_ms=start, slot=slot_of(start, width)))
-        next_slot = F.nullif(slot_of(end, width), slot_of(start, width))
-        ends.append(record(span=F.lit(name), is_head=F.lit(True), at_ms=end, slot=next_slot))
-    return events.select(*_INSTANT).distinct().select("*", F.inline(F.array(*ends)))
-
-
-def _joined_parts(span: str) -> Column:
-    of_span = {name: aggregate(F.when(F.col("span") == span, F.col(name))) for name, aggregate in _STATISTICS.items()}
-    return record(
-        points=F.coalesce(of_span["points"], F.lit(0)),
-        mean=of_span["total"] / of_span["points"],
-        low=of_span["low"],
-        high=of_span["high"],
-    ).alias(span)

@@ -38,6 +38,10 @@ class KeySet:
         """Exactly the rows that have one of the keys."""
         return rows.join(self._keys, self._keys.columns, "left_semi")
 
+    def exclude(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that have none of the keys."""
+        return rows.join(self._keys, self._keys.columns, "left_anti")
+
     def narrow(self, rows: DataFrame) -> DataFrame:
         """`select` if that takes no shuffle, else all rows.
 

@@ -8,16 +8,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saltwing.functions.columns import slot_of
+from saltwing.operators.series import points
+from saltwing.schema import SERIES
 
 # About 17 minutes. A block has at most this many samples, and 32-bit offsets make at most 4096 blocks.
 BLOCK_MS = 1 << 20
 
+# About four minutes. 32-bit offsets make at most 16,384 such slots, which bounds a series' list of them.
+QUIET_SLOT_MS = 1 << 18
+
 Aggregate = Callable[[str], Column]
 
 
-def extent() -> list[Column]:
-    """The aggregates that give a group of points the `from_ms` and `to_ms` of a sample."""
-    return [F.min("offset_ms").alias("from_ms"), F.max("offset_ms").alias("to_ms")]
+def coarse_samples(chunks: DataFrame, counts: Column, matters: Column, *aggregates: Column) -> DataFrame:
+    """The points that meet the condition `counts`, aggregated into samples for `find_runs`.
+
+    Near a point that `matters`, each offset is a sample of its own. Elsewhere a whole slot of time is one sample, so
+    few rows are shuffled. Series in which nothing matters give none.
+    """
+    offset = F.col("offset_ms")
+    slot = slot_of(offset, QUIET_SLOT_MS).cast("short")
+    lively = points(chunks).where(counts & matters).groupBy(*SERIES).agg(F.collect_set(slot).alias("lively_slots"))
+    return (
+        points(chunks.join(lively, SERIES))
+        .where(counts)
+        .groupBy(*SERIES, slot.alias("slot"), F.when(F.array_contains("lively_slots", slot), offset).alias("exact_ms"))
+        .agg(F.min(offset).alias("from_ms"), F.max(offset).alias("to_ms"), F.lit(1).alias("samples"), *aggregates)
+    )
 
 
 def find_runs(

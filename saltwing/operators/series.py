@@ -14,12 +14,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saltwing.functions.columns import slot_of
+from saltwing.functions.columns import slot_of, with_computed
 from saltwing.functions.keys import only_well_formed
 from saltwing.functions.packed import float32_array, int32_array, uint8_array, uint16_array
 from saltwing.schema import FLOAT_PARAM_ID, PAYLOAD_COLUMNS, SERIES, SERIES_QUALIFIERS
 
-_LISTS = ("offsets", "readings", "flags")
+# The parallel lists of a decoded chunk or merged series, each with the name that its element has in a point.
+POINT_LISTS = {"offsets": "offset_ms", "readings": "reading", "flags": "flag"}
 
 
 def current_rows(series_rows: DataFrame) -> DataFrame:
@@ -37,6 +38,11 @@ def stored_chunks(series_rows: DataFrame, signals: Sequence[str] = ()) -> DataFr
     return stored_chunks(series_rows.where(mentioned)).where(F.col("id").isin(*signals))
 
 
+def point_count() -> Column:
+    """The number of a row's points, which is known without decoding them."""
+    return F.shiftright(F.length("offset_bytes"), 2)
+
+
 def with_arrays(rows: DataFrame) -> DataFrame:
     """Decode the packed columns. Spark runs only the decoders whose result is used.
 
@@ -57,9 +63,14 @@ def with_arrays(rows: DataFrame) -> DataFrame:
     return decoded.withColumn("readings", F.coalesce(*as_doubles))
 
 
-def is_good(reading: Column, flag: Column) -> Column:
+def point_list() -> Column:
+    """The points of a decoded chunk as structs. Missing values and flags are null; surplus ones belong to no point."""
+    return F.slice(_zipped(), 1, F.size("offsets"))
+
+
+def is_good(point: Column) -> Column:
     """Whether a point is usable. Spark sorts NaN above infinity, so one comparison rules out both."""
-    return F.coalesce((flag != 0) & (F.abs(reading) < math.inf), F.lit(False))
+    return F.coalesce((point["flag"] != 0) & (F.abs(point["reading"]) < math.inf), F.lit(False))
 
 
 def points(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -68,9 +79,8 @@ def points(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
     With `keep_empty`, a chunk without points gives one row with a null position, so that its series still shows.
     """
     kept = [name for name in chunks.columns if name not in PAYLOAD_COLUMNS.values()]
-    zipped = with_arrays(chunks).select(*kept, F.posexplode_outer(_point_list()).alias("position", "at"))
-    named = zipped.select(*kept, "position", "at.*").toDF(*kept, "position", "offset_ms", "reading", "flag")
-    unfolded = named.withColumn("good", is_good(F.col("reading"), F.col("flag")))
+    zipped = with_arrays(chunks).select(*kept, F.posexplode_outer(point_list()).alias("position", "point"))
+    unfolded = zipped.select(*kept, "position", "point.*", is_good(F.col("point")).alias("good"))
     return unfolded if keep_empty else unfolded.where("position IS NOT NULL")
 
 
@@ -84,38 +94,39 @@ def merge_series(chunks: DataFrame) -> DataFrame:
 
     A row holds one signal of one operation. For recordings too long for one row, see `merge_in_segments`.
     """
-    gathered = _chunks_by_series(chunks, F.struct("row_key", _point_list().alias("points")))
-    in_key_order = gathered.withColumn("points", F.flatten(F.sort_array("parts")["points"]))
-    offsets, readings, flags = (F.col("points")[name].alias(name) for name in _LISTS)
-    places = F.transform("points", lambda _, place: place).alias("place")
-    merged = in_key_order.withColumn("points", F.sort_array(F.arrays_zip(offsets, places, readings, flags)))
-    return merged.select(*SERIES, "chunks", offsets, readings, flags)
+    count = F.size("offsets")
+    places = F.slice(F.sequence(F.lit(0), count), 1, count)
+    merged = _concatenated(chunks).withColumn("points", F.sort_array(_zipped(places)))
+    return merged.select(*SERIES, "chunks", *_unzipped())
 
 
 def merge_in_segments(chunks: DataFrame, segment_ms: int) -> DataFrame:
     """Like `merge_series`, with one row per `segment_no` of time, so that no row grows with the recording."""
     point = F.struct("offset_ms", "row_key", "position", "reading", "flag")
     segments = points(chunks).groupBy(*SERIES, slot_of(F.col("offset_ms"), segment_ms).cast("int").alias("segment_no"))
-    return segments.agg(F.sort_array(F.collect_list(point)).alias("points")).select(
-        *SERIES,
-        "segment_no",
-        F.col("points.offset_ms").alias("offsets"),
-        F.col("points.reading").alias("readings"),
-        F.col("points.flag").alias("flags"),
-    )
+    return segments.agg(F.sort_array(F.collect_list(point)).alias("points")).select(*SERIES, "segment_no", *_unzipped())
 
 
 def good_curves(chunks: DataFrame) -> DataFrame:
     """One row per series with its good points as `offsets` and `readings`, ordered by offset, then value."""
-    good = F.filter(_point_list(), lambda point: is_good(point["readings"], point["flags"]))
-    merged = _chunks_by_series(chunks, good).withColumn("points", F.sort_array(F.flatten("parts")))
-    return merged.select(*SERIES, "chunks", "points.offsets", "points.readings")
+    zipped = with_computed(_concatenated(chunks), points=_zipped())
+    merged = zipped.withColumn("points", F.sort_array(F.filter("points", is_good)))
+    return merged.select(*SERIES, "chunks", *_unzipped()).drop("flags")
+
+
+def _zipped(*tie_breakers: Column) -> Column:
+    """The three lists as one list of structs, which sort by offset and then by any further lists given."""
+    offsets, *others = (F.col(name).alias(element) for name, element in POINT_LISTS.items())
+    return F.arrays_zip(offsets, *tie_breakers, *others)
 
 
-def _point_list() -> Column:
-    """A decoded chunk's points. Missing values and flags are null; surplus ones belong to no point."""
-    return F.slice(F.arrays_zip(*_LISTS), 1, F.size("offsets"))
+def _unzipped() -> list[Column]:
+    return [F.col("points")[element].alias(name) for name, element in POINT_LISTS.items()]
 
 
-def _chunks_by_series(chunks: DataFrame, part: Column) -> DataFrame:
-    return with_arrays(chunks).groupBy(*SERIES).agg(F.count("*").alias("chunks"), F.collect_list(part).alias("parts"))
+def _concatenated(chunks: DataFrame) -> DataFrame:
+    """Each series' number of `chunks`, and their lists, cut to equal length, one after the other in key order."""
+    aligned = with_arrays(chunks).withColumn("points", point_list()).select("row_key", *SERIES, *_unzipped())
+    parts = F.sort_array(F.collect_list(F.struct("row_key", *POINT_LISTS)))
+    gathered = aligned.groupBy(*SERIES).agg(F.count("*").alias("chunks"), parts.alias("parts"))
+    return gathered.select(*SERIES, "chunks", *(F.flatten(f"parts.{name}").alias(name) for name in POINT_LISTS))

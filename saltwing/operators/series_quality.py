@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saltwing.functions.columns import key_hex, names_where, record, slot_of
-from saltwing.operators.nearby import points_in_stretches
 from saltwing.operators.ordering import range_join
-from saltwing.operators.runs import extent, find_runs
-from saltwing.operators.series import points, with_arrays
+from saltwing.operators.runs import coarse_samples, find_runs
+from saltwing.operators.series import point_count, points, with_arrays
 from saltwing.schema import MINUTE_MS, SERIES
 
 
@@ -17,7 +16,7 @@ def audit_chunks(chunks: DataFrame) -> DataFrame:
     """One row per chunk and `finding`: arrays that are damaged or disagree with each other or with the key."""
     offsets, offset_count = F.col("offsets"), F.col("offset_count")
     counts = {
-        "offset_count": F.shiftright(F.length("offset_bytes"), 2),
+        "offset_count": point_count(),
         "value_count": F.shiftright(F.length("value_bytes"), 2),
         "flag_count": F.length("flag_bytes"),
     }
@@ -72,11 +71,7 @@ def recording_gaps(chunks: DataFrame, min_gap_ms: int = MINUTE_MS) -> DataFrame:
 
 def invalid_runs(chunks: DataFrame) -> DataFrame:
     """The maximal runs of offsets without a good point, with the offset at which the sensor recovered."""
-    samples = (
-        points_in_stretches(chunks, points(chunks).where("NOT good"), SERIES)
-        .groupBy(*SERIES, "stretch")
-        .agg(*extent(), F.bool_or("good").alias("state"), F.lit(1).alias("samples"))
-    )
+    samples = coarse_samples(chunks, F.lit(True), ~F.col("good"), F.bool_or("good").alias("state"))
     bad = find_runs(samples, SERIES, measures={"samples": F.sum}).where("NOT state")
     return bad.select(*SERIES, "from_ms", "to_ms", "samples", F.col("next_ms").alias("recovered_ms"))
 
@@ -98,7 +93,7 @@ def _unbroken_stretches(chunks: DataFrame, max_gap_ms: int) -> DataFrame:
 
 def _overlapping_spans(chunks: DataFrame) -> DataFrame:
     """Sorted by start, the chunks that overlap one and come after it form a range, so no other pair is looked at."""
-    spans = with_arrays(chunks.where(F.length("offset_bytes") >= 4)).select(
+    spans = with_arrays(chunks.where(point_count() > 0)).select(
         *SERIES, "row_key", F.array_min("offsets").alias("from_ms"), F.array_max("offsets").alias("to_ms")
     )
 

@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltwing.functions.columns import record, slot_of
-from saltwing.operators.nearby import points_in_stretches
-from saltwing.operators.runs import extent, find_runs
+from saltwing.operators.runs import coarse_samples, find_runs
 from saltwing.operators.series import good_points, points
 from saltwing.schema import AIRCRAFT, DAY_MS, MINUTE_MS, OPERATION, SERIES
 
@@ -73,14 +72,9 @@ def align_signals(
 
 def limit_episodes(chunks: DataFrame, limit: float, max_gap_ms: int = MINUTE_MS) -> DataFrame:
     """The maximal runs of a series' samples above `limit`, with their peak and the earliest offset that has it."""
-    highest = F.max("reading")
-    top = record(reading=highest, earliness=F.bitwise_not(F.min("offset_ms")))
-    samples = (
-        points_in_stretches(chunks, good_points(chunks).where(F.col("reading") > limit), SERIES)
-        .where("good")
-        .groupBy(*SERIES, "stretch")
-        .agg(*extent(), (highest > limit).alias("state"), F.lit(1).alias("samples"), top.alias("top"))
-    )
+    too_high = F.col("reading") > limit
+    top = record(reading=F.max("reading"), earliness=F.bitwise_not(F.min("offset_ms")))
+    samples = coarse_samples(chunks, F.col("good"), too_high, F.bool_or(too_high).alias("state"), top.alias("top"))
     above = find_runs(samples, SERIES, max_gap_ms, {"samples": F.sum, "top": F.max}).where("state")
     peak, peak_ms = F.col("top.reading").alias("peak"), F.bitwise_not("top.earliness").alias("peak_ms")
     return above.select(*SERIES, "from_ms", "to_ms", "samples", peak, peak_ms)

@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from saltwing.functions.columns import key_hex
 from saltwing.layout import STANDARD_LAYOUT
 from saltwing.operators import counts, lookups
 from saltwing.operators.cells import event_field
 from saltwing.operators.scans import Scan, scan_cells, scan_rows, scan_table, scan_totals
+from saltwing.operators.series import point_count
 from saltwing.schema import TORQUE
 from saltwing.sources.exports import STORE_NAMESPACE, open_store, ordinary_tables, read_export, store_table
 from saltwing.sources.workspace import cut_lineage
@@ -66,8 +66,7 @@ def scan_key_prefix(spark: SparkSession, dataset: str, prefix: bytes = b"04") ->
 def scan_key_suffix(spark: SparkSession, dataset: str, pattern: str = rf"\|{TORQUE}\|0\z") -> DataFrame:
     """Find, under all salts, the torque chunks that start an operation, by a pattern on the end of the key."""
     rows = scan_table(store_table(spark, dataset, "param_store"), Scan(pattern=pattern))
-    points = F.shiftright(F.length("offset_bytes"), 2).alias("points")
-    return rows.select(key_hex(), "written_at", "rdf", "param_id", points)
+    return rows.select(key_hex(), "written_at", "rdf", "param_id", point_count().alias("points"))
 
 
 def get_rows_by_key(spark: SparkSession, dataset: str) -> DataFrame:

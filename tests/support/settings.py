@@ -8,7 +8,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from saltwing.operators import key_sets
+from saltwing.operators import hot_groups, key_sets
 
 # The fixtures that hold a dataset. The awkward one is always run `cluster_like`.
 DATASETS = ["sample", "awkward", "empty"]
@@ -21,13 +21,15 @@ _CLUSTER_LIKE = {
 
 @contextmanager
 def cluster_like(spark: SparkSession, wanted: bool = True) -> Iterator[None]:
-    """Keep many partitions, and let nothing be small enough for a broadcast."""
+    """Keep many partitions, let nothing be small enough for a broadcast, and treat modest groups as hot."""
     if not wanted:
         yield
         return
     before = {key: spark.conf.get(key) for key in _CLUSTER_LIKE}
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(key_sets, "MAX_BROADCAST_BYTES", -1)
+        patch.setattr(hot_groups, "MAX_PAIRED_EVENTS", 12)
+        patch.setattr(hot_groups, "MAX_POINTS_IN_ROW", 25)
         try:
             for key, value in _CLUSTER_LIKE.items():
                 spark.conf.set(key, value)

@@ -6,17 +6,39 @@ import pytest
 from pyspark.sql import functions as F
 
 from saltwing.functions.columns import slot_of
-from saltwing.operators import ordering
-from saltwing.operators.event_context import span_statistics
+from saltwing.operators import hot_groups, ordering
 from saltwing.operators.file_groups import connected_components
-from saltwing.operators.nearby import Span
 from saltwing.operators.ordering import Running, magnitude_block, range_join, range_totals, with_position, with_running
-from saltwing.operators.runs import find_runs
+from saltwing.operators.quantiles import series_quantiles
+from saltwing.operators.runs import coarse_samples, find_runs
+from saltwing.operators.series import stored_chunks
+from saltwing.operators.time_joins import Span, join_last_points, join_span_statistics
+from saltwing.schema import SERIES_ROW_SCHEMA
+from tests.support.build import series_row
 from tests.support.compare import assert_same_rows
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 
+@pytest.fixture(params=[0, 10**6], ids=["spread", "direct"])
+def both_ways(request, many_partitions):
+    """Once every group is hot, and once none."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(hot_groups, "MAX_PAIRED_EVENTS", request.param)
+        patch.setattr(hot_groups, "MAX_POINTS_IN_ROW", request.param)
+        yield
+
+
+def one_series(spark, points):
+    """The (offset, reading) points as two overlapping chunks."""
+    rows = [series_row(("F", "S", 0), "175", *zip(*part)) for part in (points[::2], points[1::2])]
+    return stored_chunks(spark.createDataFrame(rows, SERIES_ROW_SCHEMA))
+
+
+def events_at_every_offset(spark, start, stop):
+    return spark.range(start, stop).selectExpr("'F' fleet", "'S' sn", "0L optime_ms", "id offset_ms")
+
+
 def test_running_values_cross_blocks(spark):
     chance = random.Random(1)
     rows = [(g, at, chance.choice([None, *range(9)])) for g in "ab" for at in chance.sample(range(-90, 90), 50)]
@@ -87,26 +109,50 @@ def test_runs_do_not_depend_on_the_blocks(spark, block_ms, max_gap_ms):
     assert_same_rows(find_runs(frame, ["g"], max_gap_ms, {"n": F.sum}, block_ms), [tuple(r.values()) for r in runs])
 
 
+def test_only_offsets_near_a_point_that_matters_are_samples_of_their_own(spark):
+    points = [(offset, float(offset in (-1000, 900_000))) for offset in range(-300_000, 3_000_000, 1000)]
+    samples = coarse_samples(one_series(spark, points), F.lit(True), F.col("reading") > 0, F.count("*").alias("points"))
+    found = samples.select("from_ms", "to_ms", "points").collect()
+    assert {(-2000, -2000, 1), (-1000, -1000, 1), (0, 262_000, 263), (900_000, 900_000, 1)} <= set(found)
+    assert sum(sample.points for sample in found) == len(points) > 5 * len(found)
+
+
+@pytest.mark.usefixtures("both_ways")
+def test_quantiles_are_values_at_their_place(spark):
+    chance = random.Random(6)
+    points = [(offset, float(chance.randrange(-30, 30))) for offset in range(-3, 99)]
+    ascending = sorted(reading for _, reading in points)
+    found = series_quantiles(one_series(spark, [*points, (99, float("nan"))]), low=0.25, middle=0.5, top=1.0)
+    assert_same_rows(found, [("F", "S", 0, "175", 102, -3, 98, ascending[25], ascending[50], ascending[101])])
+
+
+@pytest.mark.usefixtures("both_ways")
+def test_last_points_are_never_later_than_their_event(spark):
+    points = [(-2_000_000, 9.0), (-3, 1.0), (0, 2.0), (0, 5.0), (0, 3.0), (4, -1.0)]
+    chunks = one_series(spark, [*points, (2, float("inf"))])
+    found = join_last_points(events_at_every_offset(spark, -5, 7), chunks).select("offset_ms", "last.*")
+    assert_same_rows(found, [(at, *max(point for point in points if point[0] <= at)) for at in range(-5, 7)])
+
+
+@pytest.mark.usefixtures("both_ways")
 def test_span_statistics_equal_a_band_join(spark):
     chance = random.Random(4)
     points = [(chance.randrange(-40, 40), float(chance.randrange(100))) for _ in range(25)]
     spans = {"a": Span(-5, -1), "b": Span(0, 5), "c": Span(7, 11)}
-    operation = ["'F' fleet", "'S' sn", "0L optime_ms"]
-    events = spark.range(-60, 60).selectExpr(*operation, "id offset_ms")
-    frame = spark.createDataFrame(points, "offset_ms int, reading double").selectExpr("*", *operation, "'175' id")
+    events, chunks = events_at_every_offset(spark, -60, 60), one_series(spark, points)
 
     def figures(at, span):
         found = [reading for offset, reading in points if span.from_ms <= offset - at <= span.to_ms]
         return (len(found), sum(found) / len(found), min(found), max(found)) if found else (0, None, None, None)
 
     expected = [(at, *(figures(at, span) for span in spans.values())) for at in range(-60, 60)]
-    actual = span_statistics(events, frame, spans).select("offset_ms", *spans).collect()
+    actual = join_span_statistics(events, chunks, spans).select("offset_ms", *spans).collect()
     assert sorted(actual) == [row for row in expected if any(part[0] for part in row[1:])]
 
 
 def test_spans_of_different_lengths_are_refused(spark):
     with pytest.raises(ValueError):
-        span_statistics(spark.range(1), spark.range(1), {"short": Span(0, 1), "long": Span(0, 9)})
+        join_span_statistics(spark.range(1), spark.range(1), {"short": Span(0, 1), "long": Span(0, 9)})
 
 
 def test_components_of_long_chains_and_hubs(spark):
