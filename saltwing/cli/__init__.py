@@ -30,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("saltwing").setLevel(logging.INFO)
     try:
-        result = options.handler(get_session(), options)
+        result = options.command.handler(get_session() if options.command.needs_spark else None, options)
     except (ValueError, OSError, AnalysisException) as refusal:
         print(f"saltwing: {refusal}", file=sys.stderr)
         return 1

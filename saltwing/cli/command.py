@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,17 +41,29 @@ class Command:
 
     handler: Handler
     arguments: tuple[Argument, ...]
+    needs_spark: bool
 
     def add_to(self, commands: Any) -> None:
         summary = self.handler.__doc__
         parser = commands.add_parser(self.handler.__name__.replace("_", "-"), help=summary, description=summary)
         for name, settings in self.arguments:
             parser.add_argument(name, **settings)
-        parser.set_defaults(handler=self.handler)
+        parser.set_defaults(command=self)
 
 
-def command(*arguments: Argument) -> Callable[[Handler], Command]:
-    return lambda handler: Command(handler, arguments)
+def command(*arguments: Argument, needs_spark: bool = True) -> Callable[[Handler], Command]:
+    return lambda handler: Command(handler, arguments, needs_spark)
+
+
+def key_bytes(text: str) -> bytes:
+    r"""Text as UTF-8, with \xNN for any byte."""
+    return re.sub(rb"\\x([0-9A-Fa-f]{2})", lambda escape: bytes([int(escape[1], 16)]), text.encode())
+
+
+def utc_time(text: str) -> datetime:
+    """An ISO time, which is UTC unless it names a zone."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
 def named_table(spark: SparkSession, options: Namespace, role: str = "table") -> Table:

@@ -1,31 +1,55 @@
-"""Commands that list and run the ready-made jobs."""
+"""Commands that describe and run the ready-made jobs."""
 
 from __future__ import annotations
 
+import inspect
 from argparse import Namespace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saltwing.cli.command import RESULT, argument, command
-from saltwing.plans.registry import TOPICS, all_jobs, jobs_of
+from saltwing.cli.command import RESULT, argument, command, key_bytes, utc_time
+from saltwing.plans.registry import TOPICS, Job, find_job, jobs_of, parameters_of, summary_of
 
+# How to read a parameter whose type cannot simply be called on the text.
+_READERS = {"bytes": key_bytes, "datetime": utc_time}
 
-@command()
-def jobs(spark: SparkSession, options: Namespace) -> None:
-    """List the ready-made jobs and what each does."""
+
+@command(argument("job", "describe this job in full", nargs="?"), needs_spark=False)
+def jobs(spark: None, options: Namespace) -> None:
+    """List the ready-made jobs, or describe one with its parameters."""
+    if options.job:
+        job = find_job(options.job)
+        print(inspect.getdoc(job))
+        for name, default in parameters_of(job).items():
+            print(f"  --set {name}={default.decode() if isinstance(default, bytes) else default}")
+        return
     for topic in TOPICS:
         print(f"\n{topic}")
         for name, job in jobs_of(topic).items():
-            print(f"  {name}: {job.__doc__}")
+            print(f"  {name}: {summary_of(job)}")
 
 
-@command(argument("job", "name of the job"), argument("dataset", "folder of Parquet exports"), *RESULT)
+@command(
+    argument("job", "name of the job"),
+    argument("dataset", "folder of Parquet exports"),
+    argument("--set", "give a parameter of the job another value", metavar="NAME=VALUE", action="append", default=[]),
+    *RESULT,
+)
 def run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made job over a dataset."""
-    job = all_jobs().get(options.job)
-    if job is None:
-        raise ValueError(f"there is no job {options.job}; the command 'jobs' lists them")
-    return job(spark, options.dataset)
+    job = find_job(options.job)
+    return job(spark, options.dataset, **dict(_parameter(job, setting) for setting in options.set))
+
+
+def _parameter(job: Job, setting: str) -> tuple[str, Any]:
+    """The name and value in `name=text`. The value takes the type of the parameter's default."""
+    name, _, text = setting.partition("=")
+    defaults = parameters_of(job)
+    if name not in defaults:
+        raise ValueError(f"{job.__name__} has no parameter {name}; it has {', '.join(defaults) or 'none'}")
+    value_type = type(defaults[name])
+    return name, _READERS.get(value_type.__name__, value_type)(text)
 
 
 COMMANDS = [jobs, run]

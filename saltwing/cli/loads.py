@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from argparse import Namespace
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +17,7 @@ from saltwing.cli.command import (
     chosen_mapping,
     command,
     named_table,
+    utc_time,
 )
 from saltwing.operators import documents
 from saltwing.operators.backlog import Backlog
@@ -27,14 +27,8 @@ from saltwing.operators.loading import load_files, quarantine
 from saltwing.schema import LINE_SCHEMA
 from saltwing.sources.landing import read_text_lines
 
-
-def load_time(text: str) -> datetime:
-    parsed = datetime.fromisoformat(text)
-    return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
-
-
 INPUT = argument("input", "folder of tab-separated text files")
-LOADED_AT = argument("--loaded-at", "version of the load, an ISO time in UTC (default: now)", type=load_time)
+LOADED_AT = argument("--loaded-at", "version of the load, an ISO time in UTC (default: now)", type=utc_time)
 LOAD_ARGUMENTS = (
     INPUT,
     argument("staging", "folder on the warehouse's file system where output is written before it is published"),

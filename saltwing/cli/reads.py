@@ -8,7 +8,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltwing.cli.command import COLLECTION, RESULT, TABLE, WAREHOUSE, argument, command, named_table
+from saltwing.cli.command import COLLECTION, RESULT, TABLE, WAREHOUSE, argument, command, key_bytes, named_table
 from saltwing.functions.columns import key_hex
 from saltwing.operators.cells import Field
 from saltwing.operators.counts import count_printable_prefixes, count_tables
@@ -18,11 +18,6 @@ from saltwing.sources.warehouse import Warehouse
 from saltwing.sources.workspace import cut_lineage
 
 
-def key_bytes(text: str) -> bytes:
-    r"""Text as UTF-8, with \xNN for any byte."""
-    return re.sub(rb"\\x([0-9A-Fa-f]{2})", lambda escape: bytes([int(escape[1], 16)]), text.encode())
-
-
 def cell_field(text: str) -> Field:
     family, qualifier = text.split(":", 1)
     return Field(re.sub(r"\W", "_", text), qualifier, family=family)

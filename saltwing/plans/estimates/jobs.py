@@ -13,27 +13,39 @@ from saltwing.sources.workspace import new_folder
 
 
 def approx_fleet_counts(spark: SparkSession, dataset: str) -> DataFrame:
-    """Estimate how many aircraft, operations and rows the backlog of event files holds, per fleet and month."""
+    """Size up a backlog of event lines by fleet and month, with sketches in place of distinct counts.
+
+    The estimates have a standard error of about 0.6%.
+    """
     return estimates.fleet_counts(judge_event_lines(read_lines(spark, dataset, "event_lines")))
 
 
-def approx_hot_aircraft(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find, before a load, the few aircraft with so many lines that their salt will become a hot spot."""
-    return estimates.hot_aircraft(judge_event_lines(read_lines(spark, dataset, "event_lines")))
+def approx_hot_aircraft(spark: SparkSession, dataset: str, min_share: float = 0.015) -> DataFrame:
+    """Name the aircraft that bring at least `min_share` of the event lines, and the regions that they will overload."""
+    return estimates.hot_aircraft(judge_event_lines(read_lines(spark, dataset, "event_lines")), min_share)
 
 
 def approx_signal_quantiles(spark: SparkSession, dataset: str) -> DataFrame:
-    """Estimate the distribution of every signal across each fleet, to choose plot ranges and limits."""
+    """Give five percentiles of each signal per fleet, as a guide for axes and alarm limits.
+
+    Each is a recorded value whose rank is off by 0.05% at most.
+    """
     return estimates.signal_quantiles(stored_chunks(read_export(spark, dataset, "param_store")))
 
 
 def approx_split_keys(spark: SparkSession, dataset: str, regions: int = 16) -> DataFrame:
-    """Propose keys that cut the event table into nearly equal regions, even where one aircraft overfills a salt."""
+    """Suggest region boundaries that share out the stored event keys evenly, within about 1% of the table.
+
+    Unlike salts, these boundaries can fall inside an aircraft.
+    """
     return estimates.propose_split_keys(read_export(spark, dataset, "event_store"), regions)
 
 
 def approx_key_membership(spark: SparkSession, dataset: str) -> DataFrame:
-    """Screen the exact-key reads with a small filter of the stored keys, so that most misses never reach the table."""
+    """Answer from a Bloom filter which 'get' requests are worth sending to the event table.
+
+    No stored key is ever turned away, and about 0.4% of absent ones get through.
+    """
     path = new_folder(spark, "key-filter")
     estimates.write_key_filter(read_export(spark, dataset, "event_store"), path)
     gets = read_export(spark, dataset, "key_requests").where("request_kind = 'get' AND start_key IS NOT NULL")

@@ -8,47 +8,59 @@ from saltwing.operators import event_context, events
 from saltwing.operators.diagnostics import decode_diagnostics
 from saltwing.operators.series import stored_chunks
 from saltwing.operators.series_stats import limit_episodes
-from saltwing.schema import TORQUE, TORQUE_LIMIT
+from saltwing.schema import MINUTE_MS, TORQUE, TORQUE_LIMIT
 from saltwing.sources.exports import read_export
 
 
-def newest_operations(spark: SparkSession, dataset: str) -> DataFrame:
-    """List the three newest operations of every aircraft."""
-    return events.newest_operations(_cells(spark, dataset))
+def newest_operations(spark: SparkSession, dataset: str, how_many: int = 3) -> DataFrame:
+    """Show what each aircraft did last: its latest operations, with their number of events and when those fell."""
+    return events.newest_operations(_cells(spark, dataset), how_many)
 
 
 def exceedance_rates(spark: SparkSession, dataset: str) -> DataFrame:
-    """Report exceedances per operation by aircraft and month, with each aircraft's rank in its fleet."""
+    """Compare aircraft by exceedances per operation, month by month within each fleet.
+
+    Rank 1 is the highest rate. `pilot_initiated` and `seconds` cover the exceedances only.
+    """
     return events.exceedance_rates(_cells(spark, dataset))
 
 
-def event_bursts(spark: SparkSession, dataset: str) -> DataFrame:
-    """Group events that follow each other within half a minute, so that a cascade of alerts reads as one incident."""
-    return events.event_bursts(_cells(spark, dataset))
+def event_bursts(spark: SparkSession, dataset: str, max_gap_ms: int = 30_000) -> DataFrame:
+    """Fold chains of events that are at most `max_gap_ms` apart into incidents, as one fault sets off many alerts.
+
+    `first_eid` is the likely cause. An event on its own is no burst.
+    """
+    return events.event_bursts(_cells(spark, dataset), max_gap_ms)
 
 
-def exceedance_precursors(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find which kinds of event tend to come in the minute before each kind of exceedance in a fleet."""
-    return events.exceedance_precursors(_cells(spark, dataset))
+def exceedance_precursors(spark: SparkSession, dataset: str, lookback_ms: int = MINUTE_MS) -> DataFrame:
+    """Look for early warnings: how often each kind of exceedance follows each kind of event within `lookback_ms`."""
+    return events.exceedance_precursors(_cells(spark, dataset), lookback_ms)
 
 
 def lds_payload_decode(spark: SparkSession, dataset: str) -> DataFrame:
-    """Split the LDS text of events into fault code, channel and note."""
+    """Read the fault code, the channel and the free note out of each event's diagnostic text."""
     return decode_diagnostics(_cells(spark, dataset))
 
 
 def operation_summary(spark: SparkSession, dataset: str) -> DataFrame:
-    """Give one line per operation with its events and series, showing where either kind is missing."""
+    """Count the events, signals and points of each operation, and flag those for which one kind of file is missing."""
     return event_context.summarise_operations(_cells(spark, dataset), _chunks(spark, dataset))
 
 
-def event_series_window(spark: SparkSession, dataset: str) -> DataFrame:
-    """Show what each sensor did in the half minute before and after every event."""
-    return event_context.signals_around_events(_cells(spark, dataset), _chunks(spark, dataset))
+def event_series_window(spark: SparkSession, dataset: str, reach_ms: int = 30_000) -> DataFrame:
+    """Give each event the range of every signal within `reach_ms` of it, and the means before and after.
+
+    Events without a good point nearby are left out.
+    """
+    return event_context.signals_around_events(_cells(spark, dataset), _chunks(spark, dataset), reach_ms)
 
 
 def exceedance_signal_snapshot(spark: SparkSession, dataset: str) -> DataFrame:
-    """Attach to every exceedance the last known value of each sensor of its operation."""
+    """Give each exceedance the state of the aircraft: every signal's last good value, and how old it was.
+
+    Both are null for a signal that had no good value yet.
+    """
     return event_context.signals_at_exceedances(_cells(spark, dataset), _chunks(spark, dataset))
 
 

@@ -23,16 +23,23 @@ log = logging.getLogger(__name__)
 TRAINING_ENDS = datetime(2025, 5, 15, tzinfo=timezone.utc)
 
 
-def operation_usage_clusters(spark: SparkSession, dataset: str) -> DataFrame:
-    """Sort the operations into four usage types by their torque profile, so that like is compared with like."""
+def operation_usage_clusters(spark: SparkSession, dataset: str, clusters: int = 4) -> DataFrame:
+    """Group operations by how hard and how long they were flown, using k-means on their torque.
+
+    The scaling and the centres are saved, so that later operations can be given the same labels.
+    """
     profiles = cut_lineage(usage.torque_profiles(read_export(spark, dataset, "param_store")))
     path = f"{new_folder(spark, 'usage-model')}/model.json"
-    usage.fit(profiles).save(spark, path)
+    usage.fit(profiles, clusters).save(spark, path)
     return profiles.withColumn("cluster", usage.UsageModel.load(spark, path).cluster())
 
 
 def exceedance_model(spark: SparkSession, dataset: str, training_ends: datetime = TRAINING_ENDS) -> DataFrame:
-    """Learn from the torque before an event whether it is an exceedance, and score the events of later operations."""
+    """Predict from the last minute of torque whether an event is an exceedance.
+
+    The model is trained on operations before `training_ends` and scores the events of the others. Its area under the
+    ROC curve is logged and saved with it.
+    """
     cells, series_rows = read_export(spark, dataset, "event_store"), read_export(spark, dataset, "param_store")
     training, unseen = _split_by_start(exceedance.examples(cells, series_rows), training_ends)
     folder = new_folder(spark, "exceedance-model")
@@ -43,7 +50,11 @@ def exceedance_model(spark: SparkSession, dataset: str, training_ends: datetime
 
 
 def temperature_model(spark: SparkSession, dataset: str, training_ends: datetime = TRAINING_ENDS) -> DataFrame:
-    """Learn turbine temperature from the other signals, and estimate it for each minute of later operations."""
+    """Predict each minute's turbine temperature from torque, rotor speed and vibration.
+
+    The estimate can replace a dead sensor, and its distance from `actual` exposes a drifting one. The model is
+    trained on operations before `training_ends`; its error on the others is logged and saved with it.
+    """
     training, unseen = _split_by_start(temperature.examples(read_export(spark, dataset, "param_store")), training_ends)
     folder = new_folder(spark, "temperature-model")
     temperature.train(training, f"{folder}/model")
@@ -53,7 +64,7 @@ def temperature_model(spark: SparkSession, dataset: str, training_ends: datetime
 
 
 def operation_anomaly_scores(spark: SparkSession, dataset: str) -> DataFrame:
-    """Rank the operations by how unusual their sensor series look for the aircraft, to guide inspections."""
+    """Put the operations in the order in which to inspect them: those least like their aircraft's usual come first."""
     chunks = stored_chunks(read_export(spark, dataset, "param_store"))
     return anomalies.score_operations(chunks, read_export(spark, dataset, "event_store"))
 

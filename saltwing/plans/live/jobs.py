@@ -18,7 +18,11 @@ LIVE_FACET_FIELDS = ("event_type", "event_func", "exceedence")
 
 
 def event_stream_load(spark: SparkSession, dataset: str) -> DataFrame:
-    """Load event files as they land, and return the table's one current row per key."""
+    """Feed the event lines to the continuous load, and return the table that it ends up with.
+
+    That is the table of a bulk load, however the files were spread over batches. `lines` counts what arrived for a
+    key.
+    """
     replay, table = Replay(spark), Warehouse.fresh(spark).table("event")
     lines = _landing_lines(spark, dataset, "event_lines", replay)
     replay.run(lambda run: follow_events(lines, table, run))
@@ -26,7 +30,10 @@ def event_stream_load(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def param_stream_merge(spark: SparkSession, dataset: str) -> DataFrame:
-    """Unpack series chunks as their files land, and return the merged series that this keeps up to date."""
+    """Feed the series lines to the continuous load, and return the merged series that it maintains.
+
+    Each batch merges anew only the series that it touches.
+    """
     replay, warehouse = Replay(spark), Warehouse.fresh(spark)
     lines, merged = _landing_lines(spark, dataset, "param_lines", replay), warehouse.table("merged_series")
     replay.run(lambda run: follow_series(lines, warehouse.table("param"), merged, run))
@@ -34,7 +41,10 @@ def param_stream_merge(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def index_continuous(spark: SparkSession, dataset: str) -> DataFrame:
-    """Keep the search collection up to date from the change feed, and return its documents."""
+    """Feed the change feed to the continuous index, and return the documents that it ends up with.
+
+    They are those of a rebuild after all changes, even if changes arrive late or twice.
+    """
     replay, collection = Replay(spark), Warehouse.fresh(spark).table("event_documents")
     changes, table = _landing_changes(spark, dataset, replay), store_table(spark, dataset, "event_store")
     replay.run(lambda run: follow_changes(changes, table, EVENT_MAPPING, collection, run))
@@ -42,7 +52,10 @@ def index_continuous(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def stream_index_facets(spark: SparkSession, dataset: str) -> DataFrame:
-    """Keep facet counts live under the change feed, taking counts back when documents change or vanish."""
+    """Feed the change feed to the continuous index, and return the facet counts that it maintains beside it.
+
+    Each batch subtracts the old values of the documents that it changes and adds the new ones.
+    """
     replay, warehouse = Replay(spark), Warehouse.fresh(spark)
     changes, table = _landing_changes(spark, dataset, replay), store_table(spark, dataset, "event_store")
     mapping, facets = mapped_fields(*LIVE_FACET_FIELDS), Facets(warehouse.table("facets"), LIVE_FACET_FIELDS)
@@ -51,7 +64,10 @@ def stream_index_facets(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def stream_hourly_exceedances(spark: SparkSession, dataset: str) -> DataFrame:
-    """Keep live counts of events and exceedances per fleet and hour, without counting resent events twice."""
+    """Feed the event lines to the hourly board: distinct events and exceedances per fleet and hour of event time.
+
+    An event counts as an exceedance once any line has said so.
+    """
     replay, board = Replay(spark), Warehouse.fresh(spark).table("hourly_exceedances")
     lines = _landing_lines(spark, dataset, "event_lines", replay)
     replay.run(lambda run: boards.follow_hourly_exceedances(lines, board, run))
@@ -59,7 +75,10 @@ def stream_hourly_exceedances(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def stream_aircraft_status(spark: SparkSession, dataset: str) -> DataFrame:
-    """Keep a live board with each aircraft's newest operation and last event, unmoved by late files."""
+    """Feed the event lines to the status board, which shows where each aircraft was last heard of.
+
+    A late file about an older operation moves only `last_loaded_at`.
+    """
     replay, board = Replay(spark), Warehouse.fresh(spark).table("aircraft_status")
     lines = _landing_lines(spark, dataset, "event_lines", replay)
     replay.run(lambda run: boards.follow_aircraft_status(lines, board, run))
@@ -67,7 +86,7 @@ def stream_aircraft_status(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def stream_operation_match(spark: SparkSession, dataset: str) -> DataFrame:
-    """Follow event and series files together, and tell when both kinds have arrived for an operation."""
+    """Feed both kinds of line to the arrivals board, which tells from when an operation has both events and series."""
     replay, board = Replay(spark), Warehouse.fresh(spark).table("operation_arrivals")
     events, series = (_landing_lines(spark, dataset, name, replay) for name in ("event_lines", "param_lines"))
     replay.run(lambda run: boards.follow_operation_arrivals(events, series, board, run))

@@ -18,13 +18,19 @@ from saltwing.sources.warehouse import Warehouse
 
 
 def event_rejects(spark: SparkSession, dataset: str) -> DataFrame:
-    """Quarantine the event lines that cannot be loaded, and list them with file and reason for their senders."""
+    """Set aside the event lines that no load will take, and say why, so that they can be repaired at the source.
+
+    Only a missing field or an unusable time rejects a line. Headers are not listed.
+    """
     fields = F.size(F.split("line", "\t")).alias("fields")
     return _quarantined(_events(spark, dataset)).select("file_path", "line", "reason", fields, "copies")
 
 
 def param_rejects(spark: SparkSession, dataset: str) -> DataFrame:
-    """Quarantine the series lines that cannot be loaded, and list them with file, reason and damaged payload."""
+    """Set aside the series lines that no load will take, and say why, so that they can be sent again.
+
+    For a corrupt line, `payload` names the first of its three arrays that does not inflate.
+    """
     return _quarantined(_series(spark, dataset))
 
 
@@ -34,7 +40,10 @@ def reject_counts(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def load_file_report(spark: SparkSession, dataset: str) -> DataFrame:
-    """Account for every file: its headers, rejected and accepted lines, and the row keys that they make."""
+    """Reconcile each input file: its lines split into headers, rejected and accepted, and the keys that they give.
+
+    A file's keys are counted even if a later file overwrites them.
+    """
     return _for_both_kinds(spark, dataset, lambda judged: load_reports.line_tallies(judged, ["file_path"]))
 
 
@@ -44,27 +53,44 @@ def delivery_delays(spark: SparkSession, dataset: str, late_after_days: float =
 
 
 def event_key_conflicts(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find the event keys with differing records, of which a load silently keeps one."""
+    """Show where event lines disagree under one key, since a load keeps one of them without a word.
+
+    `differing` names the fields in question. `tied` warns that the disagreement lies within the latest load, where
+    only the order of the texts decides.
+    """
     return load_reports.key_conflicts(_events(spark, dataset))
 
 
 def param_key_collisions(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find the series keys under which different parameters overwrite each other, as the key omits the parameter."""
+    """Show where lines of different parameters fall on one series key, and how many of them a load loses.
+
+    The key holds the signal and the first offset but not `param_id`, so nothing else reveals such a loss.
+    """
     return load_reports.parameter_collisions(_series(spark, dataset))
 
 
 def param_truncation_report(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find the series that load without an error although a payload broke off and points were lost."""
+    """Show the accepted series lines whose payload ends early, with the bytes that arrived and were recovered.
+
+    Such a line loads like any other, only with fewer points.
+    """
     return load_reports.truncated_payloads(_series(spark, dataset))
 
 
 def event_load_preview(spark: SparkSession, dataset: str) -> DataFrame:
-    """Show, without writing anything, which cells of stored rows the event lines would add or change."""
+    """Tell what a load would do to rows that are already stored, without writing anything.
+
+    Only differences are listed: a cell that it would 'add' or 'overwrite', or one for which it is too 'stale'.
+    """
     return load_reports.preview_load(event_rows(_events(spark, dataset)), read_export(spark, dataset, "event_store"))
 
 
 def reload_file_groups(spark: SparkSession, dataset: str) -> DataFrame:
-    """Group the event files that share operations, since they must be withdrawn or reloaded together."""
+    """Tell which event files must be taken back or loaded again together because they share operations.
+
+    Sharing carries over: if A shares an operation with B, and B another with C, all three are one group. A group is
+    named after its least path.
+    """
     return overlapping_file_groups(_events(spark, dataset))
 
 

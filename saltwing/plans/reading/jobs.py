@@ -20,17 +20,24 @@ log = logging.getLogger(__name__)
 
 
 def count_rows_cells(spark: SparkSession, dataset: str) -> DataFrame:
-    """Count the rows and cells of every table that the store lists."""
+    """Take stock of the store: the distinct keys and cells of each table that it lists.
+
+    Older versions do not count, and empty values do.
+    """
     return counts.count_tables(open_store(spark, dataset).tables(STORE_NAMESPACE))
 
 
 def count_printable_keys(spark: SparkSession, dataset: str) -> DataFrame:
-    """Count rows and cells by first key byte, as a tool sees them that only visits the printable prefixes."""
+    """Take stock of the store by first key byte, as far as that is a printable character.
+
+    This explains the figures of tools that count prefix by prefix: they see text keys, but no binary key with a salt
+    below 256.
+    """
     return counts.count_printable_prefixes(open_store(spark, dataset).tables(STORE_NAMESPACE))
 
 
 def catalog_table_counts(spark: SparkSession, dataset: str) -> DataFrame:
-    """Count the rows, columns and filled values of the dataset's ordinary tables, whatever their schemas."""
+    """Take stock of the dataset's other tables through Spark's catalog, with each non-null value as a cell."""
     with ordinary_tables(spark, dataset) as database:
         return counts.count_catalog_tables(spark, database)
 
@@ -44,50 +51,75 @@ def scan_range_regex(
     stop: bytes = b"08",
     pattern: str = "312",
 ) -> DataFrame:
-    """Return the LDS text of the rows in a key range whose key matches a pattern, and log the scan's totals."""
+    """Read the LDS text of the rows in a key range whose key contains a pattern, and log the scan's totals.
+
+    The range decides which files are read; the pattern only filters them. `stop` is not included.
+    """
     found = open_store(spark, dataset, table).table(f"{namespace}:{table}")
     rows = cut_lineage(scan_rows(found, Scan(start, stop, pattern), [event_field("ldsdata")]))
     log.info("scan of %s:%s found %d rows with %d cells", namespace, table, *scan_totals(rows).first())
     return rows.select(key_hex(), "ldsdata", "cells")
 
 
-def scan_salt_range_totals(spark: SparkSession, dataset: str, pattern: str = "312") -> DataFrame:
-    """Total what a pattern scan of regions 6 and 7, that is salts 60 to 79, finds in the binary-keyed tables."""
+def scan_salt_range_totals(
+    spark: SparkSession, dataset: str, start_region: int = 6, stop_region: int = 8, pattern: str = "312"
+) -> DataFrame:
+    """Count what a pattern scan over some regions of the event and series tables passes and what it matches.
+
+    The regions run from `start_region` up to, but not including, `stop_region`.
+    """
     tables = open_store(spark, dataset, "event_store", "param_store").tables(STORE_NAMESPACE)
-    return counts.count_scan(tables, Scan(STANDARD_LAYOUT.start_key(6), STANDARD_LAYOUT.start_key(8), pattern))
+    start, stop = map(STANDARD_LAYOUT.start_key, (start_region, stop_region))
+    return counts.count_scan(tables, Scan(start, stop, pattern))
 
 
 def scan_key_prefix(spark: SparkSession, dataset: str, prefix: bytes = b"04") -> DataFrame:
-    """Return the current cells of the text-keyed rows that begin with a prefix."""
+    """Read the current cells of every row of the text-keyed table that starts with a prefix."""
     cells = scan_cells(store_table(spark, dataset, "legacy_store"), Scan.of_prefix(prefix))
     return cells.select(key_hex(), "family", "qualifier", "written_at", "cell_value")
 
 
 def scan_key_suffix(spark: SparkSession, dataset: str, pattern: str = rf"\|{TORQUE}\|0\z") -> DataFrame:
-    """Find, under all salts, the torque chunks that start an operation, by a pattern on the end of the key."""
+    """Find series rows by the end of their key, by default the torque chunks that open an operation.
+
+    The salt comes first in a key, so no range can narrow this scan.
+    """
     rows = scan_table(store_table(spark, dataset, "param_store"), Scan(pattern=pattern))
     return rows.select(key_hex(), "written_at", "rdf", "param_id", point_count().alias("points"))
 
 
 def get_rows_by_key(spark: SparkSession, dataset: str) -> DataFrame:
-    """Answer all exact-key reads of the event table."""
+    """Serve all 'get' requests with one pass over the event table instead of one read each.
+
+    Every request gets a row, with `found` false if the table lacks exactly that key.
+    """
     fields = [event_field(name) for name in ("eventname", "ts", "ldsdata")]
     requests, cells = read_export(spark, dataset, "key_requests"), read_export(spark, dataset, "event_store")
     return lookups.get_rows(requests, cells, fields)
 
 
 def scan_requested_ranges(spark: SparkSession, dataset: str) -> DataFrame:
-    """Answer all prefix and range scans of the event table, at the same cost for wide and narrow ones."""
+    """Serve all 'prefix' and 'range' requests with the size and the first and last key of what each covers.
+
+    A request for the whole table costs no more than one for a single key. An empty or missing bound is open.
+    """
     return lookups.scan_ranges(read_export(spark, dataset, "key_requests"), read_export(spark, dataset, "event_store"))
 
 
 def aircraft_event_history(spark: SparkSession, dataset: str) -> DataFrame:
-    """Look up the events of the requested aircraft and time windows through their salt, newest operation first."""
+    """List the events that each request for an aircraft and a time window finds, from the newest operation back.
+
+    A request is a range of keys under the aircraft's salt, so it misses wrongly salted rows, as any lookup would. The
+    window applies to the start of the operation and excludes its end.
+    """
     requests = read_export(spark, dataset, "aircraft_requests")
     return lookups.aircraft_events(requests, read_export(spark, dataset, "event_store"))
 
 
 def aircraft_series_fetch(spark: SparkSession, dataset: str) -> DataFrame:
-    """Fetch the merged sensor curves of the requested aircraft and time windows, ready to plot."""
+    """Return plottable curves, good points in time order, for each request for an aircraft and a time window.
+
+    Chunks are found as events are in `aircraft_event_history`.
+    """
     requests = read_export(spark, dataset, "aircraft_requests")
     return lookups.aircraft_curves(requests, read_export(spark, dataset, "param_store"))

@@ -5,12 +5,14 @@ from __future__ import annotations
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 TOPICS = ("loading", "load_checks", "store", "reading", "series", "events", "search", "live", "estimates", "learning")
 
-Job = Callable[[SparkSession, str], DataFrame]
+# A job takes a session and a dataset folder, and may have further parameters with defaults.
+Job = Callable[..., DataFrame]
 
 
 def jobs_of(topic: str) -> dict[str, Job]:
@@ -25,3 +27,20 @@ def jobs_of(topic: str) -> dict[str, Job]:
 
 def all_jobs() -> dict[str, Job]:
     return {name: job for topic in TOPICS for name, job in jobs_of(topic).items()}
+
+
+def find_job(name: str) -> Job:
+    job = all_jobs().get(name)
+    if job is None:
+        raise ValueError(f"there is no job {name}")
+    return job
+
+
+def summary_of(job: Job) -> str:
+    return job.__doc__.splitlines()[0]
+
+
+def parameters_of(job: Job) -> dict[str, Any]:
+    """The further parameters of a job, with their defaults."""
+    further = list(inspect.signature(job).parameters.values())[2:]
+    return {parameter.name: parameter.default for parameter in further}

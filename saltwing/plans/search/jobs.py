@@ -14,66 +14,79 @@ from saltwing.sources.warehouse import Warehouse
 from saltwing.sources.workspace import cut_lineage
 
 FACET_FIELDS = ("sn", "event_name", "event_type", "event_func", "pilot_initiated")
+NOTABLE_EVENTS = "event_type IN ('WARNING', 'CAUTION') AND has_lds AND duration BETWEEN 10 AND 3600"
 
 
 def index_batch_rebuild(spark: SparkSession, dataset: str) -> DataFrame:
-    """Rebuild the search collection from the whole event table, switch it live and return its documents."""
+    """Index the whole event table afresh, and return the documents that searches then see.
+
+    Searches use the old collection until the new one is complete. A cell that does not fit its field's type gives
+    null, and cells without a field are left out.
+    """
     table, collection = store_table(spark, dataset, "event_store"), Warehouse.fresh(spark).table("event_documents")
     return documents.live_documents(documents.rebuild_collection(table, EVENT_MAPPING, collection))
 
 
 def load_and_index(spark: SparkSession, dataset: str) -> DataFrame:
-    """Run the whole chain: create the event table, load the event lines, and publish their search documents."""
+    """Go from event lines to a live search collection in one run, creating and filling the table on the way."""
     lines, warehouse = read_lines(spark, dataset, "event_lines"), Warehouse.fresh(spark)
     collection = documents.load_and_index(lines, warehouse.table("event"), warehouse.table("event_documents"))
     return documents.live_documents(collection)
 
 
 def index_field_quality(spark: SparkSession, dataset: str) -> DataFrame:
-    """Show what indexing loses: cells that no field takes, and cells whose text does not fit their field."""
+    """For each kind of cell, tell whether it reaches the search collection and how often its text is unusable there."""
     return documents.field_quality(read_export(spark, dataset, "event_store"))
 
 
 def index_date_normalise(spark: SparkSession, dataset: str) -> DataFrame:
-    """Bring the dated and received cells, written in several formats, into the one that the collection takes."""
+    """Rewrite the 'dated' and 'received' cells as ISO instants, whichever of four formats they came in.
+
+    Text in no known format is listed with nulls.
+    """
     return documents.normalise_dates(read_export(spark, dataset, "event_store"))
 
 
 def index_drift_audit(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find the documents that are out of date in a collection that has not followed the change feed."""
+    """Tell how far a collection falls behind if it ignores the change feed.
+
+    A document is then 'missing', an 'orphan' or 'stale'. Fields are compared as typed values, so '7' and '007' agree.
+    """
     cells, changes = read_export(spark, dataset, "event_store"), read_export(spark, dataset, "event_changes")
     return documents.drift_under_feed(cells, changes)
 
 
-def search_facets(spark: SparkSession, dataset: str) -> DataFrame:
-    """Count the exceedance documents by the values of several fields, as the side bar of a search page does."""
-    hits = _documents(spark, dataset, "exceedence", *FACET_FIELDS).where("exceedence >= 1")
-    return search.ranked_facets(hits, FACET_FIELDS)
+def search_facets(spark: SparkSession, dataset: str, where: str = "exceedence >= 1") -> DataFrame:
+    """For the documents that meet a condition, list the values of five fields from the most to the least frequent."""
+    return search.ranked_facets(_documents(spark, dataset).where(where), FACET_FIELDS)
+
 
+def search_filtered_top(spark: SparkSession, dataset: str, where: str = NOTABLE_EVENTS, size: int = 100) -> DataFrame:
+    """Return the first page of the documents that meet a condition, the gravest and longest events first.
 
-def search_filtered_top(spark: SparkSession, dataset: str) -> DataFrame:
-    """Return the first page of warnings and cautions with LDS data that lasted 10 s to an hour, gravest first."""
+    By default these are the warnings and cautions with LDS data that lasted from ten seconds to an hour.
+    """
     shown = ["sn", "event_name", "timestamp", "event_type", "exceedence", "duration"]
-    hits = _documents(spark, dataset, "has_lds", *shown).where(
-        "event_type IN ('WARNING', 'CAUTION') AND has_lds AND duration BETWEEN 10 AND 3600"
-    )
+    hits = _documents(spark, dataset).where(where)
     order = [F.desc_nulls_last("exceedence"), F.desc("duration"), F.asc("id")]
-    return search.first_page(cut_lineage(hits.select(key_hex("id"), *shown)), order)
+    return search.first_page(cut_lineage(hits.select(key_hex("id"), *shown)), order, size)
 
 
 def search_lds_words(spark: SparkSession, dataset: str, query: str = "chip detector") -> DataFrame:
-    """Find the documents whose LDS text has all words of a query, and tell whether they form a phrase."""
+    """Return the documents whose diagnostic text has every word of a query, and mark those that have it as a phrase."""
     hits = search.with_all_words(_documents(spark, dataset, "sn", "lds_data"), "lds_data", query)
     return hits.select(key_hex("id"), "sn", "words", "matches", "phrase")
 
 
-def search_ranked(spark: SparkSession, dataset: str, query: str = "gearbox chip detector") -> DataFrame:
-    """Return the hundred documents whose name and LDS text are most relevant to a free-text query."""
-    # How rare a word is depends on all documents, also those without any of the searched fields.
-    docs = documents.documents(read_export(spark, dataset, "event_store"))
-    return search.rank_by_relevance(docs, query, RELEVANCE_WEIGHTS, shown=["sn", "event_name", "timestamp"])
+def search_ranked(
+    spark: SparkSession, dataset: str, query: str = "gearbox chip detector", size: int = 100
+) -> DataFrame:
+    """Return the page of documents that fit a free-text query best, by BM25 over event name and diagnostic text."""
+    shown = ["sn", "event_name", "timestamp"]
+    return search.rank_by_relevance(_documents(spark, dataset), query, RELEVANCE_WEIGHTS, shown, size)
 
 
 def _documents(spark: SparkSession, dataset: str, *fields: str) -> DataFrame:
-    """The documents with just the fields that a search needs, so that other cells are dropped as they are read."""
-    return documents.documents(read_export(spark, dataset, "event_store"), documents.mapped_fields(*fields))
+    """All documents, or those that have one of the given fields, whose other cells are then not even read."""
+    mapping = documents.mapped_fields(*fields) if fields else EVENT_MAPPING
+    return documents.documents(read_export(spark, dataset, "event_store"), mapping)

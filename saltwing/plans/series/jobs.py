@@ -15,22 +15,32 @@ from saltwing.sources.warehouse import Warehouse
 
 
 def series_chunk_decode(spark: SparkSession, dataset: str) -> DataFrame:
-    """Decode the packed bytes of every current series row, malformed keys included, into typed arrays."""
+    """Show the current series rows as lists of numbers instead of bytes, exactly as they were recorded.
+
+    Nothing is sorted, aligned or left out, not even rows with a malformed key. `wide_flags` is for recorders whose
+    flags have 16 bits.
+    """
     rows = series.with_arrays(series.current_rows(read_export(spark, dataset, "param_store")))
     return rows.select(key_hex(), "param_id", "offsets", "float_values", "int_values", "flags", "wide_flags")
 
 
 def series_points(spark: SparkSession, dataset: str) -> DataFrame:
-    """Write a table with one row per measured point, valid or not."""
-    # Chunks are dealt into key ranges while they are still packed, so the points are never shuffled.
-    points = series.points(_chunks(spark, dataset).repartitionByRange("row_key"))
+    """Write the long form of the series table, a row per point, for tools that cannot work with arrays.
+
+    Unusable points are included with their flag.
+    """
+    # Chunks are put in order while they are still packed, so the points are never shuffled.
+    points = series.points(_chunks(spark, dataset).repartitionByRange("row_key").sortWithinPartitions("row_key"))
     timed = points.withColumn("ts_ms", F.col("optime_ms") + F.col("offset_ms"))
     table = Warehouse.fresh(spark).table("points").create().upsert(timed, POINTS, ranged=True)
     return table.read().select(key_hex(), "*").drop("row_key", "region")
 
 
 def series_merge(spark: SparkSession, dataset: str) -> DataFrame:
-    """Write a table with each series' chunks merged into one set of parallel arrays in time order."""
+    """Write each series as one row, its chunks joined into lists that run in time order.
+
+    Every point is kept, also where chunks overlap. Points at one offset follow the order of their keys.
+    """
     merged = series.merge_series(_chunks(spark, dataset))
     return Warehouse.fresh(spark).table("merged_series").create().upsert(merged, MERGED_SERIES).read()
 
@@ -41,54 +51,82 @@ def series_segments(spark: SparkSession, dataset: str, segment_ms: int = 10 * MI
 
 
 def series_chunk_audit(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find the chunks whose arrays are damaged, or disagree with each other or with the key."""
+    """List the chunks that cannot be taken at face value, and why.
+
+    The findings are 'empty', 'ragged' (bytes left over), 'value_count' and 'flag_count' (not one per offset),
+    'unsorted', and 'key_offset' (the key does not name the first offset).
+    """
     return series_quality.audit_chunks(_chunks(spark, dataset))
 
 
 def series_chunk_overlaps(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find the chunks of one series that cover the same time, and whether they disagree there."""
+    """List the pairs of a series' chunks that overlap in time, to tell harmless resends from contradictions.
+
+    `conflicts` counts the shared offsets at which both have a good value and the values differ.
+    """
     return series_quality.overlapping_chunks(_chunks(spark, dataset))
 
 
-def series_gaps(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find the stretches of more than a minute in which a signal recorded nothing."""
-    return series_quality.recording_gaps(_chunks(spark, dataset))
+def series_gaps(spark: SparkSession, dataset: str, min_gap_ms: int = MINUTE_MS) -> DataFrame:
+    """List the pauses of more than `min_gap_ms` between two points of a series, when the recorder was silent."""
+    return series_quality.recording_gaps(_chunks(spark, dataset), min_gap_ms)
 
 
 def series_invalid_runs(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find the stretches in which a sensor kept recording but gave no usable value."""
+    """List the sensor outages: runs of offsets that were recorded but have no good point.
+
+    `recovered_ms` is the next offset after a run, and null if the series ends in it.
+    """
     return series_quality.invalid_runs(_chunks(spark, dataset))
 
 
 def series_summary(spark: SparkSession, dataset: str) -> DataFrame:
-    """Summarise every series: its points, how many are usable, and their range, mean and spread."""
+    """Describe each series in one row: its length, and the level and scatter of its good values."""
     return series_stats.summarise_series(_chunks(spark, dataset))
 
 
 def series_resample(spark: SparkSession, dataset: str) -> DataFrame:
-    """Reduce every series to one row per minute of its operation."""
+    """Condense the good points of each series to minutes, for overviews of whole operations.
+
+    Minutes without a good point are left out.
+    """
     return series_stats.resample_by_minute(_chunks(spark, dataset))
 
 
-def series_align(spark: SparkSession, dataset: str) -> DataFrame:
-    """Put torque, temperature and rotor speed, which are sampled at different times, on one half-minute grid."""
+def series_align(spark: SparkSession, dataset: str, tick_ms: int = 30_000, max_age_ms: int = MINUTE_MS) -> DataFrame:
+    """Sample torque, temperature and rotor speed at common ticks, so that they can be compared row by row.
+
+    Each signal holds its last good value for at most `max_age_ms`; nothing is interpolated.
+    """
     columns = {"torque": TORQUE, "temperature": TEMPERATURE, "rotor_speed": ROTOR_SPEED}
-    return series_stats.align_signals(_chunks(spark, dataset, *columns.values()), columns)
+    return series_stats.align_signals(_chunks(spark, dataset, *columns.values()), columns, tick_ms, max_age_ms)
+
 
+def series_limit_episodes(
+    spark: SparkSession, dataset: str, signal: str = TORQUE, limit: float = TORQUE_LIMIT
+) -> DataFrame:
+    """List the episodes in which a signal, by default torque, stayed above a limit, with their peaks.
 
-def series_limit_episodes(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find from the raw series when, and for how long, torque stayed above its limit."""
-    return series_stats.limit_episodes(_chunks(spark, dataset, TORQUE), TORQUE_LIMIT).drop("id")
+    A value at or below the limit ends an episode, and so does a pause of more than a minute.
+    """
+    return series_stats.limit_episodes(_chunks(spark, dataset, signal), limit).drop("id")
 
 
 def signal_trends(spark: SparkSession, dataset: str) -> DataFrame:
-    """Measure how each sensor's level drifts from operation to operation on each aircraft, to spot wear."""
+    """Fit a line through each aircraft's mean level of each signal over its operations; a slope hints at wear.
+
+    It takes three operations to make a trend.
+    """
     return series_stats.level_trends(_chunks(spark, dataset))
 
 
-def signal_normal_bands(spark: SparkSession, dataset: str) -> DataFrame:
-    """Derive each signal's normal band per fleet by discarding spikes and error codes until none is left."""
-    return normal_bands(series.good_points(_chunks(spark, dataset)))
+def signal_normal_bands(spark: SparkSession, dataset: str, deviations: float = 3.0) -> DataFrame:
+    """Find the range in which each signal normally lies in each fleet, free of spikes and error codes.
+
+    Values further than `deviations` standard deviations from the mean are discarded again and again until none is
+    left.
+    """
+    return normal_bands(series.good_points(_chunks(spark, dataset)), deviations)
 
 
 def _chunks(spark: SparkSession, dataset: str, *signals: str) -> DataFrame:

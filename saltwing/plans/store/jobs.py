@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltwing.functions.columns import key_hex, labelled_union
-from saltwing.layout import STANDARD_LAYOUT, Layout
+from saltwing.layout import DEFAULT_REGION_BYTES, Layout
 from saltwing.operators import key_health
 from saltwing.operators.cells import CELL, wide_event_rows
 from saltwing.operators.changes import apply_changes, audit_feed
@@ -19,11 +19,12 @@ from saltwing.sources.exports import read_export, store_table
 from saltwing.sources.kinds import WIDE_EVENTS
 from saltwing.sources.warehouse import Warehouse
 
-WIDER_LAYOUT = Layout(regions=32, salts_per_region=8)
-
 
 def store_compaction(spark: SparkSession, dataset: str) -> DataFrame:
-    """Rewrite the event table with only the newest version of each cell, and tell how many versions each had."""
+    """Shrink the event table to the current version of each cell, and tell how many versions each had.
+
+    The new files are written beside the old ones, which readers use until the switch.
+    """
     table = store_table(spark, dataset, "event_store")
     before = version_counts(table.versions())
     after = table.compact().read()
@@ -36,14 +37,20 @@ def cell_corrections(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def store_rows_from_cells(spark: SparkSession, dataset: str) -> DataFrame:
-    """Write the event table as one wide row per key, for columnar analysis."""
+    """Pivot the event table into one row of 14 columns per key, which is far cheaper to analyse than cells.
+
+    Each column takes the current version of its own cell. Cells that have no column are named in `other_cells`.
+    """
     rows = wide_event_rows(read_export(spark, dataset, "event_store"))
     table = Warehouse.fresh(spark).table("wide_events").create().upsert(rows, WIDE_EVENTS)
     return table.read().select(key_hex(), "*").drop("row_key", "region")
 
 
 def store_apply_changes(spark: SparkSession, dataset: str) -> DataFrame:
-    """Merge the puts and deletes of the change feed into the event table, and return the cells that then exist."""
+    """Bring the event table up to date with the whole change feed in one publish, and return its cells.
+
+    `last_seq` is the change that wrote a cell's value, and null where the feed left it alone.
+    """
     table = apply_changes(read_export(spark, dataset, "event_changes"), store_table(spark, dataset, "event_store"))
     return table.read().select(key_hex(), "family", "qualifier", "cell_value", F.col("seq").alias("last_seq"))
 
@@ -53,14 +60,22 @@ def change_feed_audit(spark: SparkSession, dataset: str) -> DataFrame:
     return audit_feed(read_export(spark, dataset, "event_changes"))
 
 
-def store_resalt(spark: SparkSession, dataset: str, layout: Layout = WIDER_LAYOUT) -> DataFrame:
-    """Copy the event table to a layout with more salts, which also repairs wrongly salted rows."""
+def store_resalt(spark: SparkSession, dataset: str, regions: int = 32, salts_per_region: int = 8) -> DataFrame:
+    """Copy the event table into a new one with another layout, for when its regions have become too few.
+
+    Salts are computed afresh, which reunites aircraft that earlier loads scattered. Rows whose key names no aircraft
+    cannot be salted and go to a quarantine.
+    """
+    layout = Layout(regions, salts_per_region)
     table = resalt(read_export(spark, dataset, "event_store"), Warehouse.fresh(spark).table("event"), layout)
     return table.read().select(key_hex(), "family", "qualifier", "region", "written_at", "cell_value")
 
 
 def legacy_key_migration(spark: SparkSession, dataset: str) -> DataFrame:
-    """Move the text-keyed table into the event table, and return the merged cells of the keys that it moved to."""
+    """Fold the text-keyed table into the event table, and return the cells of the rows that it reached.
+
+    A migrated cell keeps its own time and never displaces one that is as new, so the migration can be repeated.
+    """
     table = store_table(spark, dataset, "event_store")
     moved_to = migrate_text_keys(read_export(spark, dataset, "legacy_store"), table)
     merged = table.read().join(moved_to, "row_key", "left_semi").fillna("store", "origin")
@@ -68,32 +83,47 @@ def legacy_key_migration(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def store_key_order(spark: SparkSession, dataset: str) -> DataFrame:
-    """Number all rows and cells of the event table in key order, for ordered export and paging."""
+    """Give every row, and its first cell, a running number in key order, so that exports can be cut into pages."""
     return number_rows(read_export(spark, dataset, "event_store"))
 
 
 def row_key_parse(spark: SparkSession, dataset: str) -> DataFrame:
-    """Recover aircraft, operation, id and offset from the binary keys; stored series have them nowhere else."""
+    """Take each distinct key of the event and series tables apart into its salt and five pieces.
+
+    For a series, the key is the only place that says which aircraft and operation it belongs to. A malformed key is
+    listed with null pieces.
+    """
     return _for_binary_keyed_tables(spark, dataset, key_health.parse_keys)
 
 
 def row_key_audit(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find event rows that lookups would miss or misread: bad keys, wrong salts, twins and contradicting cells."""
+    """List what is wrong with the keys of the event table, since a lookup trusts the key alone.
+
+    The findings are 'malformed', 'wrong_salt', 'twin' (the same event under another salt), 'cells_missing', and a
+    serial, event id, start or time in a cell that '_differs' from the key.
+    """
     return key_health.audit_event_keys(read_export(spark, dataset, "event_store"))
 
 
 def region_balance(spark: SparkSession, dataset: str) -> DataFrame:
-    """Show how evenly the salts spread the rows over the regions, and how much of each one aircraft fills."""
+    """Count the keys in each region of the event and series tables, beside those of its largest aircraft.
+
+    Salting cannot split an aircraft, so a region that one aircraft dominates will not be helped by more salts.
+    """
     return _for_binary_keyed_tables(spark, dataset, key_health.region_balance)
 
 
-def region_sizes(spark: SparkSession, dataset: str, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+def region_sizes(spark: SparkSession, dataset: str, max_region_bytes: int = DEFAULT_REGION_BYTES) -> DataFrame:
     """Measure how full each region of the event table is, to see which will outgrow the layout's limit first."""
+    layout = Layout(max_region_bytes=max_region_bytes)
     return key_health.region_sizes(read_export(spark, dataset, "event_store"), layout)
 
 
 def salt_layout_comparison(spark: SparkSession, dataset: str) -> DataFrame:
-    """Compare the requested numbers of regions and salts by the skew that they would give on the real keys."""
+    """Try each requested layout on the stored event keys, to choose one before a table is created.
+
+    `skew` is the fullest region's keys over an even share, so 1 is perfect.
+    """
     specs, cells = read_export(spark, dataset, "table_specs"), read_export(spark, dataset, "event_store")
     return key_health.compare_layouts(specs, cells)
 

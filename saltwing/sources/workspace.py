@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 from collections.abc import Iterator
@@ -10,6 +11,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
@@ -26,7 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a folder that no other run uses."""
-    return f"{shared_folder(spark)}/saltwing/{purpose}-{uuid4().hex}"
+    folder = f"{shared_folder(spark)}/saltwing/{purpose}-{uuid4().hex}"
+    log.info("writing to %s", folder)
+    return folder
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:

@@ -2,12 +2,13 @@
 
 import json
 import shlex
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from saltwing.cli import main
-from saltwing.plans.registry import all_jobs
+from saltwing.plans.registry import all_jobs, summary_of
 from tests.support import plain
 from tests.support.build import event_line, series_line
 
@@ -129,7 +130,23 @@ def test_refusals_give_a_reason_and_a_failing_exit_code(saltwing, capsys, line,
 def test_ready_made_jobs_are_listed_and_run(spark, awkward, capsys):
     assert main(["jobs"]) == 0
     listing = capsys.readouterr().out
-    assert all(f"{name}: {job.__doc__}" in listing and job.__doc__ for name, job in all_jobs().items())
+    assert all(f"{name}: {summary_of(job)}" in listing for name, job in all_jobs().items())
     assert main(["run", "count_rows_cells", awkward]) == 0
     assert "legacy_store" in capsys.readouterr().out
     assert main(["run", "nothing", awkward]) == 1
+
+
+def test_parameters_of_a_job_are_described_and_set(spark, awkward, capsys, tmp_path):
+    assert main(["jobs", "newest_operations"]) == 0
+    assert "--set how_many=3" in capsys.readouterr().out
+    assert main(["run", "newest_operations", awkward, "--set", "how_many=1", "--output", str(tmp_path / "one")]) == 0
+    assert set(pq.read_table(tmp_path / "one")["recency"].to_pylist()) == {1}
+    assert main(["run", "scan_key_prefix", awkward, "--set", r"prefix=\x399", "--output", str(tmp_path / "two")]) == 0
+    assert {key[:4] for key in pq.read_table(tmp_path / "two")["key_hex"].to_pylist()} == {"3939"}
+    assert main(["run", "newest_operations", awkward, "--set", "count=1"]) == 1
+    assert "it has how_many" in capsys.readouterr().err
+
+
+def test_the_documentation_lists_every_job():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name, job in all_jobs().items() if f"| `{name}` | {summary_of(job)} |" not in listing] == []
