@@ -35,7 +35,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(f"saltwing: {refusal}", file=sys.stderr)
         return 1
     if isinstance(result, DataFrame) and options.output:
-        result.write.parquet(options.output)
+        result.write.save(options.output, options.format, header=True)
     elif isinstance(result, DataFrame):
         result.show(options.rows, truncate=False)
     return 0

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saltwing.operators.cells import Field
 from saltwing.operators.documents import event_mapping, read_mapping
+from saltwing.session import tune
 from saltwing.sources.tables import Table
 from saltwing.sources.warehouse import Warehouse
 
@@ -30,7 +31,8 @@ FLEET = argument("fleet", "fleet that the files belong to")
 COLLECTION = argument("collection", "name of the search collection")
 MAPPING = argument("--mapping", "JSON file with the field mapping (default: the 14 event fields)")
 RESULT = (
-    argument("--output", "write the whole result to this new folder as Parquet instead of showing it"),
+    argument("--output", "write the whole result to this new folder instead of showing it"),
+    argument("--format", "of the output (default: %(default)s)", choices=["parquet", "json", "csv"], default="parquet"),
     argument("--rows", "how many rows to show (default: %(default)s)", type=int, default=50),
 )
 
@@ -71,5 +73,17 @@ def named_table(spark: SparkSession, options: Namespace, role: str = "table") ->
     return Warehouse(spark, options.warehouse).table(getattr(options, role))
 
 
+def whole_table(spark: SparkSession, options: Namespace) -> Table:
+    """The named table, with the session tuned for reading all of it."""
+    table = named_table(spark, options)
+    tune_for_tables(spark, table)
+    return table
+
+
+def tune_for_tables(spark: SparkSession, *tables: Table) -> None:
+    snapshots = [table.newest() for table in tables]
+    tune(spark, *(snapshot.location(segment) for snapshot in snapshots for segment in snapshot.segments))
+
+
 def chosen_mapping(options: Namespace, table: Table) -> list[Field]:
     return read_mapping(table.spark, options.mapping) if options.mapping else event_mapping(table.layout.family)

@@ -18,6 +18,7 @@ from saltwing.cli.command import (
     command,
     named_table,
     utc_time,
+    whole_table,
 )
 from saltwing.operators import documents
 from saltwing.operators.backlog import Backlog
@@ -25,6 +26,7 @@ from saltwing.operators.lines import EVENT_LINES, SERIES_LINES, LineFormat
 from saltwing.operators.load_reports import rejects_by_file
 from saltwing.operators.loading import load_files, quarantine
 from saltwing.schema import LINE_SCHEMA
+from saltwing.session import tune
 from saltwing.sources.landing import read_text_lines
 
 INPUT = argument("input", "folder of tab-separated text files")
@@ -63,6 +65,7 @@ def load_series(spark: SparkSession, options: Namespace) -> None:
 )
 def load_backlog(spark: SparkSession, options: Namespace) -> DataFrame:
     """Publish the archived event loads that a table still lacks, and account for all of them."""
+    tune(spark, options.lines)
     backlog = Backlog(named_table(spark, options))
     backlog.work_off(spark.read.schema(LINE_SCHEMA).parquet(options.lines), options.loads_per_wave)
     return backlog.account().orderBy("loaded_at", "fleet")
@@ -77,18 +80,20 @@ def rejects(spark: SparkSession, options: Namespace) -> DataFrame:
 @command(TABLE, COLLECTION, MAPPING, WAREHOUSE)
 def index(spark: SparkSession, options: Namespace) -> None:
     """Rebuild a search collection from a whole table and switch it live."""
-    table = named_table(spark, options)
+    table = whole_table(spark, options)
     documents.rebuild_collection(table, chosen_mapping(options, table), named_table(spark, options, "collection"))
 
 
 @command(INPUT, TABLE, FLEET, COLLECTION, LOADED_AT, WAREHOUSE)
 def load_and_index(spark: SparkSession, options: Namespace) -> None:
     """Create the event table if needed, load event files, and publish their search documents."""
+    tune(spark, options.input)
     lines = read_text_lines(spark, options.input, options.fleet, options.loaded_at)
     documents.load_and_index(lines, named_table(spark, options), named_table(spark, options, "collection"))
 
 
 def _load(spark: SparkSession, options: Namespace, line_format: LineFormat) -> None:
+    tune(spark, options.input)
     load_files(
         line_format,
         options.input,

@@ -8,8 +8,19 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from saltwing.cli.command import COLLECTION, RESULT, TABLE, WAREHOUSE, argument, command, key_bytes, named_table
+from saltwing.cli.command import (
+    COLLECTION,
+    RESULT,
+    TABLE,
+    WAREHOUSE,
+    argument,
+    command,
+    key_bytes,
+    named_table,
+    tune_for_tables,
+)
 from saltwing.functions.columns import key_hex
+from saltwing.functions.keys import readable_key
 from saltwing.operators.cells import Field
 from saltwing.operators.counts import count_printable_prefixes, count_tables
 from saltwing.operators.scans import Scan, scan_rows, scan_table, scan_totals
@@ -32,6 +43,7 @@ def cell_field(text: str) -> Field:
 def count(spark: SparkSession, options: Namespace) -> DataFrame:
     """Count the rows and cells of every table that the warehouse lists."""
     tables = Warehouse(spark, options.warehouse).tables(options.namespace)
+    tune_for_tables(spark, *tables.values())
     return (count_printable_prefixes if options.printable else count_tables)(tables)
 
 
@@ -98,7 +110,8 @@ def search(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _in_key_order(rows: DataFrame) -> DataFrame:
-    return rows.orderBy("row_key").select(key_hex(), "*").drop("row_key")
+    key = readable_key(F.col("row_key")).alias("key")
+    return rows.orderBy("row_key").select(key, "*", key_hex()).drop("row_key")
 
 
 COMMANDS = [count, scan, show, aircraft, search]

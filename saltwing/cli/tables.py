@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from saltwing.cli.command import TABLE, WAREHOUSE, argument, command, named_table
+from saltwing.cli.command import TABLE, WAREHOUSE, argument, command, named_table, whole_table
 from saltwing.layout import DEFAULT_REGION_BYTES, Layout
 from saltwing.operators import changes, rekeying
 from saltwing.operators.contents import cell_history, table_cells
@@ -52,20 +52,20 @@ def export(spark: SparkSession, options: Namespace) -> None:
 @command(TABLE, WAREHOUSE)
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite a table with only its current rows, and print the folders that it no longer uses."""
-    for folder in named_table(spark, options).compact().unused_folders():
+    for folder in whole_table(spark, options).compact().unused_folders():
         print(folder)
 
 
 @command(TABLE, argument("changes", "Parquet files of the change feed"), WAREHOUSE)
 def apply_changes(spark: SparkSession, options: Namespace) -> None:
     """Merge a batch of puts and deletes into an event table."""
-    changes.apply_changes(spark.read.schema(CHANGE_SCHEMA).parquet(options.changes), named_table(spark, options))
+    changes.apply_changes(spark.read.schema(CHANGE_SCHEMA).parquet(options.changes), whole_table(spark, options))
 
 
 @command(TABLE, TARGET, *SALTING, WAREHOUSE)
 def resalt(spark: SparkSession, options: Namespace) -> None:
     """Copy an event table into a new one with another number of salts and regions."""
-    source = named_table(spark, options)
+    source = whole_table(spark, options)
     layout = replace(source.layout, regions=options.regions, salts_per_region=options.salts_per_region)
     rekeying.resalt(cell_history(source), named_table(spark, options, "target"), layout)
 
@@ -73,7 +73,7 @@ def resalt(spark: SparkSession, options: Namespace) -> None:
 @command(TABLE, TARGET, WAREHOUSE)
 def migrate(spark: SparkSession, options: Namespace) -> None:
     """Upsert a text-keyed table into a binary-keyed event table without overwriting newer data."""
-    rekeying.migrate_text_keys(cell_history(named_table(spark, options)), named_table(spark, options, "target"))
+    rekeying.migrate_text_keys(cell_history(whole_table(spark, options)), named_table(spark, options, "target"))
 
 
 COMMANDS = [create_table, attach, export, compact, apply_changes, resalt, migrate]

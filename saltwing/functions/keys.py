@@ -87,6 +87,14 @@ def logical_part(key: Column, salt_width: int = 2) -> Column:
     return F.substr(key, F.lit(salt_width + 1))
 
 
+def readable_key(key: Column) -> Column:
+    r"""A key as text for people to read, with a binary salt written as \xNN\xNN."""
+    salt = F.substring(key, 1, 2)
+    letters, escaped = F.decode(salt, "ISO-8859-1"), F.regexp_replace(F.hex(salt), "..", r"\\x$0")
+    shown_salt = F.when(has_shape(letters, "[ -~]*"), letters).otherwise(escaped)
+    return F.concat(shown_salt, F.make_valid_utf8(logical_part(key).cast("string")))
+
+
 def prefix_end(prefix: Column) -> Column:
     """The least key above all keys that begin with `prefix`; null if there is none, as for an empty prefix."""
     digits = F.regexp_replace(F.hex(prefix), r"(?:FF)++\z", "")

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from saltwing.functions.keys import leading_number
+from saltwing.functions.keys import leading_number, salt_bytes
 from saltwing.schema import DEFAULT_FAMILY
 
 # A salt is stored as a signed 16-bit number.
@@ -54,5 +54,11 @@ class Layout:
         salt = F.when(F.length(row_key) >= 2, leading).otherwise(F.greatest(leading - 1, F.lit(0)))
         return F.least(F.floor(salt / self.salts_per_region), F.lit(self.regions - 1)).cast("int")
 
+    def region_before(self, stop_key: Column) -> Column:
+        """The last region that can hold a key below a bound. A null bound lies above all keys."""
+        region = self.region_of(stop_key)
+        opens_region = (region > 0) & (stop_key == salt_bytes(region * self.salts_per_region))
+        return F.when(stop_key.isNull(), self.regions - 1).when(opens_region, region - 1).otherwise(region)
+
 
 STANDARD_LAYOUT = Layout()

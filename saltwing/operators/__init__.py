@@ -1 +1,10 @@
-"""Batch transformations and jobs over DataFrames and tables."""
+"""Operators on DataFrames and tables, by topic.
+
+loading      lines, loading, backlog, load_reports, file_groups
+the store    table_specs, cells, contents, versions, changes, rekeying, key_health
+reading      counts, scans, lookups, estimates
+search       documents, search
+series       series, series_quality, series_stats, quantiles, normal_bands
+events       events, diagnostics, event_context, time_joins
+large data   key_sets, hot_groups, ordering, runs
+"""

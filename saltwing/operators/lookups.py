@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saltwing.functions.columns import key_hex
+from saltwing.functions.columns import key_hex, union_all
 from saltwing.functions.keys import (
     LAST_START_MS,
     aircraft_salt,
@@ -18,7 +18,7 @@ from saltwing.functions.keys import (
     prefix_end,
     reverse_time,
 )
-from saltwing.layout import STANDARD_LAYOUT
+from saltwing.layout import STANDARD_LAYOUT, Layout
 from saltwing.operators.cells import Field, event_field, gather_counted
 from saltwing.operators.events import stored_events
 from saltwing.operators.key_sets import KeySet
@@ -35,9 +35,14 @@ def number_rows(cells: DataFrame) -> DataFrame:
     return numbered.select(key_hex(), F.col("position").alias("row_position"), "cells", first_cell)
 
 
+def requested_keys(requests: DataFrame) -> DataFrame:
+    """The `request_id` and `row_key` of each 'get' request."""
+    return requests.where("request_kind = 'get'").select("request_id", F.col("start_key").alias("row_key"))
+
+
 def get_rows(requests: DataFrame, cells: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Answer the 'get' requests: whether the key was `found`, its number of `cells` and the chosen fields."""
-    gets = requests.where("request_kind = 'get'").select("request_id", F.col("start_key").alias("row_key"))
+    gets = requested_keys(requests)
     rows = gather_counted(KeySet(gets.select("row_key")).narrow(cells), fields)
     return gets.join(rows, "row_key", "left").select(
         "request_id",
@@ -49,12 +54,8 @@ def get_rows(requests: DataFrame, cells: DataFrame, fields: Sequence[Field]) ->
 
 def scan_ranges(requests: DataFrame, cells: DataFrame) -> DataFrame:
     """Answer the 'prefix' and 'range' requests with their rows, cells, first and last key. Empty bounds are open."""
-    start, stop = F.coalesce("start_key", F.lit(b"")), F.when(F.length("stop_key") > 0, F.col("stop_key"))
-    high = F.when(F.col("request_kind") == "prefix", prefix_end(start)).otherwise(stop)
-    ranges = requests.where("request_kind IN ('prefix', 'range')").select(
-        "request_id", start.alias("low"), high.alias("high")
-    )
-    return range_totals(gather_counted(cells).withColumnRenamed("row_key", "key"), ranges, weight="cells").select(
+    rows = gather_counted(cells).withColumnRenamed("row_key", "key")
+    return range_totals(rows, _scanned_ranges(requests), weight="cells").select(
         "request_id",
         "row_count",
         F.col("total").alias("cell_count"),
@@ -63,6 +64,17 @@ def scan_ranges(requests: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
+def read_load(requests: DataFrame, layout: Layout = STANDARD_LAYOUT) -> DataFrame:
+    """How many `gets` and `scans` go to each region. A scan goes to every region that can hold a key of its range."""
+    keys = requested_keys(requests).where("row_key IS NOT NULL")
+    gets = keys.select(layout.region_of(F.col("row_key")).alias("region"), F.lit(True).alias("is_get"))
+    visited = F.sequence(layout.region_of(F.col("low")), layout.region_before(F.col("high")))
+    ranges = _scanned_ranges(requests).where("high IS NULL OR low < high")
+    scans = ranges.select(F.explode(visited).alias("region"), F.lit(True).alias("is_scan"))
+    counts = F.count("is_get").alias("gets"), F.count("is_scan").alias("scans")
+    return union_all([gets, scans]).groupBy("region").agg(*counts)
+
+
 def aircraft_events(requests: DataFrame, cells: DataFrame, salts: int = STANDARD_LAYOUT.salts) -> DataFrame:
     """The events of each request's aircraft and time window, numbered in key order: newest operation first."""
     events = stored_events(_narrow_to_aircraft(cells, requests), event_field("eventname"))
@@ -91,6 +103,14 @@ def aircraft_curves(requests: DataFrame, series_rows: DataFrame, salts: int = ST
     return wanted.join(curves, OPERATION).select("request_id", "optime_ms", "id", "chunks", "offsets", "readings")
 
 
+def _scanned_ranges(requests: DataFrame) -> DataFrame:
+    """The 'prefix' and 'range' requests as the keys from `low` up to `high`, which is null for no end."""
+    start, stop = F.coalesce("start_key", F.lit(b"")), F.when(F.length("stop_key") > 0, F.col("stop_key"))
+    high = F.when(F.col("request_kind") == "prefix", prefix_end(start)).otherwise(stop)
+    scans = requests.where("request_kind IN ('prefix', 'range')")
+    return scans.select("request_id", start.alias("low"), high.alias("high"))
+
+
 def _narrow_to_aircraft(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Drop the rows of aircraft that no request names as they are read, by a look at the start of the raw key."""
     requested = KeySet(requests.select(logical_key().alias("aircraft")))

@@ -11,6 +11,7 @@ from saltwing.functions.columns import record, slot_of
 from saltwing.operators.runs import coarse_samples, find_runs
 from saltwing.operators.series import good_points, points
 from saltwing.schema import AIRCRAFT, DAY_MS, MINUTE_MS, OPERATION, SERIES
+from saltwing.sources.workspace import cut_lineage
 
 
 def minute_no() -> Column:
@@ -37,6 +38,22 @@ def summarise_series(chunks: DataFrame) -> DataFrame:
     )
 
 
+def sensor_coverage(chunks: DataFrame) -> DataFrame:
+    """For each aircraft and signal: in how many of the aircraft's recorded operations it gave any good value."""
+    series = cut_lineage(summarise_series(chunks).select(*SERIES, "points", "good_points"))
+    usable = F.col("good_points") > 0
+    signals = series.groupBy(*AIRCRAFT, "id").agg(
+        F.count_if(usable).alias("usable_operations"),
+        F.sum("points").alias("points"),
+        F.try_divide(F.sum("good_points"), F.sum("points")).alias("good_share"),
+        F.max(F.when(usable, F.col("optime_ms"))).alias("last_usable_ms"),
+    )
+    flown = series.groupBy(*AIRCRAFT).agg(F.count_distinct("optime_ms").alias("operations"))
+    return signals.join(flown, AIRCRAFT).select(
+        *AIRCRAFT, "id", "operations", "usable_operations", "points", "good_share", "last_usable_ms"
+    )
+
+
 def resample_by_minute(chunks: DataFrame) -> DataFrame:
     """One row per series and minute that has a good point."""
     return (

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from saltwing.functions.columns import key_hex
 from saltwing.operators import estimates
 from saltwing.operators.lines import judge_event_lines
+from saltwing.operators.lookups import requested_keys
 from saltwing.operators.series import stored_chunks
 from saltwing.sources.exports import read_export, read_lines
 from saltwing.sources.workspace import new_folder
@@ -48,6 +49,5 @@ def approx_key_membership(spark: SparkSession, dataset: str) -> DataFrame:
     """
     path = new_folder(spark, "key-filter")
     estimates.write_key_filter(read_export(spark, dataset, "event_store"), path)
-    gets = read_export(spark, dataset, "key_requests").where("request_kind = 'get' AND start_key IS NOT NULL")
-    screened = estimates.screen_keys(gets, "start_key", path)
-    return screened.select("request_id", F.hex("start_key").alias("key_hex"), "maybe_present")
+    gets = requested_keys(read_export(spark, dataset, "key_requests")).where("row_key IS NOT NULL")
+    return estimates.screen_keys(gets, "row_key", path).select("request_id", key_hex(), "maybe_present")

@@ -106,6 +106,11 @@ def scan_requested_ranges(spark: SparkSession, dataset: str) -> DataFrame:
     return lookups.scan_ranges(read_export(spark, dataset, "key_requests"), read_export(spark, dataset, "event_store"))
 
 
+def region_read_load(spark: SparkSession, dataset: str) -> DataFrame:
+    """Count the key requests that each region must serve, since evenly stored rows can still be read unevenly."""
+    return lookups.read_load(read_export(spark, dataset, "key_requests"))
+
+
 def aircraft_event_history(spark: SparkSession, dataset: str) -> DataFrame:
     """List the events that each request for an aircraft and a time window finds, from the newest operation back.
 

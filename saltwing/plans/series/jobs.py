@@ -85,6 +85,11 @@ def series_summary(spark: SparkSession, dataset: str) -> DataFrame:
     return series_stats.summarise_series(_chunks(spark, dataset))
 
 
+def sensor_coverage(spark: SparkSession, dataset: str) -> DataFrame:
+    """Show how reliably each sensor of each aircraft delivers, and when it last did, to find those to replace."""
+    return series_stats.sensor_coverage(_chunks(spark, dataset))
+
+
 def series_resample(spark: SparkSession, dataset: str) -> DataFrame:
     """Condense the good points of each series to minutes, for overviews of whole operations.
 

@@ -45,11 +45,11 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune(spark: SparkSession, input_folder: str) -> None:
-    """Fill in `TUNING`, and more shuffle partitions if the files in a folder need them."""
+def tune(spark: SparkSession, *inputs: str) -> None:
+    """Fill in `TUNING`, and more shuffle partitions if the files or folders that a job reads need them."""
     fill_in_settings(spark, TUNING)
     if spark.conf.get(INITIAL_PARTITIONS, None) is None:
-        partitions = min(Files(spark).size(input_folder) // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
+        partitions = min(sum(map(Files(spark).size, inputs)) // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
         if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
             spark.conf.set(INITIAL_PARTITIONS, partitions)
 

@@ -76,6 +76,8 @@ def test_index_and_search(saltwing, result_of, tmp_path):
     (tmp_path / "mapping.json").write_text(json.dumps([{"name": "seconds", "qualifier": "D", "type": "int"}]))
     saltwing("index RW7:event short --mapping ~/mapping.json")
     assert result_of("search short --rows 2", "position", "seconds", "total_hits") == [(1, 12, 3), (2, 12, 3)]
+    saltwing("search short --rows 1 --output ~/page --format json")
+    assert [json.loads(page.read_text())["seconds"] for page in (tmp_path / "page").glob("*.json")] == [12]
 
 
 def test_following_text_files(saltwing, result_of):

@@ -79,6 +79,11 @@ def test_text_key_keeps_long_salts_whole(spark):
     check(spark, lambda salt: keys.text_key(salt, F.lit("a|b")), {7: "007|a|b", 12345: "12345|a|b"}, "int")
 
 
+def test_readable_keys(spark):
+    cases = {b"\x00|RW7|\xc3\x96": r"\x00\x7CRW7|Ö", b"040|a\xff": "040|a\ufffd", b"\xff": r"\xFF", b"": ""}
+    check(spark, keys.readable_key, cases, "binary")
+
+
 def test_prefix_end(spark):
     cases = {b"04": b"05", b"\x00": b"\x01", b"\xaf\xff": b"\xb0", b"a\x0f\xff\xff": b"a\x10", b"\xff": None, b"": None}
     check(spark, keys.prefix_end, cases, "binary")

@@ -32,7 +32,8 @@ def contents(table):
 
 def test_event_files_load_with_the_salts_of_the_table(warehouse, tmp_path):
     (tmp_path / "in" / "week 2").mkdir(parents=True)
-    (tmp_path / "in" / "a.tsv").write_bytes(f'{HEADER}\r\n{event_line(ldsdata='"x')}'.encode() + b"\xff\r\nshort\n")
+    with_quote = event_line(ldsdata='"x')
+    (tmp_path / "in" / "a.tsv").write_bytes(f"{HEADER}\r\n{with_quote}".encode() + b"\xff\r\nshort\n")
     (tmp_path / "in" / "week 2" / "b.tsv.gz").write_bytes(gzip.compress(event_line(offset=-5, sn="B2").encode()))
     table = warehouse.table("RW7:event").create(Layout(50, 20, "p"))
 
