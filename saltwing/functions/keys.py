@@ -103,6 +103,11 @@ def prefix_end(prefix: Column) -> Column:
     return F.when(digits != "", F.unhex(end))
 
 
+def with_row_key(frame: DataFrame, salts: int) -> DataFrame:
+    """Set `row_key` from the columns `fleet`, `sn` and `logical_key`."""
+    return frame.withColumn("row_key", binary_key(aircraft_salt(salts), F.col("logical_key")))
+
+
 def with_key_pieces(frame: DataFrame, salt_width: int = 2) -> DataFrame:
     """Add `well_formed` and the pieces of `row_key`: `fleet`, `sn`, `optime_ms`, `id` and `key_offset_ms`.
 

@@ -6,5 +6,5 @@ reading      counts, scans, lookups, estimates
 search       documents, search
 series       series, series_quality, series_stats, quantiles, normal_bands
 events       events, diagnostics, event_context, time_joins
-large data   key_sets, hot_groups, ordering, runs
+large data   hot_groups, ordering, runs
 """

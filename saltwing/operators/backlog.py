@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltwing.operators.key_sets import KeySet
 from saltwing.operators.lines import LOAD, event_rows, judge_event_lines
 from saltwing.operators.load_reports import line_tallies
 from saltwing.operators.loading import quarantine, quarantine_rows
 from saltwing.sources.files import Files
+from saltwing.sources.key_sets import KeySet
 from saltwing.sources.kinds import CELLS, EVENT_ROWS, REJECTED_LINES, Kind
 from saltwing.sources.snapshots import Segment, Step
 from saltwing.sources.tables import Table

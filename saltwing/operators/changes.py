@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from saltwing.functions.columns import union_all
 from saltwing.functions.text import utc_day
 from saltwing.operators.cells import CELL
-from saltwing.operators.key_sets import KeySet
 from saltwing.operators.ordering import Running, in_slices, with_running
+from saltwing.sources.key_sets import KeySet
 from saltwing.sources.kinds import CELLS
 from saltwing.sources.tables import Table
 
@@ -44,7 +44,7 @@ def apply_changes(changes: DataFrame, table: Table) -> Table:
     and deletions stay as markers until compaction, so batches can be repeated or applied out of order.
     """
     feed = effective_changes(changes).withColumnRenamed("changed_at", "written_at")
-    stored = KeySet(feed.select("row_key")).narrow(table.newest().taking(CELLS).versions())
+    stored = table.newest().taking(CELLS).narrowed_to(KeySet(feed.select("row_key"))).versions()
     history = union_all([feed, stored.select(*feed.columns, F.col("seq").alias("applied_seq"))])
     cells = history.groupBy(*CELL).agg(
         F.max("seq").alias("cell_seq"),

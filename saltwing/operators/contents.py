@@ -1,6 +1,6 @@
 """The contents of a table as cells or as rows of fields, whichever way it stores them.
 
-`keys_where` and `regions` narrow a read as they do for `Table.read`.
+Each function takes a table, or a snapshot of one that may be narrowed to some keys.
 """
 
 from __future__ import annotations
@@ -12,45 +12,49 @@ from pyspark.sql import functions as F
 
 from saltwing.functions.columns import filled_columns, union_all
 from saltwing.operators.cells import CELL, Field, gather_counted
+from saltwing.sources.key_sets import KeySet
 from saltwing.sources.kinds import CELLS, to_cells
-from saltwing.sources.snapshots import Part
+from saltwing.sources.snapshots import Part, Snapshot
 from saltwing.sources.tables import Table
 
 
-def table_parts(table: Table, keys_where: Column | None = None, regions: Sequence[int] | None = None) -> list[Part]:
+def table_parts(table: Table | Snapshot) -> list[Part]:
     """The parts of a table for a caller that gathers cells by key.
 
     Exported cells come with their older versions, because picking the latest would shuffle what the caller shuffles.
     """
-    snapshot = table.newest()
+    snapshot = _snapshot_of(table)
     if snapshot.kind == CELLS and [segment.attached for segment in snapshot.segments] == [True]:
-        return [Part(snapshot.versions(keys_where), CELLS, snapshot.layout.family)]
-    return snapshot.parts(keys_where, regions)
+        return [Part(snapshot.versions(), CELLS, snapshot.layout.family)]
+    return snapshot.parts()
 
 
-def table_cells(table: Table, keys_where: Column | None = None, regions: Sequence[int] | None = None) -> DataFrame:
+def table_cells(table: Table | Snapshot) -> DataFrame:
     """The current cells of a table, whether it holds cells, event rows or series rows."""
-    return union_all(map(_cells_of, table.newest().parts(keys_where, regions)))
+    return union_all(map(_cells_of, _snapshot_of(table).parts()))
 
 
-def cell_history(table: Table) -> DataFrame:
+def cell_history(table: Table | Snapshot) -> DataFrame:
     """Like `table_cells`, but older versions remain where that is cheaper. All operators on cells accept them."""
     return union_all(map(_cells_of, table_parts(table)))
 
 
-def table_rows(
-    table: Table, fields: Sequence[Field] = (), keys_where: Column | None = None, regions: Sequence[int] | None = None
-) -> DataFrame:
+def table_rows(table: Table | Snapshot, fields: Sequence[Field] = ()) -> DataFrame:
     """The key, the number of `cells` and the chosen fields of each current row.
 
     In a derived table, such as a search collection, each value that is not null counts as a cell.
     """
-    snapshot = table.newest()
+    snapshot = _snapshot_of(table)
     if not fields and snapshot.has_versions and snapshot.kind.qualifiers:
         # Every version of such a row has the same cells, so the keys are all that must be read.
-        keys = snapshot.versions(keys_where, regions).select("row_key").distinct()
+        keys = snapshot.versions().select("row_key").distinct()
         return _rows_of(Part(keys, snapshot.kind, snapshot.layout.family), fields)
-    return union_all(_rows_of(part, fields) for part in table_parts(table, keys_where, regions))
+    return union_all(_rows_of(part, fields) for part in table_parts(snapshot))
+
+
+def rows_under(table: Table | Snapshot, keys: KeySet) -> DataFrame:
+    """The current rows that have one of these row keys."""
+    return keys.select(_snapshot_of(table).narrowed_to(keys).read())
 
 
 def column_of(field: Field, part: Part) -> str | None:
@@ -65,13 +69,17 @@ def field_values(part: Part, fields: Sequence[Field]) -> list[Column]:
     return [field.convert(text).alias(field.name) for field, text in zip(fields, texts)]
 
 
+def _snapshot_of(table: Table | Snapshot) -> Snapshot:
+    return table.newest() if isinstance(table, Table) else table
+
+
 def _cells_of(part: Part) -> DataFrame:
-    cells = part.rows if part.kind.keys == CELL else to_cells(*part)
+    cells = part.rows if part.kind.keys == CELL else to_cells(part.rows, part.kind, part.family)
     return cells.select(*CELL, "written_at", "cell_value")
 
 
 def _rows_of(part: Part, fields: Sequence[Field]) -> DataFrame:
-    rows, kind, _ = part
+    rows, kind = part.rows, part.kind
     if kind.keys == CELL:
         return gather_counted(rows, fields)
     cells = F.lit(len(kind.qualifiers)) if kind.qualifiers else filled_columns(rows.drop(*kind.keys, "region"))

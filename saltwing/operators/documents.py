@@ -17,12 +17,12 @@ from saltwing.layout import STANDARD_LAYOUT, Layout
 from saltwing.operators.cells import Field, current_cells, gather
 from saltwing.operators.changes import effective_changes
 from saltwing.operators.contents import column_of, field_values, table_parts
-from saltwing.operators.key_sets import KeySet
 from saltwing.operators.lines import EVENT_LINES
 from saltwing.operators.loading import load_lines
 from saltwing.sources.files import Files
+from saltwing.sources.key_sets import KeySet
 from saltwing.sources.kinds import CELLS, EVENT_ROWS, Kind
-from saltwing.sources.snapshots import Part
+from saltwing.sources.snapshots import Part, Snapshot
 from saltwing.sources.tables import Table
 from saltwing.sources.workspace import cut_lineage
 
@@ -84,8 +84,8 @@ def documents(cells: DataFrame, mapping: Sequence[Field] = EVENT_MAPPING) -> Dat
     return gather(cells.where(is_mapped(mapping)), mapping)
 
 
-def stored_documents(parts: Sequence[Part], mapping: Sequence[Field] = EVENT_MAPPING) -> DataFrame:
-    """The documents of an event table's parts. Whole rows are converted in place, without a shuffle."""
+def stored_documents(table: Table | Snapshot, mapping: Sequence[Field] = EVENT_MAPPING) -> DataFrame:
+    """The documents of an event table. Whole rows are converted in place, without a shuffle."""
 
     def documents_of(part: Part) -> DataFrame:
         if part.kind == CELLS:
@@ -95,7 +95,7 @@ def stored_documents(parts: Sequence[Part], mapping: Sequence[Field] = EVENT_MAP
         has_mapped_cell = any(column_of(field, part) for field in mapping)
         return part.rows.where(F.lit(has_mapped_cell)).select("row_key", *field_values(part, mapping))
 
-    return union_all(map(documents_of, parts))
+    return union_all(map(documents_of, table_parts(table)))
 
 
 def ensure_collection(collection: Table, fields: Sequence[Field], layout: Layout = STANDARD_LAYOUT) -> Table:
@@ -113,8 +113,11 @@ def only_known_fields(docs: DataFrame, kind: Kind) -> DataFrame:
 
 def rebuild_collection(table: Table, mapping: Sequence[Field], collection: Table) -> Table:
     """Index a whole table beside the live collection, and switch over when that is complete."""
-    kind = ensure_collection(collection, mapping, table.layout).kind
-    return collection.switch_to(only_known_fields(stored_documents(table_parts(table), mapping), kind), kind)
+    snapshot = table.newest()
+    kind = ensure_collection(collection, mapping, snapshot.layout).kind
+    docs = only_known_fields(stored_documents(snapshot, mapping), kind)
+    # Rows that are read straight from sorted files are in ranges of keys already.
+    return collection.switch_to(docs, kind, ranged=snapshot.kind == EVENT_ROWS and not snapshot.has_versions)
 
 
 def load_and_index(lines: DataFrame, table: Table, collection: Table) -> Table:

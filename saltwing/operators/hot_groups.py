@@ -12,9 +12,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saltwing.operators.key_sets import KeySet
 from saltwing.operators.series import point_count
 from saltwing.schema import OPERATION, SERIES
+from saltwing.sources.key_sets import KeySet
 
 # A chunk is joined directly with at most this many events.
 MAX_PAIRED_EVENTS = 512

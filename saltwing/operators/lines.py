@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saltwing.functions.columns import with_computed
-from saltwing.functions.keys import aircraft_salt, binary_key, logical_key, reverse_time
+from saltwing.functions.keys import logical_key, reverse_time, with_row_key
 from saltwing.functions.packed import inflate
 from saltwing.functions.text import time_ms
 from saltwing.layout import STANDARD_LAYOUT
@@ -140,5 +140,4 @@ def _first_int32(packed: Column) -> Column:
 
 def _with_keys(judged: DataFrame, id_piece: Column, offset: Column, salts: int) -> DataFrame:
     logical = F.when(has_verdict(ACCEPTED), logical_key(reverse_time(F.col("optime_ms")), id_piece, offset))
-    keyed = judged.drop("parts").withColumn("logical_key", logical)
-    return keyed.withColumn("row_key", binary_key(aircraft_salt(salts), F.col("logical_key")))
+    return with_row_key(judged.drop("parts").withColumn("logical_key", logical), salts)

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltwing.functions.columns import key_hex, names_where, record, union_all
+from saltwing.functions.keys import with_row_key
+from saltwing.layout import STANDARD_LAYOUT
 from saltwing.operators.cells import event_field, gather
-from saltwing.operators.key_sets import KeySet
 from saltwing.operators.lines import ACCEPTED, CORRUPT, HEADER, accepted, has_verdict, is_rejected
 from saltwing.schema import AIRCRAFT, DAY_MS, EVENT_FIELDS, OPERATION, PAYLOAD_COLUMNS
+from saltwing.sources.key_sets import KeySet
 from saltwing.sources.kinds import CELLS, EVENT_ROWS
 from saltwing.sources.snapshots import Part
 from saltwing.sources.tables import Table
@@ -56,9 +58,9 @@ def delivery_delays(judged: DataFrame, late_after_days: float) -> DataFrame:
     )
 
 
-def key_conflicts(judged_events: DataFrame) -> DataFrame:
+def key_conflicts(judged_events: DataFrame, salts: int = STANDARD_LAYOUT.salts) -> DataFrame:
     """The keys whose event lines differ, with the fields they differ in and whether the latest load is undecided."""
-    records = cut_lineage(_records_of_repeated_keys(accepted(judged_events)))
+    records = cut_lineage(_records_of_repeated_keys(accepted(judged_events), salts))
     variants = (
         records.groupBy("row_key", "variant")
         .agg(F.sum("copies").alias("copies"), F.unix_micros(F.max("loaded_at")).alias("last_load"))
@@ -174,13 +176,13 @@ def row_merge_outcome(table: Table) -> DataFrame:
     return table.read().join(table.versions().groupBy("row_key").agg(outcome.alias("outcome")), "row_key")
 
 
-def _records_of_repeated_keys(lines: DataFrame) -> DataFrame:
+def _records_of_repeated_keys(lines: DataFrame, salts: int) -> DataFrame:
     """The `copies` of each key, load and `variant` of the 14 fields, for at least the keys that have several lines.
 
-    Most keys have one. Counting hashes finds the others, so that only their lines are compared.
+    Most keys have one. Counting hashes finds the others, so that only their lines are salted and compared.
     """
     hashed = lines.withColumn("key_hash", F.xxhash64("logical_key"))
     repeated = KeySet(hashed.groupBy("key_hash").count().where("count > 1").select("key_hash"))
     variant = F.substring_index("line", "\t", len(EVENT_FIELDS)).alias("variant")
-    records = repeated.narrow(hashed).groupBy("key_hash", "row_key", "loaded_at", variant)
+    records = with_row_key(repeated.narrow(hashed), salts).groupBy("key_hash", "row_key", "loaded_at", variant)
     return repeated.select(records.agg(F.count("*").alias("copies")))

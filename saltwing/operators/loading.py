@@ -8,8 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltwing.operators.key_sets import KeySet
 from saltwing.operators.lines import CORRUPT, LOAD, LineFormat, has_verdict, is_rejected, rejected_lines
+from saltwing.sources.key_sets import KeySet
 from saltwing.sources.kinds import REJECTED_LINES
 from saltwing.sources.landing import read_text_lines
 from saltwing.sources.snapshots import Step
@@ -65,7 +65,11 @@ def load_strictly(lines: DataFrame, line_format: LineFormat, table: Table, stagi
         outcomes = cut_lineage(tallies.withColumn("rows_published", F.expr("if(published, rows_published, 0)")))
         quarantine(table).upsert(quarantine_rows(judged), REJECTED_LINES)
         passing = KeySet(outcomes.where("published").select(*LOAD))
-        _upsert_rows(passing.select(judged), line_format, table, staging)
+        if line_format.costly:
+            passed = passing.select(judged)
+        else:
+            passed = line_format.judge(passing.select(lines), table.layout.salts)
+        _upsert_rows(passed, line_format, table, staging)
     return outcomes
 
 

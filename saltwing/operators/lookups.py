@@ -21,10 +21,10 @@ from saltwing.functions.keys import (
 from saltwing.layout import STANDARD_LAYOUT, Layout
 from saltwing.operators.cells import Field, event_field, gather_counted
 from saltwing.operators.events import stored_events
-from saltwing.operators.key_sets import KeySet
 from saltwing.operators.ordering import Running, range_join, range_totals, with_position
 from saltwing.operators.series import good_curves, stored_chunks
 from saltwing.schema import AIRCRAFT, OPERATION
+from saltwing.sources.key_sets import KeySet
 from saltwing.sources.workspace import cut_lineage
 
 

@@ -8,7 +8,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltwing.operators.key_sets import broadcast_if_small
+from saltwing.sources.key_sets import broadcast_if_small
 from saltwing.sources.workspace import cut_lineage
 
 # Tasks receive the helper below by value, so executors do not need the package installed.

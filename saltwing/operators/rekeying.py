@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from saltwing.functions.columns import key_hex
 from saltwing.functions.keys import (
     TEXT_SALT_DIGITS,
-    aircraft_salt,
-    binary_key,
     logical_part,
     salt_of_hash,
     string_hash,
     text_key,
     with_key_pieces,
+    with_row_key,
 )
 from saltwing.functions.text import has_shape
 from saltwing.layout import STANDARD_LAYOUT, Layout
 from saltwing.operators.cells import BUNDLE, bundle_cells, current_cells
 from saltwing.operators.lines import accepted
+from saltwing.sources.key_sets import KeySet
 from saltwing.sources.kinds import CELLS, REJECTED_CELLS
 from saltwing.sources.tables import Table
 
@@ -40,14 +40,14 @@ def resalt(cells: DataFrame, target: Table, layout: Layout) -> Table:
     return target.upsert(moved, CELLS, ranged=True)
 
 
-def migrate_text_keys(legacy_cells: DataFrame, target: Table) -> DataFrame:
+def migrate_text_keys(legacy_cells: DataFrame, target: Table) -> KeySet:
     """Upsert cells with text keys into a binary-keyed event table, and return the keys they moved to.
 
     A moved cell keeps its version and loses ties, so it never overwrites anything as new as itself.
     """
     moved = _move(legacy_cells, _read_text_keys, target)
     target.upsert(moved.withColumn("origin", F.lit("legacy")), CELLS, ranged=True)
-    return target.versions().where("origin = 'legacy'").select("row_key").distinct()
+    return KeySet(target.versions().where("origin = 'legacy'").select("row_key"))
 
 
 def text_keys(judged: DataFrame, salted_text: Column, salts: int = STANDARD_LAYOUT.salts) -> DataFrame:
@@ -64,8 +64,7 @@ def _move(cells: DataFrame, read_keys: Callable[[DataFrame], DataFrame], target:
     """Quarantine the cells that cannot move, and return the winners among the others in ranges of their new keys."""
     stuck = read_keys(cells).where("NOT well_formed").select(*REJECTED_CELLS.keys, "cell_value").distinct()
     unmoved_cells(target).upsert(stuck, REJECTED_CELLS)
-    new_key = binary_key(aircraft_salt(target.layout.salts), F.col("logical_key"))
-    bundles = read_keys(bundle_cells(cells)).where("well_formed").withColumn("row_key", new_key)
+    bundles = with_row_key(read_keys(bundle_cells(cells)).where("well_formed"), target.layout.salts)
     # Twins differ only in their old salt, so at most 65,536 versions of a cell meet here.
     return current_cells(bundles.repartitionByRange(*BUNDLE).select(*BUNDLE, F.inline("cells")), *BUNDLE)
 

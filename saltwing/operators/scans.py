@@ -12,6 +12,7 @@ from saltwing.functions.keys import aircraft_salt, binary_key, logical_key
 from saltwing.layout import Layout
 from saltwing.operators.cells import Field
 from saltwing.operators.contents import table_cells, table_rows
+from saltwing.sources.snapshots import Snapshot
 from saltwing.sources.tables import Table
 
 
@@ -52,9 +53,6 @@ class Scan:
         """The pattern sees one character per byte, so it also works on keys that are not valid UTF-8."""
         return F.decode("row_key", "ISO-8859-1").rlike(self.pattern) if self.pattern else F.lit(True)
 
-    def condition(self) -> Column:
-        return self.in_range() & self.matches()
-
     def regions(self, layout: Layout) -> range:
         """The regions that can hold keys of the range."""
         if not self.stop:
@@ -63,20 +61,25 @@ class Scan:
         stops_at_border = last > 0 and self.stop == layout.start_key(last)
         return range(layout.region_at(self.start), last if stops_at_border else last + 1)
 
+    def over(self, table: Table) -> Snapshot:
+        """The part of a table that this scan finds."""
+        snapshot = table.newest()
+        return snapshot.where(self.in_range() & self.matches(), self.regions(snapshot.layout))
+
 
 def scan_table(table: Table, scan: Scan) -> DataFrame:
     """The current rows that a scan finds, in the form the table holds them."""
-    return table.read(scan.condition(), scan.regions(table.layout))
+    return scan.over(table).read()
 
 
 def scan_cells(table: Table, scan: Scan) -> DataFrame:
     """The current cells of the rows that a scan finds."""
-    return table_cells(table, scan.condition(), scan.regions(table.layout))
+    return table_cells(scan.over(table))
 
 
 def scan_rows(table: Table, scan: Scan, fields: Sequence[Field] = ()) -> DataFrame:
     """One row per key found, with the chosen fields and its number of `cells`."""
-    return table_rows(table, fields, scan.condition(), scan.regions(table.layout))
+    return table_rows(scan.over(table), fields)
 
 
 def scan_totals(rows: DataFrame) -> DataFrame:

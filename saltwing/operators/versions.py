@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from saltwing.functions.columns import key_hex
 from saltwing.operators.cells import CELL
-from saltwing.operators.key_sets import KeySet
 from saltwing.operators.ordering import Running, in_slices, with_running
+from saltwing.sources.key_sets import KeySet
 
 
 def version_counts(cells: DataFrame) -> DataFrame:

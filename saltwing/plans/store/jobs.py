@@ -12,6 +12,7 @@ from saltwing.layout import DEFAULT_REGION_BYTES, Layout
 from saltwing.operators import key_health
 from saltwing.operators.cells import CELL, wide_event_rows
 from saltwing.operators.changes import apply_changes, audit_feed
+from saltwing.operators.contents import rows_under
 from saltwing.operators.lookups import number_rows
 from saltwing.operators.rekeying import migrate_text_keys, resalt
 from saltwing.operators.versions import corrections, version_counts
@@ -78,7 +79,7 @@ def legacy_key_migration(spark: SparkSession, dataset: str) -> DataFrame:
     """
     table = store_table(spark, dataset, "event_store")
     moved_to = migrate_text_keys(read_export(spark, dataset, "legacy_store"), table)
-    merged = table.read().join(moved_to, "row_key", "left_semi").fillna("store", "origin")
+    merged = rows_under(table, moved_to).fillna("store", "origin")
     return merged.select(key_hex(), "family", "qualifier", "written_at", "cell_value", "origin")
 
 

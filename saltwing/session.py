@@ -50,7 +50,8 @@ def tune(spark: SparkSession, *inputs: str) -> None:
     fill_in_settings(spark, TUNING)
     if spark.conf.get(INITIAL_PARTITIONS, None) is None:
         partitions = min(sum(map(Files(spark).size, inputs)) // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
-        if partitions > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        # The session's own number presumably fits its cores, so it stands unless it is far too low.
+        if partitions > 4 * int(spark.conf.get("spark.sql.shuffle.partitions")):
             spark.conf.set(INITIAL_PARTITIONS, partitions)
 
 

@@ -51,7 +51,7 @@ def export_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the known exports, with its declared schema."""
-    tune(spark, folder)
+    _tune_for_dataset(spark, folder)
     return spark.read.schema(EXPORT_SCHEMAS[name]).parquet(export_path(folder, name))
 
 
@@ -75,7 +75,7 @@ def attach_export(warehouse: Warehouse, table_name: str, path: str) -> Table:
 
 def open_store(spark: SparkSession, folder: str, *names: str) -> Warehouse:
     """A fresh warehouse whose namespace `store` holds the named store exports, or all that the folder lists."""
-    tune(spark, folder)
+    _tune_for_dataset(spark, folder)
     warehouse = Warehouse.fresh(spark)
     for name in names or [name for name in export_names(spark, folder) if name.endswith(STORE_SUFFIX)]:
         attach_export(warehouse, f"{STORE_NAMESPACE}:{name}", export_path(folder, name))
@@ -103,3 +103,8 @@ def ordinary_tables(spark: SparkSession, folder: str) -> Iterator[str]:
         yield database
     finally:
         spark.sql(f"DROP DATABASE {database} CASCADE")
+
+
+def _tune_for_dataset(spark: SparkSession, folder: str) -> None:
+    paths = (export_path(folder, name) for name in EXPORT_SCHEMAS)
+    tune(spark, *filter(Files(spark).exists, paths))

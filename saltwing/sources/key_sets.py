@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saltwing.operators.contents import table_parts
-from saltwing.sources.snapshots import Part
-from saltwing.sources.tables import Table
+from saltwing.layout import Layout
 from saltwing.sources.workspace import cut_lineage
 
 # The library broadcasts nothing that takes more memory than this.
@@ -50,20 +48,13 @@ class KeySet:
         """
         return self.select(rows) if self._is_small else rows
 
-    def rows_in(self, table: Table) -> DataFrame:
-        """The current rows of a table under these row keys."""
-        return self.select(table.read(*self._pruning(table)))
-
-    def parts_in(self, table: Table) -> list[Part]:
-        """The parts of a table, each narrowed to these row keys."""
-        return [part._replace(rows=self.narrow(part.rows)) for part in table_parts(table, *self._pruning(table))]
-
-    def _pruning(self, table: Table) -> tuple[Column | None, list[int] | None]:
+    def pruning(self, layout: Layout) -> tuple[Column | None, list[int] | None]:
+        """For a few row keys, the condition and the regions with which a table reads little else."""
         if self.count > MAX_PUSHED_KEYS or not self._is_small:
             return None, None
         keys = [bytes(row.row_key) for row in self._keys.collect()]
         listed = ", ".join(f"X'{key.hex()}'" for key in keys) or "NULL"
-        return F.expr(f"row_key IN ({listed})"), sorted(set(map(table.layout.region_at, keys)))
+        return F.expr(f"row_key IN ({listed})"), sorted(set(map(layout.region_at, keys)))
 
 
 def _measure(frame: DataFrame) -> tuple[int, int]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from saltwing.functions.columns import union_all
 from saltwing.layout import Layout
+from saltwing.sources.key_sets import KeySet
 from saltwing.sources.kinds import CELLS, EVENT_ROWS, Kind, to_cells
 
 
@@ -39,10 +40,7 @@ class Part(NamedTuple):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The state of a table after one publish. `kind` is unset until the first rows arrive.
-
-    In the methods that read, `keys_where`, a condition on the key, and `regions` both let Spark skip files.
-    """
+    """The state of a table after one publish, and which of its keys to read. `kind` is unset until rows arrive."""
 
     spark: SparkSession
     path: str
@@ -51,6 +49,9 @@ class Snapshot:
     kind: Kind | None = None
     segments: list[Segment] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
+    keys_where: Column | None = field(default=None, compare=False)
+    regions: Sequence[int] | None = None
+    key_set: KeySet | None = None
 
     @classmethod
     def from_json(cls, spark: SparkSession, path: str, number: int, saved: dict[str, Any]) -> Snapshot:
@@ -89,14 +90,22 @@ class Snapshot:
         """The table without the segments of another kind."""
         return replace(self, kind=kind, segments=[each for each in self.segments if each.kind_name == kind.name])
 
-    def read(self, keys_where: Column | None = None, regions: Sequence[int] | None = None) -> DataFrame:
+    def where(self, keys_where: Column | None, regions: Sequence[int] | None = None) -> Snapshot:
+        """Only the keys that meet a condition and lie in these regions. Both let Spark skip files."""
+        return replace(self, keys_where=keys_where, regions=regions)
+
+    def narrowed_to(self, keys: KeySet) -> Snapshot:
+        """At least these row keys. Others are dropped as they are read, as far as the size of the set allows."""
+        return replace(self.where(*keys.pruning(self.layout)), key_set=keys)
+
+    def read(self) -> DataFrame:
         """The current rows."""
         if not self.is_mixed:
-            return self.winners(keys_where, regions).where((self.kind or CELLS).live)
-        cells, rows = self.parts(keys_where, regions)
+            return self.winners().where((self.kind or CELLS).live)
+        cells, rows = self.parts()
         return union_all([cells.rows, self._loaded_cells(rows.rows)]).drop("segment_no")
 
-    def parts(self, keys_where: Column | None = None, regions: Sequence[int] | None = None) -> list[Part]:
+    def parts(self) -> list[Part]:
         """The current rows in the form in which they are stored.
 
         That is one part, except in a mixed table. There, keys that only loads have written stay whole rows, and just
@@ -104,24 +113,24 @@ class Snapshot:
         """
         family = self.layout.family
         if not self.is_mixed:
-            return [Part(self.read(keys_where, regions), self.kind or CELLS, family)]
-        cells, rows = self.only(CELLS).versions(keys_where, regions), self.only(EVENT_ROWS).read(keys_where, regions)
-        edited = cells.select("row_key").distinct()
-        contested = union_all([cells, self._loaded_cells(rows.join(edited, "row_key", "left_semi"))])
+            return [Part(self.read(), self.kind or CELLS, family)]
+        cells, rows = self.only(CELLS).versions(), self.only(EVENT_ROWS).read()
+        in_both = KeySet(rows.select("row_key").join(cells.select("row_key").distinct(), "row_key"))
+        contested = union_all([cells, self._loaded_cells(in_both.select(rows))])
         return [
             Part(_winning_versions(contested, CELLS).where(CELLS.live).drop("segment_no"), CELLS, family),
-            Part(rows.join(edited, "row_key", "left_anti"), EVENT_ROWS, family),
+            Part(in_both.exclude(rows), EVENT_ROWS, family),
         ]
 
-    def winners(self, keys_where: Column | None = None, regions: Sequence[int] | None = None) -> DataFrame:
+    def winners(self) -> DataFrame:
         """The version of each key that counts, even if it marks a deletion."""
-        rows = self.versions(keys_where, regions)
+        rows = self.versions()
         return (_winning_versions(rows, self.kind) if self.has_versions else rows).drop("segment_no")
 
-    def versions(self, keys_where: Column | None = None, regions: Sequence[int] | None = None) -> DataFrame:
+    def versions(self) -> DataFrame:
         """All stored rows, superseded ones too. `segment_no` rises with the publish that each came with."""
         if self.is_mixed:
-            cells, rows = (self.only(kind).versions(keys_where, regions) for kind in (CELLS, EVENT_ROWS))
+            cells, rows = (self.only(kind).versions() for kind in (CELLS, EVENT_ROWS))
             return union_all([cells, self._loaded_cells(rows)])
         kind = self.kind or CELLS
         schema = f"{kind.schema}, region int" if kind.by_row_key else kind.schema
@@ -133,10 +142,11 @@ class Snapshot:
             rows = self.spark.read.schema(schema).parquet(self.location(segment))
             if segment.attached and kind.by_row_key:
                 rows = rows.withColumn("region", self.layout.region_of(F.col("row_key")))
-            elif regions is not None:
-                rows = rows.where(f"region IN ({', '.join(map(str, regions)) or 'NULL'})")
+            elif self.regions is not None:
+                rows = rows.where(f"region IN ({', '.join(map(str, self.regions)) or 'NULL'})")
             frames.append(rows.withColumn("segment_no", F.lit(number)))
-        return union_all(frames) if keys_where is None else union_all(frames).where(keys_where)
+        rows = union_all(frames) if self.keys_where is None else union_all(frames).where(self.keys_where)
+        return self.key_set.narrow(rows) if self.key_set else rows
 
     def _loaded_cells(self, rows: DataFrame) -> DataFrame:
         cells = to_cells(rows, EVENT_ROWS, self.layout.family, kept=["region"])

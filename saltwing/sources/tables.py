@@ -15,7 +15,6 @@ must have one writer at a time.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Sequence
 from dataclasses import replace
 from uuid import uuid4
 
@@ -88,9 +87,9 @@ class Table:
     def kind(self) -> Kind | None:
         return self.newest().kind
 
-    def read(self, keys_where: Column | None = None, regions: Sequence[int] | None = None) -> DataFrame:
-        """The current rows. `keys_where`, a condition on the key, and `regions` both let Spark skip files."""
-        return self.newest().read(keys_where, regions)
+    def read(self, keys_where: Column | None = None) -> DataFrame:
+        """The current rows. `keys_where`, a condition on the key, is applied to the files."""
+        return self.newest().where(keys_where).read()
 
     def versions(self) -> DataFrame:
         """All stored rows, superseded ones too. `segment_no` rises with the publish that each came with."""

@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saltwing.functions.columns import slot_of, union_all
 from saltwing.functions.text import integer
-from saltwing.operators.key_sets import KeySet
 from saltwing.operators.lines import accepted, judge_event_lines, judge_series_lines
 from saltwing.schema import AIRCRAFT, HOUR_MS, OPERATION
+from saltwing.sources.key_sets import KeySet
 from saltwing.sources.kinds import Kind
 from saltwing.sources.snapshots import Step
 from saltwing.sources.tables import Table

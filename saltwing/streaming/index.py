@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from saltwing.functions.columns import union_all
 from saltwing.operators.cells import Field
+from saltwing.operators.contents import rows_under
 from saltwing.operators.documents import (
     changed_documents,
     ensure_collection,
@@ -20,8 +21,8 @@ from saltwing.operators.documents import (
     stored_documents,
     untyped,
 )
-from saltwing.operators.key_sets import KeySet
 from saltwing.operators.search import facet_counts
+from saltwing.sources.key_sets import KeySet
 from saltwing.sources.kinds import Kind
 from saltwing.sources.snapshots import Step
 from saltwing.sources.tables import Table
@@ -69,11 +70,13 @@ def follow_changes(
         if collection.newest().includes(step):
             return
         keys = KeySet(last.select("row_key"))
-        changed = changed_documents(last, stored_documents(keys.parts_in(table), untyped(mapping)), mapping)
+        before = stored_documents(table.newest().narrowed_to(keys), untyped(mapping))
+        changed = changed_documents(last, before, mapping)
         if facets:
             # Counts go first: they need the old documents, which a repeated batch must still find.
             changed = cut_lineage(changed)
-            facets.table.upsert(_facet_changes(keys.rows_in(collection), changed, facets.fields), FACET_COUNTS, step)
+            gains = _facet_changes(rows_under(collection, keys), changed, facets.fields)
+            facets.table.upsert(gains, FACET_COUNTS, step)
         collection.upsert(only_known_fields(changed, kind), kind, step)
 
     return run.each_batch(last_changes(changes, mapping), publish)

@@ -8,7 +8,8 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from saltwing.operators import hot_groups, key_sets
+from saltwing.operators import hot_groups
+from saltwing.sources import key_sets
 
 # The fixtures that hold a dataset. The awkward one is always run `cluster_like`.
 DATASETS = ["sample", "awkward", "empty"]

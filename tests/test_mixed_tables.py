@@ -4,8 +4,8 @@ import pytest
 
 from saltwing.operators.cells import CELL, Field, event_field
 from saltwing.operators.changes import apply_changes
-from saltwing.operators.contents import table_cells, table_parts, table_rows
-from saltwing.operators.documents import EVENT_MAPPING, stored_documents
+from saltwing.operators.contents import table_cells, table_rows
+from saltwing.operators.documents import stored_documents
 from saltwing.operators.lines import EVENT_LINES
 from saltwing.operators.loading import load_lines
 from saltwing.operators.rekeying import migrate_text_keys
@@ -25,8 +25,8 @@ READS = {
     "scan": lambda table: scan_cells(table, Scan(b"\x00\x14", b"\x00\x46", "312")),
     "counts": table_rows,
     "fields": lambda table: table_rows(table, [event_field("dur", "int"), Field("grade", "X", family="m")]),
-    "documents": lambda table: stored_documents(table_parts(table), EVENT_MAPPING),
-    "foreign documents": lambda table: stored_documents(table_parts(table), [Field("dated", "dated")]),
+    "documents": stored_documents,
+    "foreign documents": lambda table: stored_documents(table, [Field("dated", "dated")]),
 }
 
 

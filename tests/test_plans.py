@@ -6,15 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from saltwing import session
-from saltwing.operators import key_sets
 from saltwing.operators.cells import bundle_cells
-from saltwing.operators.contents import table_parts, table_rows
+from saltwing.operators.contents import table_rows
 from saltwing.operators.documents import stored_documents
-from saltwing.operators.key_sets import broadcast_if_small
 from saltwing.operators.lines import EVENT_LINES, event_rows, judge_event_lines
 from saltwing.operators.loading import load_lines
 from saltwing.plans.registry import all_jobs
+from saltwing.sources import key_sets
 from saltwing.sources.exports import read_export
+from saltwing.sources.key_sets import broadcast_if_small
 from tests.support.compare import plan_of
 
 
@@ -51,7 +51,7 @@ def test_event_lines_are_keyed_without_python_and_reduced_before_their_shuffle(s
 def test_loaded_rows_are_indexed_without_a_shuffle_and_counted_by_their_keys(spark, warehouse, awkward):
     lines, table = read_export(spark, awkward, "event_lines"), warehouse.table("event").create()
     load_lines(lines, EVENT_LINES, table)
-    assert "Exchange" not in plan_of(stored_documents(table_parts(table)))
+    assert "Exchange" not in plan_of(stored_documents(table))
     rows = table.read().count()
     load_lines(lines, EVENT_LINES, table)
     assert columns_read(table_rows(table)) == {"row_key"} and table_rows(table).count() == rows

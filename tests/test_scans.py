@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from saltwing.operators import key_sets
-from saltwing.operators.key_sets import KeySet
+from saltwing.operators.contents import rows_under
 from saltwing.operators.scans import Scan, scan_rows, scan_table
+from saltwing.sources import key_sets
 from saltwing.sources.exports import store_table
+from saltwing.sources.key_sets import KeySet
 from tests.support import plain
 from tests.support.compare import assert_same_rows, plan_of
 
@@ -72,8 +73,7 @@ def test_key_sets_find_the_same_rows_whatever_their_size(spark, table, keys, mon
     monkeypatch.setattr(key_sets, "MAX_BROADCAST_BYTES", broadcast)
     wanted = [(key,) for key in keys[:40] + keys[-5:]]
     key_set = KeySet(spark.createDataFrame([*wanted, *wanted, (b"absent",)], "row_key binary"))
-    assert in_plan in plan_of(key_set.rows_in(table))
-    assert_same_rows(key_set.rows_in(table).select("row_key").distinct(), wanted)
-    (part,) = key_set.parts_in(table)
+    assert in_plan in plan_of(rows_under(table, key_set))
+    assert_same_rows(rows_under(table, key_set).select("row_key").distinct(), wanted)
     narrowed = [(key,) for key in keys] if in_plan == "SortMergeJoin" else wanted
-    assert_same_rows(part.rows.select("row_key").distinct(), narrowed)
+    assert_same_rows(table.newest().narrowed_to(key_set).read().select("row_key").distinct(), narrowed)
