@@ -69,13 +69,14 @@ def count_event_cells(family: str = DEFAULT_FAMILY) -> Column:
     return F.bit_count(F.shiftright(F.bit_or(bit), 1))
 
 
-def current_cells(cells: DataFrame, *bundled_by: str) -> DataFrame:
-    """The latest version of each cell. At equal times the greatest value wins.
+def latest_version() -> Column:
+    """The aggregate that picks a cell's `latest` struct(written_at, cell_value). Ties go to the greatest value."""
+    return F.max(F.struct("written_at", "cell_value")).alias("latest")
 
-    Cells that are partitioned by the columns of their bundle need no shuffle if those are named in `bundled_by`.
-    """
-    latest = F.max(F.struct("written_at", "cell_value")).alias("latest")
-    return cells.groupBy(*dict.fromkeys([*CELL, *bundled_by])).agg(latest).select(*CELL, "latest.*")
+
+def current_cells(cells: DataFrame) -> DataFrame:
+    """The latest version of each cell."""
+    return cells.groupBy(*CELL).agg(latest_version()).select(*CELL, "latest.*")
 
 
 def gather(cells: DataFrame, fields: Sequence[Field], *aggregates: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from saltwing.functions.keys import (
 )
 from saltwing.functions.text import has_shape
 from saltwing.layout import STANDARD_LAYOUT, Layout
-from saltwing.operators.cells import BUNDLE, bundle_cells, current_cells
+from saltwing.operators.cells import BUNDLE, CELL, bundle_cells, latest_version
 from saltwing.operators.lines import accepted
 from saltwing.sources.key_sets import KeySet
 from saltwing.sources.kinds import CELLS, REJECTED_CELLS
@@ -34,10 +34,13 @@ def unmoved_cells(table: Table) -> Table:
 def resalt(cells: DataFrame, target: Table, layout: Layout) -> Table:
     """Create `target` with a new layout and fill it with the cells under their new salts.
 
-    Salts are computed afresh, so wrongly salted rows are repaired and their twins merge cell by cell.
+    Salts are computed afresh, so wrongly salted rows are repaired and their twins merge cell by cell. An empty
+    target with that layout, as a failed run leaves it, is taken over.
     """
-    moved = _move(cells, _read_binary_keys, target.create(layout))
-    return target.upsert(moved, CELLS, ranged=True)
+    snapshot = target.ensure(layout).newest()
+    if snapshot.segments or snapshot.layout != layout:
+        raise FileExistsError(f"the table at {target.path} exists")
+    return target.upsert(_move(cells, _read_binary_keys, target), CELLS, ranged=True)
 
 
 def migrate_text_keys(legacy_cells: DataFrame, target: Table) -> KeySet:
@@ -65,8 +68,9 @@ def _move(cells: DataFrame, read_keys: Callable[[DataFrame], DataFrame], target:
     stuck = read_keys(cells).where("NOT well_formed").select(*REJECTED_CELLS.keys, "cell_value").distinct()
     unmoved_cells(target).upsert(stuck, REJECTED_CELLS)
     bundles = with_row_key(read_keys(bundle_cells(cells)).where("well_formed"), target.layout.salts)
-    # Twins differ only in their old salt, so at most 65,536 versions of a cell meet here.
-    return current_cells(bundles.repartitionByRange(*BUNDLE).select(*BUNDLE, F.inline("cells")), *BUNDLE)
+    ranged = bundles.repartitionByRange(*BUNDLE).select(*BUNDLE, F.inline("cells"))
+    # Twins lie in one range and merge without another shuffle. There are at most 65,536 of them, one per old salt.
+    return ranged.groupBy(*BUNDLE, "family", "qualifier").agg(latest_version()).select(*CELL, "latest.*")
 
 
 def _read_binary_keys(rows: DataFrame) -> DataFrame:

@@ -20,18 +20,18 @@ QUIET_SLOT_MS = 1 << 18
 Aggregate = Callable[[str], Column]
 
 
-def coarse_samples(chunks: DataFrame, counts: Column, matters: Column, *aggregates: Column) -> DataFrame:
-    """The points that meet the condition `counts`, aggregated into samples for `find_runs`.
+def coarse_samples(chunks: DataFrame, included: Column, notable: Column, *aggregates: Column) -> DataFrame:
+    """The points that are `included`, aggregated into samples for `find_runs`.
 
-    Near a point that `matters`, each offset is a sample of its own. Elsewhere a whole slot of time is one sample, so
-    few rows are shuffled. Series in which nothing matters give none.
+    Near a `notable` point, each offset is a sample of its own. Elsewhere a whole slot of time is one sample, so
+    few rows are shuffled. Series without a notable point give none.
     """
     offset = F.col("offset_ms")
     slot = slot_of(offset, QUIET_SLOT_MS).cast("short")
-    lively = points(chunks).where(counts & matters).groupBy(*SERIES).agg(F.collect_set(slot).alias("lively_slots"))
+    lively = points(chunks).where(included & notable).groupBy(*SERIES).agg(F.collect_set(slot).alias("lively_slots"))
     return (
         points(chunks.join(lively, SERIES))
-        .where(counts)
+        .where(included)
         .groupBy(*SERIES, slot.alias("slot"), F.when(F.array_contains("lively_slots", slot), offset).alias("exact_ms"))
         .agg(F.min(offset).alias("from_ms"), F.max(offset).alias("to_ms"), F.lit(1).alias("samples"), *aggregates)
     )

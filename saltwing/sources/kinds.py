@@ -27,7 +27,8 @@ class Kind:
     Among the versions of a key, the one with the greatest `precedence` (SQL expressions) is current; remaining ties
     go to the later publish. `totals` names columns that are instead aggregated over all versions, with the SQL
     aggregate for each. A current row that fails the condition `live` marks a deletion and is hidden from readers.
-    Rows that can also be seen as cells have the `qualifiers` of their columns, and the `cell_type` of the values.
+    Rows that can also be seen as cells have the `qualifiers` of their columns and the `cell_type` of the values; the
+    first of their `precedence` is the cells' version.
     """
 
     name: str

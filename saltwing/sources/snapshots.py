@@ -14,6 +14,9 @@ from saltwing.layout import Layout
 from saltwing.sources.key_sets import KeySet
 from saltwing.sources.kinds import CELLS, EVENT_ROWS, Kind, to_cells
 
+# Whatever the session allows elsewhere, a table with an unreadable file must not pass for a smaller table.
+_READ_OPTIONS = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
+
 
 class Segment(NamedTuple):
     """A folder of Parquet files with one row per key, or an attached export, which may hold anything in any order."""
@@ -139,7 +142,7 @@ class Snapshot:
             return self.spark.createDataFrame([], f"{schema}, segment_no int").limit(0)
         frames = []
         for number, segment in enumerate(self.segments):
-            rows = self.spark.read.schema(schema).parquet(self.location(segment))
+            rows = self.spark.read.schema(schema).options(**_READ_OPTIONS).parquet(self.location(segment))
             if segment.attached and kind.by_row_key:
                 rows = rows.withColumn("region", self.layout.region_of(F.col("row_key")))
             elif self.regions is not None:

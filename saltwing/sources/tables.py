@@ -27,7 +27,7 @@ from saltwing.sources.files import Files
 from saltwing.sources.kinds import Kind
 from saltwing.sources.snapshots import Segment, Snapshot, Step
 
-# Beyond this many segments, an upsert merges the small recent ones so that reads stay cheap.
+# Beyond this many segments, a publish merges the small recent ones so that reads stay cheap.
 MAX_SEGMENTS = 16
 
 # Bloom filters let exact-key reads skip row groups that the key's range alone cannot rule out.
@@ -119,19 +119,19 @@ class Table:
     def publish(self, segment: Segment, kind: Kind, step: Step | None = None) -> None:
         """Add a staged segment to the table, unless `step` was published before."""
         snapshot = self.newest().taking(kind)
-        if not snapshot.includes(step):
-            steps = snapshot.steps | ({step.writer: step.number} if step else {})
-            self._commit(replace(snapshot, segments=[*snapshot.segments, segment], steps=steps))
+        if snapshot.includes(step):
+            return
+        steps = snapshot.steps | ({step.writer: step.number} if step else {})
+        self._commit(replace(snapshot, segments=[*snapshot.segments, segment], steps=steps))
+        if len(snapshot.only(kind).segments) >= MAX_SEGMENTS:
+            self._merge_recent_segments(kind)
 
     def upsert(
         self, rows: DataFrame, kind: Kind, step: Step | None = None, staging: str | None = None, ranged: bool = False
     ) -> Table:
         """Stage and publish rows. A step that the table already includes is skipped without reading them."""
-        snapshot = self.newest().taking(kind)
-        if not snapshot.includes(step):
+        if not self.newest().taking(kind).includes(step):
             self.publish(self.stage(rows, kind, staging, ranged), kind, step)
-            if len(snapshot.only(kind).segments) >= MAX_SEGMENTS:
-                self._merge_recent_segments(kind)
         return self
 
     def switch_to(self, rows: DataFrame, kind: Kind, ranged: bool = False) -> Table:

@@ -16,7 +16,9 @@ pytest.register_assert_rewrite("tests.support.compare")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.default.parallelism": "4",
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
         # The tests run thousands of tiny stages, none long enough to repay the JVM's optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.codegen.cache.maxEntries": "5000",

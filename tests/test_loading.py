@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from saltwing.layout import Layout
 from saltwing.operators.backlog import Backlog
@@ -155,8 +157,12 @@ def test_migrating_twice_changes_nothing_and_stuck_cells_are_kept(spark, awkward
     assert_same_rows(contents(unmoved_cells(table)), set(rows_of(legacy)) - set(movable))
 
 
-def test_resalting_keeps_the_cells_of_malformed_keys_aside(spark, warehouse, awkward):
+def test_resalting_can_be_retried_and_keeps_the_cells_of_malformed_keys_aside(spark, warehouse, awkward):
     cells = read_export(spark, awkward, "event_store")
+    with pytest.raises(PySparkException):
+        resalt(cells.withColumn("cell_value", F.raise_error("stop")), warehouse.table("wider"), Layout(32, 8))
     table = resalt(cells, warehouse.table("wider"), Layout(32, 8))
+    with pytest.raises(FileExistsError):
+        resalt(cells, table, Layout(32, 8))
     assert table.layout.salts == 256
     assert_same_rows(contents(unmoved_cells(table)), {row for row in rows_of(cells) if not plain.key_pieces(row[0])})

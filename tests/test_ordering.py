@@ -109,7 +109,7 @@ def test_runs_do_not_depend_on_the_blocks(spark, block_ms, max_gap_ms):
     assert_same_rows(find_runs(frame, ["g"], max_gap_ms, {"n": F.sum}, block_ms), [tuple(r.values()) for r in runs])
 
 
-def test_only_offsets_near_a_point_that_matters_are_samples_of_their_own(spark):
+def test_only_offsets_near_a_notable_point_are_samples_of_their_own(spark):
     points = [(offset, float(offset in (-1000, 900_000))) for offset in range(-300_000, 3_000_000, 1000)]
     samples = coarse_samples(one_series(spark, points), F.lit(True), F.col("reading") > 0, F.count("*").alias("points"))
     found = samples.select("from_ms", "to_ms", "points").collect()

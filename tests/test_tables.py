@@ -11,6 +11,7 @@ from saltwing.layout import Layout
 from saltwing.operators.counts import count_catalog_tables, count_tables
 from saltwing.operators.table_specs import create_tables
 from saltwing.schema import TABLE_SPEC_SCHEMA
+from saltwing.session import default_settings
 from saltwing.sources import tables
 from saltwing.sources.exports import ordinary_tables
 from saltwing.sources.kinds import CELLS, Kind
@@ -125,11 +126,12 @@ def test_created_tables_are_empty_and_are_left_alone_next_time(spark, warehouse)
     assert_same_rows(count_tables(warehouse.tables()), [("n:t", 0, 0)])
 
 
-def test_a_failed_read_gives_no_partial_count(warehouse, table, tmp_path):
+def test_a_failed_read_gives_no_partial_count(spark, warehouse, table, tmp_path):
     # A damaged file, made up for the test.
     (tmp_path / "broken.parquet").write_bytes(b"not a Parquet file")
     warehouse.table("ns:broken").create().attach(str(tmp_path / "broken.parquet"), CELLS)
-    with pytest.raises(Exception, match="broken.parquet"):
+    lenient = default_settings(spark, {"spark.sql.files.ignoreCorruptFiles": "true"})
+    with lenient, pytest.raises(Exception, match="broken.parquet"):
         count_tables(warehouse.tables()).collect()
 
 
