@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,6 +14,9 @@ from saltwing.schema import DAY_MS
 TIME_SHAPE = r"\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2}\.\d{1,9}(?:Z|[+-]\d{2}(?::?\d{2})?)"
 INTEGER_SHAPE = r" *[+-]?\d+ *"
 
+# A word is a run of these. Any other character, also a non-ASCII letter, separates words.
+WORD_CHARACTERS = "A-Za-z0-9"
+
 # The spellings of a flag, in any case.
 TRUE_WORDS = ("true", "t", "yes", "y", "1")
 FALSE_WORDS = ("false", "f", "no", "n", "0")
@@ -52,14 +56,18 @@ def integer(text: Column) -> Column:
 
 def flag(text: Column) -> Column:
     """A boolean in one of the usual spellings, with optional outer spaces."""
-    word = F.lower(F.trim(text))
-    return F.when(word.isin(*TRUE_WORDS), True).when(word.isin(*FALSE_WORDS), False)
+    is_true, is_false = (has_shape(text, f"(?i) *(?:{'|'.join(words)}) *") for words in (TRUE_WORDS, FALSE_WORDS))
+    return F.when(is_true, True).when(is_false, False)
+
+
+def word_count(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(f"[{WORD_CHARACTERS}]+"))
 
 
-def words(text: Column) -> Column:
-    """The runs of ASCII letters and digits, in lower case."""
-    # Separators go first because a few non-ASCII letters have an ASCII lower case.
-    return F.array_remove(F.split(F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", " ")), " "), "")
+def occurrences(text: Column, *phrase: str) -> Column:
+    """How often a text has these whole words one after the other, in any ASCII case."""
+    spaced = f"[^{WORD_CHARACTERS}]+".join(map(re.escape, phrase))
+    return F.regexp_count(text, F.lit(f"(?i)(?<![{WORD_CHARACTERS}]){spaced}(?![{WORD_CHARACTERS}])"))
 
 
 def utc_day(epoch_ms: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from saltwing.functions.columns import key_hex
 from saltwing.functions.keys import with_key_pieces
-from saltwing.functions.text import has_shape, integer, words
+from saltwing.functions.text import has_shape, integer, word_count
 from saltwing.operators.cells import event_field, gather
 from saltwing.schema import OPERATION
 
@@ -44,7 +44,7 @@ def decode_diagnostics(cells: DataFrame) -> DataFrame:
         F.conv("fault_code", 16, 10).cast("long").alias("fault_number"),
         "channel",
         "note",
-        F.size(words(F.col("note"))).alias("note_words"),
+        word_count(F.col("note")).alias("note_words"),
     )
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saltwing.functions.columns import key_hex, with_computed
-from saltwing.functions.text import words
+from saltwing.functions.columns import key_hex
+from saltwing.functions.text import WORD_CHARACTERS, occurrences, word_count
 from saltwing.operators.ordering import with_position
 from saltwing.sources.workspace import cut_lineage
 
@@ -23,8 +25,8 @@ RELEVANCE_WEIGHTS = {"event_name": 2.0, "lds_data": 1.0}
 
 
 def query_words(query: str) -> list[str]:
-    """The words of a query, cut the way `words` cuts documents."""
-    found = [word.lower() for word in re.findall("[A-Za-z0-9]+", query)]
+    """The words of a query, in lower case."""
+    found = [word.lower() for word in re.findall(f"[{WORD_CHARACTERS}]+", query)]
     if not found:
         raise ValueError(f"the query {query!r} has no words")
     return found
@@ -61,19 +63,11 @@ def with_all_words(docs: DataFrame, field: str, query: str) -> DataFrame:
     `words` counts all words of the field and `matches` those of the query; `phrase` tells whether the query's words
     stand together in its order.
     """
-    wanted, found = query_words(query), F.col("_words")
-    # Only texts that hold each word somewhere are worth cutting up.
-    for word in wanted:
-        docs = docs.where(F.lower(field).contains(word))
-    hits = with_computed(docs, _words=words(F.col(field))).where(F.size(F.array_except(F.lit(wanted), found)) == 0)
-    spaced = F.concat(F.lit(" "), F.array_join(found, " "), F.lit(" "))
-    return hits.withColumns(
-        {
-            "words": F.size(found),
-            "matches": sum(_occurrences(found, word) for word in sorted(set(wanted))),
-            "phrase": spaced.contains(f" {' '.join(wanted)} "),
-        }
-    ).drop("_words")
+    text, wanted = F.col(field), query_words(query)
+    counts = [occurrences(text, word) for word in sorted(set(wanted))]
+    hits = docs.where(reduce(and_, (count > 0 for count in counts)))
+    is_phrase = occurrences(text, *wanted) > 0
+    return hits.withColumns({"words": word_count(text), "matches": sum(counts), "phrase": is_phrase})
 
 
 def rank_by_relevance(
@@ -81,15 +75,15 @@ def rank_by_relevance(
 ) -> DataFrame:
     """The best matches of a free-text query by BM25. `weights` tells how much a word counts in each searched field."""
     wanted = sorted(set(query_words(query)))
-    cut = docs.withColumns({f"_{name}": words(F.coalesce(name, F.lit(""))) for name in weights})
-    length = sum(F.size(f"_{name}") * weight for name, weight in weights.items())
+    texts = [(F.coalesce(name, F.lit("")), weight) for name, weight in weights.items()]
+    length = sum(word_count(text) * weight for text, weight in texts)
     frequencies = {
-        f"_word{number}": sum(_occurrences(F.col(f"_{name}"), word) * weight for name, weight in weights.items())
+        f"_word{number}": sum(occurrences(text, word) * weight for text, weight in texts)
         for number, word in enumerate(wanted)
     }
-    # The texts are cut once; the collection's statistics and the scores both come from these few numbers.
+    # The texts are read once; the collection's statistics and the scores both come from these few numbers.
     counted = cut_lineage(
-        cut.select(key_hex("id"), *shown, length.alias("_length"), *(f.alias(name) for name, f in frequencies.items()))
+        docs.select(key_hex("id"), *shown, length.alias("_length"), *(f.alias(name) for name, f in frequencies.items()))
     )
     total, mean_length, *holders = counted.agg(
         F.count("*"), F.avg("_length"), *(F.count_if(F.col(name) > 0) for name in frequencies)
@@ -106,7 +100,3 @@ def _bm25(frequency: Column, relative_length: Column, holders: int, total: int)
     rarity = math.log1p((total - holders + 0.5) / (holders + 0.5))
     damping = BM25_SATURATION * (1 - BM25_LENGTH_PENALTY + BM25_LENGTH_PENALTY * relative_length)
     return rarity * (BM25_SATURATION + 1) * frequency / (frequency + damping)
-
-
-def _occurrences(found: Column, word: str) -> Column:
-    return F.size(found) - F.size(F.array_remove(found, word))

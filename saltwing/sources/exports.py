@@ -39,6 +39,9 @@ STORE_SUFFIX = "_store"
 # The usual upper size of a Parquet row group, which is the least that one task can read.
 _ROW_GROUP_BYTES = 128 << 20
 
+# One core parses an export of less than this sooner than it could be dealt out.
+MIN_DEALT_BYTES = 1 << 20
+
 
 def export_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -61,9 +64,9 @@ def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Parsing costs far more than reading, so an export with too few row groups for the cores is first dealt out.
     """
     lines, cores = read_export(spark, folder, name), spark.sparkContext.defaultParallelism
-    if Files(spark).size(export_path(folder, name)) >= cores * _ROW_GROUP_BYTES // 2:
+    if not MIN_DEALT_BYTES <= Files(spark).size(export_path(folder, name)) < cores * _ROW_GROUP_BYTES // 2:
         return lines
-    busy_tasks = lines.select(F.spark_partition_id()).distinct().count()
+    busy_tasks = len(lines.select(F.spark_partition_id()).distinct().take(cores))
     return lines.repartition(cores) if busy_tasks < cores // 2 else lines
 
 

@@ -94,6 +94,11 @@ MALFORMED_KEYS = [
     row_key("RW7", "QK-312", START_MS, "7", "1" * 16),
     row_key("RW7", "QK-312", START_MS, "?", 5).replace(b"?", b"\xff"),
 ]
+# Pairs of aircraft with one logical key. The salts of the first pair differ, and those of the second agree.
+AMBIGUOUS = [
+    ("/in/bars.tsv", fleet, week(0), event_line(sn=sn))
+    for fleet, sn in [("A|B", "C"), ("A", "B|C"), ("A|", "C"), ("A", "|C")]
+]
 CELL_NAMES = [("f", qualifier) for qualifier in [*EVENT_QUALIFIERS.values(), "dated", "received"]]
 FOREIGN_CELL_NAMES = [("f", "ld"), ("F", "LD"), ("m", "X"), ("", ""), ("a:b", "c"), ("a", "b:c")]
 
@@ -105,7 +110,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     legacy_keys = [_text_key(chance, key) for key in chance.choices(event_keys, k=260)]
     legacy_keys += [b"04", b"05", b"06312", b"08"]
     return {
-        "event_lines": _with_copies(chance, _lines(chance, [_event_line(chance) for _ in range(1200)])),
+        "event_lines": _with_copies(chance, _lines(chance, [_event_line(chance) for _ in range(1200)])) + AMBIGUOUS,
         "param_lines": _with_copies(chance, _lines(chance, [_series_line(chance) for _ in range(500)])),
         "event_store": _with_copies(chance, _cells(chance, event_keys)),
         "legacy_store": _with_copies(chance, _cells(chance, legacy_keys)),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from saltwing.operators import hot_groups
-from saltwing.sources import key_sets
+from saltwing.sources import exports, key_sets
 
 # The fixtures that hold a dataset. The awkward one is always run `cluster_like`.
 DATASETS = ["sample", "awkward", "empty"]
@@ -29,6 +29,7 @@ def cluster_like(spark: SparkSession, wanted: bool = True) -> Iterator[None]:
     before = {key: spark.conf.get(key) for key in _CLUSTER_LIKE}
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(key_sets, "MAX_BROADCAST_BYTES", -1)
+        patch.setattr(exports, "MIN_DEALT_BYTES", 0)
         patch.setattr(hot_groups, "MAX_PAIRED_EVENTS", 12)
         patch.setattr(hot_groups, "MAX_POINTS_IN_ROW", 25)
         try:

@@ -61,7 +61,11 @@ def test_integer_and_flag_text(spark):
 
 
 def test_words_are_ascii_only(spark):
-    check(spark, text.words, {"Chip-Detector 85°C": ["chip", "detector", "85", "c"], "Kİ": [], "": [], None: None})
+    # The Kelvin sign and the dotted capital I have ASCII letters as their lower case.
+    check(spark, text.word_count, {"Chip-Detector 85°C": 4, "\u212a\u0130": 0, "": 0, None: None})
+    phrases = {"Chip-Detector 85°C": 1, "chipédetector, 85 c chip detector 85 C": 2, "chips detector 85 c": 0}
+    check(spark, lambda value: text.occurrences(value, "chip", "detector", "85", "c"), phrases)
+    check(spark, lambda value: text.occurrences(value, "k"), {"k K ok k2 \u212a": 2, "": 0, None: None})
 
 
 def test_utc_month(spark):
