@@ -26,9 +26,9 @@ def decode_diagnostics(cells: DataFrame) -> DataFrame:
     split = texts.withColumns(
         {"settings": F.regexp_extract(field.name, _SETTINGS, 0), "note": F.regexp_replace(field.name, _SETTINGS, "")}
     )
-    code = _setting("code")
+    code = F.translate(_setting("code"), "abcdef", "ABCDEF")
     typed = split.withColumns(
-        {"fault_code": F.when(has_shape(code, r"\p{XDigit}{1,8}"), F.upper(code)), "channel": integer(_setting("ch"))}
+        {"fault_code": F.when(has_shape(code, "[0-9A-F]{1,8}"), code), "channel": integer(_setting("ch"))}
     )
     status = (
         F.when(F.col("settings") == "", "free_text")
