@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from saltwing.sources.files import Files
 
-# The settings that can still be given to a running session.
+# The settings that are filled in wherever a session has not chosen its own.
 TUNING = {
     # A million cells fit into about 3 MB of Parquet, so Spark's smallest split of 4 MiB would leave cores idle.
     "spark.sql.files.openCostInBytes": "512k",
@@ -26,10 +26,9 @@ MAX_PARTITIONS = 100_000
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
-RECOMMENDED_SETTINGS = {
-    **TUNING,
+# The settings that `get_session` starts a session with.
+START_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -41,8 +40,10 @@ _temporary_settings = Lock()
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("saltwing").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("saltwing").config(map={**START_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    fill_in_settings(spark, TUNING)
+    return spark
 
 
 def tune(spark: SparkSession, *inputs: str) -> None:

@@ -75,7 +75,6 @@ def test_bytes_rather_than_rows_decide_a_broadcast(spark, monkeypatch, text_leng
 
 def test_tuning_follows_the_size_of_the_input_and_respects_chosen_settings(spark, tmp_path, monkeypatch):
     fresh = spark.newSession()
-    fresh.conf.unset("spark.sql.files.openCostInBytes")
     fresh.conf.set("spark.sql.autoBroadcastJoinThreshold", "77")
     (tmp_path / "input").write_bytes(bytes(5000))
     session.tune(fresh, str(tmp_path))
