@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from threading import Lock
@@ -24,6 +25,7 @@ TUNING = {
 INPUT_BYTES_PER_PARTITION = 64 << 20
 MAX_PARTITIONS = 100_000
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 # The settings that `get_session` starts a session with.
@@ -46,13 +48,18 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in one process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def tune(spark: SparkSession, *inputs: str) -> None:
     """Fill in `TUNING`, and more shuffle partitions if the files or folders that a job reads need them."""
     fill_in_settings(spark, TUNING)
     if spark.conf.get(INITIAL_PARTITIONS, None) is None:
         partitions = min(sum(map(Files(spark).size, inputs)) // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
         # The session's own number presumably fits its cores, so it stands unless it is far too low.
-        if partitions > 4 * int(spark.conf.get("spark.sql.shuffle.partitions")):
+        if partitions > 4 * int(spark.conf.get(SHUFFLE_PARTITIONS)):
             spark.conf.set(INITIAL_PARTITIONS, partitions)
 
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from saltwing.session import default_settings
+from saltwing.session import SHUFFLE_PARTITIONS, default_settings, is_local
 from saltwing.sources.kinds import Kind
 from saltwing.sources.snapshots import Step
 from saltwing.sources.tables import Table
@@ -22,6 +22,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A cluster may still be growing when a stream first starts, and state cannot be split later.
+MIN_CLUSTER_PARTITIONS = 200
+
 
 @dataclass(frozen=True)
 class Run:
@@ -47,8 +50,9 @@ class Run:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = updates.writeStream.outputMode("update").option("checkpointLocation", self.progress)
+        spark = updates.sparkSession
         # A stream keeps the settings that it was started with.
-        with default_settings(updates.sparkSession, STATE_SETTINGS):
+        with default_settings(spark, {**STATE_SETTINGS, SHUFFLE_PARTITIONS: str(state_partitions(spark))}):
             return writer.trigger(**trigger).foreachBatch(handle).start()
 
     def into_table(self, updates: DataFrame, table: Table, kind: Kind) -> StreamingQuery:
@@ -63,3 +67,9 @@ class Run:
                 table.upsert(batch, kind, step)
 
         return self.each_batch(updates, publish)
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many parts a stream divides its state unless the session says otherwise: one per core."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if is_local(spark) else max(cores, MIN_CLUSTER_PARTITIONS)

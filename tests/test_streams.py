@@ -1,6 +1,7 @@
 """Streams end up with the same tables whatever the order of arrival, and wherever a batch fails."""
 
 from contextlib import contextmanager
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,7 @@ from saltwing.sources.tables import Table
 from saltwing.streaming import boards
 from saltwing.streaming.index import Facets, follow_changes
 from saltwing.streaming.loads import follow_events, follow_series
-from saltwing.streaming.runner import STATE_SETTINGS, Run
+from saltwing.streaming.runner import STATE_SETTINGS, Run, state_partitions
 from tests.support.build import START_MS, event_line, series_line, week, write_export
 from tests.support.compare import assert_same_rows
 
@@ -136,3 +137,9 @@ def test_a_running_board_is_unmoved_by_a_late_file(spark, warehouse, landing, ru
         stream.stop()
     shown = board.read().select("optime_ms", "eid", "operation_events", "last_loaded_at")
     assert_same_rows(shown, [(START_MS + 5, "new", 1, week(9))])
+
+
+@pytest.mark.parametrize("master, cores, partitions", [("local[8]", 8, 8), ("yarn", 2, 200), ("yarn", 4000, 4000)])
+def test_state_is_divided_by_the_cores(master, cores, partitions):
+    context = SimpleNamespace(master=master, defaultParallelism=cores)
+    assert state_partitions(SimpleNamespace(sparkContext=context)) == partitions
