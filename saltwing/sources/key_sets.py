@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from itertools import starmap
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +21,32 @@ MAX_PUSHED_KEYS = 1000
 _ROW_OVERHEAD_BYTES = 32
 
 
+class Size(NamedTuple):
+    """The rows of a frame, and the bytes that they would take in a broadcast."""
+
+    rows: int
+    bytes: int
+
+    @property
+    def is_small(self) -> bool:
+        return self.bytes <= MAX_BROADCAST_BYTES
+
+
+def measure(saved: DataFrame) -> Size:
+    """The size of a saved frame of texts, bytes, fixed-width values and arrays of numbers."""
+
+    def width(name: str, type_name: str) -> Column:
+        if type_name in ("string", "binary"):
+            return F.coalesce(F.octet_length(name), F.lit(0)) + 8
+        return F.coalesce(F.array_size(name), F.lit(0)) * 8 + 24 if type_name.startswith("array") else F.lit(8)
+
+    rows, size = saved.agg(F.count("*"), F.sum(sum(starmap(width, saved.dtypes), _ROW_OVERHEAD_BYTES))).first()
+    return Size(rows, size or 0)
+
+
 def broadcast_if_small(saved: DataFrame) -> DataFrame:
     """Mark a saved frame for broadcasting if it is small enough. Otherwise a join shuffles it as usual."""
-    return F.broadcast(saved) if _measure(saved)[1] <= MAX_BROADCAST_BYTES else saved
+    return F.broadcast(saved) if measure(saved).is_small else saved
 
 
 class KeySet:
@@ -28,8 +54,8 @@ class KeySet:
 
     def __init__(self, keys: DataFrame) -> None:
         saved = cut_lineage(keys.distinct())
-        self.count, size = _measure(saved)
-        self._is_small = size <= MAX_BROADCAST_BYTES
+        size = measure(saved)
+        self.count, self._is_small = size.rows, size.is_small
         self._keys = F.broadcast(saved) if self._is_small else saved
 
     def select(self, rows: DataFrame) -> DataFrame:
@@ -55,13 +81,3 @@ class KeySet:
         keys = [bytes(row.row_key) for row in self._keys.collect()]
         listed = ", ".join(f"X'{key.hex()}'" for key in keys) or "NULL"
         return F.expr(f"row_key IN ({listed})"), sorted(set(map(layout.region_at, keys)))
-
-
-def _measure(frame: DataFrame) -> tuple[int, int]:
-    """The rows of a frame, and the bytes that they would take in a broadcast."""
-    widths = (
-        F.coalesce(F.octet_length(name), F.lit(0)) + 8 if type_name in ("string", "binary") else F.lit(8)
-        for name, type_name in frame.dtypes
-    )
-    rows, size = frame.agg(F.count("*"), F.sum(sum(widths, _ROW_OVERHEAD_BYTES))).first()
-    return rows, size or 0
