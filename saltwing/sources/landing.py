@@ -13,6 +13,9 @@ from saltwing.schema import CHANGE_SCHEMA, LINE_SCHEMA
 # A backlog is worked off in micro-batches of about this size, so that a failure never loses much work.
 BATCH_BYTES = 256 << 30
 
+# Spark silently skips a file that is this much older than the newest one it has seen. No file is too late here.
+MAX_FILE_AGE = "365000d"
+
 
 def read_text_lines(spark: SparkSession, folder: str, fleet: str, loaded_at: datetime | None = None) -> DataFrame:
     """The lines of all text files below a folder, as one load of a fleet. Its time is now unless given."""
@@ -27,16 +30,22 @@ def stream_text_lines(spark: SparkSession, folder: str, fleet: str) -> DataFrame
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that land as Parquet files and bring their own file path, fleet and load time."""
-    return _arrivals(spark, LINE_SCHEMA).parquet(folder)
+    return stream_parquet(spark, folder, LINE_SCHEMA)
 
 
 def stream_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The change feed of the event table, landing as Parquet files."""
-    return _arrivals(spark, CHANGE_SCHEMA).parquet(folder)
+    return stream_parquet(spark, folder, CHANGE_SCHEMA)
+
+
+def stream_parquet(spark: SparkSession, folder: str, schema: str, names: str = "*") -> DataFrame:
+    """The rows of those Parquet files below a folder whose names match a glob, as they land."""
+    return _arrivals(spark, schema).parquet(folder, pathGlobFilter=names)
 
 
 def _arrivals(spark: SparkSession, schema: str) -> DataStreamReader:
-    return spark.readStream.schema(schema).options(recursiveFileLookup="true", maxBytesPerTrigger=BATCH_BYTES)
+    reader = spark.readStream.schema(schema)
+    return reader.options(recursiveFileLookup="true", maxBytesPerTrigger=BATCH_BYTES, maxFileAge=MAX_FILE_AGE)
 
 
 def _as_lines(text: DataFrame, fleet: str, loaded_at: Column) -> DataFrame:
