@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saltwing.cli.command import RESULT, argument, command, key_bytes, utc_time
 from saltwing.plans.registry import TOPICS, Job, find_job, jobs_of, parameters_of, summary_of
+from saltwing.session import tune
 
 # How to read a parameter whose type cannot simply be called on the text.
 _READERS = {"bytes": key_bytes, "datetime": utc_time}
@@ -39,6 +40,7 @@ def jobs(spark: None, options: Namespace) -> None:
 def run(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a ready-made job over a dataset."""
     job = find_job(options.job)
+    tune(spark, options.dataset)
     return job(spark, options.dataset, **dict(_parameter(job, setting) for setting in options.set))
 
 

@@ -54,7 +54,10 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def tune(spark: SparkSession, *inputs: str) -> None:
-    """Fill in `TUNING`, and more shuffle partitions if the files or folders that a job reads need them."""
+    """Fill in `TUNING`, and more shuffle partitions if the files or folders that a job reads need them.
+
+    This is for whoever owns the session, such as a command. Jobs and operators never call it.
+    """
     fill_in_settings(spark, TUNING)
     if spark.conf.get(INITIAL_PARTITIONS, None) is None:
         partitions = min(sum(map(Files(spark).size, inputs)) // INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
