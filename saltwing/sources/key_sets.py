@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from functools import reduce
 from itertools import starmap
-from typing import NamedTuple
+from operator import or_
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from saltwing.functions.columns import quoted
 from saltwing.layout import Layout
 from saltwing.sources.workspace import cut_lineage
 
 # The library broadcasts nothing that takes more memory than this.
 MAX_BROADCAST_BYTES = 32 << 20
 
-# Up to this many row keys are handed to the Parquet reader, which then skips regions, row groups and pages.
+# The Parquet reader skips row groups and pages by up to this many single keys, or else by this many ranges.
 MAX_PUSHED_KEYS = 1000
+MAX_PUSHED_RANGES = 16
+
+# A key filter has at most this many pages of 16 words. A page takes under 200 bytes in a broadcast.
+MAX_FILTER_PAGES = MAX_BROADCAST_BYTES // 200
+_PAGE_WORDS = 16
 
 # What a hash table needs for a row beside its values.
 _ROW_OVERHEAD_BYTES = 32
@@ -49,35 +59,89 @@ def broadcast_if_small(saved: DataFrame) -> DataFrame:
     return F.broadcast(saved) if measure(saved).is_small else saved
 
 
+def within_ranges(name: str, ranges: Sequence[tuple[Any, Any]]) -> Column:
+    """A short condition for the Parquet reader that holds at least in these ascending ranges, both ends included.
+
+    An upper end of None is open.
+    """
+    together = max(1, math.ceil(len(ranges) / MAX_PUSHED_RANGES))
+    groups = (ranges[start : start + together] for start in range(0, len(ranges), together))
+    ends = ((group[0][0], group[-1][1]) for group in groups)
+    value = F.col(name)
+    return reduce(or_, (value >= low if high is None else value.between(low, high) for low, high in ends), F.lit(False))
+
+
+class KeyFilter:
+    """A Bloom filter over a frame of key columns: it lets every row with one of the keys pass, and few others.
+
+    Its size is bounded, so it is broadcast for any number of keys and never makes the rows shuffle. Other rows pass
+    once in 600 times at 5 million keys, once in 20 at 20 million, and more often beyond. Nothing is computed before a
+    query uses the filter. `most_bytes` makes a smaller one where the keys are known to be few.
+    """
+
+    # A key's hash picks a page, a word of that page, and four bits of that word.
+    _WORD = f"int(shiftright(_hash, 24) & {_PAGE_WORDS - 1})"
+    _BITS = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {shift}) & 63))" for shift in (0, 6, 12, 18))
+    _PASSES = f"(_words[{_WORD}] | {_BITS}) = _words[{_WORD}]"
+
+    def __init__(self, keys: DataFrame, most_bytes: int = MAX_BROADCAST_BYTES) -> None:
+        self._hash = f"xxhash64({', '.join(f'cast({quoted(name)} AS {kind})' for name, kind in keys.dtypes)}) AS _hash"
+        self._page = f"shiftrightunsigned(_hash, 28) % {min(most_bytes // (8 * _PAGE_WORDS) + 1, MAX_FILTER_PAGES)}"
+        hashed = keys.selectExpr(self._hash)
+        placed = hashed.selectExpr(self._page, self._WORD, self._BITS).toDF("_page", "word", "bits")
+        words = ", ".join(f"bit_or(if(word = {word}, bits, 0))" for word in range(_PAGE_WORDS))
+        self._pages = F.broadcast(placed.groupBy("_page").agg(F.expr(f"array({words}) AS _words")))
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The rows that may have one of the keys."""
+        return self._probe(rows, "left_semi")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and the others, which surely have none."""
+        return self._probe(rows, "left_semi"), self._probe(rows, "left_anti")
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with a column that tells whether they may have one of the keys."""
+        return self._probe(rows, "left").withColumn(name, F.col("_page").isNotNull()).drop("_page", "_words")
+
+    def _probe(self, rows: DataFrame, how: str) -> DataFrame:
+        hashed = rows.selectExpr("*", self._hash)
+        return hashed.join(self._pages, F.expr(f"_page = {self._page} AND {self._PASSES}"), how).drop("_hash")
+
+
 class KeySet:
     """The distinct rows of a frame of key columns, saved and measured."""
 
     def __init__(self, keys: DataFrame) -> None:
-        saved = cut_lineage(keys.distinct())
-        size = measure(saved)
+        self.keys = cut_lineage(keys.distinct())
+        size = measure(self.keys)
         self.count, self._is_small = size.rows, size.is_small
-        self._keys = F.broadcast(saved) if self._is_small else saved
 
     def select(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that have one of the keys."""
-        return rows.join(self._keys, self._keys.columns, "left_semi")
+        return self._join(rows, "left_semi")
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that have none of the keys."""
-        return rows.join(self._keys, self._keys.columns, "left_anti")
+        return self._join(rows, "left_anti")
 
     def narrow(self, rows: DataFrame) -> DataFrame:
-        """`select` if that takes no shuffle, else all rows.
+        """The rows that have one of the keys and, for a large set, a few others. It never takes a shuffle.
 
         This is for rows that are aggregated and then joined with the keys anyway, so that a hot key never crosses a
         shuffle unaggregated.
         """
-        return self.select(rows) if self._is_small else rows
-
-    def pruning(self, layout: Layout) -> tuple[Column | None, list[int] | None]:
-        """For a few row keys, the condition and the regions with which a table reads little else."""
-        if self.count > MAX_PUSHED_KEYS or not self._is_small:
-            return None, None
-        keys = [bytes(row.row_key) for row in self._keys.collect()]
-        listed = ", ".join(f"X'{key.hex()}'" for key in keys) or "NULL"
-        return F.expr(f"row_key IN ({listed})"), sorted(set(map(layout.region_at, keys)))
+        return self.select(rows) if self._is_small else KeyFilter(self.keys, 4 * self.count).narrow(rows)
+
+    def pruning(self, layout: Layout) -> tuple[Column, list[int]]:
+        """For a set of row keys, the condition and the regions with which a table reads little else."""
+        if self.count <= MAX_PUSHED_KEYS and self._is_small:
+            keys = [bytes(row.row_key) for row in self.keys.collect()]
+            listed = ", ".join(f"X'{key.hex()}'" for key in keys) or "NULL"
+            return F.expr(f"row_key IN ({listed})"), sorted(set(map(layout.region_at, keys)))
+        regions = self.keys.groupBy(layout.region_of(F.col("row_key"))).agg(F.min("row_key"), F.max("row_key"))
+        extents = {region: (first, last) for region, first, last in sorted(regions.collect())}
+        return within_ranges("row_key", list(extents.values())), list(extents)
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(self.keys) if self._is_small else self.keys, self.keys.columns, how)
