@@ -1,38 +1,30 @@
 """Splitting off the groups that are too large for the direct way.
 
-Nearly every operation is small enough to be handled within a row or by a plain join, which is several times cheaper
-than a way that spreads it over tasks. Groups are therefore measured, and only the hot ones go the long way. Both ways
-are exact.
+Nearly every series is short enough to be handled within a row, which is several times cheaper than a way that spreads
+it over tasks. Series are therefore measured, and only the long ones go the long way. Both ways are exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltwing.operators.series import point_count
-from saltwing.schema import OPERATION, SERIES
+from saltwing.schema import SERIES
 from saltwing.sources.key_sets import KeySet
 
-# A chunk is joined directly with at most this many events.
-MAX_PAIRED_EVENTS = 512
-
 # A series is sorted within one row only up to this many points.
 MAX_POINTS_IN_ROW = 250_000
 
 Way = Callable[..., DataFrame]
 
 
-def busy_operations(events: DataFrame) -> KeySet:
-    """The operations with more than `MAX_PAIRED_EVENTS` events."""
-    return _larger_than(events, OPERATION, F.count("*"), MAX_PAIRED_EVENTS)
-
-
 def long_series(chunks: DataFrame) -> KeySet:
     """The series with more than `MAX_POINTS_IN_ROW` points. An empty chunk takes room too, and counts as one."""
-    return _larger_than(chunks, SERIES, F.sum(F.greatest(point_count(), F.lit(1))), MAX_POINTS_IN_ROW)
+    sizes = chunks.groupBy(*SERIES).agg(F.sum(F.greatest(point_count(), F.lit(1))).alias("points"))
+    return KeySet(sizes.where(F.col("points") > MAX_POINTS_IN_ROW).select(*SERIES))
 
 
 def either_way(hot: KeySet, direct: Way, spread: Way, *frames: DataFrame) -> DataFrame:
@@ -40,7 +32,3 @@ def either_way(hot: KeySet, direct: Way, spread: Way, *frames: DataFrame) -> Dat
     if not hot.count:
         return direct(*frames)
     return direct(*map(hot.exclude, frames)).unionByName(spread(*map(hot.select, frames)))
-
-
-def _larger_than(rows: DataFrame, group: Sequence[str], size: Column, limit: int) -> KeySet:
-    return KeySet(rows.groupBy(*group).agg((size > limit).alias("is_hot")).where("is_hot").select(*group))

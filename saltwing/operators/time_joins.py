@@ -1,25 +1,24 @@
 """Joining events with the series of their operation by time: as of an event, or over spans around it.
 
-In an ordinary operation, each event is joined with the chunks and picks its points out of their arrays, so no point is
-shuffled. That would take quadratic time in a busy operation. There, the distinct instants of events become probes that
-are sorted in among the samples of a short stretch of one series, and read off running values.
+No event is ever paired with a point. The distinct instants of events become probes that are sorted in among the samples
+of a short stretch of one series, and read off running values. So the work grows with the sum of events and points,
+however they are spread over operations. Points far from every event are dropped or summed up before the shuffle.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saltwing.functions.columns import record, slot_of, union_all, with_computed
-from saltwing.operators.hot_groups import busy_operations, either_way
+from saltwing.functions.columns import record, slot_of, union_all
 from saltwing.operators.ordering import Running, with_running
-from saltwing.operators.runs import BLOCK_MS
-from saltwing.operators.series import POINT_LISTS, good_points, is_good, point_list, with_arrays
+from saltwing.operators.runs import BLOCK_MS, QUIET_SLOT_MS
+from saltwing.operators.series import good_points
 from saltwing.schema import OPERATION, SERIES
+from saltwing.sources.key_sets import KeyFilter
 from saltwing.sources.workspace import cut_lineage
 
 _INSTANT = [*OPERATION, "offset_ms"]
@@ -46,74 +45,44 @@ def join_last_points(events: DataFrame, chunks: DataFrame) -> DataFrame:
 
     That is a struct(offset_ms, reading). Among points at one offset, the greatest reading counts.
     """
-    saved = cut_lineage(events)
-    return either_way(busy_operations(saved), _picked_last_points, _carried_last_points, saved, chunks)
+    events = cut_lineage(events)
+    probes = events.select(*_INSTANT).distinct().join(chunks.select(*SERIES).distinct(), OPERATION)
+    slot = slot_of(F.col("offset_ms"), QUIET_SLOT_MS).alias("slot")
+    points = KeyFilter(events.select(*OPERATION, slot)).mark(_points_beside(events, chunks).select("*", slot), "probed")
+    # Of a slot without an event, only the last point can matter.
+    lasts = points.groupBy(*SERIES, "slot", F.when(F.col("probed"), F.col("offset_ms")))
+    samples = lasts.agg(F.max(F.struct("offset_ms", "reading")).alias("last")).select(*SERIES, "last.*")
+    placing = {"block": slot_of(F.col("offset_ms"), BLOCK_MS), "is_probe": F.col("reading").isNull()}
+    timeline = cut_lineage(union_all([probes, samples]).withColumns(placing))
+    sample = F.when(~F.col("is_probe"), F.struct("offset_ms", "reading"))
+    carried = with_running(timeline, SERIES, ["offset_ms", "is_probe"], last=Running("max", sample))
+    return events.join(carried.where("is_probe").select(*_INSTANT, "id", "last"), _INSTANT)
 
 
 def join_span_statistics(events: DataFrame, chunks: DataFrame, spans: Mapping[str, Span]) -> DataFrame:
     """Each event once per series `id` with a good point in some span, with a struct(points, mean, low, high) per span.
 
-    The spans must be equally long, give or take one millisecond.
+    The spans must be equally long, give or take one millisecond. With slots of that length, a span is the tail of one
+    slot and the head of the next: two running values.
     """
     lengths = [span.length_ms for span in spans.values()]
     if min(lengths) < 1 or max(lengths) > min(lengths) + 1:
         raise ValueError("spans must not be empty, and their lengths may differ by one millisecond at most")
-    saved = cut_lineage(events)
-    ways = partial(_picked_statistics, spans), partial(_running_statistics, spans)
-    return either_way(busy_operations(saved), *ways, saved, chunks)
-
-
-def _picked_last_points(events: DataFrame, chunks: DataFrame) -> DataFrame:
-    pairs = with_computed(_with_chunks(events, chunks), points=point_list())
-    earlier = F.filter("points", lambda point: (point["offset_ms"] <= F.col("offset_ms")) & is_good(point))
-    return pairs.groupBy(*events.columns, "id").agg(F.max(F.array_max(earlier)).dropFields("flag").alias("last"))
-
-
-def _picked_statistics(spans: Mapping[str, Span], events: DataFrame, chunks: DataFrame) -> DataFrame:
-    first, last = Span(min(spans.values()).from_ms, max(span.to_ms for span in spans.values())).bounds()
-    pairs = _with_chunks(events, chunks).where((F.col("from_ms") <= last) & (F.col("to_ms") >= first))
-    point = F.col("point")
-    is_wanted = point["offset_ms"].between(first, last) & is_good(point)
-    picked = pairs.withColumn("point", F.explode(point_list())).where(is_wanted)
-
-    def statistics(span: Span) -> Column:
-        reading = F.when(point["offset_ms"].between(*span.bounds()), point["reading"])
-        return record(points=F.count(reading), mean=F.avg(reading), low=F.min(reading), high=F.max(reading))
-
-    return picked.groupBy(*events.columns, "id").agg(*(statistics(span).alias(name) for name, span in spans.items()))
-
-
-def _with_chunks(events: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Events joined with the decoded chunks of their operation. A chunk is decoded once, before the join."""
-    extent = F.array_min("offsets").alias("from_ms"), F.array_max("offsets").alias("to_ms")
-    return with_arrays(chunks).select(*SERIES, *POINT_LISTS, *extent).join(events, OPERATION)
-
-
-def _carried_last_points(events: DataFrame, chunks: DataFrame) -> DataFrame:
-    probes = events.select(*_INSTANT).distinct().join(chunks.select(*SERIES).distinct(), OPERATION)
-    samples = good_points(chunks).groupBy(*SERIES, "offset_ms").agg(F.max("reading").alias("reading"))
-    placing = {"block": slot_of(F.col("offset_ms"), BLOCK_MS), "is_probe": F.col("reading").isNull()}
-    timeline = cut_lineage(union_all([probes, samples]).withColumns(placing))
-    sample = F.when(~F.col("is_probe"), F.struct("offset_ms", "reading"))
-    carried = with_running(timeline, SERIES, ["offset_ms", "is_probe"], last=Running("max", sample))
-    return events.join(carried.where("is_probe").select(*_INSTANT, "id", "last"), _INSTANT)
-
-
-def _running_statistics(spans: Mapping[str, Span], events: DataFrame, chunks: DataFrame) -> DataFrame:
-    """With slots as long as the spans, a span is the tail of one slot and the head of the next: two running values."""
-    width = min(span.length_ms for span in spans.values())
+    events, width = cut_lineage(events), min(lengths)
+    probes = _probes(events, spans, width)
+    points = _points_beside(events, chunks).withColumn("slot", slot_of(F.col("offset_ms"), width))
     samples = cut_lineage(
-        good_points(chunks)
-        .groupBy(*SERIES, F.col("offset_ms").cast("long").alias("at_ms"))
+        KeyFilter(probes.select(*OPERATION, "slot"))
+        .narrow(points)
+        .groupBy(*SERIES, "slot", F.col("offset_ms").cast("long").alias("at_ms"))
         .agg(
             F.count("*").alias("points"),
             F.sum("reading").alias("total"),
             F.min("reading").alias("low"),
             F.max("reading").alias("high"),
         )
-        .withColumn("slot", slot_of(F.col("at_ms"), width))
     )
-    probes = _probes(events, spans, width).join(samples.select(*SERIES, "slot").distinct(), [*OPERATION, "slot"])
+    probes = probes.distinct().join(samples.select(*SERIES, "slot").distinct(), [*OPERATION, "slot"])
     in_slot = Window.partitionBy(*SERIES, "slot")
     head, tail = in_slot.orderBy("at_ms"), in_slot.orderBy(F.desc("at_ms"))
     read_off = {
@@ -124,15 +93,20 @@ def _running_statistics(spans: Mapping[str, Span], events: DataFrame, chunks: Da
     return events.join(parts.groupBy(*_INSTANT, "id").agg(*map(_joined_parts, spans)), _INSTANT)
 
 
+def _points_beside(events: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The good points of at least the operations that have an event. Other chunks are not even decoded."""
+    return good_points(KeyFilter(events.select(*OPERATION)).narrow(chunks))
+
+
 def _probes(events: DataFrame, spans: Mapping[str, Span], width: int) -> DataFrame:
-    """For each distinct event time and span, the slot whose tail it covers and, if any, the slot whose head."""
+    """For each event time and span, the slot whose tail it covers and, if any, the slot whose head."""
     ends = []
     for name, span in spans.items():
         start, end = span.bounds()
         ends.append(record(span=F.lit(name), is_head=F.lit(False), at_ms=start, slot=slot_of(start, width)))
         next_slot = F.nullif(slot_of(end, width), slot_of(start, width))
         ends.append(record(span=F.lit(name), is_head=F.lit(True), at_ms=end, slot=next_slot))
-    return events.select(*_INSTANT).distinct().select("*", F.inline(F.array(*ends)))
+    return events.select(*_INSTANT, F.inline(F.array(*ends)))
 
 
 def _joined_parts(span: str) -> Column:

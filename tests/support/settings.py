@@ -30,7 +30,6 @@ def cluster_like(spark: SparkSession, wanted: bool = True) -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(key_sets, "MAX_BROADCAST_BYTES", -1)
         patch.setattr(exports, "MIN_DEALT_BYTES", 0)
-        patch.setattr(hot_groups, "MAX_PAIRED_EVENTS", 12)
         patch.setattr(hot_groups, "MAX_POINTS_IN_ROW", 25)
         try:
             for key, value in _CLUSTER_LIKE.items():

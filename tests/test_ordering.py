@@ -24,7 +24,6 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 def both_ways(request, many_partitions):
     """Once every group is hot, and once none."""
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(hot_groups, "MAX_PAIRED_EVENTS", request.param)
         patch.setattr(hot_groups, "MAX_POINTS_IN_ROW", request.param)
         yield
 
@@ -126,7 +125,6 @@ def test_quantiles_are_values_at_their_place(spark):
     assert_same_rows(found, [("F", "S", 0, "175", 102, -3, 98, ascending[25], ascending[50], ascending[101])])
 
 
-@pytest.mark.usefixtures("both_ways")
 def test_last_points_are_never_later_than_their_event(spark):
     points = [(-2_000_000, 9.0), (-3, 1.0), (0, 2.0), (0, 5.0), (0, 3.0), (4, -1.0)]
     chunks = one_series(spark, [*points, (2, float("inf"))])
@@ -134,7 +132,6 @@ def test_last_points_are_never_later_than_their_event(spark):
     assert_same_rows(found, [(at, *max(point for point in points if point[0] <= at)) for at in range(-5, 7)])
 
 
-@pytest.mark.usefixtures("both_ways")
 def test_span_statistics_equal_a_band_join(spark):
     chance = random.Random(4)
     points = [(chance.randrange(-40, 40), float(chance.randrange(100))) for _ in range(25)]
@@ -150,6 +147,17 @@ def test_span_statistics_equal_a_band_join(spark):
     assert sorted(actual) == [row for row in expected if any(part[0] for part in row[1:])]
 
 
+@pytest.mark.parametrize("step_ms", [10_000_000, 40_000, 1000])
+def test_a_long_recording_is_joined_with_any_number_of_events(spark, step_ms):
+    chunks = one_series(spark, [(offset, float(offset // 100)) for offset in range(0, 20_000_000, 100)])
+    offsets = range(0, 20_000_000, step_ms)
+    events = events_at_every_offset(spark, 0, len(offsets)).withColumn("offset_ms", F.col("offset_ms") * step_ms)
+    last = join_last_points(events, chunks).select("offset_ms", "last.reading")
+    assert sorted(last.collect()) == [(offset, offset / 100) for offset in offsets]
+    following = join_span_statistics(events, chunks, {"next": Span(1, 900)}).select("offset_ms", "next.mean")
+    assert sorted(following.collect()) == [(offset, offset / 100 + 5) for offset in offsets]
+
+
 def test_spans_of_different_lengths_are_refused(spark):
     with pytest.raises(ValueError):
         join_span_statistics(spark.range(1), spark.range(1), {"short": Span(0, 1), "long": Span(0, 9)})
