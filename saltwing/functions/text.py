@@ -96,3 +96,8 @@ def format_instant(instant: Column, pattern: str = COLLECTION_DATE_PATTERN, zone
     # Unlike date_format, the JSON writer takes a zone of its own.
     written = F.to_json(F.struct(instant.alias("instant")), {"timestampFormat": pattern, "timeZone": zone})
     return F.get_json_object(written, "$.instant")
+
+
+def collection_date(text: Column) -> Column:
+    """A date in any of the known formats, written as the search collection takes it."""
+    return format_instant(parse_date(text)["instant"])

@@ -1,18 +1,20 @@
 """Between wide rows and cells, the (row key, family, qualifier) form of a key/value store.
 
-Functions that take cells accept any number of versions and copies of each; the latest `written_at` counts.
+Functions that take cells accept any number of versions and copies of each; the latest `written_at` counts. Cells
+that were read from a table know its family, and the fields of an event are looked for in that one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from saltwing.functions.text import flag, integer
+from saltwing.functions.text import collection_date, flag, integer
 from saltwing.schema import DEFAULT_FAMILY, EVENT_QUALIFIERS
+from saltwing.sources.kinds import own_family
 
 CELL = ["row_key", "family", "qualifier"]
 
@@ -20,12 +22,15 @@ CELL = ["row_key", "family", "qualifier"]
 # one record of a usual row before any shuffle, while a key with a huge number of qualifiers stays spread over tasks.
 BUNDLE = ["row_key", "other_family", "other_qualifier"]
 
-_CONVERSIONS = {"string": lambda text: text, "int": integer, "boolean": flag}
+_CONVERSIONS = {"string": lambda text: text, "int": integer, "boolean": flag, "date": collection_date}
 
 
 @dataclass(frozen=True)
 class Field:
-    """A named, typed column that is filled from one cell. `type` is string, int or boolean."""
+    """A named, typed column that is filled from one cell. `type` is string, int, boolean or date.
+
+    A date may be written in any of the known formats, and becomes text in that of the search collection.
+    """
 
     name: str
     qualifier: str
@@ -36,6 +41,14 @@ class Field:
         if self.type not in _CONVERSIONS:
             raise ValueError(f"field {self.name} has the type {self.type}; choose from {', '.join(_CONVERSIONS)}")
 
+    @property
+    def column_type(self) -> str:
+        return "string" if self.type == "date" else self.type
+
+    def within(self, cells: DataFrame) -> Field:
+        """This field in the family of the table that the cells were read from."""
+        return replace(self, family=own_family(cells))
+
     def is_source(self) -> Column:
         """Whether a cell is the one that fills this field."""
         return (F.col("qualifier") == self.qualifier) & (F.col("family") == self.family)
@@ -86,7 +99,8 @@ def gather(cells: DataFrame, fields: Sequence[Field], *aggregates: Column) -> Da
 
 def gather_counted(cells: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
     """Like `gather`, with the number of distinct `cells` of each key."""
-    bundles = _by_bundle(cells).agg(count_event_cells().alias("cells"), *(field.current() for field in fields))
+    event_cells = count_event_cells(own_family(cells)).alias("cells")
+    bundles = _by_bundle(cells).agg(event_cells, *(field.current() for field in fields))
     count = F.sum(F.col("cells") + F.col("other_qualifier").isNotNull().cast("int")).alias("cells")
     return bundles.groupBy("row_key").agg(count, *(F.max(field.name).alias(field.name) for field in fields))
 
@@ -97,7 +111,7 @@ def bundle_cells(cells: DataFrame) -> DataFrame:
     Work that depends on the key alone is then done once per bundle, and the key crosses a shuffle once.
     """
     version = F.struct("written_at", "cell_value")
-    names = [(F.lit(DEFAULT_FAMILY), F.lit(qualifier)) for qualifier in sorted(EVENT_QUALIFIERS.values())]
+    names = [(F.lit(own_family(cells)), F.lit(qualifier)) for qualifier in sorted(EVENT_QUALIFIERS.values())]
     found = []
     for family, qualifier in [*names, (F.col("other_family"), F.col("other_qualifier"))]:
         latest = F.max(F.when((F.col("qualifier") == qualifier) & (F.col("family") == family), version))
@@ -105,8 +119,9 @@ def bundle_cells(cells: DataFrame) -> DataFrame:
     return _by_bundle(cells).agg(F.array_compact(F.array(*found)).alias("cells"))
 
 
-def wide_event_rows(cells: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame:
+def wide_event_rows(cells: DataFrame) -> DataFrame:
     """One row per key with the 14 event fields, the sorted names of its `other_cells` and its latest `written_at`."""
+    family = own_family(cells)
     others = F.collect_set(F.when(~is_event_cell(family), F.array("family", "qualifier")))
     names = F.sort_array(F.transform(others, lambda cell: F.array_join(cell, ":")))
     fields = [event_field(name, family=family) for name in EVENT_QUALIFIERS]
@@ -114,6 +129,6 @@ def wide_event_rows(cells: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame
 
 
 def _by_bundle(cells: DataFrame) -> GroupedData:
-    other = ~is_event_cell()
+    other = ~is_event_cell(own_family(cells))
     names = {f"other_{name}": F.when(other, F.col(name)) for name in ("family", "qualifier")}
     return cells.withColumns(names).groupBy(*BUNDLE)

@@ -21,7 +21,7 @@ def decode_diagnostics(cells: DataFrame) -> DataFrame:
     whole text after the settings. `status` is 'decoded' if both settings are readable, 'free_text' if the text has
     no settings, else 'partial'. The operation and `eid` are null for a malformed key.
     """
-    field = event_field("ldsdata")
+    field = event_field("ldsdata").within(cells)
     texts = with_key_pieces(gather(cells.where(field.is_source()), [field]).where(F.col(field.name) != ""))
     split = texts.withColumns(
         {"settings": F.regexp_extract(field.name, _SETTINGS, 0), "note": F.regexp_replace(field.name, _SETTINGS, "")}

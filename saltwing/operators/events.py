@@ -20,14 +20,14 @@ PILOT_INITIATED = event_field("pilot", "boolean")
 
 
 def stored_events(cells: DataFrame, *fields: Field) -> DataFrame:
-    """One row per event with its `row_key`, operation, `eid`, `offset_ms` and the chosen fields."""
-    rows = gather(cells, fields) if fields else cells.select("row_key").distinct()
+    """One row per event with its `row_key`, operation, `eid`, `offset_ms` and chosen fields of its table's family."""
+    rows = gather(cells, [field.within(cells) for field in fields]) if fields else cells.select("row_key").distinct()
     return only_well_formed(rows).withColumnsRenamed({"id": "eid", "key_offset_ms": "offset_ms"})
 
 
 def graded_events(cells: DataFrame) -> DataFrame:
     """The events that have an exceedance cell. All other cells are dropped as they are read."""
-    return stored_events(cells.where(EXCEEDANCE.is_source()), EXCEEDANCE)
+    return stored_events(cells.where(EXCEEDANCE.within(cells).is_source()), EXCEEDANCE)
 
 
 def is_exceedance() -> Column:

@@ -47,12 +47,13 @@ class Kind:
 
 
 # One wide row per event. `surplus` is what followed the 14th field, so that the whole line can break ties.
-# Only streams fill `lines`, the number of lines that have arrived for the key.
+# Only streams fill `lines`, the number of lines that have arrived for the key, and only loads that can be withdrawn
+# fill `file_path`.
 EVENT_ROWS = Kind(
     "event rows",
     "row_key binary, fleet string, loaded_at timestamp, optime_ms bigint, ts_ms bigint, "
     + "".join(f"{name} string, " for name in EVENT_FIELDS)
-    + "surplus string, lines bigint",
+    + "surplus string, lines bigint, file_path string",
     keys=["row_key"],
     precedence=["loaded_at", f"concat_ws(chr(9), {', '.join(EVENT_FIELDS)}, surplus)"],
     totals={"lines": "sum"},
@@ -72,10 +73,10 @@ SERIES_ROWS = Kind(
 
 # Cells of any family and qualifier, each with a version of its own. `origin` is 'load', 'legacy' or 'feed', and null
 # for cells that came with the table; `seq` is the change that last touched the cell. At equal times a change beats a
-# load, a load beats what the table came with, and a migrated cell loses.
+# load, a load beats what the table came with, and a migrated cell loses. Only a counting compaction fills `versions`.
 CELLS = Kind(
     "cells",
-    f"{CELL_SCHEMA}, origin string, seq bigint",
+    f"{CELL_SCHEMA}, origin string, seq bigint, versions bigint",
     keys=["row_key", "family", "qualifier"],
     precedence=[
         "written_at",
@@ -134,4 +135,14 @@ def to_cells(rows: DataFrame, kind: Kind, family: str = DEFAULT_FAMILY, kept: Se
     pairs = sorted(f"'{qualifier}', {kind.cell_type}({name})" for name, qualifier in kind.qualifiers.items())
     cell = F.expr(f"stack({len(pairs)}, {', '.join(pairs)})").alias("qualifier", "cell_value")
     version = F.col(kind.precedence[0]).alias("written_at")
-    return rows.select("row_key", *kept, F.lit(family).alias("family"), version, cell)
+    return with_own_family(rows.select("row_key", *kept, F.lit(family).alias("family"), version, cell), family)
+
+
+def with_own_family(cells: DataFrame, family: str) -> DataFrame:
+    """Note in the schema of some cells which family is their table's, and so holds the fields of its events."""
+    return cells.withMetadata("family", {"own_family": family})
+
+
+def own_family(cells: DataFrame) -> str:
+    """The family of the table that some cells were read from, or the default one for cells from elsewhere."""
+    return cells.schema["family"].metadata.get("own_family", DEFAULT_FAMILY)

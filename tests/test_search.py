@@ -9,6 +9,7 @@ from saltwing.operators.cells import Field
 from saltwing.operators.diagnostics import decode_diagnostics
 from saltwing.operators.documents import ensure_collection, live_documents, rebuild_collection
 from saltwing.operators.search import query_words
+from saltwing.plans.events.jobs import lds_payload_decode
 from saltwing.plans.search.jobs import search_ranked
 from saltwing.schema import CELL_SCHEMA, EVENT_QUALIFIERS
 from saltwing.sources.kinds import CELLS
@@ -32,7 +33,7 @@ def test_a_rebuild_drops_unknown_fields_and_vanished_rows(spark, warehouse):
 
 def test_unknown_field_types_and_empty_queries_are_refused():
     with pytest.raises(ValueError):
-        Field("when", "T", "date")
+        Field("when", "T", "decimal")
     with pytest.raises(ValueError):
         query_words("温度 !")
 
@@ -75,3 +76,22 @@ def test_diagnostic_texts(spark):
     outdated = [(key, "f", "LD", week(0), "code=1;ch=1;old") for key, *_ in cells]
     decoded = decode_diagnostics(spark.createDataFrame(cells + outdated, CELL_SCHEMA))
     assert_same_rows(decoded.drop("key_hex"), [("F", "S", START_MS, "7", *fields) for fields in cases.values()])
+
+
+def test_every_stored_diagnostic_text_is_decoded(spark, dataset):
+    def decoded(text):
+        settings, note = {}, text
+        while setting := re.match(r"(?a)(\w+)=([^;]*);", note):
+            settings.setdefault(setting[1].lower(), setting[2])
+            note = note[setting.end() :]
+        code = settings["code"].upper() if re.fullmatch("[0-9a-fA-F]{1,8}", settings.get("code", "")) else None
+        channel = plain.integer(settings.get("ch", ""))
+        status = "free_text" if not settings else "partial" if code is None or channel is None else "decoded"
+        return status, code, code and int(code, 16), channel, note, len(re.findall("[A-Za-z0-9]+", note))
+
+    expected = [
+        (plain.upper_hex(key), *(plain.key_pieces(key) or [None] * 4)[:4], *decoded(text))
+        for key, text in plain.current_texts(dataset, "LD").items()
+        if text
+    ]
+    assert_same_rows(lds_payload_decode(spark, dataset), expected)
