@@ -12,6 +12,7 @@ from saltwing.operators.ordering import Running, in_slices, with_running
 from saltwing.sources.key_sets import KeySet
 from saltwing.sources.kinds import CELLS
 from saltwing.sources.tables import Table
+from saltwing.sources.workspace import cut_lineage
 
 
 def has_effect() -> Column:
@@ -53,10 +54,9 @@ def apply_changes(changes: DataFrame, table: Table) -> Table:
         # The feed's clock decides nothing: a change is versioned no earlier than what it replaces.
         F.max("written_at").alias("written_at"),
     )
-    row_deletions = (
-        history.where("family IS NULL")
-        .groupBy("row_key")
-        .agg(F.max("seq").alias("deleted_seq"), (~F.max("seq").eqNullSafe(F.max("applied_seq"))).alias("is_fresh"))
+    cells = cut_lineage(cells)
+    row_deletions = cells.where("family IS NULL").selectExpr(
+        "row_key", "cell_seq AS deleted_seq", "cell_seq IS DISTINCT FROM applied_seq AS is_fresh"
     )
     # A deletion that the table has taken before still cancels earlier changes, but spares what was loaded since.
     seq = F.when(F.col("cell_seq").isNotNull() | F.col("is_fresh"), F.greatest("cell_seq", "deleted_seq"))

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saltwing.functions.columns import key_hex, names_where, record, union_all
+from saltwing.functions.columns import key_hex, labelled_union, names_where, record, union_all
 from saltwing.functions.keys import with_row_key
 from saltwing.layout import STANDARD_LAYOUT
 from saltwing.operators.cells import event_field, gather
 from saltwing.operators.lines import ACCEPTED, CORRUPT, HEADER, accepted, has_verdict, is_rejected
 from saltwing.schema import AIRCRAFT, DAY_MS, EVENT_FIELDS, OPERATION, PAYLOAD_COLUMNS
 from saltwing.sources.key_sets import KeySet
-from saltwing.sources.kinds import CELLS, EVENT_ROWS
-from saltwing.sources.snapshots import Part
+from saltwing.sources.kinds import CELLS
+from saltwing.sources.snapshots import Snapshot
 from saltwing.sources.tables import Table
 from saltwing.sources.workspace import cut_lineage
 
@@ -121,7 +121,7 @@ def truncated_payloads(judged_series: DataFrame) -> DataFrame:
 
 def preview_load(rows: DataFrame, cells: DataFrame) -> DataFrame:
     """The cells of stored rows that loading the event `rows` would add, overwrite, or fail to overwrite."""
-    fields = [event_field(name) for name in EVENT_FIELDS]
+    fields = [event_field(name).within(cells) for name in EVENT_FIELDS]
     version = F.struct("written_at", "cell_value")
     stored = gather(cells, [], *(F.max(F.when(field.is_source(), version)).alias(f"_{field.name}") for field in fields))
     pairs = [
@@ -142,38 +142,43 @@ def preview_load(rows: DataFrame, cells: DataFrame) -> DataFrame:
 
 def cell_merge_outcome(table: Table, shown: Sequence[str]) -> DataFrame:
     """For each key of an event table: whether loads or the earlier contents have it, and how many cells loads won."""
-    snapshot = table.newest().taking(CELLS)
-    loaded_keys = snapshot.only(EVENT_ROWS).read().select("row_key", F.lit(True).alias("was_loaded"))
-
-    def describe(part: Part) -> DataFrame:
-        if part.kind == EVENT_ROWS:
-            counts = dict.fromkeys(["cells", "cells_from_load"], F.lit(len(EVENT_FIELDS)))
-            return part.rows.withColumns({"origin": F.lit("load"), "written_at": F.col("loaded_at"), **counts})
-        rows = gather(
-            part.rows,
-            [event_field(name, family=part.family) for name in shown],
-            F.count("*").alias("cells"),
-            F.count_if(F.col("origin") == "load").alias("cells_from_load"),
-            F.max("written_at").alias("written_at"),
-        )
-        origin = F.when(F.col("was_loaded") | (F.col("cells_from_load") > 0), "both").otherwise("store")
-        return rows.join(loaded_keys, "row_key", "left").withColumn("origin", origin)
-
+    sides = table.newest().taking(CELLS).sides()
+    cells = labelled_union("side", {"store": sides.cells, "both": sides.both})
+    gathered = gather(
+        cells,
+        [event_field(name).within(cells) for name in shown],
+        F.when(F.bool_or(F.col("side") == "both"), "both").otherwise("store").alias("origin"),
+        F.count("*").alias("cells"),
+        F.count_if(cells["origin"] == "load").alias("cells_from_load"),
+        F.max("written_at").alias("written_at"),
+    )
+    # After a compaction, only the cells that a load won tell of it.
+    gathered = gathered.withColumn("origin", F.expr("if(cells_from_load > 0, 'both', origin)"))
+    counts = dict.fromkeys(["cells", "cells_from_load"], F.lit(len(EVENT_FIELDS)))
+    whole = sides.loaded.withColumns({"origin": F.lit("load"), "written_at": F.col("loaded_at"), **counts})
     columns = [key_hex(), "origin", "cells", "cells_from_load", "written_at", *shown]
-    return union_all(describe(part).select(*columns) for part in snapshot.parts())
+    return union_all(rows.select(*columns) for rows in (gathered, whole))
 
 
-def row_merge_outcome(table: Table) -> DataFrame:
-    """The current rows of a series table, each with the `outcome` that the last publish had for its key."""
-    last = F.col("segment_no") == len(table.newest().segments) - 1
-    loaded, stored = (F.max(F.when(side, F.col("written_at"))) for side in (last, ~last))
+def row_merge_outcome(before: Snapshot, after: Snapshot, shown: Sequence[Column | str]) -> DataFrame:
+    """Each key of a series table, the `outcome` of the loads between two snapshots for it, and its winning row.
+
+    Stored rows that no load can have met are not shuffled, and of the others only what is `shown`.
+    """
+    loads = after.since(before)
+    contested, untouched = loads.key_filter().split(before.taking(after.kind).read())
+    loaded = F.col("loaded")
+    sides = union_all([contested.withColumn("loaded", F.lit(False)), loads.read().withColumn("loaded", F.lit(True))])
+    winner = F.max_by(F.struct(loaded, *shown), F.struct(*map(F.expr, after.kind.precedence), loaded))
     outcome = (
-        F.when(stored.isNull(), "inserted")
-        .when(loaded.isNull(), "kept")
-        .when(loaded >= stored, "replaced")
+        F.when(F.bool_and(loaded), "inserted")
+        .when(~F.bool_or(loaded), "kept")
+        .when(winner["loaded"], "replaced")
         .otherwise("stale")
     )
-    return table.read().join(table.versions().groupBy("row_key").agg(outcome.alias("outcome")), "row_key")
+    decided = sides.groupBy("row_key").agg(outcome.alias("outcome"), winner.dropFields("loaded").alias("winner"))
+    kept = untouched.select("row_key", F.lit("kept").alias("outcome"), *shown)
+    return union_all([kept, decided.select("row_key", "outcome", "winner.*")])
 
 
 def _records_of_repeated_keys(lines: DataFrame, salts: int) -> DataFrame:

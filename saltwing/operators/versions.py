@@ -9,11 +9,18 @@ from saltwing.functions.columns import key_hex
 from saltwing.operators.cells import CELL
 from saltwing.operators.ordering import Running, in_slices, with_running
 from saltwing.sources.key_sets import KeySet
+from saltwing.sources.kinds import CELLS
+from saltwing.sources.tables import Table
 
 
-def version_counts(cells: DataFrame) -> DataFrame:
-    """How many distinct `versions` each cell has."""
-    return cells.groupBy(*CELL).agg(F.count_distinct("written_at").alias("versions"))
+def compact_counting(table: Table) -> Table:
+    """Compact a table of cells, and note with each cell how many distinct `versions` it had."""
+    snapshot = table.newest().taking(CELLS)
+    if snapshot.is_mixed:
+        raise ValueError(f"the table at {table.path} also holds whole rows, whose versions are not counted by cell")
+    best = F.max(F.struct(*map(F.expr, CELLS.precedence), "segment_no", "cell_value", "origin", "seq")).alias("best")
+    counted = snapshot.versions().groupBy(*CELL).agg(best, F.count_distinct("written_at").alias("versions"))
+    return table.switch_to(counted.select(*CELL, "best.*", "versions").where(CELLS.live), CELLS, base=snapshot)
 
 
 def corrections(cells: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any, NamedTuple
 
@@ -11,18 +11,25 @@ from pyspark.sql import functions as F
 
 from saltwing.functions.columns import union_all
 from saltwing.layout import Layout
-from saltwing.sources.key_sets import KeySet
-from saltwing.sources.kinds import CELLS, EVENT_ROWS, Kind, to_cells
+from saltwing.sources.key_sets import KeyFilter, KeySet
+from saltwing.sources.kinds import CELLS, EVENT_ROWS, Kind, to_cells, with_own_family
 
 # Whatever the session allows elsewhere, a table with an unreadable file must not pass for a smaller table.
 _READ_OPTIONS = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
+# The folders of written segments are named like partitions, so that Spark reads any number of them in one scan.
+SEGMENT_PREFIX = "data/segment_id="
+
+# Returns some of the rows that it is given.
+Sieve = Callable[[DataFrame], DataFrame]
+
 
 class Segment(NamedTuple):
     """A folder of Parquet files with one row per key, or an attached export, which may hold anything in any order."""
 
     path: str
     kind_name: str
+    bytes: int
     attached: bool = False
 
 
@@ -41,6 +48,14 @@ class Part(NamedTuple):
     family: str
 
 
+class Sides(NamedTuple):
+    """The current cells of the keys that have only single `cells` or `both` forms, and the rows only `loaded`."""
+
+    cells: DataFrame
+    both: DataFrame
+    loaded: DataFrame
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """The state of a table after one publish, and which of its keys to read. `kind` is unset until rows arrive."""
@@ -54,7 +69,7 @@ class Snapshot:
     steps: dict[str, int] = field(default_factory=dict)
     keys_where: Column | None = field(default=None, compare=False)
     regions: Sequence[int] | None = None
-    key_set: KeySet | None = None
+    sieve: Sieve | None = None
 
     @classmethod
     def from_json(cls, spark: SparkSession, path: str, number: int, saved: dict[str, Any]) -> Snapshot:
@@ -75,6 +90,10 @@ class Snapshot:
         """Whether a key can be stored more than once."""
         return len(self.segments) > 1 or any(segment.attached for segment in self.segments)
 
+    @property
+    def bytes(self) -> int:
+        return sum(segment.bytes for segment in self.segments)
+
     def includes(self, step: Step | None) -> bool:
         return step is not None and step.number <= self.steps.get(step.writer, -1)
 
@@ -93,63 +112,109 @@ class Snapshot:
         """The table without the segments of another kind."""
         return replace(self, kind=kind, segments=[each for each in self.segments if each.kind_name == kind.name])
 
+    def by_kind(self) -> list[Snapshot]:
+        """The table as one snapshot for each form in which it stores rows."""
+        return [self.only(CELLS), self.only(EVENT_ROWS)] if self.is_mixed else [self]
+
+    def since(self, earlier: Snapshot) -> Snapshot:
+        """Only the segments that an earlier state of the table did not have."""
+        known = set(earlier.segments)
+        return replace(self, segments=[segment for segment in self.segments if segment not in known])
+
     def where(self, keys_where: Column | None, regions: Sequence[int] | None = None) -> Snapshot:
         """Only the keys that meet a condition and lie in these regions. Both let Spark skip files."""
         return replace(self, keys_where=keys_where, regions=regions)
 
+    def sifted(self, sieve: Sieve) -> Snapshot:
+        """Only the rows that a sieve leaves as they are read. It must treat all versions of a key alike."""
+        return replace(self, sieve=sieve)
+
     def narrowed_to(self, keys: KeySet) -> Snapshot:
-        """At least these row keys. Others are dropped as they are read, as far as the size of the set allows."""
-        return replace(self.where(*keys.pruning(self.layout)), key_set=keys)
+        """These row keys and few others, however many they are. Files that cannot hold one are not read."""
+        return self.where(*keys.pruning(self.layout)).sifted(keys.narrow)
+
+    def key_filter(self) -> KeyFilter:
+        """A filter for the stored keys, or row keys if there are such. It need not be larger than the files."""
+        keys = self.kind.keys[:1] if self.kind.by_row_key else self.kind.keys
+        return KeyFilter(self.versions().select(*keys), self.bytes)
 
     def read(self) -> DataFrame:
         """The current rows."""
         if not self.is_mixed:
             return self.winners().where((self.kind or CELLS).live)
-        cells, rows = self.parts()
-        return union_all([cells.rows, self._loaded_cells(rows.rows)]).drop("segment_no")
+        cells, both, loaded = self.sides()
+        return union_all([cells, both, self._loaded_cells(loaded)]).drop("segment_no")
 
     def parts(self) -> list[Part]:
-        """The current rows in the form in which they are stored.
-
-        That is one part, except in a mixed table. There, keys that only loads have written stay whole rows, and just
-        the others are merged cell by cell.
-        """
+        """The current rows in the form in which they are stored: one part, or two in a mixed table."""
         family = self.layout.family
         if not self.is_mixed:
             return [Part(self.read(), self.kind or CELLS, family)]
-        cells, rows = self.only(CELLS).versions(), self.only(EVENT_ROWS).read()
-        in_both = KeySet(rows.select("row_key").join(cells.select("row_key").distinct(), "row_key"))
-        contested = union_all([cells, self._loaded_cells(in_both.select(rows))])
-        return [
-            Part(_winning_versions(contested, CELLS).where(CELLS.live).drop("segment_no"), CELLS, family),
-            Part(in_both.exclude(rows), EVENT_ROWS, family),
-        ]
+        cells, both, loaded = self.sides()
+        return [Part(union_all([cells, both]), CELLS, family), Part(loaded, EVENT_ROWS, family)]
+
+    def sides(self) -> Sides:
+        """The current contents of an event table. Only the keys that have both forms are merged cell by cell."""
+        cells, rows = self.only(CELLS), self.only(EVENT_ROWS)
+        smaller, larger = sorted([cells, rows], key=lambda side: side.bytes)
+        keys = (smaller.versions(), smaller.key_filter().narrow(larger.versions()))
+        sightings = union_all(side.select("row_key", F.lit(number).alias("side")) for number, side in enumerate(keys))
+        twice = (F.min("side") < F.max("side")).alias("twice")
+        in_both = KeySet(sightings.groupBy("row_key").agg(twice).where("twice").select("row_key"))
+        rival_cells, rival_rows = (in_both.narrow(side.versions()) for side in (cells, rows))
+        merged = _winning_versions(union_all([rival_cells, self._loaded_cells(rows._winners_among(rival_rows))]), CELLS)
+        both = in_both.select(merged.where(CELLS.live))
+        return Sides(in_both.exclude(cells.read()), both, in_both.exclude(rows.read()))
 
     def winners(self) -> DataFrame:
-        """The version of each key that counts, even if it marks a deletion."""
-        rows = self.versions()
-        return (_winning_versions(rows, self.kind) if self.has_versions else rows).drop("segment_no")
+        """The version of each key that counts, even if it marks a deletion.
+
+        Where one written segment outweighs all others, only those of its rows are shuffled that may have a rival.
+        """
+        bulk = [segment for segment in self.segments if not segment.attached and 2 * segment.bytes > self.bytes]
+        if not (bulk and self.has_versions) or self.sieve:
+            return self._winners_among(self.versions())
+        others = self.since(replace(self, segments=bulk))
+        contested, settled = others.key_filter().split(self._scan(bulk))
+        rivals = union_all([contested, self._scan(others.segments)])
+        return union_all([settled.drop("segment_no"), self._winners_among(rivals)])
 
     def versions(self) -> DataFrame:
         """All stored rows, superseded ones too. `segment_no` rises with the publish that each came with."""
         if self.is_mixed:
-            cells, rows = (self.only(kind).versions() for kind in (CELLS, EVENT_ROWS))
+            cells, rows = (side.versions() for side in self.by_kind())
             return union_all([cells, self._loaded_cells(rows)])
+        return self._scan(self.segments)
+
+    def _winners_among(self, versions: DataFrame) -> DataFrame:
+        return _winning_versions(versions, self.kind) if self.has_versions else versions.drop("segment_no")
+
+    def _scan(self, segments: Sequence[Segment]) -> DataFrame:
+        """The rows of some segments: one scan for all written ones, and one for each attached export."""
         kind = self.kind or CELLS
         schema = f"{kind.schema}, region int" if kind.by_row_key else kind.schema
-        if not self.segments:
-            # The limit tells the optimiser that there is nothing to scan.
-            return self.spark.createDataFrame([], f"{schema}, segment_no int").limit(0)
-        frames = []
-        for number, segment in enumerate(self.segments):
-            rows = self.spark.read.schema(schema).options(**_READ_OPTIONS).parquet(self.location(segment))
-            if segment.attached and kind.by_row_key:
-                rows = rows.withColumn("region", self.layout.region_of(F.col("row_key")))
-            elif self.regions is not None:
-                rows = rows.where(f"region IN ({', '.join(map(str, self.regions)) or 'NULL'})")
-            frames.append(rows.withColumn("segment_no", F.lit(number)))
-        rows = union_all(frames) if self.keys_where is None else union_all(frames).where(self.keys_where)
-        return self.key_set.narrow(rows) if self.key_set else rows
+        frames = [self._scan_export(segment, schema) for segment in segments if segment.attached]
+        if written := [segment for segment in segments if not segment.attached]:
+            frames.append(self._scan_written(written, schema))
+        # The limit tells the optimiser that there is nothing to scan.
+        rows = union_all(frames or [self.spark.createDataFrame([], f"{schema}, segment_no int").limit(0)])
+        rows = with_own_family(rows, self.layout.family) if "family" in kind.keys else rows
+        rows = rows if self.keys_where is None else rows.where(self.keys_where)
+        return self.sieve(rows) if self.sieve else rows
+
+    def _scan_export(self, segment: Segment, schema: str) -> DataFrame:
+        rows = self.spark.read.schema(schema).options(**_READ_OPTIONS).parquet(segment.path)
+        rows = rows.withColumn("region", self.layout.region_of(F.col("row_key"))) if self.kind.by_row_key else rows
+        return rows.withColumn("segment_no", F.lit(self.segments.index(segment)))
+
+    def _scan_written(self, segments: Sequence[Segment], schema: str) -> DataFrame:
+        reader = self.spark.read.schema(f"{schema}, segment_id string")
+        rows = reader.options(basePath=f"{self.path}/data", **_READ_OPTIONS).parquet(*map(self.location, segments))
+        if self.regions is not None:
+            rows = rows.where(f"region IN ({', '.join(map(str, self.regions)) or 'NULL'})")
+        ids = ", ".join("NULL" if it.attached else repr(it.path.removeprefix(SEGMENT_PREFIX)) for it in self.segments)
+        number = f"int(array_position(array({ids}), segment_id)) - 1"
+        return rows.selectExpr("* EXCEPT (segment_id)", f"{number} AS segment_no")
 
     def _loaded_cells(self, rows: DataFrame) -> DataFrame:
         cells = to_cells(rows, EVENT_ROWS, self.layout.family, kept=["region"])
@@ -167,4 +232,4 @@ def _winning_versions(versions: DataFrame, kind: Kind) -> DataFrame:
     whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = {name: F.expr(f"{aggregate}({name})").over(whole) for name, aggregate in kind.totals.items()}
     ranked = versions.withColumns({"_place": F.row_number().over(best_first), **totals})
-    return ranked.where("_place = 1").drop("_place")
+    return ranked.where("_place = 1").drop("_place", "segment_no")

@@ -3,10 +3,10 @@
 Plain Parquet has neither an upsert nor a safe way to replace a folder that is being read, and the jobs need both.
 So Spark writes each load to a new sub-folder, a segment, which nobody reads until a numbered commit file lists it.
 Readers see a table before or after a publish, never between, and an upsert costs as much as its own rows, not the
-table's. Nothing is ever overwritten or removed.
+table's. No file is ever overwritten or removed, and publishing discards no version.
 
-    commits/00000007.json       layout, kind and the list of live segments
-    data/<segment>/region=3/    Parquet files, sorted by key
+    commits/00000007.json               layout, kind and the list of live segments
+    data/segment_id=<id>/region=3/      Parquet files, sorted by key
 
 Publishing renames one small file. Where a rename can replace an existing file, as on most object stores, a table
 must have one writer at a time.
@@ -15,6 +15,7 @@ must have one writer at a time.
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Sequence
 from dataclasses import replace
 from uuid import uuid4
 
@@ -25,10 +26,7 @@ from pyspark.sql.types import StructType
 from saltwing.layout import STANDARD_LAYOUT, Layout
 from saltwing.sources.files import Files
 from saltwing.sources.kinds import Kind
-from saltwing.sources.snapshots import Segment, Snapshot, Step
-
-# Beyond this many segments, a publish merges the small recent ones so that reads stay cheap.
-MAX_SEGMENTS = 16
+from saltwing.sources.snapshots import SEGMENT_PREFIX, Segment, Sieve, Snapshot, Step
 
 # Bloom filters let exact-key reads skip row groups that the key's range alone cannot rule out.
 PARQUET_OPTIONS = {
@@ -77,6 +75,10 @@ class Table:
         while self._has_commit(bound):
             bound *= 2
         number = bisect_left(range(bound), True, lo=bound // 2 + 1, key=lambda tried: not self._has_commit(tried)) - 1
+        return self.as_of(number)
+
+    def as_of(self, number: int) -> Snapshot:
+        """The table as the commit with this number left it."""
         return Snapshot.from_json(self.spark, self.path, number, self._files.read_json(self._commit_path(number)))
 
     @property
@@ -110,21 +112,17 @@ class Table:
         else:
             writer = rows.sortWithinPartitions(*kind.keys).write
         name = uuid4().hex
-        home = f"{self.path}/data/{name}"
+        home = f"{self.path}/{SEGMENT_PREFIX}{name}"
         writer.options(**PARQUET_OPTIONS).parquet(f"{staging}/{name}" if staging else home)
         if staging:
             self._files.move(f"{staging}/{name}", home)
-        return Segment(f"data/{name}", kind.name)
+        return Segment(SEGMENT_PREFIX + name, kind.name, self._files.size(home))
 
     def publish(self, segment: Segment, kind: Kind, step: Step | None = None) -> None:
         """Add a staged segment to the table, unless `step` was published before."""
         snapshot = self.newest().taking(kind)
-        if snapshot.includes(step):
-            return
-        steps = snapshot.steps | ({step.writer: step.number} if step else {})
-        self._commit(replace(snapshot, segments=[*snapshot.segments, segment], steps=steps))
-        if len(snapshot.only(kind).segments) >= MAX_SEGMENTS:
-            self._merge_recent_segments(kind)
+        if not snapshot.includes(step):
+            self._commit(replace(snapshot, segments=[*snapshot.segments, segment]), step)
 
     def upsert(
         self, rows: DataFrame, kind: Kind, step: Step | None = None, staging: str | None = None, ranged: bool = False
@@ -134,18 +132,39 @@ class Table:
             self.publish(self.stage(rows, kind, staging, ranged), kind, step)
         return self
 
-    def switch_to(self, rows: DataFrame, kind: Kind, ranged: bool = False) -> Table:
+    def switch_to(
+        self, rows: DataFrame, kind: Kind, step: Step | None = None, ranged: bool = False, base: Snapshot | None = None
+    ) -> Table:
         """Write new contents beside the live ones and make them live when complete.
 
-        Raises FileExistsError if something else was published meanwhile, which the switch would lose.
+        Raises FileExistsError if something else was published meanwhile, or since the snapshot `base` that the rows
+        come from, which the switch would lose.
         """
-        snapshot = self.newest()
-        self._commit(replace(snapshot, kind=kind, segments=[self.stage(rows, kind, ranged=ranged)]))
+        snapshot = base or self.newest()
+        self._commit(replace(snapshot, kind=kind, segments=[self.stage(rows, kind, ranged=ranged)]), step)
+        return self
+
+    def remove(
+        self, base: Snapshot, unwanted: Sieve, others: Sieve, kind: Kind | None = None, added: Sequence[Segment] = ()
+    ) -> Table:
+        """Take the `unwanted` stored rows out and add staged segments, in one publish that must directly follow `base`.
+
+        Only the segments, of this `kind` or any, that hold such a row are written anew, with their `others`. An
+        attached export that is among them loses its superseded versions.
+        """
+        rewritten = {}
+        for side in [base.only(kind)] if kind else base.by_kind():
+            for row in unwanted(side.versions()).select("segment_no").distinct().collect():
+                segment = side.segments[row.segment_no]
+                rows = others(replace(side, segments=[segment]).winners())
+                rewritten[segment] = self.stage(rows, side.kind, ranged=not segment.attached)
+        if rewritten or added:
+            self._commit(replace(base, segments=[*(rewritten.get(each, each) for each in base.segments), *added]))
         return self
 
     def attach(self, export: str, kind: Kind) -> Table:
         """Make an existing Parquet export part of the table without copying it."""
-        self.publish(Segment(self._files.absolute(export), kind.name, attached=True), kind)
+        self.publish(Segment(self._files.absolute(export), kind.name, self._files.size(export), attached=True), kind)
         return self
 
     def compact(self) -> Table:
@@ -162,20 +181,9 @@ class Table:
         names = self._files.names(data) if self._files.exists(data) else []
         return [f"{data}/{name}" for name in names if f"data/{name}" not in live]
 
-    def _merge_recent_segments(self, kind: Kind) -> None:
-        """Merge the newest segments back to the first that is much larger, so big ones are seldom rewritten."""
-        snapshot = self.newest()
-        alike = snapshot.only(kind)
-        sizes = [self._files.size(snapshot.location(segment)) for segment in alike.segments]
-        start = len(sizes) - 2
-        while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
-            start -= 1
-        recent = replace(alike, segments=alike.segments[start:])
-        others = [segment for segment in snapshot.segments if segment not in recent.segments]
-        self._commit(replace(snapshot, segments=[*others, self.stage(recent.winners(), kind)]))
-
-    def _commit(self, changed: Snapshot) -> None:
+    def _commit(self, changed: Snapshot, step: Step | None = None) -> None:
         """Publish a changed snapshot under the next number, which fails if another writer took that number first."""
+        changed = replace(changed, steps=changed.steps | {step.writer: step.number}) if step else changed
         self._files.write_json(self._commit_path(changed.number + 1), changed.to_json())
 
     def _has_commit(self, number: int) -> bool:

@@ -26,6 +26,22 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Compute a frame, and count the rows that its shuffles have written."""
+
+    def written(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return written(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        return own + sum(written(node.children().apply(place)) for place in range(node.children().size()))
+
+    frame.toArrow()
+    return written(frame._jdf.queryExecution().executedPlan())
+
+
 def assert_same_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:
     """Floating-point numbers may differ in the last digits, and NaN equals NaN."""
     found, wanted = (sorted(map(_comparable, rows), key=_sort_key) for rows in (rows_of(actual), expected))

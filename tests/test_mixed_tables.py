@@ -2,22 +2,24 @@
 
 import pytest
 
-from saltwing.operators.cells import CELL, Field, event_field
+from saltwing.layout import Layout
+from saltwing.operators.cells import CELL, Field, event_field, wide_event_rows
 from saltwing.operators.changes import apply_changes
-from saltwing.operators.contents import table_cells, table_rows
+from saltwing.operators.contents import cell_history, table_cells, table_rows
+from saltwing.operators.diagnostics import decode_diagnostics
 from saltwing.operators.documents import stored_documents
+from saltwing.operators.events import event_bursts, exceedance_rates, graded_events
 from saltwing.operators.lines import EVENT_LINES
 from saltwing.operators.loading import load_lines
 from saltwing.operators.rekeying import migrate_text_keys
 from saltwing.operators.scans import Scan, scan_cells
 from saltwing.schema import CHANGE_SCHEMA, LINE_SCHEMA
-from saltwing.sources import tables
 from saltwing.sources.exports import read_export, store_table
 from saltwing.sources.kinds import CELLS, EVENT_ROWS
 from saltwing.sources.warehouse import Warehouse
 from tests.support import plain
 from tests.support.build import START_MS, event_line, week
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, shuffled_rows
 
 READS = {
     "rows": lambda table: table.read().select(*CELL, "region", "written_at", "cell_value"),
@@ -93,10 +95,31 @@ def test_an_old_deletion_spares_a_row_that_was_loaded_after_it(table):
     assert durations(table) == {1: (14, "7")}
 
 
-def test_merging_segments_keeps_rows_and_cells_apart(table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_SEGMENTS", 1)
+def test_compaction_keeps_rows_and_cells_apart(table):
     for offset in (1, 2):
         load(table, 1, offset, "5")
         change(table, (offset, offset, "delete_cell", None))
+    assert durations(table) == durations(table.compact())
     assert sorted(segment.kind_name for segment in table.newest().segments) == [CELLS.name, EVENT_ROWS.name]
     assert durations(table) == {1: (13, None), 2: (13, None)}
+
+
+def test_a_small_load_leaves_the_other_cells_unshuffled(spark, table):
+    cells = spark.range(30_000).selectExpr(
+        "binary(sha1(string(id))) row_key", "'f' family", "'D' qualifier", "timestamp(0) written_at", "'1' cell_value"
+    )
+    table.upsert(cells, CELLS)
+    change(table, (1, 1, "put", "6"))
+    load(table, 1, 1, "5")
+    assert table.read().count() == 30_014 and shuffled_rows(table.read()) < 100
+
+
+def test_reports_follow_the_family_of_their_table(spark, warehouse, awkward):
+    lines = read_export(spark, awkward, "event_lines")
+    usual, other = (load_lines(lines, EVENT_LINES, warehouse.table(it).create(Layout(family=it))) for it in "fg")
+    as_cells = warehouse.table("cells").create(other.layout).upsert(table_cells(other), CELLS)
+    for report in (graded_events, exceedance_rates, event_bursts, decode_diagnostics, wide_event_rows):
+        expected = rows_of(report(table_cells(usual)))
+        assert expected
+        for cells in (table_cells(other), cell_history(as_cells)):
+            assert_same_rows(report(cells), expected)

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from saltwing.layout import Layout
 from saltwing.operators.counts import count_catalog_tables, count_tables
+from saltwing.operators.load_reports import row_merge_outcome
 from saltwing.operators.table_specs import create_tables
-from saltwing.schema import TABLE_SPEC_SCHEMA
+from saltwing.schema import SERIES_ROW_SCHEMA, TABLE_SPEC_SCHEMA
 from saltwing.session import default_settings
-from saltwing.sources import tables
 from saltwing.sources.exports import ordinary_tables
-from saltwing.sources.kinds import CELLS, Kind
+from saltwing.sources.kinds import CELLS, SERIES_ROWS, Kind
 from saltwing.sources.snapshots import Step
 from saltwing.sources.workspace import new_folder, shared_folder
-from tests.support.compare import assert_same_rows
+from tests.support.build import week
+from tests.support.compare import assert_same_rows, plan_of, shuffled_rows
 
 SCORES = Kind(
     "scores",
@@ -88,18 +89,31 @@ def test_a_step_counts_once_per_writer(spark, table):
     assert table.compact().upsert(scores(spark, ("a", 5, "again", 10)), SCORES, Step("x", 1)).read().first().hits == 31
 
 
-def test_many_upserts_are_merged_without_changing_the_rows(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_SEGMENTS", 3)
-    table.upsert(scores(spark, *[(f"bulk {n}", 1, str(n) * 9, 1) for n in range(3000)]), SCORES).compact()
-    (large,) = table.newest().segments
+def test_small_upserts_leave_a_large_segment_unshuffled(spark, table):
+    bulk = spark.range(30_000).selectExpr("concat('bulk ', id) name", "1 rank", "sha1(string(id)) note", "1 hits")
+    table.upsert(bulk, SCORES)
     for number in range(7):
         table.upsert(scores(spark, ("a", 5, f"turn {number}", 1), (f"bulk {number}", 1, "", 0)), SCORES)
-    segments = table.newest().segments
-    assert len(segments) <= 3 and segments[0] == large
-    assert table.read().count() == 2994
+    assert table.read().count() == 29_994 and shuffled_rows(table.read()) < 100
     assert_same_rows(table.read(F.col("name") == "a"), [("a", 5, "turn 6", 8)])
 
 
+def test_forty_publishes_keep_every_version_and_the_outcome_of_the_last(spark, warehouse):
+    table = warehouse.table("param").create(Layout(1, 1))
+
+    def publish(**weeks):
+        rows = [(name.encode(), week(number), "", "", "", b"", b"", b"") for name, number in weeks.items()]
+        return table.upsert(spark.createDataFrame(rows, SERIES_ROW_SCHEMA), SERIES_ROWS, ranged=True).newest()
+
+    for number in range(39):
+        before = publish(again=number, **{f"once{number}": number})
+    after = publish(again=38, once7=6, new=0)
+    assert_same_rows(table.versions().groupBy("segment_no").count(), [*((n, 2) for n in range(39)), (39, 3)])
+    assert plan_of(table.versions()).count("FileScan") == 1
+    outcomes = row_merge_outcome(before, after, ["written_at"]).groupBy("outcome").count()
+    assert_same_rows(outcomes, [("inserted", 1), ("replaced", 1), ("stale", 1), ("kept", 38)])
+
+
 def test_a_table_keeps_its_layout_and_kind(spark, table):
     with pytest.raises(FileExistsError):
         table.create(Layout(2, 2))
