@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from saltwing.operators.lines import LOAD, event_rows, judge_event_lines
 from saltwing.operators.load_reports import line_tallies
 from saltwing.operators.loading import quarantine, quarantine_rows
+from saltwing.schema import EVENT_FIELDS
 from saltwing.sources.files import Files
 from saltwing.sources.key_sets import KeySet
 from saltwing.sources.kinds import CELLS, EVENT_ROWS, REJECTED_LINES, Kind
 from saltwing.sources.snapshots import Segment, Step
 from saltwing.sources.tables import Table
+from saltwing.sources.workspace import cached, cut_lineage
 
 LEDGER = Kind(
     "published loads",
@@ -24,6 +26,18 @@ LEDGER = Kind(
 _WRITER = "backlog"
 
 
+def loads_of(lines: DataFrame) -> DataFrame:
+    """The saved list of the loads in an archive of lines."""
+    return cut_lineage(lines.select(*LOAD).distinct())
+
+
+def lines_of(wave: KeySet, lines: DataFrame) -> DataFrame:
+    """The lines of some loads. Their span of time reaches the reader, which skips the rest of the archive."""
+    times = F.unix_micros("loaded_at")
+    first, last = (F.timestamp_micros(F.lit(time)) for time in wave.keys.agg(F.min(times), F.max(times)).first())
+    return wave.select(lines.where(F.col("loaded_at").between(first, last)))
+
+
 class Backlog:
     """Publishes loads into an event table in waves and records them in the table's ledger.
 
@@ -39,24 +53,29 @@ class Backlog:
         self._targets = [(quarantine(table), REJECTED_LINES), (table, EVENT_ROWS), (self.ledger, LEDGER)]
         self._files = Files(table.spark)
 
-    def work_off(self, lines: DataFrame, loads_per_wave: int | None = None) -> None:
+    def work_off(self, lines: DataFrame, loads_per_wave: int | None = None, loads: DataFrame | None = None) -> None:
         """Finish what an earlier run left staged, then publish every load of `lines` that the ledger lacks."""
-        while self.stage_wave(lines, loads_per_wave):
+        loads = loads or loads_of(lines)
+        while self.stage_wave(lines, loads_per_wave, loads):
             self.publish_wave()
 
-    def stage_wave(self, lines: DataFrame, loads_per_wave: int | None = None) -> bool:
-        """Stage the oldest missing loads, unless a wave is staged already. False if there is nothing to do."""
+    def stage_wave(self, lines: DataFrame, loads_per_wave: int | None = None, loads: DataFrame | None = None) -> bool:
+        """Stage the oldest missing loads, unless a wave is staged already. False if there is nothing to do.
+
+        Pass the result of `loads_of` to save a pass over the lines.
+        """
         step = self._next_step()
         if self._files.exists(self._note_path(step)):
             return True
-        missing = lines.select(*LOAD).distinct().join(self.ledger.read(), LOAD, "left_anti")
+        missing = (loads or loads_of(lines)).join(self.ledger.read(), LOAD, "left_anti")
         wave = KeySet(missing.orderBy("loaded_at", "fleet").limit(loads_per_wave) if loads_per_wave else missing)
         if not wave.count:
             return False
-        judged = judge_event_lines(wave.select(lines), self.table.layout.salts)
-        winners = event_rows(judged, ranged=True).drop("lines")
-        outputs = [quarantine_rows(judged, step), winners, line_tallies(judged, LOAD)]
-        staged = [target.stage(rows, kind, ranged=True) for (target, kind), rows in zip(self._targets, outputs)]
+        judged = judge_event_lines(lines_of(wave, lines), self.table.layout.salts)
+        with cached(judged.drop(*EVENT_FIELDS, "logical_key")) as judged:
+            winners = event_rows(judged, ranged=True).drop("lines")
+            outputs = [quarantine_rows(judged, step), winners, line_tallies(judged, LOAD)]
+            staged = [target.stage(rows, kind, ranged=True) for (target, kind), rows in zip(self._targets, outputs)]
         self._files.write_json(self._note_path(step), staged)
         return True
 

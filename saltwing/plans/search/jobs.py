@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def index_drift_audit(spark: SparkSession, dataset: str) -> DataFrame:
 
 def search_facets(spark: SparkSession, dataset: str, where: str = "exceedence >= 1") -> DataFrame:
     """For the documents that meet a condition, list the values of five fields from the most to the least frequent."""
-    return search.ranked_facets(_documents(spark, dataset).where(where), FACET_FIELDS)
+    return search.ranked_facets(_hits(spark, dataset, where, *FACET_FIELDS), FACET_FIELDS)
 
 
 def search_filtered_top(spark: SparkSession, dataset: str, where: str = NOTABLE_EVENTS, size: int = 100) -> DataFrame:
@@ -67,7 +69,7 @@ def search_filtered_top(spark: SparkSession, dataset: str, where: str = NOTABLE_
     By default these are the warnings and cautions with LDS data that lasted from ten seconds to an hour.
     """
     shown = ["sn", "event_name", "timestamp", "event_type", "exceedence", "duration"]
-    hits = _documents(spark, dataset).where(where)
+    hits = _hits(spark, dataset, where, *shown)
     order = [F.desc_nulls_last("exceedence"), F.desc("duration"), F.asc("id")]
     return search.first_page(cut_lineage(hits.select(key_hex("id"), *shown)), order, size)
 
@@ -86,6 +88,18 @@ def search_ranked(
     return search.rank_by_relevance(_documents(spark, dataset), query, RELEVANCE_WEIGHTS, shown, size)
 
 
+def _hits(spark: SparkSession, dataset: str, where: str, *shown: str) -> DataFrame:
+    """The documents that meet a condition, from the cells of just those fields that it names or that are shown.
+
+    A condition that even a document without any of those meets needs all cells, to learn of such documents.
+    """
+    blank = spark.range(1).select(*(F.lit(None).cast(field.column_type).alias(field.name) for field in EVENT_MAPPING))
+    mentioned = {*shown, *re.findall(r"\w+", where.lower())}
+    if "row_key" in mentioned or not blank.where(where).isEmpty():
+        return _documents(spark, dataset).where(where)
+    return _documents(spark, dataset, *(name for name in blank.columns if name in mentioned)).where(where)
+
+
 def _documents(spark: SparkSession, dataset: str, *fields: str) -> DataFrame:
     """All documents, or those that have one of the given fields, whose other cells are then not even read."""
     mapping = documents.mapped_fields(*fields) if fields else EVENT_MAPPING

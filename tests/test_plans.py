@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saltwing import session
+from saltwing.operators.backlog import lines_of, loads_of
 from saltwing.operators.cells import bundle_cells
 from saltwing.operators.contents import table_rows
 from saltwing.operators.documents import stored_documents
@@ -14,7 +15,8 @@ from saltwing.operators.loading import load_lines
 from saltwing.plans.registry import all_jobs
 from saltwing.sources import key_sets
 from saltwing.sources.exports import read_export
-from saltwing.sources.key_sets import broadcast_if_small
+from saltwing.sources.key_sets import KeySet, broadcast_if_small
+from tests.support.build import week, write_dataset
 from tests.support.compare import plan_of
 
 
@@ -37,12 +39,39 @@ def test_jobs_read_only_the_columns_they_need(spark, sample, job, columns):
 
 
 @pytest.mark.parametrize(
-    "job, pushed", [("scan_key_prefix", "LessThan(row_key"), ("search_lds_words", "In(qualifier, [LD,SN])")]
+    "job, pushed",
+    [
+        ("scan_key_prefix", "LessThan(row_key"),
+        ("search_lds_words", "In(qualifier, [LD,SN])"),
+        ("search_facets", "In(qualifier, [EF,EN,ET,PI,SN,X])"),
+        ("search_filtered_top", "In(qualifier, [D,EN,ET,HL,SN,T,X])"),
+    ],
 )
-def test_filters_reach_the_parquet_reader(spark, sample, job, pushed):
+def test_filters_reach_the_parquet_reader(spark, sample, monkeypatch, job, pushed):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda frame: frame)
     assert pushed in plan_of(all_jobs()[job](spark, sample))
 
 
+def test_a_search_for_absent_fields_still_sees_every_document(spark, tmp_path):
+    cells = [(b"a", "f", "LD", week(0), "x"), (b"b", "f", "D", week(0), "1")]
+    dataset = write_dataset(tmp_path, {"event_store": cells})
+    assert [hit.id for hit in all_jobs()["search_filtered_top"](spark, dataset, "duration IS NULL").collect()] == ["61"]
+
+
+def test_a_wave_of_a_backlog_reads_only_its_span_of_time(spark, sample):
+    lines = read_export(spark, sample, "event_lines")
+    plan = plan_of(lines_of(KeySet(loads_of(lines).orderBy("loaded_at").limit(9)), lines))
+    assert "GreaterThanOrEqual(loaded_at" in plan and "LessThanOrEqual(loaded_at" in plan
+
+
+@pytest.mark.parametrize("job", ["event_bulk_load", "count_rows_cells", "stream_operation_match"])
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, awkward, job):
+    fresh = spark.newSession()
+    before = fresh.conf.getAll
+    all_jobs()[job](fresh, awkward).collect()
+    assert fresh.conf.getAll == before and not before.keys() & session.TUNING.keys()
+
+
 def test_event_lines_are_keyed_without_python_and_reduced_before_their_shuffle(spark, sample):
     above, below = plan_of(event_rows(judge_event_lines(read_export(spark, sample, "event_lines")))).split("Exchange")
     assert "partial_max" in below and "Python" not in above + below
