@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from saltwing.functions.columns import key_hex
 from saltwing.operators import series, series_quality, series_stats
+from saltwing.operators.load_cycles import count_cycles
 from saltwing.operators.normal_bands import normal_bands
 from saltwing.schema import MINUTE_MS, ROTOR_SPEED, TEMPERATURE, TORQUE, TORQUE_LIMIT
 from saltwing.sources.exports import read_export
@@ -117,6 +118,14 @@ def series_limit_episodes(
     return series_stats.limit_episodes(_chunks(spark, dataset, signal), limit).drop("id")
 
 
+def torque_cycle_counts(spark: SparkSession, dataset: str, band_width: float = 5.0, top_band: int = 20) -> DataFrame:
+    """Count each aircraft's torque cycles by the rainflow method and by size, to judge the fatigue of its drive train.
+
+    A cycle's band is its range over `band_width`, rounded down, and at most `top_band`.
+    """
+    return count_cycles(_chunks(spark, dataset, TORQUE), band_width, top_band).drop("id")
+
+
 def signal_trends(spark: SparkSession, dataset: str) -> DataFrame:
     """Fit a line through each aircraft's mean level of each signal over its operations; a slope hints at wear.
 
