@@ -23,8 +23,10 @@ from saltwing.functions.columns import key_hex
 from saltwing.functions.keys import readable_key
 from saltwing.operators.cells import Field
 from saltwing.operators.counts import count_printable_prefixes, count_tables
+from saltwing.operators.lookups import serve_reads
 from saltwing.operators.scans import Scan, scan_rows, scan_table, scan_totals
 from saltwing.operators.search import RELEVANCE_WEIGHTS, first_page, rank_by_relevance, ranked_facets
+from saltwing.schema import AIRCRAFT_REQUEST_SCHEMA, EVENT_FIELDS, KEY_REQUEST_SCHEMA
 from saltwing.sources.warehouse import Warehouse
 from saltwing.sources.workspace import cut_lineage
 
@@ -76,6 +78,27 @@ def scan(spark: SparkSession, options: Namespace) -> DataFrame:
     return _in_key_order(rows)
 
 
+@command(
+    argument("namespace", "namespace of the table"),
+    argument("table", "name of the table within it"),
+    argument("--keys", "Parquet files of get, prefix and range requests"),
+    argument("--aircraft", "Parquet files of requests for an aircraft and a time window"),
+    argument("--fields", "event fields to return", choices=EVENT_FIELDS, nargs="+", default=[]),
+    WAREHOUSE,
+    *RESULT,
+)
+def read_batch(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Serve a batch of reads from a table in one pass, and print the total rows and cells."""
+    requests = (
+        spark.read.schema(schema).parquet(path) if path else spark.createDataFrame([], schema)
+        for path, schema in ((options.keys, KEY_REQUEST_SCHEMA), (options.aircraft, AIRCRAFT_REQUEST_SCHEMA))
+    )
+    warehouse = Warehouse(spark, options.warehouse)
+    served = serve_reads(warehouse, options.namespace, options.table, *requests, options.fields)
+    print(f"{served.row_count} rows, {served.cell_count} cells")
+    return served.answers
+
+
 @command(TABLE, WAREHOUSE, *RESULT)
 def show(spark: SparkSession, options: Namespace) -> DataFrame:
     """Read the current rows of any table."""
@@ -114,4 +137,4 @@ def _in_key_order(rows: DataFrame) -> DataFrame:
     return rows.orderBy("row_key").select(key, "*", key_hex()).drop("row_key")
 
 
-COMMANDS = [count, scan, show, aircraft, search]
+COMMANDS = [count, scan, read_batch, show, aircraft, search]

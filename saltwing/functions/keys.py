@@ -87,6 +87,11 @@ def logical_part(key: Column, salt_width: int = 2) -> Column:
     return F.substr(key, F.lit(salt_width + 1))
 
 
+def leading_pieces(key: Column, count: int) -> Column:
+    """The first pieces of a row key's logical part, as `logical_key` joins them. The key is not checked."""
+    return F.substring_index(logical_part(key).cast("string"), "|", count)
+
+
 def readable_key(key: Column) -> Column:
     r"""A key as text for people to read, with a binary salt written as \xNN\xNN."""
     salt = F.substring(key, 1, 2)
@@ -116,11 +121,10 @@ def with_key_pieces(frame: DataFrame, salt_width: int = 2) -> DataFrame:
     """
     text, pieces = F.col("_text"), F.col("_pieces")
     optime_ms = reverse_time(F.get(pieces, 2).try_cast("long"))
-    sound = F.is_valid_utf8(text) & has_shape(text, LOGICAL_KEY_SHAPE) & (optime_ms <= LAST_START_MS)
     split = (
         frame.withColumn("_text", logical_part(F.col("row_key"), salt_width).cast("string"))
         .withColumn("_pieces", F.split(text, r"\|"))
-        .withColumn("_pieces", F.when(sound, pieces))
+        .withColumn("_pieces", F.when(_is_well_formed(text, optime_ms), pieces))
     )
     return with_computed(
         split,
@@ -133,6 +137,17 @@ def with_key_pieces(frame: DataFrame, salt_width: int = 2) -> DataFrame:
     ).drop("_text", "_pieces")
 
 
+def start_of_key(key: Column) -> Column:
+    """The `optime_ms` of a well-formed row key, else null. Unlike `with_key_pieces`, it adds no column to a frame."""
+    text = logical_part(key).cast("string")
+    start = reverse_time(F.split_part(text, F.lit("|"), F.lit(3)).try_cast("long"))
+    return F.when(_is_well_formed(text, start), start)
+
+
 def only_well_formed(frame: DataFrame) -> DataFrame:
     """The rows with a well-formed `row_key`, with its pieces added."""
     return with_key_pieces(frame).where("well_formed").drop("well_formed")
+
+
+def _is_well_formed(logical: Column, optime_ms: Column) -> Column:
+    return F.is_valid_utf8(logical) & has_shape(logical, LOGICAL_KEY_SHAPE) & (optime_ms <= LAST_START_MS)

@@ -3,31 +3,93 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saltwing.functions.columns import key_hex, union_all
+from saltwing.functions.columns import key_hex, labelled_union, record, union_all
 from saltwing.functions.keys import (
     LAST_START_MS,
     aircraft_salt,
     binary_key,
     leading_number,
+    leading_pieces,
     logical_key,
-    logical_part,
     prefix_end,
     reverse_time,
+    start_of_key,
 )
 from saltwing.layout import STANDARD_LAYOUT, Layout
 from saltwing.operators.cells import Field, event_field, gather_counted
+from saltwing.operators.contents import table_rows
 from saltwing.operators.events import stored_events
 from saltwing.operators.ordering import Running, range_join, range_totals, with_position
+from saltwing.operators.scans import scan_totals
 from saltwing.operators.series import good_curves, stored_chunks
 from saltwing.schema import AIRCRAFT, OPERATION
-from saltwing.sources.key_sets import KeySet
+from saltwing.sources.key_sets import KeyFilter, within_ranges
+from saltwing.sources.snapshots import Snapshot
+from saltwing.sources.warehouse import Warehouse
 from saltwing.sources.workspace import cut_lineage
 
 
+class Served(NamedTuple):
+    """The saved answers to a batch of reads, and how many rows and cells they deliver in all."""
+
+    answers: DataFrame
+    row_count: int
+    cell_count: int
+
+
+def serve_reads(
+    warehouse: Warehouse,
+    namespace: str,
+    name: str,
+    key_requests: DataFrame,
+    aircraft_requests: DataFrame,
+    shown: Sequence[str] = (),
+) -> Served:
+    """Answer a mixed batch of reads from a named table, with its own salts and family, in one pass over its regions.
+
+    Each row that a request finds gives `source` ('key' or 'aircraft'), `request_id`, its `position` in key order,
+    `key_hex`, its number of `cells` and the `shown` event fields. A request that finds nothing gives one row with
+    position 0. Regions that no request can reach are not read.
+    """
+    snapshot = warehouse.table(f"{namespace}:{name}").newest()
+    gets = requested_keys(key_requests).dropna(subset="row_key")
+    single_keys = gets.selectExpr("request_id", "row_key AS low", "concat(row_key, X'00') AS high")
+    by_key = union_all([single_keys, _scanned_ranges(key_requests)])
+    by_aircraft = _key_ranges(aircraft_requests, snapshot.layout.salts)
+    ranges = labelled_union("source", {"key": by_key, "aircraft": by_aircraft})
+    fields = [event_field(field, family=snapshot.layout.family) for field in shown]
+    rows = table_rows(reachable(snapshot, ranges), fields)
+
+    # Each source has a key space of its own, because requests for aircraft find only well-formed keys.
+    def within_source(key: str) -> Column:
+        return record(source=F.col("source"), is_open=F.col(key).isNull(), row_key=F.col(key))
+
+    sources = F.when(start_of_key(F.col("row_key")).isNull(), F.lit(["key"])).otherwise(F.lit(["key", "aircraft"]))
+    findable = rows.withColumn("source", F.explode(sources)).withColumn("key", within_source("row_key")).drop("source")
+    found = cut_lineage(range_join(findable, ranges.withColumns({end: within_source(end) for end in ("low", "high")})))
+
+    requests = labelled_union("source", {"key": key_requests, "aircraft": aircraft_requests})
+    unanswered = requests.join(found.where("position = 1"), ["source", "request_id"], "left_anti")
+    answers = union_all([found, unanswered.selectExpr("source", "request_id", "0L AS position", "0L AS cells")])
+    columns = ["source", "request_id", "position", key_hex(), "cells", *shown]
+    return Served(answers.select(*columns), *scan_totals(found).first())
+
+
+def reachable(snapshot: Snapshot, ranges: DataFrame) -> Snapshot:
+    """The regions of a table that can hold a key from some `low` up to its `high`, which is null for no end."""
+    layout = snapshot.layout
+    ends = layout.region_of(F.col("low")).alias("first"), layout.region_before(F.col("high")).alias("last")
+    spans = ranges.where("high IS NULL OR low < high").select(*ends).groupBy("first").agg(F.max("last").alias("last"))
+    regions = sorted(row[0] for row in spans.select(F.explode(F.sequence("first", "last"))).distinct().collect())
+    starts = [b"", *map(layout.start_key, range(1, layout.regions)), None]
+    return snapshot.where(within_ranges("row_key", [starts[region : region + 2] for region in regions]), regions)
+
+
 def number_rows(cells: DataFrame) -> DataFrame:
     """Each key's position in key order, and the position of its first cell among all cells."""
     numbered = with_position(gather_counted(cells), [], ["row_key"], cells_before=Running("sum", F.col("cells")))
@@ -43,7 +105,7 @@ def requested_keys(requests: DataFrame) -> DataFrame:
 def get_rows(requests: DataFrame, cells: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Answer the 'get' requests: whether the key was `found`, its number of `cells` and the chosen fields."""
     gets = requested_keys(requests)
-    rows = gather_counted(KeySet(gets.select("row_key")).narrow(cells), fields)
+    rows = gather_counted(KeyFilter(gets.select("row_key")).narrow(cells), fields)
     return gets.join(rows, "row_key", "left").select(
         "request_id",
         F.col("cells").isNotNull().alias("found"),
@@ -113,8 +175,8 @@ def _scanned_ranges(requests: DataFrame) -> DataFrame:
 
 def _narrow_to_aircraft(rows: DataFrame, requests: DataFrame) -> DataFrame:
     """Drop the rows of aircraft that no request names as they are read, by a look at the start of the raw key."""
-    requested = KeySet(requests.select(logical_key().alias("aircraft")))
-    aircraft = F.substring_index(logical_part(F.col("row_key")).cast("string"), "|", len(AIRCRAFT))
+    requested = KeyFilter(requests.select(logical_key().alias("aircraft")))
+    aircraft = leading_pieces(F.col("row_key"), len(AIRCRAFT))
     return requested.narrow(rows.withColumn("aircraft", aircraft)).drop("aircraft")
 
 

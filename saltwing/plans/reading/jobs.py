@@ -106,6 +106,18 @@ def scan_requested_ranges(spark: SparkSession, dataset: str) -> DataFrame:
     return lookups.scan_ranges(read_export(spark, dataset, "key_requests"), read_export(spark, dataset, "event_store"))
 
 
+def named_table_reads(spark: SparkSession, dataset: str) -> DataFrame:
+    """Serve all key and aircraft requests from the event table, row by row, and log how much was served.
+
+    Every request gets all the rows that it finds, in key order, or else one row with position 0.
+    """
+    requests = (read_export(spark, dataset, name) for name in ("key_requests", "aircraft_requests"))
+    store = open_store(spark, dataset, "event_store")
+    served = lookups.serve_reads(store, STORE_NAMESPACE, "event_store", *requests, shown=["ldsdata"])
+    log.info("served %d rows with %d cells", served.row_count, served.cell_count)
+    return served.answers
+
+
 def region_read_load(spark: SparkSession, dataset: str) -> DataFrame:
     """Count the key requests that each region must serve, since evenly stored rows can still be read unevenly."""
     return lookups.read_load(read_export(spark, dataset, "key_requests"))

@@ -1,16 +1,26 @@
 """Scans find exactly the keys they describe, and read only what they must."""
 
 import re
+from pathlib import Path
 
 import pytest
 
+from saltwing.layout import Layout
 from saltwing.operators.contents import rows_under
+from saltwing.operators.documents import stored_documents
+from saltwing.operators.lines import EVENT_LINES
+from saltwing.operators.loading import load_lines
+from saltwing.operators.lookups import serve_reads
 from saltwing.operators.scans import Scan, scan_rows, scan_table
+from saltwing.schema import AIRCRAFT_REQUEST_SCHEMA, KEY_REQUEST_SCHEMA, LINE_SCHEMA
 from saltwing.sources import key_sets
 from saltwing.sources.exports import store_table
 from saltwing.sources.key_sets import KeySet
+from saltwing.sources.kinds import CELLS
+from saltwing.sources.warehouse import Warehouse
 from tests.support import plain
-from tests.support.compare import assert_same_rows, plan_of
+from tests.support.build import START_MS, event_line, week
+from tests.support.compare import assert_same_rows, plan_of, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -75,5 +85,44 @@ def test_key_sets_find_the_same_rows_whatever_their_size(spark, table, keys, mon
     key_set = KeySet(spark.createDataFrame([*wanted, *wanted, (b"absent",)], "row_key binary"))
     assert in_plan in plan_of(rows_under(table, key_set))
     assert_same_rows(rows_under(table, key_set).select("row_key").distinct(), wanted)
-    narrowed = [(key,) for key in keys] if in_plan == "SortMergeJoin" else wanted
-    assert_same_rows(table.newest().narrowed_to(key_set).read().select("row_key").distinct(), narrowed)
+    narrowed = set(rows_of(table.newest().narrowed_to(key_set).read().select("row_key")))
+    assert set(wanted) <= narrowed and len(narrowed) <= len(wanted) + 3 * (in_plan == "SortMergeJoin")
+
+
+def numbered_keys(spark, *bounds):
+    """Keys of 80 bytes, under one salt for each 20,000."""
+    return spark.range(*bounds).selectExpr("concat(unhex(printf('%04x', id div 20000)), binary(lpad(id, 78))) row_key")
+
+
+@pytest.fixture(scope="module")
+def large_table(spark):
+    cells = numbered_keys(spark, 0, 2_000_000, 5).selectExpr("*", "'f' family", "'D' qualifier", "'1' cell_value")
+    return Warehouse.fresh(spark).table("event").create().upsert(cells, CELLS, ranged=True)
+
+
+@pytest.mark.parametrize("count", [500, 5000, 500_000])
+def test_any_number_of_keys_prunes_files_and_filters_before_the_shuffle(spark, large_table, count):
+    key_set = KeySet(numbered_keys(spark, 0, 3 * count, 3))
+    documents = stored_documents(large_table.newest().narrowed_to(key_set))
+    below_shuffle = plan_of(documents).partition("Exchange hashpartitioning(row_key")[2]
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", below_shuffle)
+    assert re.search(r"PartitionFilters: \[[^]]*region#", below_shuffle)
+    assert re.search(r"PushedFilters: \[.*(In|LessThanOrEqual)\(row_key", below_shuffle)
+    assert count // 5 <= documents.count() <= 1.02 * count // 5
+
+
+def test_a_batch_of_reads_uses_the_layout_of_its_table_and_only_the_regions_that_it_reaches(spark, warehouse):
+    lines = [("a", "F", week(1), event_line(sn=f"S{n}", ldsdata=f"text {n}")) for n in range(8)]
+    table = warehouse.table("F:event").create(Layout(8, 1, "g"))
+    load_lines(spark.createDataFrame(lines, LINE_SCHEMA), EVENT_LINES, table)
+    first, second = (plain.row_key("F", sn, START_MS, "7", 1000, salts=8) for sn in ("S1", "S2"))
+    for path in Path(table.path).glob("data/*/region=*/*.parquet"):
+        if path.parent.name not in (f"region={first[1]}", f"region={second[1]}"):
+            # The damage is made up for the test: reading this file would fail.
+            path.write_bytes(b"damaged")
+    keys = spark.createDataFrame([(1, "get", first, None), (2, "range", second, first[:1])], KEY_REQUEST_SCHEMA)
+    aircraft = spark.createDataFrame([(1, "F", "S2", None, None)], AIRCRAFT_REQUEST_SCHEMA)
+    answers, *totals = serve_reads(warehouse, "F", "event", keys, aircraft, ["ldsdata"])
+    expected = [("key", 1, 1, 14, "text 1"), ("key", 2, 0, 0, None), ("aircraft", 1, 1, 14, "text 2")]
+    assert_same_rows(answers.drop("key_hex"), expected)
+    assert totals == [2, 28]
