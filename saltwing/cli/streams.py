@@ -27,6 +27,14 @@ def follow_events(spark: SparkSession, options: Namespace) -> None:
     loads.follow_events(_lines(spark, options), named_table(spark, options), _run(options)).awaitTermination()
 
 
+@command(LANDING, TABLE, COLLECTION, MAPPING, TEXT_FLEET, *RUN)
+def follow_and_index(spark: SparkSession, options: Namespace) -> None:
+    """Load event files as they land, and keep a search collection in step with the table."""
+    table, collection = named_table(spark, options).ensure(), named_table(spark, options, "collection")
+    mapping = chosen_mapping(options, table)
+    index.follow_loads(_lines(spark, options), table, mapping, collection, _run(options)).awaitTermination()
+
+
 @command(LANDING, TABLE, argument("merged", "table of merged series"), TEXT_FLEET, *RUN)
 def follow_series(spark: SparkSession, options: Namespace) -> None:
     """Load series files as they land, and keep the merged series up to date."""
@@ -80,4 +88,12 @@ def _run(options: Namespace) -> Run:
     return Run(options.progress, options.every)
 
 
-COMMANDS = [follow_events, follow_series, follow_changes, follow_exceedances, follow_status, follow_operations]
+COMMANDS = [
+    follow_events,
+    follow_and_index,
+    follow_series,
+    follow_changes,
+    follow_exceedances,
+    follow_status,
+    follow_operations,
+]

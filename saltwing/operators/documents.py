@@ -20,9 +20,9 @@ from saltwing.operators.contents import column_of, field_values, table_parts
 from saltwing.operators.lines import EVENT_LINES
 from saltwing.operators.loading import load_lines
 from saltwing.sources.files import Files
-from saltwing.sources.key_sets import KeySet
+from saltwing.sources.key_sets import KeyFilter, KeySet
 from saltwing.sources.kinds import CELLS, EVENT_ROWS, Kind
-from saltwing.sources.snapshots import Part, Snapshot
+from saltwing.sources.snapshots import Part, Snapshot, Step
 from saltwing.sources.tables import Table
 from saltwing.sources.workspace import cut_lineage
 
@@ -45,7 +45,7 @@ EVENT_MAPPING = (
 )
 
 # The cells that hold a date in one of several formats.
-DATE_FIELDS = (Field("dated", "dated"), Field("received", "received"))
+DATE_FIELDS = (Field("dated", "dated", "date"), Field("received", "received", "date"))
 
 
 def read_mapping(spark: SparkSession, path: str) -> list[Field]:
@@ -100,7 +100,7 @@ def stored_documents(table: Table | Snapshot, mapping: Sequence[Field] = EVENT_M
 
 def ensure_collection(collection: Table, fields: Sequence[Field], layout: Layout = STANDARD_LAYOUT) -> Table:
     """Create an empty collection whose schema has these fields. An existing one keeps its own schema."""
-    schema = "".join(f"`{field.name}` {field.type}, " for field in fields)
+    schema = "".join(f"`{field.name}` {field.column_type}, " for field in fields)
     kind = Kind("documents", f"row_key binary, {schema}deleted boolean", keys=["row_key"], live="deleted IS NULL")
     return collection.ensure(layout, kind)
 
@@ -117,13 +117,37 @@ def rebuild_collection(table: Table, mapping: Sequence[Field], collection: Table
     kind = ensure_collection(collection, mapping, snapshot.layout).kind
     docs = only_known_fields(stored_documents(snapshot, mapping), kind)
     # Rows that are read straight from sorted files are in ranges of keys already.
-    return collection.switch_to(docs, kind, ranged=snapshot.kind == EVENT_ROWS and not snapshot.has_versions)
+    ranged = snapshot.kind == EVENT_ROWS and not snapshot.has_versions
+    return collection.switch_to(docs, kind, _indexing(snapshot), ranged)
+
+
+def update_collection(table: Table, mapping: Sequence[Field], collection: Table) -> Table:
+    """Index the rows that any writer has published into a table since its collection was last brought up to date.
+
+    The collection remembers the commit that it has reached, so nothing is missed after a stop and nothing is done
+    twice. It is rebuilt only if it is new, or if the table was rewritten rather than added to.
+    """
+    snapshot = table.newest()
+    step, known = _indexing(snapshot), ensure_collection(collection, mapping, snapshot.layout).newest()
+    if known.includes(step):
+        return collection
+    indexed = table.as_of(known.steps[step.writer]) if step.writer in known.steps else None
+    if not indexed or indexed.since(snapshot).segments:
+        return rebuild_collection(table, mapping, collection)
+    news = snapshot.since(indexed)
+    keys = KeySet(union_all(side.versions().select("row_key") for side in news.by_kind()))
+    docs = stored_documents(snapshot.narrowed_to(keys), mapping)
+    if news.only(CELLS).segments:
+        # Single cells can be deletions, and leave a row without a document.
+        docs = keys.keys.join(docs.withColumn("_found", F.lit(True)), "row_key", "left")
+        docs = docs.withColumn("deleted", F.when(F.col("_found").isNull(), True))
+    return collection.upsert(only_known_fields(docs, known.kind), known.kind, step)
 
 
 def load_and_index(lines: DataFrame, table: Table, collection: Table) -> Table:
-    """Create the event table if it is new, load lines into it, and rebuild its collection from what was published."""
+    """Create the event table if it is new, load lines into it, and bring its collection up to date."""
     load_lines(lines, EVENT_LINES, table.ensure(STANDARD_LAYOUT))
-    return rebuild_collection(table, event_mapping(table.layout.family), collection)
+    return update_collection(table, event_mapping(table.layout.family), collection)
 
 
 def live_documents(collection: Table) -> DataFrame:
@@ -182,7 +206,7 @@ def index_drift(indexed: DataFrame, changed: DataFrame, mapping: Sequence[Field]
 
 def drift_under_feed(cells: DataFrame, changes: DataFrame, mapping: Sequence[Field] = EVENT_MAPPING) -> DataFrame:
     """The `index_drift` of a collection that was built from `cells` and has not followed `changes`."""
-    before = cut_lineage(documents(KeySet(changes.select("row_key")).narrow(cells), untyped(mapping)))
+    before = cut_lineage(documents(KeyFilter(changes.select("row_key")).narrow(cells), untyped(mapping)))
     changed = changed_documents(last_changes(changes, mapping), before, mapping)
     return index_drift(before.select("row_key", *_typed(mapping)), changed, mapping)
 
@@ -225,5 +249,9 @@ def normalise_dates(
     )
 
 
+def _indexing(snapshot: Snapshot) -> Step:
+    return Step(f"index of {snapshot.path}", snapshot.number)
+
+
 def _typed(mapping: Sequence[Field]) -> list[Column]:
     return [field.convert(F.col(field.name)).alias(field.name) for field in mapping]

@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saltwing.functions.columns import key_hex
-from saltwing.operators.documents import EVENT_MAPPING, live_documents, mapped_fields
-from saltwing.sources.exports import read_export, read_lines, store_table
-from saltwing.sources.landing import stream_changes, stream_lines
+from saltwing.operators.documents import DATE_FIELDS, EVENT_MAPPING, live_documents, mapped_fields, rebuild_collection
+from saltwing.sources.exports import store_table
 from saltwing.sources.warehouse import Warehouse
 from saltwing.streaming import boards
-from saltwing.streaming.index import Facets, follow_changes
+from saltwing.streaming.index import Facets, follow_changes, follow_loads
 from saltwing.streaming.loads import follow_events, follow_series
 from saltwing.streaming.replay import Replay
 
@@ -23,9 +22,8 @@ def event_stream_load(spark: SparkSession, dataset: str) -> DataFrame:
     That is the table of a bulk load, however the files were spread over batches. `lines` counts what arrived for a
     key.
     """
-    replay, table = Replay(spark), Warehouse.fresh(spark).table("event")
-    lines = _landing_lines(spark, dataset, "event_lines", replay)
-    replay.run(lambda run: follow_events(lines, table, run))
+    table = Warehouse.fresh(spark).table("event")
+    Replay(spark, dataset, "event_lines").run(lambda lines, run: follow_events(lines, table, run))
     return table.read().select(key_hex(), "region", "loaded_at", "eventname", "dur", "exceedance", "ldsdata", "lines")
 
 
@@ -34,9 +32,8 @@ def param_stream_merge(spark: SparkSession, dataset: str) -> DataFrame:
 
     Each batch merges anew only the series that it touches.
     """
-    replay, warehouse = Replay(spark), Warehouse.fresh(spark)
-    lines, merged = _landing_lines(spark, dataset, "param_lines", replay), warehouse.table("merged_series")
-    replay.run(lambda run: follow_series(lines, warehouse.table("param"), merged, run))
+    table, merged = map(Warehouse.fresh(spark).table, ("param", "merged_series"))
+    Replay(spark, dataset, "param_lines").run(lambda lines, run: follow_series(lines, table, merged, run))
     return merged.read()
 
 
@@ -45,9 +42,24 @@ def index_continuous(spark: SparkSession, dataset: str) -> DataFrame:
 
     They are those of a rebuild after all changes, even if changes arrive late or twice.
     """
-    replay, collection = Replay(spark), Warehouse.fresh(spark).table("event_documents")
-    changes, table = _landing_changes(spark, dataset, replay), store_table(spark, dataset, "event_store")
-    replay.run(lambda run: follow_changes(changes, table, EVENT_MAPPING, collection, run))
+    table, collection = store_table(spark, dataset, "event_store"), Warehouse.fresh(spark).table("event_documents")
+    replay = Replay(spark, dataset, "event_changes")
+    replay.run(lambda changes, run: follow_changes(changes, table, EVENT_MAPPING, collection, run))
+    return live_documents(collection)
+
+
+def index_follow_loads(spark: SparkSession, dataset: str) -> DataFrame:
+    """Stream the event lines into the stored table while its collection follows, and return the final documents.
+
+    They include the two date fields, normalised. The first sitting ends with its rows published but not indexed, as
+    after a crash at that point. The second indexes those, and then each further batch as it is published.
+    """
+    table, mapping = store_table(spark, dataset, "event_store"), [*EVENT_MAPPING, *DATE_FIELDS]
+    collection = rebuild_collection(table, mapping, Warehouse.fresh(spark).table("event_documents"))
+    Replay(spark, dataset, "event_lines").run(
+        start=lambda lines, run: follow_events(lines, table, run),
+        resume=lambda lines, run: follow_loads(lines, table, mapping, collection, run),
+    )
     return live_documents(collection)
 
 
@@ -56,10 +68,10 @@ def stream_index_facets(spark: SparkSession, dataset: str) -> DataFrame:
 
     Each batch subtracts the old values of the documents that it changes and adds the new ones.
     """
-    replay, warehouse = Replay(spark), Warehouse.fresh(spark)
-    changes, table = _landing_changes(spark, dataset, replay), store_table(spark, dataset, "event_store")
+    replay, warehouse = Replay(spark, dataset, "event_changes"), Warehouse.fresh(spark)
+    table, collection = store_table(spark, dataset, "event_store"), warehouse.table("event_documents")
     mapping, facets = mapped_fields(*LIVE_FACET_FIELDS), Facets(warehouse.table("facets"), LIVE_FACET_FIELDS)
-    replay.run(lambda run: follow_changes(changes, table, mapping, warehouse.table("event_documents"), run, facets))
+    replay.run(lambda changes, run: follow_changes(changes, table, mapping, collection, run, facets))
     return facets.table.read()
 
 
@@ -68,9 +80,8 @@ def stream_hourly_exceedances(spark: SparkSession, dataset: str) -> DataFrame:
 
     An event counts as an exceedance once any line has said so.
     """
-    replay, board = Replay(spark), Warehouse.fresh(spark).table("hourly_exceedances")
-    lines = _landing_lines(spark, dataset, "event_lines", replay)
-    replay.run(lambda run: boards.follow_hourly_exceedances(lines, board, run))
+    replay, board = Replay(spark, dataset, "event_lines"), Warehouse.fresh(spark).table("hourly_exceedances")
+    replay.run(lambda lines, run: boards.follow_hourly_exceedances(lines, board, run))
     return board.read()
 
 
@@ -79,23 +90,13 @@ def stream_aircraft_status(spark: SparkSession, dataset: str) -> DataFrame:
 
     A late file about an older operation moves only `last_loaded_at`.
     """
-    replay, board = Replay(spark), Warehouse.fresh(spark).table("aircraft_status")
-    lines = _landing_lines(spark, dataset, "event_lines", replay)
-    replay.run(lambda run: boards.follow_aircraft_status(lines, board, run))
+    replay, board = Replay(spark, dataset, "event_lines"), Warehouse.fresh(spark).table("aircraft_status")
+    replay.run(lambda lines, run: boards.follow_aircraft_status(lines, board, run))
     return board.read().drop("loaded_at", "line")
 
 
 def stream_operation_match(spark: SparkSession, dataset: str) -> DataFrame:
     """Feed both kinds of line to the arrivals board, which tells from when an operation has both events and series."""
-    replay, board = Replay(spark), Warehouse.fresh(spark).table("operation_arrivals")
-    events, series = (_landing_lines(spark, dataset, name, replay) for name in ("event_lines", "param_lines"))
-    replay.run(lambda run: boards.follow_operation_arrivals(events, series, board, run))
+    replay, board = Replay(spark, dataset, "event_lines", "param_lines"), Warehouse.fresh(spark).table("arrivals")
+    replay.run(lambda events, series, run: boards.follow_operation_arrivals(events, series, board, run))
     return board.read()
-
-
-def _landing_lines(spark: SparkSession, dataset: str, name: str, replay: Replay) -> DataFrame:
-    return stream_lines(spark, replay.landing_folder(read_lines(spark, dataset, name), together="file_path"))
-
-
-def _landing_changes(spark: SparkSession, dataset: str, replay: Replay) -> DataFrame:
-    return stream_changes(spark, replay.landing_folder(read_export(spark, dataset, "event_changes"), together="seq"))

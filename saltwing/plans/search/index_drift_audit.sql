@@ -1,5 +1,5 @@
 WITH texts_of_fields AS (
-    SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM event_documents WHERE source <> 'loaded')
+    SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM event_documents WHERE source IN ('stored', 'changed'))
     UNPIVOT INCLUDE NULLS (content FOR field IN (COLUMNS(* EXCLUDE (source, id))))
 ), compared AS (
     SELECT id, field, bool_or(source = 'stored') AS indexed, bool_or(source = 'changed') AS alive,

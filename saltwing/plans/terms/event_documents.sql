@@ -1,8 +1,10 @@
--- The typed documents of three tables: the one 'stored', that one 'changed' by the feed, and the one 'loaded'.
+-- The typed documents of four tables: the one 'stored', that one 'changed' by the feed, the one 'loaded', and the
+-- stored and the loaded one 'merged'.
 WITH cells AS (
     SELECT 'stored' AS source, key_hex, family, qualifier, cell_value FROM current_cells
     UNION ALL SELECT 'changed', key_hex, family, qualifier, cell_value FROM changed_cells
     UNION ALL SELECT 'loaded', key_hex, family, qualifier, cell_value FROM loaded_cells
+    UNION ALL SELECT 'merged', key_hex, family, qualifier, cell_value FROM merged_cells
 )
 SELECT source, key_hex AS id,
        max(text) FILTER (qualifier = 'F') AS rdf_name, max(text) FILTER (qualifier = 'SN') AS sn,

@@ -46,10 +46,6 @@ class Files:
         system, located = self._find(folder)
         return sorted(status.getPath().getName() for status in system.listStatus(located))
 
-    def make_folder(self, path: str) -> None:
-        system, located = self._locate(path)
-        system.mkdirs(located)
-
     def move(self, source: str, target: str) -> None:
         """Give something that this run has written its final name. It never replaces what is there."""
         system, located = self._locate(target)

@@ -17,7 +17,7 @@ from saltwing.functions.columns import slot_of, union_all
 from saltwing.functions.text import integer
 from saltwing.operators.lines import accepted, judge_event_lines, judge_series_lines
 from saltwing.schema import AIRCRAFT, HOUR_MS, OPERATION
-from saltwing.sources.key_sets import KeySet
+from saltwing.sources.key_sets import KeyFilter, KeySet
 from saltwing.sources.kinds import Kind
 from saltwing.sources.snapshots import Step
 from saltwing.sources.tables import Table
@@ -38,8 +38,9 @@ AIRCRAFT_STATUS = Kind(
 
 NEWEST_EVENTS = Kind(
     "events of the newest operations",
-    "fleet string, sn string, optime_ms bigint, logical_key string",
+    "fleet string, sn string, optime_ms bigint, logical_key string, outdated boolean",
     keys=[*OPERATION, "logical_key"],
+    live="outdated IS NULL",
 )
 
 OPERATION_ARRIVALS = Kind(
@@ -73,18 +74,22 @@ def follow_hourly_exceedances(event_lines: DataFrame, board: Table, run: Run) ->
 def follow_aircraft_status(event_lines: DataFrame, board: Table, run: Run) -> StreamingQuery:
     """Show each aircraft's newest operation, its number of events and its last event.
 
-    Only the keys of each aircraft's newest operation are remembered, so the state does not grow with the history.
+    The keys of each aircraft's newest operation are remembered. A batch writes only for the aircraft that have news:
+    their new keys, and marks on the outdated ones, which compaction then discards.
     """
     remembered = board.ensure(kind=AIRCRAFT_STATUS).companion("newest_events", NEWEST_EVENTS)
 
     def publish(batch: DataFrame, step: Step) -> None:
         lines = accepted(judge_event_lines(batch))
-        status = cut_lineage(_latest_status(board.read(), lines))
-        newest = KeySet(status.select(*OPERATION))
-        events = newest.narrow(union_all([remembered.read(), lines.select(*NEWEST_EVENTS.keys)])).distinct()
-        remembered.switch_to(newest.select(events), NEWEST_EVENTS)
-        counts = remembered.read().groupBy(*OPERATION).agg(F.count("*").alias("operation_events"))
-        board.upsert(status.where("has_news").join(counts, OPERATION), AIRCRAFT_STATUS, step)
+        status = cut_lineage(_latest_status(board.read(), lines).where("has_news"))
+        newest, with_news = KeySet(status.select(*OPERATION)), KeyFilter(status.select(*AIRCRAFT))
+        arrived = newest.select(newest.narrow(lines.select(*NEWEST_EVENTS.keys)).distinct())
+        known = remembered.newest().sifted(with_news.narrow).read().join(status, AIRCRAFT, "left_semi")
+        outdated = newest.exclude(known).withColumn("outdated", F.lit(True))
+        remembered.upsert(union_all([arrived, outdated]), NEWEST_EVENTS, step)
+        events = remembered.newest().sifted(newest.narrow).read()
+        counts = events.groupBy(*OPERATION).agg(F.count("*").alias("operation_events"))
+        board.upsert(status.join(counts, OPERATION), AIRCRAFT_STATUS, step)
 
     return run.each_batch(event_lines, publish)
 

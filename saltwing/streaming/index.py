@@ -1,4 +1,4 @@
-"""Keeping the search collection and its facet counts in step with the change feed."""
+"""Keeping the search collection and its facet counts in step with the change feed, or with arriving loads."""
 
 from __future__ import annotations
 
@@ -20,10 +20,13 @@ from saltwing.operators.documents import (
     rebuild_collection,
     stored_documents,
     untyped,
+    update_collection,
 )
+from saltwing.operators.lines import EVENT_LINES
+from saltwing.operators.loading import load_lines
 from saltwing.operators.search import facet_counts
 from saltwing.sources.key_sets import KeySet
-from saltwing.sources.kinds import Kind
+from saltwing.sources.kinds import EVENT_ROWS, Kind
 from saltwing.sources.snapshots import Step
 from saltwing.sources.tables import Table
 from saltwing.sources.workspace import cut_lineage
@@ -46,6 +49,22 @@ class Facets(NamedTuple):
     fields: Sequence[str]
 
 
+def follow_loads(
+    lines: DataFrame, table: Table, mapping: Sequence[Field], collection: Table, run: Run
+) -> StreamingQuery:
+    """Upsert event lines into a table, and make each batch searchable as soon as it is published.
+
+    The collection follows the table rather than the stream. So it also takes up what a bulk load has published
+    meanwhile, or what an earlier run published but did not get to index.
+    """
+    update_collection(table.ensure(kind=EVENT_ROWS), mapping, collection)
+
+    def publish(batch: DataFrame, step: Step) -> None:
+        update_collection(load_lines(batch, EVENT_LINES, table, step=step), mapping, collection)
+
+    return run.each_batch(lines, publish)
+
+
 def follow_changes(
     changes: DataFrame,
     table: Table,

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from saltwing.functions.columns import slot_of
+from saltwing.functions.keys import leading_pieces, logical_key, reverse_time
 from saltwing.operators.lines import EVENT_LINES, SERIES_LINES, accepted
 from saltwing.operators.loading import judged_lines, load_judged, load_lines
 from saltwing.operators.series import merge_series, stored_chunks
-from saltwing.schema import SERIES
+from saltwing.schema import DAY_MS, SERIES
+from saltwing.sources.key_sets import KeyFilter, within_ranges
 from saltwing.sources.kinds import EVENT_ROWS, MERGED_SERIES, SERIES_ROWS
 from saltwing.sources.snapshots import Step
 from saltwing.sources.tables import Table
+from saltwing.sources.workspace import cut_lineage
 from saltwing.streaming.runner import Run
 
 
@@ -30,15 +34,20 @@ def follow_series(lines: DataFrame, table: Table, merged: Table, run: Run) -> St
     def publish(batch: DataFrame, step: Step) -> None:
         with judged_lines(batch, SERIES_LINES, table) as judged:
             load_judged(judged, SERIES_LINES, table, step=step)
-            touched = accepted(judged).select(*SERIES).distinct()
-            merged.upsert(merge_series(_chunks_of(touched, table)), MERGED_SERIES, step)
+            touched = cut_lineage(accepted(judged).select(*SERIES).distinct())
+        merged.upsert(merge_series(chunks_of(touched, table)), MERGED_SERIES, step)
 
     return run.each_batch(lines, publish)
 
 
-def _chunks_of(series: DataFrame, table: Table) -> DataFrame:
-    """All chunks of some series. Files arrive roughly in order of time, so most older segments are skipped."""
-    earliest, latest = series.agg(F.min("optime_ms"), F.max("optime_ms")).first()
+def chunks_of(series: DataFrame, table: Table) -> DataFrame:
+    """All chunks of some saved series. Other series are dropped as they are read, and other weeks are not read."""
     start = F.col("optime_ms")
-    rows = table.read(start.isNull() | start.between(earliest, latest))
-    return stored_chunks(rows).join(series, SERIES, "left_semi")
+    weeks = series.groupBy(slot_of(start, 7 * DAY_MS)).agg(F.min(start), F.max(start)).collect()
+    in_time = start.isNull() | within_ranges("optime_ms", sorted(week[1:] for week in weeks))
+    prefixes = KeyFilter(series.select(logical_key(reverse_time(start), F.col("id")).alias("prefix")))
+
+    def sieve(rows: DataFrame) -> DataFrame:
+        return prefixes.narrow(rows.withColumn("prefix", leading_pieces(F.col("row_key"), len(SERIES)))).drop("prefix")
+
+    return stored_chunks(table.newest().where(in_time).sifted(sieve).read()).join(series, SERIES, "left_semi")

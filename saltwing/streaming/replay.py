@@ -1,44 +1,60 @@
-"""Feeding archived rows to a stream, to backfill its tables."""
+"""Feeding archived exports to a stream, to backfill its tables."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saltwing.sources.files import Files
+from saltwing.sources.exports import EXPORT_SCHEMAS, export_path
+from saltwing.sources.landing import stream_parquet
 from saltwing.sources.workspace import new_folder
 from saltwing.streaming.runner import Run
 
+# The first sitting takes half of an export's files, and no more than this many.
+MAX_FIRST_FILES = 256
+
+# Takes a stream for each export and the run.
+Start = Callable[..., StreamingQuery]
+
 
 class Replay:
-    """Lands all rows of an archive, unchanged, in several deliveries. The stream stops and resumes between them."""
-
-    def __init__(self, spark: SparkSession, deliveries: int = 2) -> None:
-        self.deliveries = deliveries
-        self.folder = new_folder(spark, "replay")
-        self._files = Files(spark)
-        self._sources: list[str] = []
-
-    def landing_folder(self, archive: DataFrame, together: str) -> str:
-        """Prepare the deliveries of an archive and return the folder in which they will land.
-
-        Rows that are equal in the column `together` arrive at once, in no particular order of time.
-        """
-        source = f"{self.folder}/source-{len(self._sources)}"
-        delivery = F.pmod(F.xxhash64(together), F.lit(self.deliveries))
-        archive.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{source}/waiting")
-        self._files.make_folder(f"{source}/landing")
-        self._sources.append(source)
-        return f"{source}/landing"
-
-    def run(self, start: Callable[[Run], StreamingQuery]) -> None:
-        """Land one delivery after the other, and after each let the stream catch up from its saved progress."""
-        for number in range(self.deliveries):
-            for source in self._sources:
-                waiting = f"{source}/waiting/delivery={number}"
-                if self._files.exists(waiting):
-                    self._files.move(waiting, f"{source}/landing/{number}")
-            start(Run(f"{self.folder}/progress")).awaitTermination()
+    """Streams some exports of a dataset from where they lie, in two sittings that share their saved progress.
+
+    A stream cannot stop inside a file, and takes no columns from the names of folders. So an export that is one single
+    file, or partitioned by a column that the stream needs, is first dealt into plain files.
+    """
+
+    def __init__(self, spark: SparkSession, dataset: str, *exports: str) -> None:
+        self._spark = spark
+        self._scratch = new_folder(spark, "replay")
+        self._folders = {name: self._in_several_files(name, export_path(dataset, name)) for name in exports}
+
+    def run(self, start: Start, resume: Start | None = None) -> None:
+        """Let a stream work off the first files and stop. Then let it, or `resume`, go on with all the others."""
+        run = Run(f"{self._scratch}/progress")
+        start(*(self._stream(name, self._first_files(name)) for name in self._folders), run).awaitTermination()
+        (resume or start)(*map(self._stream, self._folders), run).awaitTermination()
+
+    def _in_several_files(self, name: str, path: str) -> str:
+        rows = self._read(name, path)
+        files = rows.inputFiles()
+        if len(files) > 1 and not any(f"/{column}=" in files[0] for column in rows.columns):
+            return path
+        rows.repartition(2 * self._spark.sparkContext.defaultParallelism).write.parquet(f"{self._scratch}/{name}")
+        return f"{self._scratch}/{name}"
+
+    def _first_files(self, name: str) -> str:
+        """A glob for the names of the files that the first sitting takes."""
+        names = sorted({unquote(uri.rpartition("/")[2]) for uri in self._read(name, self._folders[name]).inputFiles()})
+        first = names[: min(len(names) // 2, MAX_FIRST_FILES)]
+        return "{" + ",".join(re.sub(r"[^\w.-]", "?", each) for each in first) + "}"
+
+    def _read(self, name: str, path: str) -> DataFrame:
+        return self._spark.read.schema(EXPORT_SCHEMAS[name]).parquet(path)
+
+    def _stream(self, name: str, files: str = "*") -> DataFrame:
+        return stream_parquet(self._spark, self._folders[name], EXPORT_SCHEMAS[name], files)

@@ -1,23 +1,26 @@
 """Streams end up with the same tables whatever the order of arrival, and wherever a batch fails."""
 
+import os
+import time
 from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from saltwing.operators.documents import live_documents, mapped_fields
+from saltwing.operators.documents import EVENT_MAPPING, live_documents, load_and_index, mapped_fields
 from saltwing.operators.loading import quarantine
-from saltwing.schema import CELL_SCHEMA
+from saltwing.schema import CELL_SCHEMA, SERIES
 from saltwing.sources.kinds import CELLS
-from saltwing.sources.landing import stream_changes, stream_lines
+from saltwing.sources.landing import stream_changes, stream_lines, stream_text_lines
 from saltwing.sources.tables import Table
 from saltwing.streaming import boards
-from saltwing.streaming.index import Facets, follow_changes
-from saltwing.streaming.loads import follow_events, follow_series
+from saltwing.streaming.index import Facets, follow_changes, follow_loads
+from saltwing.streaming.loads import chunks_of, follow_events, follow_series
+from saltwing.streaming.replay import Replay
 from saltwing.streaming.runner import STATE_SETTINGS, Run, state_partitions
 from tests.support.build import START_MS, event_line, series_line, week, write_export
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of, shuffled_rows
 
 
 @pytest.fixture
@@ -67,6 +70,64 @@ def test_a_repeated_batch_of_events_counts_once(spark, warehouse, landing, run,
     assert_same_rows(quarantine(table).versions().select("line", "copies"), [("short", 1)])
 
 
+@pytest.mark.parametrize("source", ["text", "lines", "changes"])
+def test_a_file_that_is_a_year_old_still_arrives_after_a_restart(spark, warehouse, landing, run, source):
+    table, collection, folder = warehouse.table("event").create(), warehouse.table("docs"), str(landing)
+    for number, age_days in enumerate([0, 365, 8, 0]):
+        path = landing / str(number)
+        if source == "text":
+            path.write_text(event_line(offset=number))
+        elif source == "lines":
+            write_export(path, "event_lines", [("a.tsv", "F", week(1), event_line(offset=number))])
+        else:
+            write_export(path, "event_changes", [(number, week(1), bytes([number]), "put", "f", "D", "1")])
+        os.utime(path, (time.time() - age_days * 86_400,) * 2)
+        if source == "changes":
+            changes = stream_changes(spark, folder)
+            follow_changes(changes, table, mapped_fields("duration"), collection, run).awaitTermination()
+        else:
+            lines = stream_text_lines(spark, folder, "F") if source == "text" else stream_lines(spark, folder)
+            follow_events(lines, table, run).awaitTermination()
+    assert (collection if source == "changes" else table).versions().count() == 4
+
+
+def test_an_export_of_several_files_is_replayed_in_place_with_a_stop_between(spark, tmp_path):
+    for number, name in enumerate(["a b.parquet", "c,{d}.parquet", "e.parquet", "f.parquet"]):
+        rows = [("a.tsv", "F", week(1), event_line(offset=number))]
+        write_export(tmp_path / "event_lines.parquet" / name, "event_lines", rows)
+    sittings = []
+
+    def note_files(lines, run):
+        files = lines.select("_metadata.file_path")
+        return run.each_batch(files, lambda batch, step: sittings.append([row[0] for row in batch.collect()]))
+
+    Replay(spark, str(tmp_path), "event_lines").run(note_files)
+    assert list(map(len, sittings)) == [2, 2] and all(str(tmp_path) in path for path in sum(sittings, []))
+
+
+def test_a_late_file_merges_only_the_series_that_it_touches(spark, warehouse, landing, run):
+    lines, table, merged = stream_lines(spark, str(landing)), warehouse.table("param"), warehouse.table("merged")
+    starts = [START_MS + day * 86_400_000 for day in range(300)]
+    for offset, touched in ((0, starts), (9, starts[::299])):
+        land_lines(landing, 1, *(series_line([offset], [1], start) for start in touched))
+        follow_series(lines, table, merged, run).awaitTermination()
+    assert_same_rows(merged.versions().groupBy("segment_no", "chunks").count(), [(0, 1, 300), (1, 2, 2)])
+    assert shuffled_rows(chunks_of(merged.versions().where("segment_no = 1").select(*SERIES), table)) < 20
+
+
+def test_a_stop_between_publishing_and_indexing_loses_no_document(spark, warehouse, landing, run):
+    lines, table, collection = stream_lines(spark, str(landing)), warehouse.table("event"), warehouse.table("docs")
+    land_lines(landing, 2, event_line(dur="5"), event_line(offset=2), "short")
+    with crash_after_publishing_to(table):
+        follow_loads(lines, table, EVENT_MAPPING, collection, run).awaitTermination()
+    assert table.read().count() == 2 and collection.read().isEmpty()
+    land_lines(landing, 1, event_line(dur="9"), event_line(offset=3))
+    follow_loads(lines, table, EVENT_MAPPING, collection, run).awaitTermination()
+    at_once = load_and_index(spark.read.parquet(str(landing)), warehouse.table("bulk"), warehouse.table("bulk_docs"))
+    assert_same_rows(live_documents(collection), rows_of(live_documents(at_once)))
+    assert collection.read().count() == 3 and quarantine(table).versions().count() == 1
+
+
 def test_a_winning_chunk_replaces_its_points_in_the_merged_series(spark, warehouse, landing, run):
     lines, table, merged = stream_lines(spark, str(landing)), warehouse.table("param"), warehouse.table("merged")
     land_lines(landing, 1, series_line([0, 10, 20], [1, 2, 3]), series_line([30], [4]))
@@ -120,7 +181,9 @@ def test_the_status_board_remembers_only_the_newest_operation(spark, warehouse,
     boards.follow_aircraft_status(lines, board, run).awaitTermination()
     shown = board.read().select("sn", "eid", "operation_events", "last_loaded_at")
     assert_same_rows(shown, [("A1", "last", 3, week(3)), ("B", "7", 1, week(1))])
-    assert board.companion("newest_events", boards.NEWEST_EVENTS).versions().count() == 4
+    remembered = board.companion("newest_events", boards.NEWEST_EVENTS)
+    assert remembered.versions().where("sn = 'B'").count() == 1 and not remembered.unused_folders()
+    assert remembered.read().count() == remembered.compact().versions().count() == 4
 
 
 def test_a_running_board_is_unmoved_by_a_late_file(spark, warehouse, landing, run):
