@@ -20,7 +20,7 @@ from saltwing.cli.command import (
     utc_time,
     whole_table,
 )
-from saltwing.operators import documents
+from saltwing.operators import documents, routing, withdrawal
 from saltwing.operators.backlog import Backlog
 from saltwing.operators.lines import EVENT_LINES, SERIES_LINES, LineFormat
 from saltwing.operators.load_reports import rejects_by_file
@@ -28,6 +28,9 @@ from saltwing.operators.loading import load_files, quarantine
 from saltwing.schema import LINE_SCHEMA
 from saltwing.session import tune
 from saltwing.sources.landing import read_text_lines
+from saltwing.sources.warehouse import Warehouse
+
+LINE_FORMATS = {line_format.name: line_format for line_format in (EVENT_LINES, SERIES_LINES)}
 
 INPUT = argument("input", "folder of tab-separated text files")
 LOADED_AT = argument("--loaded-at", "version of the load, an ISO time in UTC (default: now)", type=utc_time)
@@ -71,17 +74,51 @@ def load_backlog(spark: SparkSession, options: Namespace) -> DataFrame:
     return backlog.account().orderBy("loaded_at", "fleet")
 
 
+@command(
+    argument("kind", "kind of the lines", choices=list(LINE_FORMATS)),
+    argument("lines", "Parquet archive of lines with their file, fleet and load time"),
+    WAREHOUSE,
+)
+def load_fleets(spark: SparkSession, options: Namespace) -> None:
+    """Load the lines of all fleets, each into the table <fleet>:event or <fleet>:param."""
+    tune(spark, options.lines)
+    lines = spark.read.schema(LINE_SCHEMA).parquet(options.lines)
+    routing.load_fleets(lines, LINE_FORMATS[options.kind], Warehouse(spark, options.warehouse))
+
+
+@command(INPUT, TABLE, FLEET, LOADED_AT, WAREHOUSE)
+def load_withdrawably(spark: SparkSession, options: Namespace) -> None:
+    """Load event files so that each of them can be withdrawn until the table is compacted."""
+    tune(spark, options.input)
+    lines = read_text_lines(spark, options.input, options.fleet, options.loaded_at)
+    withdrawal.load_withdrawably(lines, named_table(spark, options))
+
+
+@command(TABLE, argument("files", "paths of the files, as `rejects` and `show` give them", nargs="+"), WAREHOUSE)
+def withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take files out of an event table again, and restore the versions that they replaced."""
+    files = spark.createDataFrame([(path,) for path in options.files], "file_path string")
+    print(f"{withdrawal.withdraw_files(whole_table(spark, options), files).count} rows concerned")
+
+
 @command(TABLE, WAREHOUSE, *RESULT)
 def rejects(spark: SparkSession, options: Namespace) -> DataFrame:
     """Count the lines in a table's quarantine by file and reason."""
     return rejects_by_file(quarantine(named_table(spark, options)).read()).orderBy("file_path", "reason")
 
 
-@command(TABLE, COLLECTION, MAPPING, WAREHOUSE)
+@command(
+    TABLE,
+    COLLECTION,
+    MAPPING,
+    argument("--update", "index only what was published since the last time", action="store_true"),
+    WAREHOUSE,
+)
 def index(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild a search collection from a whole table and switch it live."""
+    """Rebuild a search collection from a whole table and switch it live, or bring it up to date."""
     table = whole_table(spark, options)
-    documents.rebuild_collection(table, chosen_mapping(options, table), named_table(spark, options, "collection"))
+    fill = documents.update_collection if options.update else documents.rebuild_collection
+    fill(table, chosen_mapping(options, table), named_table(spark, options, "collection"))
 
 
 @command(INPUT, TABLE, FLEET, COLLECTION, LOADED_AT, WAREHOUSE)
@@ -107,4 +144,14 @@ def _load(spark: SparkSession, options: Namespace, line_format: LineFormat) -> N
     )
 
 
-COMMANDS = [load_events, load_series, load_backlog, rejects, index, load_and_index]
+COMMANDS = [
+    load_events,
+    load_series,
+    load_backlog,
+    load_fleets,
+    load_withdrawably,
+    withdraw,
+    rejects,
+    index,
+    load_and_index,
+]

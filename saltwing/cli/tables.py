@@ -7,9 +7,10 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from saltwing.cli.command import TABLE, WAREHOUSE, argument, command, named_table, whole_table
+from saltwing.cli.command import TABLE, WAREHOUSE, argument, command, named_table, utc_time, whole_table
 from saltwing.layout import DEFAULT_REGION_BYTES, Layout
 from saltwing.operators import changes, rekeying
+from saltwing.operators.archiving import archive_operations
 from saltwing.operators.contents import cell_history, table_cells
 from saltwing.schema import CHANGE_SCHEMA
 from saltwing.sources.exports import attach_export
@@ -76,4 +77,18 @@ def migrate(spark: SparkSession, options: Namespace) -> None:
     rekeying.migrate_text_keys(cell_history(whole_table(spark, options)), named_table(spark, options, "target"))
 
 
-COMMANDS = [create_table, attach, export, compact, apply_changes, resalt, migrate]
+@command(
+    TABLE,
+    TARGET,
+    argument("before", "operations that start before this ISO time in UTC are moved", type=utc_time),
+    argument("--collection", "search collection from which their documents are deleted"),
+    WAREHOUSE,
+)
+def archive(spark: SparkSession, options: Namespace) -> None:
+    """Move old operations out of an event or series table into an archive table."""
+    collection = named_table(spark, options, "collection") if options.collection else None
+    tables = whole_table(spark, options), named_table(spark, options, "target")
+    archive_operations([tables], collection, options.before)
+
+
+COMMANDS = [create_table, attach, export, compact, apply_changes, resalt, migrate, archive]

@@ -79,7 +79,12 @@ def event_rows(judged: DataFrame, ranged: bool = False) -> DataFrame:
     winners = accepted(judged).groupBy("row_key").agg(winner.alias("winner"), F.count("*").alias("lines"))
     winners = winners.repartitionByRange("row_key") if ranged else winners
     # The line alone crosses the shuffles; splitting it again is cheaper than sending its fields along.
-    split = winners.select("row_key", "winner.*", "lines").withColumn("parts", _split_line(EVENT_FIELDS))
+    return with_event_fields(winners.select("row_key", "winner.*", "lines"))
+
+
+def with_event_fields(rows: DataFrame) -> DataFrame:
+    """Replace an accepted event `line` by its 14 fields and their `surplus`."""
+    split = rows.withColumn("parts", _split_line(EVENT_FIELDS))
     return split.selectExpr("*", *_name_parts([*EVENT_FIELDS, "surplus"])).drop("parts", "line")
 
 

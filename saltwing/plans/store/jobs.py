@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,26 +11,28 @@ from pyspark.sql import functions as F
 from saltwing.functions.columns import key_hex, labelled_union
 from saltwing.layout import DEFAULT_REGION_BYTES, Layout
 from saltwing.operators import key_health
-from saltwing.operators.cells import CELL, wide_event_rows
+from saltwing.operators.archiving import archive_operations, row_inventory
+from saltwing.operators.cells import wide_event_rows
 from saltwing.operators.changes import apply_changes, audit_feed
 from saltwing.operators.contents import rows_under
+from saltwing.operators.documents import EVENT_MAPPING, rebuild_collection
 from saltwing.operators.lookups import number_rows
 from saltwing.operators.rekeying import migrate_text_keys, resalt
-from saltwing.operators.versions import corrections, version_counts
-from saltwing.sources.exports import read_export, store_table
+from saltwing.operators.versions import compact_counting, corrections
+from saltwing.sources.exports import STORE_NAMESPACE, open_store, read_export, store_table
 from saltwing.sources.kinds import WIDE_EVENTS
 from saltwing.sources.warehouse import Warehouse
 
+ARCHIVE_BEFORE = datetime(2025, 4, 1, tzinfo=timezone.utc)
+
 
 def store_compaction(spark: SparkSession, dataset: str) -> DataFrame:
     """Shrink the event table to the current version of each cell, and tell how many versions each had.
 
     The new files are written beside the old ones, which readers use until the switch.
     """
-    table = store_table(spark, dataset, "event_store")
-    before = version_counts(table.versions())
-    after = table.compact().read()
-    return after.join(before, CELL).select(key_hex(), "family", "qualifier", "written_at", "cell_value", "versions")
+    table = compact_counting(store_table(spark, dataset, "event_store"))
+    return table.read().select(key_hex(), "family", "qualifier", "written_at", "cell_value", "versions")
 
 
 def cell_corrections(spark: SparkSession, dataset: str) -> DataFrame:
@@ -83,6 +86,25 @@ def legacy_key_migration(spark: SparkSession, dataset: str) -> DataFrame:
     return merged.select(key_hex(), "family", "qualifier", "written_at", "cell_value", "origin")
 
 
+def operation_archive(spark: SparkSession, dataset: str, before: datetime = ARCHIVE_BEFORE) -> DataFrame:
+    """Move the operations that started before a time into archive tables, and tell where every row is afterwards.
+
+    Their documents leave the search collection. Rows whose key names no operation stay live.
+    """
+    store, archives = open_store(spark, dataset, "event_store", "param_store"), Warehouse.fresh(spark)
+    tables = {name: (table, archives.table(name)) for name, table in store.tables(STORE_NAMESPACE).items()}
+    collection = rebuild_collection(tables["event_store"][0], EVENT_MAPPING, store.table("event_documents"))
+    archive_operations(tables.values(), collection, before)
+    places = {
+        name: labelled_union("place", {"live": row_inventory(live), "archive": row_inventory(archive)})
+        for name, (live, archive) in tables.items()
+    }
+    indexed = collection.read().select("row_key", F.lit(True).alias("searchable"))
+    places["event_store"] = places["event_store"].join(indexed, "row_key", "left")
+    rows = labelled_union("table_name", places).fillna(False, "searchable")
+    return rows.select("table_name", key_hex(), "place", "cells", "written_at", "searchable")
+
+
 def store_key_order(spark: SparkSession, dataset: str) -> DataFrame:
     """Give every row, and its first cell, a running number in key order, so that exports can be cut into pages."""
     return number_rows(read_export(spark, dataset, "event_store"))

@@ -129,6 +129,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             (7, None, "f", -2, -5, None),
             (8, "a:b:c", "", 4, None, None),
             (10, ":", "f", 11, 1, None),
+            (11, "RW7:event", "e", 3, 100, None),
+            (12, "RW7:param", "p", 2, 1, None),
         ],
     }
 

@@ -10,7 +10,7 @@ import pytest
 from saltwing.cli import main
 from saltwing.plans.registry import all_jobs, summary_of
 from tests.support import plain
-from tests.support.build import event_line, series_line
+from tests.support.build import event_line, series_line, week, write_export
 
 
 @pytest.fixture
@@ -93,6 +93,29 @@ def test_following_text_files(saltwing, result_of):
     assert result_of("show arrivals", "sn", "status") == [("A1", "complete"), ("B", "events_only")]
 
 
+def test_following_withdrawing_and_archiving_keep_a_collection_in_step(saltwing, result_of, tmp_path):
+    (tmp_path / "faulty").mkdir()
+    (tmp_path / "faulty" / "b.tsv").write_text(event_line(sn="B", dur="99"))
+    saltwing("follow-and-index ~/events event docs --fleet RW7 --progress ~/progress")
+    saltwing("load-withdrawably ~/faulty event RW7 --loaded-at 2999-01-01")
+    saltwing("index event docs --update")
+    assert result_of("show docs", "sn", "duration") == [("A1", 12), ("A1", 12), ("B", 99)]
+    saltwing(f"withdraw event {result_of('aircraft event RW7 B', 'file_path')[0][0]}")
+    saltwing("index event docs --update")
+    assert result_of("show docs", "duration") == [(12,)] * 3
+    saltwing("archive event old 2025-03-02 --collection docs")
+    assert result_of("count") == [("docs", 0, 0), ("event", 0, 0), ("old", 3, 42)]
+
+
+def test_loading_all_fleets_and_serving_a_batch_of_reads(saltwing, result_of, tmp_path, capsys):
+    write_export(tmp_path / "lines", "event_lines", [("a.tsv", fleet, week(1), event_line()) for fleet in "XY"])
+    write_export(tmp_path / "requests", "key_requests", [(1, "prefix", b"", None), (2, "get", b"absent", None)])
+    saltwing("create-table X:event g 2 2")
+    saltwing("load-fleets event ~/lines")
+    assert result_of("read-batch X event --keys ~/requests --fields dur", "request_id", "dur") == [(1, "12"), (2, None)]
+    assert "1 rows, 14 cells" in capsys.readouterr().out
+
+
 def test_maintaining_an_attached_export(spark, saltwing, result_of, awkward, tmp_path):
     spark.read.parquet(f"{awkward}/event_changes.parquet").write.parquet(str(tmp_path / "feed"))
     saltwing(f"attach event {awkward}/event_store.parquet")
