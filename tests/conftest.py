@@ -44,14 +44,21 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+def sample_dataset(name):
+    folder = os.environ.get("TEST_DATA_DIR")
+    if not folder or not Path(folder, name).is_dir():
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample dataset {name}", pytrace=False)
+    return str(Path(folder, name))
+
+
 @pytest.fixture(scope="session")
 def sample():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_dataset("sf0.1")
 
 
 @pytest.fixture(scope="session")
