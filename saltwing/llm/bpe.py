@@ -34,6 +34,7 @@ def encode(
     docs: DataFrame,
     vocabulary: Vocabulary,
     lexicon_words: int = LEXICON_WORDS,
+    round_trip: bool = False,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -43,6 +44,8 @@ def encode(
     lexicon. The second pass looks words up in it, and replays the merges over the remaining words of each block. So
     no text is shuffled, and `lexicon_words` changes the time taken but never a token; 0 skips the first pass.
 
+    With `round_trip`, the column `data` has what `decode` makes of the ids, without a second Python process per task.
+
     Null and empty texts have no tokens. Long texts are encoded whole, and repeated rows and null ids are kept.
     """
     texts = texts_of(docs, id_col, text_col)
@@ -56,9 +59,11 @@ def encode(
             rare = np.flatnonzero(entries < 0)
             entries[rare] = len(known_ids) + np.arange(len(rare))
             all_ids = pa.concat_arrays([known_ids, _encode_words(words.distinct.take(rare), vocabulary)])
-            yield pa.record_batch({"doc_id": block["doc_id"], "token_ids": words.per_text(all_ids.take(entries))})
+            token_ids = words.per_text(all_ids.take(entries))
+            decoded = {"data": _decode_all(token_ids, vocabulary.tokens)} if round_trip else {}
+            yield pa.record_batch({"doc_id": block["doc_id"], "token_ids": token_ids, **decoded})
 
-    return texts.mapInArrow(encode_all, "doc_id long, token_ids array<int>")
+    return texts.mapInArrow(encode_all, "doc_id long, token_ids array<int>" + (", data binary" if round_trip else ""))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids", output_col: str = "data") -> DataFrame:
@@ -69,12 +74,10 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids",
     """
     tokens = vocabulary.tokens
 
-    def decode_all(lists: pa.Array) -> pa.Array:
-        bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-        blocks = [_decode_lists(lists[start:stop], tokens) for start, stop in portions(bounds, _DECODED_TOKENS)]
-        return pa.chunked_array(blocks, pa.binary()).combine_chunks()
+    def decoded(lists: pa.Array) -> pa.Array:
+        return _decode_all(lists, tokens)
 
-    return rows.withColumn(output_col, F.arrow_udf(decode_all, "binary")(F.col(quoted(ids_col)).try_cast("array<int>")))
+    return rows.withColumn(output_col, F.arrow_udf(decoded, "binary")(F.col(quoted(ids_col)).try_cast("array<int>")))
 
 
 def _lexicon(texts: DataFrame, vocabulary: Vocabulary, most: int) -> tuple[pa.Array, pa.ListArray]:
@@ -116,6 +119,12 @@ def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     return joined(replay_merges(coded.dictionary, vocabulary), coded.indices, bounds_of(list(map(len, pieces))))
 
 
+def _decode_all(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    blocks = [_decode_lists(lists[start:stop], tokens) for start, stop in portions(bounds, _DECODED_TOKENS)]
+    return pa.chunked_array(blocks, pa.binary()).combine_chunks()
+
+
 def _decode_lists(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
     ids = lists.flatten().fill_null(-1).to_numpy()

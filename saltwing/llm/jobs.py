@@ -145,7 +145,7 @@ def packing_layout(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 def token_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and give the count and digests of both results."""
     vocabulary = Vocabulary.read(tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    return bpe.decode(bpe.encode(read_table(spark, folder, "documents"), vocabulary), vocabulary).select(
+    return bpe.encode(read_table(spark, folder, "documents"), vocabulary, round_trip=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
