@@ -1,10 +1,15 @@
-"""Near-duplicate embeddings by random-hyperplane hashing (Charikar, 2002) and exact cosines."""
+"""Near-duplicate embeddings by random-hyperplane hashing (Charikar, 2002) and exact cosines.
+
+Each vector is sketched by the sides of 256 random hyperplanes that it lies on, and each hash table files it under some
+of those bits. Only the 32-byte sketches travel to all tables. A whole vector follows to just those in which it met a
+similar sketch, so the shuffle hardly depends on how long the vectors are.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,40 +21,52 @@ from saltwing.llm.arrays import flattened, grouped, lists_of
 from saltwing.llm.components import connected_components, least_reachable
 from saltwing.llm.inputs import vectors_of
 from saltwing.llm.skew import Lookup, compare_in_tiles
+from saltwing.sources.key_sets import broadcast_if_small
 from saltwing.sources.workspace import cut_lineage
 
 MIN_COSINE = 0.95
 
-# The chance that no table brings together two vectors that are just similar enough. For closer ones it is far lower.
+# The chance of missing two vectors that are just similar enough. For closer ones it is far lower.
 MISS_CHANCE = 1e-4
 
-# One matrix product compares about this many vectors of a bucket at most.
+# A task compares about this many vectors of a bucket at most.
 TILE_ROWS = 1024
 
 # Signatures get enough bits to leave this many vectors in an average bucket, and never fewer bits than given here.
 _BUCKET_ROWS = 256
 _FEWEST_BITS = 8
 
+_SKETCH_BITS = 256
+_BUCKET = ["signature", "table", "length"]
+
 
 class Hashing(NamedTuple):
-    """Each of `tables` hash tables files a vector under the sides of `bits` random hyperplanes that it lies on."""
+    """The `masks` that pick each table's bits from a sketch, and in how many bits similar sketches may differ."""
 
-    bits: int
-    tables: int
-    seed: int = 0
+    masks: np.ndarray
+    max_differing: int
+    seed: int
 
     @classmethod
-    def fitting(cls, vectors: int, min_cosine: float = MIN_COSINE, miss_chance: float = MISS_CHANCE) -> Hashing:
+    def fitting(
+        cls, vectors: int, min_cosine: float = MIN_COSINE, miss_chance: float = MISS_CHANCE, seed: int = 0
+    ) -> Hashing:
         """Settings that keep buckets small for so many vectors, with the same chance of a miss at every size."""
-        bits = max(_FEWEST_BITS, (vectors // _BUCKET_ROWS).bit_length())
-        collision = (1 - math.acos(min_cosine) / math.pi) ** bits
-        return cls(bits, 1 if collision == 1 else math.ceil(math.log(miss_chance) / math.log1p(-collision)))
-
-    def signatures(self, vectors: np.ndarray) -> np.ndarray:
-        """One signature per vector and table."""
-        planes = np.random.default_rng(self.seed).standard_normal((vectors.shape[1], self.tables * self.bits))
-        sides = (vectors @ planes > 0).reshape(len(vectors), self.tables, self.bits)
-        return sides @ (1 << np.arange(self.bits))
+        if not (0 < min_cosine <= 1 and 0 < miss_chance < 1):
+            raise ValueError("the cosine must be above 0 and at most 1, and the chance of a miss between 0 and 1")
+        bits, flip = max(_FEWEST_BITS, (vectors // _BUCKET_ROWS).bit_length()), math.acos(min_cosine) / math.pi
+        # For each number of differing bits: its chance at the threshold, and the chance that a table's bits avoid them.
+        splits = [(differing, _SKETCH_BITS - differing) for differing in range(_SKETCH_BITS + 1)]
+        chances = np.array([math.comb(_SKETCH_BITS, n) * flip**n * (1 - flip) ** rest for n, rest in splits])
+        collisions = np.array([math.comb(rest, bits) / math.comb(_SKETCH_BITS, bits) for _, rest in splits])
+        tables = next(n for n in count(1) if chances @ (1 - collisions) ** n <= 0.9 * miss_chance)
+        picked = np.tile(np.arange(_SKETCH_BITS) < bits, (tables, 1))
+        masks = _packed(np.random.default_rng(seed).permuted(picked, axis=1))
+        return cls(masks, int(np.searchsorted(chances.cumsum(), 1 - 0.1 * miss_chance)), seed)
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        planes = np.random.default_rng([self.seed, vectors.shape[1]]).standard_normal((vectors.shape[1], _SKETCH_BITS))
+        return _packed(vectors @ planes > 0)
 
 
 def near_duplicate_vectors(
@@ -62,22 +79,20 @@ def near_duplicate_vectors(
 ) -> DataFrame:
     """For each id: `vec_id`, `n_links`, `component_id` (the least id reachable) and `kept` (whether that is its own).
 
-    Two vectors are linked if they share a bucket in some table and their cosine, in double precision, is at least
+    Two vectors are linked if the hashing brings them together and their cosine, in double precision, is at least
     `min_cosine`. Vectors that are null, empty or zero, hold a null or non-finite component, or have no id link with
     nothing and are kept. Vectors of different lengths never link. Of rows that share an id, the greatest vector counts.
 
     Equal vectors are hashed and compared once. Tasks count the pairs that they verify and pass on only enough of them
     to keep the components connected.
     """
-    if not 0 < min_cosine <= 1:
-        raise ValueError("the cosine must be above 0 and at most 1")
     usable = F.col("vec_id").isNotNull() & F.exists("vector", lambda component: component != 0)
     vectors = cut_lineage(vectors_of(rows, id_col, vector_col).withColumn("vector", F.when(usable, F.col("vector"))))
     hashing = hashing or Hashing.fitting(vectors.count(), min_cosine)
     copies = vectors.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    distinct = cut_lineage(_with_signatures(copies, hashing))
+    distinct = cut_lineage(_with_sketches(copies, hashing))
 
-    found = cut_lineage(_verified_links(distinct, min_cosine, tile_rows))
+    found = cut_lineage(_verified_links(distinct, hashing, min_cosine, tile_rows))
     roots = connected_components(found.where("lower < node").select("node", "lower"))
     groups = (
         distinct.select("node", "copies")
@@ -98,48 +113,83 @@ def near_duplicate_vectors(
     )
 
 
-def _with_signatures(distinct: DataFrame, hashing: Hashing) -> DataFrame:
-    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_sketches(distinct: DataFrame, hashing: Hashing) -> DataFrame:
+    def sketch_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            signatures = np.empty((len(batch), hashing.tables), np.int32)
+            sketches = np.empty((len(batch), _SKETCH_BITS // 64), np.int64)
             for _, alike in grouped(flattened(batch["vector"])[0]):
-                signatures[alike] = hashing.signatures(_rescaled(batch["vector"].take(alike)))
-            bounds = np.arange(len(batch) + 1) * hashing.tables
-            yield batch.append_column("signatures", lists_of(bounds, signatures.ravel()))
+                sketches[alike] = hashing.sketches(_rescaled(batch["vector"].take(alike)))
+            bounds = np.arange(len(batch) + 1) * sketches.shape[1]
+            yield batch.append_column("sketch", lists_of(bounds, sketches.ravel()))
 
     columns = ", ".join(f"{name} {type_name}" for name, type_name in distinct.dtypes)
-    return distinct.mapInArrow(sign, f"{columns}, signatures array<int>")
+    return distinct.mapInArrow(sketch_all, f"{columns}, sketch array<long>").withColumn("length", F.size("vector"))
+
+
+def _suspects(distinct: DataFrame, hashing: Hashing, tile_rows: int) -> DataFrame:
+    """Each `node` with the buckets in which it first meets some similar sketch."""
+    masks = ", ".join(f"array({', '.join(f'{word}L' for word in mask)})" for mask in hashing.masks)
+    masked = ", ".join(f"sketch[{word}] & mask[{word}]" for word in range(_SKETCH_BITS // 64))
+    filed = distinct.selectExpr("node", "sketch", "length", f"posexplode(array({masks})) AS (table, mask)")
+    entries = filed.selectExpr("* EXCEPT (mask)", f"xxhash64({masked}) AS signature")
 
+    def is_similar(ones: pa.RecordBatch, others: pa.RecordBatch) -> np.ndarray:
+        words = zip(*(_matrix(side["sketch"]).view(np.uint64).T for side in (ones, others)))
+        return sum((np.bitwise_count(a[:, None] ^ b) for a, b in words), np.uint16(0)) <= hashing.max_differing
 
-def _verified_links(distinct: DataFrame, min_cosine: float, tile_rows: int) -> DataFrame:
+    def compare(tiles: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+        met = np.bincount(_new_pairs(tiles, bounds, hashing, is_similar).ravel(), minlength=len(tiles))
+        return tiles.select(["node", *_BUCKET]).filter(met > 0)
+
+    schema = "node long, signature long, table int, length int"
+    return compare_in_tiles(entries, _BUCKET, tile_rows, compare, schema).distinct()
+
+
+def _verified_links(distinct: DataFrame, hashing: Hashing, min_cosine: float, tile_rows: int) -> DataFrame:
     """For each tile and `node` with a link in it: how many rows it `links` to, and the least node that it reaches."""
-    entries = distinct.select("*", F.size("vector").alias("length"), F.posexplode("signatures").alias("table", "signs"))
+
+    def is_similar(ones: pa.RecordBatch, others: pa.RecordBatch) -> np.ndarray:
+        a, b = _rescaled(ones["vector"]), _rescaled(others["vector"])
+        return a @ b.T / np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1)) >= min_cosine
 
     def compare(tiles: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
-        pairs = [_new_pairs(tiles[start:stop], min_cosine) + start for start, stop in pairwise(bounds)]
-        left, right = np.concatenate(pairs, axis=1)
+        left, right = _new_pairs(tiles, bounds, hashing, is_similar)
         nodes, copies = tiles["node"].to_numpy(), tiles["copies"].to_numpy()
         links = np.bincount(left, copies[right], len(nodes)) + np.bincount(right, copies[left], len(nodes))
         lower = nodes[least_reachable(len(nodes), left, right)]
         return pa.record_batch({"node": nodes, "lower": lower, "links": links.astype(np.int64)}).filter(links > 0)
 
-    bucket = ["signs", "table", "length"]
-    return compare_in_tiles(entries, bucket, tile_rows, compare, "node long, lower long, links long")
-
-
-def _new_pairs(tile: pa.RecordBatch, min_cosine: float) -> np.ndarray:
-    """The similar pairs that this tile answers for. A pair belongs to the first table in which it shares a bucket."""
-    if len(tile) == 1:
-        return np.empty((2, 0), np.int64)
-    vectors, sides = _rescaled(tile["vector"]), tile["side"].to_numpy()
-    lengths = np.linalg.norm(vectors, axis=1)
-    ones, others = np.flatnonzero(sides != 2), np.flatnonzero(sides != 1)
-    cosines = vectors[ones] @ vectors[others].T / np.outer(lengths[ones], lengths[others])
-    rows, columns = np.nonzero(cosines >= min_cosine)
-    pairs = np.stack([ones[rows], others[columns]])[:, (rows < columns) | sides.any()]
-    for earlier in _matrix(tile["signatures"]).T[: tile["table"][0].as_py()]:
-        pairs = pairs[:, earlier[pairs[0]] != earlier[pairs[1]]]
-    return pairs
+    suspects = cut_lineage(_suspects(distinct, hashing, tile_rows))
+    entries = distinct.join(broadcast_if_small(suspects), ["node", "length"])
+    return compare_in_tiles(entries, _BUCKET, tile_rows, compare, "node long, lower long, links long")
+
+
+def _new_pairs(
+    tiles: pa.RecordBatch,
+    bounds: np.ndarray,
+    hashing: Hashing,
+    is_similar: Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray],
+) -> np.ndarray:
+    """The similar pairs of rows that some tiles answer for. A pair belongs to the first table in which it meets."""
+    sides, tables, sketches = tiles["side"].to_numpy(), tiles["table"].to_numpy(), _matrix(tiles["sketch"])
+    found = [np.empty((2, 0), np.int64)]
+    for start, stop in pairwise(bounds):
+        if stop - start == 1:
+            continue
+        ones, others = (start + np.flatnonzero(sides[start:stop] != other_side) for other_side in (2, 1))
+        if not (len(ones) and len(others)):
+            continue
+        rows, columns = np.nonzero(is_similar(tiles.take(ones), tiles.take(others)))
+        pairs = np.stack([ones[rows], others[columns]])[:, (rows < columns) | (sides[start] != 0)]
+        for mask in hashing.masks[: tables[start]]:
+            if pairs.size:
+                pairs = pairs[:, ((sketches[pairs[0]] ^ sketches[pairs[1]]) & mask).any(axis=1)]
+        found.append(pairs)
+    return np.concatenate(found, axis=1)
+
+
+def _packed(bits: np.ndarray) -> np.ndarray:
+    return np.packbits(bits, axis=1).view("<i8")
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:

@@ -51,8 +51,10 @@ def test_odd_vectors_link_with_nothing_and_are_kept(spark):
 def test_pairs_at_the_threshold_collide_at_every_size(corpus_size):
     chance, hashing = np.random.default_rng(2), Hashing.fitting(corpus_size)
     vectors = chance.standard_normal((5000, 64))
-    collide = hashing.signatures(vectors) == hashing.signatures(turned(chance, vectors, 0.95))
-    assert collide.any(axis=1).mean() > 0.999
+    differing = hashing.sketches(vectors) ^ hashing.sketches(turned(chance, vectors, 0.95))
+    collide = ~(differing[:, None] & hashing.masks).any(axis=2)
+    alike = np.bitwise_count(differing.view(np.uint64)).sum(axis=1) <= hashing.max_differing
+    assert (collide.any(axis=1) & alike).mean() > 0.999
 
 
 def test_an_empty_table_gives_no_rows(spark):
