@@ -22,11 +22,15 @@ from pyspark.sql import functions as F
 from saltwing.llm.arrays import bounds_of, flattened, run_bounds
 from saltwing.llm.inputs import texts_of
 from saltwing.llm.tokenizing import BlockTokenizer
+from saltwing.session import MAX_PARTITIONS, SHUFFLE_PARTITIONS
 
 # Documents are packed in pools of about this much text. Each counts for a little more, which bounds their number.
 POOL_BYTES = 16 << 20
 _DOCUMENT_BYTES = 256
 
+# Pools are dealt out in turn to the session's shuffle partitions, or to more tasks if each would get over this many.
+_POOLS_PER_TASK = 16
+
 # So many of the longest pieces that fit a gap are tried for one that leaves an exact fit for a second.
 _LOOKAHEAD = 16
 
@@ -88,7 +92,7 @@ def pack_documents(
     tokenizer = BlockTokenizer(tokenizer_path)
     texts = texts_of(docs, id_col, text_col).withColumn("weight", F.octet_length("text") + _DOCUMENT_BYTES)
     pools = max(1, math.ceil((texts.agg(F.sum("weight")).first()[0] or 0) / pool_bytes))
-    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)))
+    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).cast("int"))
 
     def pack_pools(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool, parts in groupby(_pool_parts(batches), key=lambda part: part["pool"][0].as_py()):
@@ -98,7 +102,8 @@ def pack_documents(
                 places = np.array(list(_places(sizes + 1, tiers, sequence_ids, step_ids)), np.int64)
                 yield _pieces(block["doc_id"], sizes + 1, np.insert(ids, bounds_of(sizes)[1:], end_id), places)
 
-    dealt = pooled.repartition("pool").sortWithinPartitions("pool", "doc_id", "text")
+    tasks = max(int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS)), min(pools // _POOLS_PER_TASK, MAX_PARTITIONS))
+    dealt = pooled.repartitionById(min(pools, tasks), "pool").sortWithinPartitions("pool", "doc_id", "text")
     return dealt.mapInArrow(pack_pools, _PIECE_SCHEMA)
 
 
