@@ -38,7 +38,8 @@ def shard_of(key: Column, shards: Shards) -> Column:
         draw = (F.shiftrightunsigned(F.xxhash64(text, bidder["shard"]), 12) + 0.5) / 2.0**52
         return record(bid=-bidder["weight"] / F.log(draw), shard=bidder["shard"])
 
-    return F.array_max(F.transform(F.expr(f"array({bidders})"), bid))["shard"]
+    # Marked as never null, or a join on the shard would hold the bidding again just to test that.
+    return F.coalesce(F.array_max(F.transform(F.expr(f"array({bidders})"), bid))["shard"], F.lit(0))
 
 
 def assign_shards(
