@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from saltwing.functions.columns import key_hex, names_where, record, slot_of
 from saltwing.operators.ordering import range_join
 from saltwing.operators.runs import coarse_samples, find_runs
-from saltwing.operators.series import point_count, points, with_arrays
+from saltwing.operators.series import POINT_LISTS, is_good, point_count, point_list, with_arrays
 from saltwing.schema import MINUTE_MS, SERIES
+from saltwing.sources.workspace import cut_lineage
 
 
 def audit_chunks(chunks: DataFrame) -> DataFrame:
@@ -35,9 +36,12 @@ def audit_chunks(chunks: DataFrame) -> DataFrame:
 def overlapping_chunks(chunks: DataFrame) -> DataFrame:
     """The pairs of chunks of one series whose spans meet, with the offsets they share and those they disagree at."""
     pair = ["first_key", "second_key", "from_ms", "to_ms"]
-    sides = _overlapping_spans(chunks).withColumn("row_key", F.explode(F.array("first_key", "second_key")))
-    shared_span = points(chunks.join(sides, "row_key")).where("offset_ms BETWEEN from_ms AND to_ms")
-    in_first, good = F.col("row_key") == F.col("first_key"), F.col("good")
+    sides = cut_lineage(_overlapping_spans(chunks)).withColumn("row_key", F.explode(F.array("first_key", "second_key")))
+    # A chunk is decoded once, before it meets its partners.
+    decoded = with_arrays(chunks.join(sides, "row_key", "left_semi")).select("row_key", *POINT_LISTS)
+    paired = decoded.join(sides, "row_key").select(*sides.columns, F.explode(point_list()).alias("point"))
+    shared_span = paired.select("*", "point.*").where("offset_ms BETWEEN from_ms AND to_ms")
+    in_first, good = F.col("row_key") == F.col("first_key"), is_good(F.col("point"))
     good_reading = F.when(good, F.col("reading"))
     both_good = F.bool_or(good & in_first) & F.bool_or(good & ~in_first)
     per_offset = shared_span.groupBy(*pair, "offset_ms").agg(

@@ -46,14 +46,14 @@ def join_last_points(events: DataFrame, chunks: DataFrame) -> DataFrame:
     That is a struct(offset_ms, reading). Among points at one offset, the greatest reading counts.
     """
     events = cut_lineage(events)
-    probes = events.select(*_INSTANT).distinct().join(chunks.select(*SERIES).distinct(), OPERATION)
     slot = slot_of(F.col("offset_ms"), QUIET_SLOT_MS).alias("slot")
-    points = KeyFilter(events.select(*OPERATION, slot)).mark(_points_beside(events, chunks).select("*", slot), "probed")
+    points = good_points(KeyFilter(events.select(*OPERATION)).narrow(chunks)).select("*", slot)
+    points = KeyFilter(events.select(*OPERATION, slot)).mark(points, "probed")
     # Of a slot without an event, only the last point can matter.
     lasts = points.groupBy(*SERIES, "slot", F.when(F.col("probed"), F.col("offset_ms")))
     samples = lasts.agg(F.max(F.struct("offset_ms", "reading")).alias("last")).select(*SERIES, "last.*")
     placing = {"block": slot_of(F.col("offset_ms"), BLOCK_MS), "is_probe": F.col("reading").isNull()}
-    timeline = cut_lineage(union_all([probes, samples]).withColumns(placing))
+    timeline = cut_lineage(union_all([_instants(events, chunks), samples]).withColumns(placing))
     sample = F.when(~F.col("is_probe"), F.struct("offset_ms", "reading"))
     carried = with_running(timeline, SERIES, ["offset_ms", "is_probe"], last=Running("max", sample))
     return events.join(carried.where("is_probe").select(*_INSTANT, "id", "last"), _INSTANT)
@@ -69,10 +69,9 @@ def join_span_statistics(events: DataFrame, chunks: DataFrame, spans: Mapping[st
     if min(lengths) < 1 or max(lengths) > min(lengths) + 1:
         raise ValueError("spans must not be empty, and their lengths may differ by one millisecond at most")
     events, width = cut_lineage(events), min(lengths)
-    probes = _probes(events, spans, width)
-    points = _points_beside(events, chunks).withColumn("slot", slot_of(F.col("offset_ms"), width))
-    samples = cut_lineage(
-        KeyFilter(probes.select(*OPERATION, "slot"))
+    points = good_points(chunks).withColumn("slot", slot_of(F.col("offset_ms"), width))
+    samples = (
+        KeyFilter(_span_ends(events, spans, width).select(*OPERATION, "slot"))
         .narrow(points)
         .groupBy(*SERIES, "slot", F.col("offset_ms").cast("long").alias("at_ms"))
         .agg(
@@ -82,8 +81,9 @@ def join_span_statistics(events: DataFrame, chunks: DataFrame, spans: Mapping[st
             F.max("reading").alias("high"),
         )
     )
-    probes = probes.distinct().join(samples.select(*SERIES, "slot").distinct(), [*OPERATION, "slot"])
-    in_slot = Window.partitionBy(*SERIES, "slot")
+    probes = _span_ends(_instants(events, chunks), spans, width).where("slot IS NOT NULL")
+    # Spark sorts fastest by a leading number that already tells most groups apart.
+    in_slot = Window.partitionBy(F.xxhash64(*SERIES, "slot"), *SERIES, "slot")
     head, tail = in_slot.orderBy("at_ms"), in_slot.orderBy(F.desc("at_ms"))
     read_off = {
         name: F.when(F.col("is_head"), aggregate(name).over(head)).otherwise(aggregate(name).over(tail))
@@ -93,20 +93,20 @@ def join_span_statistics(events: DataFrame, chunks: DataFrame, spans: Mapping[st
     return events.join(parts.groupBy(*_INSTANT, "id").agg(*map(_joined_parts, spans)), _INSTANT)
 
 
-def _points_beside(events: DataFrame, chunks: DataFrame) -> DataFrame:
-    """The good points of at least the operations that have an event. Other chunks are not even decoded."""
-    return good_points(KeyFilter(events.select(*OPERATION)).narrow(chunks))
+def _instants(events: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Each distinct time of an event, once for each series of its operation."""
+    return events.select(*_INSTANT).distinct().join(chunks.select(*SERIES).distinct(), OPERATION)
 
 
-def _probes(events: DataFrame, spans: Mapping[str, Span], width: int) -> DataFrame:
-    """For each event time and span, the slot whose tail it covers and, if any, the slot whose head."""
+def _span_ends(instants: DataFrame, spans: Mapping[str, Span], width: int) -> DataFrame:
+    """For each instant and span, the slot whose tail it covers and, if any, the slot whose head."""
     ends = []
     for name, span in spans.items():
         start, end = span.bounds()
         ends.append(record(span=F.lit(name), is_head=F.lit(False), at_ms=start, slot=slot_of(start, width)))
         next_slot = F.nullif(slot_of(end, width), slot_of(start, width))
         ends.append(record(span=F.lit(name), is_head=F.lit(True), at_ms=end, slot=next_slot))
-    return events.select(*_INSTANT, F.inline(F.array(*ends)))
+    return instants.select("*", F.inline(F.array(*ends)))
 
 
 def _joined_parts(span: str) -> Column:
