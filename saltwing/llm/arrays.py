@@ -39,10 +39,10 @@ def portions(bounds: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
         start = stop
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in blocks of bounded `text`."""
     for batch in batches:
-        for start, stop in portions(bounds_of(pc.binary_length(batch["text"]).to_numpy()), BLOCK_BYTES):
+        for start, stop in portions(bounds_of(pc.binary_length(batch["text"]).to_numpy()), limit):
             yield batch[start:stop]
 
 

@@ -26,7 +26,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LEXICON_WORDS = 1 << 19
 _LEXICON_WORD_BYTES = 24
 
-# A task decodes about this many tokens at a time.
+# A task encodes about this much text at a time, and decodes about this many tokens.
+_ENCODED_BYTES = 4 << 20
 _DECODED_TOKENS = 1 << 20
 
 
@@ -53,7 +54,7 @@ def encode(
 
     def encode_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_words, known_ids = lexicon.value
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, _ENCODED_BYTES):
             words = split_words(block["text"])
             entries = pc.index_in(words.distinct, known_words).fill_null(-1).to_numpy().copy()
             rare = np.flatnonzero(entries < 0)
