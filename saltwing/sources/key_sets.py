@@ -27,6 +27,10 @@ MAX_PUSHED_RANGES = 16
 MAX_FILTER_PAGES = MAX_BROADCAST_BYTES // 200
 _PAGE_WORDS = 16
 
+# A filter gets this much room for a key while there is room. With more keys than given here, most rows would pass it.
+FILTER_BYTES_PER_KEY = 4
+MAX_FILTERED_KEYS = 75_000_000
+
 # What a hash table needs for a row beside its values.
 _ROW_OVERHEAD_BYTES = 32
 
@@ -75,8 +79,8 @@ class KeyFilter:
     """A Bloom filter over a frame of key columns: it lets every row with one of the keys pass, and few others.
 
     Its size is bounded, so it is broadcast for any number of keys and never makes the rows shuffle. Other rows pass
-    once in 600 times at 5 million keys, once in 20 at 20 million, and more often beyond. Nothing is computed before a
-    query uses the filter. `most_bytes` makes a smaller one where the keys are known to be few.
+    once in 1,000 times at 5 million keys, once in 35 at 20 million, and more often beyond. Nothing is computed before
+    a query uses the filter. `most_bytes` makes a smaller one where the keys are known to be few.
     """
 
     # A key's hash picks a page, a word of that page, and four bits of that word.
@@ -116,14 +120,19 @@ class KeySet:
         self.keys = cut_lineage(keys.distinct())
         size = measure(self.keys)
         self.count, self._is_small = size.rows, size.is_small
+        # Where the keys cannot be broadcast, a filter still keeps most rows out of the join's shuffle.
+        self._is_filtered = not size.is_small and size.rows <= MAX_FILTERED_KEYS
 
     def select(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that have one of the keys."""
-        return self._join(rows, "left_semi")
+        return self._join(self.narrow(rows) if self._is_filtered else rows, "left_semi")
 
     def exclude(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that have none of the keys."""
-        return self._join(rows, "left_anti")
+        if not self._is_filtered:
+            return self._join(rows, "left_anti")
+        doubtful, others = self._filter().split(rows)
+        return self._join(doubtful, "left_anti").unionByName(others)
 
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys and, for a large set, a few others. It never takes a shuffle.
@@ -131,7 +140,7 @@ class KeySet:
         This is for rows that are aggregated and then joined with the keys anyway, so that a hot key never crosses a
         shuffle unaggregated.
         """
-        return self.select(rows) if self._is_small else KeyFilter(self.keys, 4 * self.count).narrow(rows)
+        return self._join(rows, "left_semi") if self._is_small else self._filter().narrow(rows)
 
     def pruning(self, layout: Layout) -> tuple[Column, list[int]]:
         """For a set of row keys, the condition and the regions with which a table reads little else."""
@@ -143,5 +152,8 @@ class KeySet:
         extents = {region: (first, last) for region, first, last in sorted(regions.collect())}
         return within_ranges("row_key", list(extents.values())), list(extents)
 
+    def _filter(self) -> KeyFilter:
+        return KeyFilter(self.keys, FILTER_BYTES_PER_KEY * self.count)
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(self.keys) if self._is_small else self.keys, self.keys.columns, how)

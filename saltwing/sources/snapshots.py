@@ -200,6 +200,8 @@ class Snapshot:
         rows = union_all(frames or [self.spark.createDataFrame([], f"{schema}, segment_no int").limit(0)])
         rows = with_own_family(rows, self.layout.family) if "family" in kind.keys else rows
         rows = rows if self.keys_where is None else rows.where(self.keys_where)
+        if self.regions is not None and len(self.regions) < self.layout.regions:
+            rows = rows.where(f"region IN ({', '.join(map(str, self.regions)) or 'NULL'})")
         return self.sieve(rows) if self.sieve else rows
 
     def _scan_export(self, segment: Segment, schema: str) -> DataFrame:
@@ -210,8 +212,6 @@ class Snapshot:
     def _scan_written(self, segments: Sequence[Segment], schema: str) -> DataFrame:
         reader = self.spark.read.schema(f"{schema}, segment_id string")
         rows = reader.options(basePath=f"{self.path}/data", **_READ_OPTIONS).parquet(*map(self.location, segments))
-        if self.regions is not None:
-            rows = rows.where(f"region IN ({', '.join(map(str, self.regions)) or 'NULL'})")
         ids = ", ".join("NULL" if it.attached else repr(it.path.removeprefix(SEGMENT_PREFIX)) for it in self.segments)
         number = f"int(array_position(array({ids}), segment_id)) - 1"
         return rows.selectExpr("* EXCEPT (segment_id)", f"{number} AS segment_no")
