@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -48,6 +50,8 @@ class BlockTokenizer:
         return words.per_text(lists_of(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds), ids))
 
     def _ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        # A task has one core, and the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for text in texts:
             (encoding,) = self._tokenizer.encode_batch_fast([text.as_py()], add_special_tokens=False)
             yield np.array(encoding.ids, np.int32)
@@ -64,7 +68,7 @@ def _works_word_by_word(tokenizer: Tokenizer) -> bool:
         and not getattr(tokenizer.model, "continuing_subword_prefix", None)
         and not getattr(tokenizer.model, "end_of_word_suffix", None)
         and not any(
-            token.lstrip or token.rstrip or token.single_word or token.content.split() != [token.content]
+            token.lstrip or token.rstrip or token.single_word or re.search(r"[\s.,]", token.content)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )

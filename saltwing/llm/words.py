@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from string import ascii_letters
 from typing import NamedTuple
 
 import numpy as np
@@ -26,11 +27,16 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array, never_before: bytes = b"") -> Words:
-    """Cut texts at their `word_starts`. A word keeps the blank before it and any punctuation."""
+    """Cut texts at their `word_starts`, so that a word keeps the blank before it.
+
+    A full stop or comma after an ASCII letter starts a new piece in byte-level BPE too, and is cut off as well.
+    """
     offsets, data = text_bytes(texts)
     is_cut = word_starts(data, never_before)
     # What follows the last byte of a text belongs to the next text, and so makes no word of it.
     is_cut[offsets - 1] = False
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[marks + 1] = np.isin(data[marks], list(ascii_letters.encode()))
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     coded = texts_at(cuts, data).dictionary_encode()
