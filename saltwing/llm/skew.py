@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltwing.llm.arrays import portions, run_bounds
-from saltwing.sources.key_sets import measure
+from saltwing.sources.key_sets import FILTER_BYTES_PER_KEY, KeyFilter, measure
 from saltwing.sources.workspace import cut_lineage
 
 # The rows of one key reach a shuffled join in up to this many parts.
 SALTS = 1024
 
+NO_CLIQUE = -1
+
 # Takes some whole tiles and the bounds between them.
 TileComparison = Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch]
 
@@ -33,11 +35,14 @@ class Lookup:
         """Join the rows to the table, whose columns are called `names` if given.
 
         A small table is broadcast. Otherwise the rows are salted by their column `spread_by`, and a row of the table
-        is copied to just those salts that ask for it; that reads the rows twice.
+        is copied to just those salts that ask for it; that reads the rows twice. An inner join first drops the rows
+        that a filter of the table's keys rules out.
         """
         table = self.table.toDF(*(names or self.table.columns))
         if self.size.is_small:
             return rows.join(F.broadcast(table), list(keys), how)
+        if how == "inner":
+            rows = KeyFilter(table.select(*keys), FILTER_BYTES_PER_KEY * self.size.rows).narrow(rows)
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
         asked_for = salted.select(*keys, "_salt").distinct().join(table, list(keys))
         return salted.join(asked_for, [*keys, "_salt"], how).drop("_salt")
@@ -51,17 +56,37 @@ def compare_in_tiles(
     Rows have an id `node`, by which a tile is sorted. An ordinary bucket is one tile. A larger one is cut into
     slices, and each slice and each pair of slices is a tile, which any task may take. The added column `side` is 0
     in a tile of one slice, and 1 or 2 in a tile of two.
+
+    Rows may also have a `clique` other than `NO_CLIQUE`, within which they need not meet. The largest clique of a
+    bucket then gets slices of its own, which are paired only with the slices of the other rows.
     """
-    sizes = rows.groupBy(*bucket).count().where(F.col("count") > tile_rows)
-    crowded = Lookup(sizes.select(*bucket, F.ceil(2 * F.col("count") / tile_rows).cast("int").alias("slices")))
-    slices, own, other = F.coalesce("slices", F.lit(1)), F.col("own"), F.col("other")
+    if "clique" in rows.columns:
+        clique, counted = F.col("clique"), rows.groupBy(*bucket, "clique").count()
+    else:
+        clique, counted = F.lit(NO_CLIQUE), rows.selectExpr(*bucket, f"{NO_CLIQUE} AS clique", "1 AS count")
+    clique_size = F.when(F.col("clique") != NO_CLIQUE, F.col("count"))
+    sizes = counted.groupBy(*bucket).agg(
+        F.sum("count").alias("size"),
+        F.max_by("clique", clique_size).alias("core"),
+        F.coalesce(F.max(clique_size), F.lit(0)).alias("core_size"),
+    )
+    crowded = sizes.where(F.col("size") > tile_rows).selectExpr(
+        *bucket,
+        "core",
+        f"int(ceil(2 * core_size / {tile_rows})) AS core_slices",
+        f"int(ceil(2 * (size - core_size) / {tile_rows})) AS slices",
+    )
+    in_core, own, other, draw = clique == F.col("core"), F.col("own"), F.col("other"), F.hash("node")
+    slices = F.greatest("slices", F.lit(1))
+    all_slices = slices + F.coalesce("core_slices", F.lit(0))
     dealt = (
-        crowded.join(rows, bucket, "node", "left")
-        .withColumn("own", F.pmod(F.hash("node"), slices))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
+        Lookup(crowded)
+        .join(rows, bucket, "node", "left")
+        .withColumn("own", F.when(in_core, slices + F.pmod(draw, "core_slices")).otherwise(F.pmod(draw, slices)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(in_core, slices).otherwise(all_slices) - 1)))
         .select(
             *rows.columns,
-            (F.least(own, other).cast("long") * slices + F.greatest(own, other)).alias("tile"),
+            (F.least(own, other).cast("long") * all_slices + F.greatest(own, other)).alias("tile"),
             F.when(own == other, 0).when(own < other, 1).otherwise(2).cast("byte").alias("side"),
         )
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from saltwing.llm.arrays import flattened, grouped, lists_of
 from saltwing.llm.components import connected_components, least_reachable
 from saltwing.llm.inputs import vectors_of
-from saltwing.llm.skew import Lookup, compare_in_tiles
+from saltwing.llm.skew import NO_CLIQUE, Lookup, compare_in_tiles
 from saltwing.sources.key_sets import broadcast_if_small
 from saltwing.sources.workspace import cut_lineage
 
@@ -36,6 +36,10 @@ TILE_ROWS = 1024
 _BUCKET_ROWS = 256
 _FEWEST_BITS = 8
 
+# So many of the first table's fullest buckets are searched for a clique, each by about so many of its vectors.
+_CENTRES = 256
+_CENTRE_VECTORS = 31
+
 _SKETCH_BITS = 256
 _BUCKET = ["signature", "table", "length"]
 
@@ -83,16 +87,16 @@ def near_duplicate_vectors(
     `min_cosine`. Vectors that are null, empty or zero, hold a null or non-finite component, or have no id link with
     nothing and are kept. Vectors of different lengths never link. Of rows that share an id, the greatest vector counts.
 
-    Equal vectors are hashed and compared once. Tasks count the pairs that they verify and pass on only enough of them
-    to keep the components connected.
+    Equal vectors are hashed and compared once, and a large, tight group is verified against its centre rather than
+    pair by pair. Tasks count the other pairs and pass on only enough of them to keep the components connected.
     """
     usable = F.col("vec_id").isNotNull() & F.exists("vector", lambda component: component != 0)
     vectors = cut_lineage(vectors_of(rows, id_col, vector_col).withColumn("vector", F.when(usable, F.col("vector"))))
     hashing = hashing or Hashing.fitting(vectors.count(), min_cosine)
     copies = vectors.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    distinct = cut_lineage(_with_sketches(copies, hashing))
+    distinct = _with_cliques(cut_lineage(_with_sketches(copies, hashing)), hashing, min_cosine)
 
-    found = cut_lineage(_verified_links(distinct, hashing, min_cosine, tile_rows))
+    found = cut_lineage(_verified_links(distinct, hashing, min_cosine, tile_rows).union(_clique_links(distinct)))
     roots = connected_components(found.where("lower < node").select("node", "lower"))
     groups = (
         distinct.select("node", "copies")
@@ -126,12 +130,55 @@ def _with_sketches(distinct: DataFrame, hashing: Hashing) -> DataFrame:
     return distinct.mapInArrow(sketch_all, f"{columns}, sketch array<long>").withColumn("length", F.size("vector"))
 
 
+def _filed(rows: DataFrame, masks: np.ndarray) -> DataFrame:
+    """Each row once per `table`, with its `signature` there."""
+    listed = ", ".join(f"array({', '.join(f'{word}L' for word in mask)})" for mask in masks)
+    masked = ", ".join(f"sketch[{word}] & mask[{word}]" for word in range(masks.shape[1]))
+    per_table = rows.selectExpr("*", f"posexplode(array({listed})) AS (table, mask)")
+    return per_table.selectExpr("* EXCEPT (mask)", f"xxhash64({masked}) AS signature")
+
+
+def _with_cliques(distinct: DataFrame, hashing: Hashing, min_cosine: float) -> DataFrame:
+    """Add the `clique` of the vectors that lie within half the greatest angle of a centre, and so all link.
+
+    Which centres are tried decides only how many pairs must be compared one by one.
+    """
+    filed = _filed(distinct, hashing.masks[:1])
+    sizes = filed.groupBy(*_BUCKET).count().where(F.col("count") >= _CENTRE_VECTORS)
+    fullest = sizes.orderBy(F.desc("count"), *_BUCKET).limit(_CENTRES)
+    drawn = filed.join(F.broadcast(fullest), _BUCKET).where(F.pmod(F.xxhash64("node"), "count") < _CENTRE_VECTORS)
+    sample = F.slice(F.sort_array(F.collect_list("vector")), 1, 2 * _CENTRE_VECTORS)
+    samples = drawn.groupBy("count", *_BUCKET).agg(sample)
+    ordered = samples.toArrow().sort_by([(name, "descending") for name in ("count", *_BUCKET)])
+    centres = [np.median(_units(_rescaled(sample.values)), axis=0) for sample in ordered.columns[-1]]
+    centres = [_units(centre) for centre in centres if np.linalg.norm(centre) > 0.5]
+    if not centres:
+        return distinct.withColumn("clique", F.lit(NO_CLIQUE))
+    # The margin covers rounding.
+    least_cosine = math.sqrt((1 + min_cosine) / 2) + 1e-9
+
+    def clique_of(vectors: pa.Array) -> pa.Array:
+        cliques = np.full(len(vectors), NO_CLIQUE, np.int32)
+        for length, alike in grouped(flattened(vectors)[0]):
+            units = _units(_rescaled(vectors.take(alike)))
+            for number, centre in reversed(list(enumerate(centres))):
+                if len(centre) == length:
+                    cliques[alike[units @ centre >= least_cosine]] = number
+        return pa.array(cliques)
+
+    return cut_lineage(distinct.withColumn("clique", F.arrow_udf(clique_of, "int")("vector")))
+
+
+def _clique_links(distinct: DataFrame) -> DataFrame:
+    """Each `node` of a clique with the least one, and how many rows it `links` to there."""
+    members = distinct.where(F.col("clique") != NO_CLIQUE)
+    cliques = members.groupBy("clique").agg(F.min("node").alias("lower"), F.sum("copies").alias("rows"))
+    return members.join(F.broadcast(cliques), "clique").selectExpr("node", "lower", "rows - copies AS links")
+
+
 def _suspects(distinct: DataFrame, hashing: Hashing, tile_rows: int) -> DataFrame:
-    """Each `node` with the buckets in which it first meets some similar sketch."""
-    masks = ", ".join(f"array({', '.join(f'{word}L' for word in mask)})" for mask in hashing.masks)
-    masked = ", ".join(f"sketch[{word}] & mask[{word}]" for word in range(_SKETCH_BITS // 64))
-    filed = distinct.selectExpr("node", "sketch", "length", f"posexplode(array({masks})) AS (table, mask)")
-    entries = filed.selectExpr("* EXCEPT (mask)", f"xxhash64({masked}) AS signature")
+    """Each `node` with the buckets in which it first meets some similar sketch from outside its clique."""
+    entries = _filed(distinct.drop("vector", "copies"), hashing.masks)
 
     def is_similar(ones: pa.RecordBatch, others: pa.RecordBatch) -> np.ndarray:
         words = zip(*(_matrix(side["sketch"]).view(np.uint64).T for side in (ones, others)))
@@ -171,15 +218,16 @@ def _new_pairs(
     is_similar: Callable[[pa.RecordBatch, pa.RecordBatch], np.ndarray],
 ) -> np.ndarray:
     """The similar pairs of rows that some tiles answer for. A pair belongs to the first table in which it meets."""
-    sides, tables, sketches = tiles["side"].to_numpy(), tiles["table"].to_numpy(), _matrix(tiles["sketch"])
-    found = [np.empty((2, 0), np.int64)]
+    sides, tables, cliques = (tiles[name].to_numpy() for name in ("side", "table", "clique"))
+    sketches, found = _matrix(tiles["sketch"]), [np.empty((2, 0), np.int64)]
     for start, stop in pairwise(bounds):
         if stop - start == 1:
             continue
         ones, others = (start + np.flatnonzero(sides[start:stop] != other_side) for other_side in (2, 1))
         if not (len(ones) and len(others)):
             continue
-        rows, columns = np.nonzero(is_similar(tiles.take(ones), tiles.take(others)))
+        strangers = (cliques[ones, None] != cliques[others]) | (cliques[others] == NO_CLIQUE)
+        rows, columns = np.nonzero(strangers & is_similar(tiles.take(ones), tiles.take(others)))
         pairs = np.stack([ones[rows], others[columns]])[:, (rows < columns) | (sides[start] != 0)]
         for mask in hashing.masks[: tables[start]]:
             if pairs.size:
@@ -192,6 +240,10 @@ def _packed(bits: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view("<i8")
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=-1, keepdims=True)
+
+
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
 

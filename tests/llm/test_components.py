@@ -40,8 +40,8 @@ def test_a_large_lookup_spreads_a_hot_key_over_all_tasks(spark, many_partitions)
     assert max(Counter(row.task for row in joined).values()) < 1000
 
 
-def test_every_pair_of_a_crowded_bucket_meets_once_in_a_small_tile(spark):
-    rows = spark.range(260).selectExpr("id AS node", "if(id < 200, 0, id div 3) AS bucket")
+def meetings(rows):
+    """The pairs of nodes that meet in tiles of 40, with the size of their tile."""
 
     def pairs(tiles, bounds):
         members = list(zip(tiles["node"].to_pylist(), tiles["side"].to_pylist()))
@@ -53,7 +53,17 @@ def test_every_pair_of_a_crowded_bucket_meets_once_in_a_small_tile(spark):
         ]
         return pa.RecordBatch.from_pylist(met, pa.schema(dict.fromkeys(["one", "other", "size"], pa.int64())))
 
-    met = compare_in_tiles(rows, ["bucket"], 40, pairs, "one long, other long, size long").collect()
+    return compare_in_tiles(rows, ["bucket"], 40, pairs, "one long, other long, size long").collect()
+
+
+def test_a_large_clique_meets_all_other_rows_but_not_itself(spark):
+    rows = spark.range(400).selectExpr("id AS node", "0 AS bucket", "if(id < 40, -1, if(id < 50, 1, 2)) AS clique")
+    assert sorted(row[:2] for row in meetings(rows)) == [pair for pair in combinations(range(400), 2) if pair[0] < 50]
+
+
+def test_every_pair_of_a_crowded_bucket_meets_once_in_a_small_tile(spark):
+    rows = spark.range(260).selectExpr("id AS node", "if(id < 200, 0, id div 3) AS bucket")
+    met = meetings(rows)
     expected = [(a.node, b.node) for a, b in combinations(rows.collect(), 2) if a.bucket == b.bucket]
     assert sorted((row.one, row.other) for row in met) == expected
     assert max(row.size for row in met) < 70

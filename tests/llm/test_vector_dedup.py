@@ -30,7 +30,7 @@ def test_chains_crowds_and_copies_match_brute_force(spark, large):
     steps = [chance.standard_normal((40, 32))]
     for cosine in (0.951, 0.96, 0.949, 0.99):
         steps.append(3 * turned(chance, steps[-1], cosine))
-    crowd = turned(chance, np.tile(steps[0][0], (150, 1)), 0.985)
+    crowd = np.vstack([turned(chance, np.tile(steps[0][0], (150, 1)), cosine) for cosine in (0.997, 0.985)])
     vectors = np.vstack([*steps, crowd, np.tile(crowd[0], (200, 1)), steps[1][:5]]).astype(np.float32).astype(float)
     ids = (chance.permutation(len(vectors)) - 50).tolist()
     with cluster_like(spark, large):
