@@ -36,6 +36,10 @@ _UNICODE_ESCAPE = re.compile(
     f"|(?P<plain>[{_INVISIBLE}\uff01-\uff5e])"
 )
 
+# A stretch that is long enough for a secret, of the characters that secrets, base64 and escapes are written with.
+# Escapes are resolved within these, which spares copying a large binary layer for each byte that looks like one.
+_LEGIBLE = re.compile(f"[\t\n\r -~\x80-\xbf\xc2\xe2\xef{_INVISIBLE}\uff01-\uff5e]{{16,}}")
+
 # How the streams of each compression format begin.
 _COMPRESSED = re.compile(
     r"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)"
@@ -61,10 +65,11 @@ class Decoded(NamedTuple):
 
 def unwrap(text: str, room: int) -> Iterator[Decoded]:
     """Every way to take one layer off a text. Decompression stops soon after it has given `room` bytes."""
-    if _URL_ESCAPE.search(text):
-        yield _substituted("url", text, _URL_ESCAPE, lambda escape: chr(int(escape[0][1:], 16)))
-    if _UNICODE_ESCAPE.search(text):
-        yield _substituted("unicode", text, _UNICODE_ESCAPE, _unescaped)
+    for stretch in _LEGIBLE.finditer(text):
+        if _URL_ESCAPE.search(stretch[0]):
+            yield _substituted("url", stretch, _URL_ESCAPE, lambda escape: chr(int(escape[0][1:], 16)))
+        if _UNICODE_ESCAPE.search(stretch[0]):
+            yield _substituted("unicode", stretch, _UNICODE_ESCAPE, _unescaped)
     for run in _BASE64.finditer(text):
         # Ordinary letters may stand directly before the encoded part, so it can begin at any of four alignments.
         yield from (_from_base64(run, skipped) for skipped in range(4))
@@ -72,16 +77,16 @@ def unwrap(text: str, room: int) -> Iterator[Decoded]:
         yield _decompressed(head, room)
 
 
-def _substituted(encoding: str, text: str, pattern: re.Pattern, meaning: Callable[[re.Match], str]) -> Decoded:
-    """Replace each match by one character or none."""
+def _substituted(encoding: str, part: re.Match, pattern: re.Pattern, meaning: Callable[[re.Match], str]) -> Decoded:
+    """A part of a text, with one character or none in place of each match."""
     # For each replacement: where it begins and ends in the new text, and where the match did in the old.
-    starts, ends, matches = [0], [0], [(0, 0)]
+    starts, ends, matches = [0], [0], [(part.start(), part.start())]
 
     def replace(match: re.Match) -> str:
         character = meaning(match)
-        starts.append(ends[-1] + match.start() - matches[-1][1])
+        starts.append(ends[-1] + part.start() + match.start() - matches[-1][1])
         ends.append(starts[-1] + len(character))
-        matches.append(match.span())
+        matches.append((part.start() + match.start(), part.start() + match.end()))
         return character
 
     def source_of(position: int) -> Span:
@@ -89,7 +94,7 @@ def _substituted(encoding: str, text: str, pattern: re.Pattern, meaning: Callabl
         copied_from = matches[last][1] + position - ends[last]
         return matches[last] if position < ends[last] else (copied_from, copied_from + 1)
 
-    decoded = pattern.sub(replace, text)
+    decoded = pattern.sub(replace, part[0])
     return Decoded(encoding, decoded, lambda start, end: (source_of(start)[0], source_of(end - 1)[1]))
 
 
@@ -102,13 +107,12 @@ def _unescaped(escape: re.Match) -> str:
 
 
 def _from_base64(run: re.Match, skipped: int) -> Decoded:
-    unbroken = _substituted("lines", run[0], _LINE_BREAK, lambda _: "")
+    unbroken = _substituted("lines", run, _LINE_BREAK, lambda _: "")
     letters = unbroken.text[skipped:]
     data = base64.urlsafe_b64decode(letters[: len(letters) - (len(letters) % 4 == 1)] + "==")
 
     def source(start: int, end: int) -> Span:
-        first, last = unbroken.source(skipped + 4 * start // 3, skipped + (4 * end + 2) // 3)
-        return run.start() + first, run.start() + last
+        return unbroken.source(skipped + 4 * start // 3, skipped + (4 * end + 2) // 3)
 
     return Decoded("base64", data.decode("latin-1"), source)
 

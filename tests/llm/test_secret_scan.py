@@ -117,6 +117,11 @@ def test_wide_text_zstandard_and_broken_streams_are_read():
         assert keys_in(base64.b64encode(data).decode())
 
 
+def test_a_large_binary_attachment_is_searched_in_full_and_not_given_up_on():
+    noise = random.Random(3).randbytes(6_000_000)
+    assert [finding.kind for finding in find_secrets(base64.b64encode(noise + KEY.encode()).decode())] == ["access"]
+
+
 def test_deep_nesting_is_followed_to_its_end():
     (finding,) = keys_in("%" + "25" * 300 + "41" + KEY[1:])
     assert finding.layers == ["url"] * 301
