@@ -82,7 +82,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         ).alias("entry"),
     )
     rule = ["list_name", *_RULE]
-    history = dated.dropna().groupBy(*rule, "start").agg(F.max("entry").alias("entry"))
+    history = cut_lineage(dated.dropna().groupBy(*rule, "start").agg(F.max("entry").alias("entry")))
     history = history.withColumn("block", F.shiftright("start", _HISTORY_BLOCK_BITS))
     ordered = with_running(history, rule, ["start"], superseded=Running("min", F.col("start"), "after"))
     end = F.least("superseded", "entry.expiry")
