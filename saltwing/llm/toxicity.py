@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltwing.functions.columns import quoted, with_computed
-from saltwing.llm.arrays import bounds_of, flattened, lists_of, owners_of, text_blocks
+from saltwing.llm.arrays import bounds_of, flattened, lists_of, owners_of, run_bounds, text_blocks
 from saltwing.llm.inputs import id_of, text_of, texts_of
 from saltwing.llm.linear import SparseMatrix, fit_logistic, sigmoid
 from saltwing.llm.words import split_words
@@ -98,11 +98,13 @@ def train_chain(
     if not categories:
         raise ValueError("a chain needs at least one category")
     sample = _training_sample(texts_of(docs, id_col, text_col), _labels_of(labels, categories, id_col), max_docs)
-    sample = _within(sample, max_features).toArrow().sort_by([("draw", "ascending"), ("content", "ascending")])
+    sample = _within(sample, max_features).orderBy("draw", "content").toArrow()
     targets = flattened(sample["labels"])[1].reshape(-1, len(categories))
     # Copies of a text share a fold, or else a model would have seen the text that it is asked about.
     folds = sample["content"].to_numpy() % FOLDS
     vocabulary, features = _recurring_features(sample)
+    del sample
+    pa.default_memory_pool().release_unused()
 
     links, out_of_fold = [], np.empty(targets.shape)
     for place, category in enumerate(categories):
@@ -208,12 +210,22 @@ def _within(sample: DataFrame, max_features: int) -> DataFrame:
 
 def _recurring_features(sample: pa.Table) -> tuple[np.ndarray, SparseMatrix]:
     """The hashes that several documents of the sample have, and the sample's matrix over just those."""
-    sizes, hashes = flattened(sample["hashes"])
-    distinct, counts = np.unique(hashes.view(np.uint32), return_counts=True)
-    vocabulary = distinct[counts > 1]
-    columns = pc.index_in(hashes.view(np.uint32), pa.array(vocabulary)).fill_null(-1).to_numpy()
-    matrix = SparseMatrix(len(sample), owners_of(sizes), columns, flattened(sample["rates"])[1])
-    return vocabulary, matrix.entries(columns >= 0)
+    batches = sample.to_batches() or [pa.RecordBatch.from_pylist([], sample.schema)]
+    hashes = np.concatenate([flattened(batch["hashes"])[1] for batch in batches]).view(np.uint32)
+    hashes.sort()
+    repeats = hashes[1:][hashes[1:] == hashes[:-1]]
+    vocabulary = repeats[run_bounds(repeats)[:-1]]
+    # The matrix is filled batch by batch, so that the sample is never in memory more than twice.
+    entries = [np.empty(len(repeats) + len(vocabulary), number) for number in (np.int32, np.int32, np.float32)]
+    first_row = filled = 0
+    for batch in batches:
+        sizes, own = flattened(batch["hashes"])
+        columns = pc.index_in(own.view(np.uint32), pa.array(vocabulary)).fill_null(-1).to_numpy()
+        kept = np.flatnonzero(columns >= 0)
+        for target, source in zip(entries, (first_row + owners_of(sizes), columns, flattened(batch["rates"])[1])):
+            target[filled : filled + len(kept)] = source[kept]
+        first_row, filled = first_row + len(batch), filled + len(kept)
+    return vocabulary, SparseMatrix(len(sample), *entries)
 
 
 def _fit_link(category: str, features: SparseMatrix, width: int, earlier: np.ndarray, labels: np.ndarray) -> Link:
