@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from saltwing.functions.columns import quoted
 from saltwing.llm.arrays import bounds_of, joined, portions, text_blocks
@@ -115,11 +116,22 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _encode_words(words: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
     """The tokens of each word, from those of the distinct pieces that the split pattern makes of them."""
-    pieces = list(map(regex.compile(SPLIT_PATTERN).findall, words.to_pylist()))
+    pieces = _pieces_of(words.to_pylist())
     coded = pa.array(chain.from_iterable(pieces), pa.large_string()).dictionary_encode()
     return joined(replay_merges(coded.dictionary, vocabulary), coded.indices, bounds_of(list(map(len, pieces))))
 
 
+def _pieces_of(words: list[str]) -> list[list[str]]:
+    """The matches of the split pattern in each word.
+
+    What counts as a letter or digit depends on the version of Unicode. The matcher of `tokenizers` agrees with
+    tiktoken on every character. `regex` is faster but knows newer ones, so it only gets the words in ASCII.
+    """
+    in_ascii = regex.compile(SPLIT_PATTERN).findall
+    with_spans = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+    return [in_ascii(word) if word.isascii() else [piece for piece, _ in with_spans(word)] for word in words]
+
+
 def _decode_all(lists: pa.Array, tokens: pa.Array) -> pa.Array:
     bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
     blocks = [_decode_lists(lists[start:stop], tokens) for start, stop in portions(bounds, _DECODED_TOKENS)]

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import sys
 from collections import Counter
 
 import pyarrow as pa
@@ -50,6 +51,16 @@ def test_a_vocabulary_of_many_languages_works_too(spark):
     assert sorted(found) == list(enumerate(map(library_encoder(other), texts)))
 
 
+def test_every_character_is_classed_as_in_the_library(spark):
+    # Each of these merges happens only if the character beside it is of its class.
+    telling = Vocabulary.of([*BYTES, *(first + lead for first in (b"a", b"1", b"!") for lead in BYTES[0xC2:])])
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    texts = ["".join(f" a{it} 1{it} !{it}" for it in characters[first::64]) for first in range(64)]
+    found = encode(documents(spark, enumerate(texts)), telling, lexicon_words=0).toArrow().sort_by("doc_id")
+    expected = pa.array(map(library_encoder(telling), texts), found["token_ids"].type)
+    assert found["token_ids"].combine_chunks().equals(expected)
+
+
 def test_overlapping_pairs_and_unreachable_tokens_behave_as_in_the_library():
     small = Vocabulary.of([*BYTES, b"aa", b"ab", b"aaaa", b"aab", b"abab", b"bb", b"aaa", b"cbc"])
     chance = random.Random(4)
