@@ -23,11 +23,16 @@ from saltwing.llm.arrays import bounds_of, flattened, run_bounds
 from saltwing.llm.inputs import texts_of
 from saltwing.llm.tokenizing import BlockTokenizer
 from saltwing.session import MAX_PARTITIONS, SHUFFLE_PARTITIONS
+from saltwing.sources.key_sets import KeySet
+from saltwing.sources.workspace import cut_lineage
 
 # Documents are packed in pools of about this much text. Each counts for a little more, which bounds their number.
 POOL_BYTES = 16 << 20
 _DOCUMENT_BYTES = 256
 
+# The repeats of one row stay in one pool unless they would fill more than this share of it.
+_REPEATS_SHARE = 1 / 8
+
 # Pools are dealt out in turn to the session's shuffle partitions, or to more tasks if each would get over this many.
 _POOLS_PER_TASK = 16
 
@@ -87,12 +92,9 @@ def pack_documents(
     One shuffle deals the documents into pools by a hash. That mixes the sources, as training needs, and makes the
     result independent of the input's order and of the cluster. All sequences and steps of a pool but the last are
     exactly full. A null or empty text is the end id alone, and a long one is cut. Rows that are repeated or have no
-    id are packed like any other, and an empty table gives no pieces.
+    id are packed like any other, in many pools if they are many, and an empty table gives no pieces.
     """
     tokenizer = BlockTokenizer(tokenizer_path)
-    texts = texts_of(docs, id_col, text_col).withColumn("weight", F.octet_length("text") + _DOCUMENT_BYTES)
-    pools = max(1, math.ceil((texts.agg(F.sum("weight")).first()[0] or 0) / pool_bytes))
-    pooled = texts.withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).cast("int"))
 
     def pack_pools(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool, parts in groupby(_pool_parts(batches), key=lambda part: part["pool"][0].as_py()):
@@ -102,9 +104,7 @@ def pack_documents(
                 places = np.array(list(_places(sizes + 1, tiers, sequence_ids, step_ids)), np.int64)
                 yield _pieces(block["doc_id"], sizes + 1, np.insert(ids, bounds_of(sizes)[1:], end_id), places)
 
-    tasks = max(int(docs.sparkSession.conf.get(SHUFFLE_PARTITIONS)), min(pools // _POOLS_PER_TASK, MAX_PARTITIONS))
-    dealt = pooled.repartitionById(min(pools, tasks), "pool").sortWithinPartitions("pool", "doc_id", "text")
-    return dealt.mapInArrow(pack_pools, _PIECE_SCHEMA)
+    return _in_pools(texts_of(docs, id_col, text_col), pool_bytes).mapInArrow(pack_pools, _PIECE_SCHEMA)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
@@ -117,13 +117,39 @@ def assemble_sequences(pieces: DataFrame, pad_id: int) -> DataFrame:
     return sequences.select(*place, padded.alias("tokens"), F.col("parts.length").alias("piece_lengths"))
 
 
+def _in_pools(texts: DataFrame, pool_bytes: int) -> DataFrame:
+    """The texts with their `weight` and `pool`, each pool whole in one partition and in a fixed order."""
+    rows = texts.withColumns({"weight": F.octet_length("text") + _DOCUMENT_BYTES, "draw": F.xxhash64("doc_id", "text")})
+    is_heavy = (F.count("*") > 1) & (F.sum("weight") > _REPEATS_SHARE * pool_bytes)
+    loads = rows.groupBy("draw").agg(F.when(is_heavy, F.col("draw")).alias("heavy"), F.sum("weight").alias("weight"))
+    summary = cut_lineage(loads.groupBy(F.col("heavy").alias("draw")).agg(F.sum("weight").alias("weight")))
+    weight, heavy_rows = summary.agg(F.sum("weight"), F.count("draw")).first()
+    pools = max(1, math.ceil((weight or 0) / pool_bytes))
+    tasks = max(int(texts.sparkSession.conf.get(SHUFFLE_PARTITIONS)), min(pools // _POOLS_PER_TASK, MAX_PARTITIONS))
+    if heavy_rows:
+        heavy = KeySet(summary.select("draw").dropna())
+        rows = heavy.exclude(rows).unionByName(_drawn_apart(heavy.select(rows), tasks))
+    pooled = rows.select("doc_id", "text", "weight", F.pmod("draw", F.lit(pools)).cast("int").alias("pool"))
+    return pooled.repartitionById(min(pools, tasks), "pool").sortWithinPartitions("pool", "doc_id", "text")
+
+
+def _drawn_apart(repeats: DataFrame, tasks: int) -> DataFrame:
+    """The same rows, each with a `draw` of its own. Equal rows are counted, and many tasks then number them anew."""
+    first, copies, step = F.col("first"), F.col("count"), F.ceil(F.sqrt("count"))
+    counted = repeats.groupBy(*repeats.columns).count()
+    runs = counted.withColumn("first", F.explode(F.sequence(F.lit(0), copies - 1, step)))
+    number = F.explode(F.sequence(first, F.least(first + step, copies) - 1))
+    numbered = runs.repartition(tasks, "draw", "first").withColumn("number", number)
+    return numbered.withColumn("draw", F.xxhash64("draw", "number")).select(*repeats.columns)
+
+
 def _pool_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch[start:stop] for start, stop in pairwise(run_bounds(batch["pool"].to_numpy())))
 
 
 def _blocks(parts: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    """A pool as one block, or in blocks of about `limit` if repeated rows have made it heavier than that."""
+    """A pool as one block, or in blocks of about `limit` if long or repeated rows have made it heavier than that."""
     gathered, number, weight = [], 0, 0
     for part in parts:
         before = weight + bounds_of(part["weight"].to_numpy())

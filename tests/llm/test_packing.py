@@ -102,6 +102,18 @@ def test_repeated_rows_that_overfill_a_pool_are_all_packed(spark, path):
     assert len({(piece.sequence_id, piece.offset) for piece in packed}) == len(packed)
 
 
+def test_a_row_that_makes_up_a_third_of_the_table_is_spread_over_all_pools(spark, path):
+    rows = [*enumerate(["one two three"] * 2000), *[(1, "one two three")] * 2000, *[(None, "one two three")] * 2000]
+    one, other = (
+        pack_documents(documents(spark, ordered), path, 7, SMALL, pool_bytes=170_000).collect()
+        for ordered in (rows, rows[::-1])
+    )
+    per_pool = Counter(piece.sequence_id >> 32 for piece in one)
+    assert len(per_pool) == 10 and max(per_pool.values()) < 700
+    assert Counter(piece.doc_id for piece in one) == Counter(doc_id for doc_id, _ in rows)
+    assert sorted(one, key=str) == sorted(other, key=str)
+
+
 def test_sequences_are_assembled_and_padded_to_their_window(spark, path):
     (sequence,) = assemble_sequences(pack_documents(documents(spark, [(1, "a"), (2, "")]), path, 7, SMALL), 9).collect()
     assert (np.frombuffer(sequence.tokens, "<u4").tolist(), sequence.piece_lengths) == ([64, 7, 7, *[9] * 13], [2, 1])
