@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 
 from saltwing.functions.columns import quoted, record
 from saltwing.operators.ordering import Running, with_running
+from saltwing.sources.key_sets import KeySet
+from saltwing.sources.workspace import cut_lineage
 
 # A shard is numbered in this many blocks, each of which any task may take.
 SLOT_BLOCKS = 1024
 
+# The rows of one id are numbered by one task unless they are more than this.
+ROWS_PER_ID = 100_000
+
 # A number of equal shards counted from 0, or the weight of each shard by its number.
 Shards = int | Mapping[int, float]
 
@@ -43,14 +48,20 @@ def shard_of(key: Column, shards: Shards) -> Column:
 
 
 def assign_shards(
-    rows: DataFrame, shards: Shards, id_col: str = "doc_id", key_col: str | None = None, blocks: int = SLOT_BLOCKS
+    rows: DataFrame,
+    shards: Shards,
+    id_col: str = "doc_id",
+    key_col: str | None = None,
+    blocks: int = SLOT_BLOCKS,
+    rows_per_id: int = ROWS_PER_ID,
 ) -> DataFrame:
     """All rows and columns, with their `shard` and their `slot` in it, which counts from 0 without gaps.
 
     The shard follows from `key_col`, by default the id; pass another column to keep groups together. Slots follow a
     hash of the id, which mixes a shard and lets many tasks number it, even where one key fills it. Rows that share
-    an id or have none get neighbouring slots in no particular order. Columns called `shard` or `slot` are replaced,
-    and an empty table stays empty. The ids are read twice, and must come out the same.
+    an id or have none get their slots in no particular order, and from many tasks if they are over `rows_per_id`.
+    Columns called `shard` or `slot` are replaced, and an empty table stays empty. The ids are read several times,
+    and must come out the same.
     """
     kept = [quoted(name) for name in rows.columns if name.lower() not in ("shard", "slot")]
     name = F.col(quoted(id_col)).cast("string")
@@ -58,9 +69,9 @@ def assign_shards(
         F.struct(*kept).alias("row"),
         name.alias("name"),
         shard_of(F.col(quoted(key_col or id_col)), shards).alias("shard"),
-        F.pmod(F.xxhash64(name), F.lit(blocks)).alias("block"),
         F.xxhash64(name).alias("draw"),
     )
+    placed = _in_blocks(placed, blocks, rows_per_id)
     numbered = with_running(placed, ["shard"], ["draw", "name"], slot=Running("sum", F.lit(1)))
     return numbered.select("row.*", "shard", "slot")
 
@@ -69,3 +80,15 @@ def write_shards(assigned: DataFrame, folder: str) -> None:
     """Write assigned rows to a new folder, each shard below `shard=N` as Parquet files of consecutive slots."""
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
+
+
+def _in_blocks(rows: DataFrame, blocks: int, rows_per_id: int) -> DataFrame:
+    """Add the `block` that a row's `draw` picks. The rows of a crowded id go to extra blocks that follow that one."""
+    blocked = rows.withColumn("block", F.pmod("draw", F.lit(blocks)) * (blocks + 1))
+    crowded = KeySet(rows.groupBy("draw").count().where(F.col("count") > rows_per_id).select("draw"))
+    if not crowded.count:
+        return blocked
+    # Only their place in the input tells equal rows apart, so they are saved: every later use must see the same blocks.
+    extra = 1 + F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks))
+    spread = cut_lineage(crowded.select(blocked).withColumn("block", F.col("block") + extra))
+    return crowded.exclude(blocked).unionByName(spread)

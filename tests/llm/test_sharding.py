@@ -66,6 +66,16 @@ def test_many_tasks_number_a_shard_that_one_key_fills(spark, many_partitions):
     assert max(slots for _, slots in per_task) < 1500
 
 
+@pytest.mark.parametrize("crowded_id", [7, None])
+def test_many_tasks_number_the_rows_of_an_id_that_has_a_third_of_all(spark, many_partitions, crowded_id):
+    rows = spark.range(12_000).select(F.when(F.col("id") % 3 == 1, crowded_id).otherwise(F.col("id")).alias("doc_id"))
+    placed = assign_shards(rows, 4, rows_per_id=100).withColumn("task", F.spark_partition_id()).collect()
+    per_task = Counter(row.task for row in placed if row.doc_id == crowded_id)
+    assert per_task.total() == 4000 and max(per_task.values()) < 1000
+    assert Counter(row[:2] for row in placed) == Counter(row[:2] for row in assign_shards(rows, 4).collect())
+    assert_gapless(placed)
+
+
 def test_shards_are_written_to_their_own_folders(spark, tmp_path):
     assigned = assign_shards(spark.range(500), 3, "id")
     write_shards(assigned, str(tmp_path / "shards"))
