@@ -170,13 +170,13 @@ class Snapshot:
         """The version of each key that counts, even if it marks a deletion.
 
         Where one written segment outweighs all others, only those of its rows are shuffled that may have a rival.
+        Among written segments of like size, such as weekly loads, the rivals are found from the hashes of the keys.
         """
         bulk = [segment for segment in self.segments if not segment.attached and 2 * segment.bytes > self.bytes]
-        if not (bulk and self.has_versions) or self.sieve:
+        has_export = any(segment.attached for segment in self.segments)
+        if not self.has_versions or self.sieve or (has_export and not bulk):
             return self._winners_among(self.versions())
-        others = self.since(replace(self, segments=bulk))
-        contested, settled = others.key_filter().split(self._scan(bulk))
-        rivals = union_all([contested, self._scan(others.segments)])
+        rivals, settled = self._split_beside(bulk) if bulk else self._split_by_repeated_keys()
         return union_all([settled.drop("segment_no"), self._winners_among(rivals)])
 
     def versions(self) -> DataFrame:
@@ -186,6 +186,19 @@ class Snapshot:
             return union_all([cells, self._loaded_cells(rows)])
         return self._scan(self.segments)
 
+    def _split_beside(self, bulk: list[Segment]) -> tuple[DataFrame, DataFrame]:
+        """The versions that may have a rival, and those rows of the largest segment that surely have none."""
+        others = self.since(replace(self, segments=bulk))
+        contested, settled = others.key_filter().split(self._scan(bulk))
+        return union_all([contested, self._scan(others.segments)]), settled
+
+    def _split_by_repeated_keys(self) -> tuple[DataFrame, DataFrame]:
+        """The versions that may have a rival, and the others. To tell them apart, one number per row is shuffled."""
+        hashed = self.versions().withColumn("_key", F.xxhash64(*self.kind.keys))
+        repeated = hashed.groupBy("_key").count().where("count > 1").select("_key")
+        contested, settled = KeyFilter(repeated, self.bytes).split(hashed)
+        return contested.drop("_key"), settled.drop("_key")
+
     def _winners_among(self, versions: DataFrame) -> DataFrame:
         return _winning_versions(versions, self.kind) if self.has_versions else versions.drop("segment_no")
 

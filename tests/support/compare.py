@@ -28,14 +28,22 @@ def plan_of(frame: DataFrame) -> str:
 
 def shuffled_rows(frame: DataFrame) -> int:
     """Compute a frame, and count the rows that its shuffles have written."""
+    return _shuffle_total(frame, "shuffleRecordsWritten")
 
+
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Compute a frame, and sum the bytes that its shuffles have written, before compression."""
+    return _shuffle_total(frame, "dataSize")
+
+
+def _shuffle_total(frame: DataFrame, metric: str) -> int:
     def written(node) -> int:
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
             return written(node.executedPlan())
         if kind.endswith("QueryStageExec"):
             return written(node.plan())
-        own = node.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+        own = node.metrics().apply(metric).value() if kind == "ShuffleExchangeExec" else 0
         return own + sum(written(node.children().apply(place)) for place in range(node.children().size()))
 
     frame.toArrow()

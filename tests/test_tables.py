@@ -18,7 +18,7 @@ from saltwing.sources.kinds import CELLS, SERIES_ROWS, Kind
 from saltwing.sources.snapshots import Step
 from saltwing.sources.workspace import new_folder, shared_folder
 from tests.support.build import week
-from tests.support.compare import assert_same_rows, plan_of, shuffled_rows
+from tests.support.compare import assert_same_rows, plan_of, shuffled_bytes, shuffled_rows
 
 SCORES = Kind(
     "scores",
@@ -98,6 +98,16 @@ def test_small_upserts_leave_a_large_segment_unshuffled(spark, table):
     assert_same_rows(table.read(F.col("name") == "a"), [("a", 5, "turn 6", 8)])
 
 
+def test_loads_of_like_size_shuffle_only_the_rows_that_they_share(spark, warehouse):
+    table = warehouse.table("ns:weekly").create()
+    for first in (0, 4990, 9980):
+        load = spark.range(first, first + 5000).selectExpr("string(id) name", "1 rank", "1 hits")
+        table.upsert(load.withColumn("note", F.expr(f"concat('{first} ', repeat(sha1(name), 25))")), SCORES)
+    sources = table.read().groupBy(F.substring_index("note", " ", 1), "hits").count()
+    assert_same_rows(sources, [("0", 1, 4990), ("4990", 2, 10), ("4990", 1, 4980), ("9980", 2, 10), ("9980", 1, 4990)])
+    assert shuffled_bytes(table.read()) < shuffled_bytes(table.versions().repartition("name")) / 10
+
+
 def test_forty_publishes_keep_every_version_and_the_outcome_of_the_last(spark, warehouse):
     table = warehouse.table("param").create(Layout(1, 1))
 
