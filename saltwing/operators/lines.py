@@ -18,6 +18,7 @@ from saltwing.functions.packed import inflate
 from saltwing.functions.text import time_ms
 from saltwing.layout import STANDARD_LAYOUT
 from saltwing.schema import EVENT_FIELDS, HEADER_MARK, PAYLOAD_COLUMNS, SERIES_FIELDS, SERIES_QUALIFIERS
+from saltwing.sources.key_ranges import in_key_ranges
 from saltwing.sources.kinds import EVENT_ROWS, SERIES_ROWS, Kind
 
 ACCEPTED = "accepted"
@@ -70,14 +71,15 @@ def judge_series_lines(lines: DataFrame, salts: int = STANDARD_LAYOUT.salts) ->
     return _with_keys(judged, F.col("id"), _first_int32(F.col("offsets.data")), salts)
 
 
-def event_rows(judged: DataFrame, ranged: bool = False) -> DataFrame:
+def event_rows(judged: DataFrame, ranged: bool = False, unfolded: int = 0) -> DataFrame:
     """One row per key from its winning line: the latest load, then the greatest line. `lines` counts them all.
 
-    With `ranged`, the rows are partitioned by ranges of keys, ready to be written.
+    With `ranged`, the rows are partitioned by ranges of keys, ready to be written. If they will be written as cells,
+    `unfolded` is how many of those there are at most.
     """
     winner = F.max(F.struct("loaded_at", "line", "fleet", "optime_ms", "ts_ms"))
     winners = accepted(judged).groupBy("row_key").agg(winner.alias("winner"), F.count("*").alias("lines"))
-    winners = winners.repartitionByRange("row_key") if ranged else winners
+    winners = in_key_ranges(winners, "row_key", unfolded=unfolded) if ranged else winners
     # The line alone crosses the shuffles; splitting it again is cheaper than sending its fields along.
     return with_event_fields(winners.select("row_key", "winner.*", "lines"))
 
@@ -88,12 +90,12 @@ def with_event_fields(rows: DataFrame) -> DataFrame:
     return split.selectExpr("*", *_name_parts([*EVENT_FIELDS, "surplus"])).drop("parts", "line")
 
 
-def series_rows(judged: DataFrame, ranged: bool = False) -> DataFrame:
+def series_rows(judged: DataFrame, ranged: bool = False, unfolded: int = 0) -> DataFrame:
     """Like `event_rows`, with the winning `line`, its payloads unpacked and its load time as `written_at`."""
     unpacked = accepted(judged).withColumns({column: F.col(name)["data"] for name, column in PAYLOAD_COLUMNS.items()})
     winner = F.max(F.struct(F.col("loaded_at").alias("written_at"), "line", "optime_ms", *SERIES_QUALIFIERS))
     winners = unpacked.groupBy("row_key").agg(winner.alias("winner")).select("row_key", "winner.*")
-    return winners.repartitionByRange("row_key") if ranged else winners
+    return in_key_ranges(winners, "row_key", unfolded=unfolded) if ranged else winners
 
 
 def rejected_lines(judged: DataFrame) -> DataFrame:

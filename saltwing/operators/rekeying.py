@@ -21,6 +21,7 @@ from saltwing.functions.text import has_shape
 from saltwing.layout import STANDARD_LAYOUT, Layout
 from saltwing.operators.cells import BUNDLE, CELL, bundle_cells, latest_version
 from saltwing.operators.lines import accepted
+from saltwing.sources.key_ranges import in_key_ranges
 from saltwing.sources.key_sets import KeySet
 from saltwing.sources.kinds import CELLS, REJECTED_CELLS
 from saltwing.sources.tables import Table
@@ -68,7 +69,7 @@ def _move(cells: DataFrame, read_keys: Callable[[DataFrame], DataFrame], target:
     stuck = read_keys(cells).where("NOT well_formed").select(*REJECTED_CELLS.keys, "cell_value").distinct()
     unmoved_cells(target).upsert(stuck, REJECTED_CELLS)
     bundles = with_row_key(read_keys(bundle_cells(cells)).where("well_formed"), target.layout.salts)
-    ranged = bundles.repartitionByRange(*BUNDLE).select(*BUNDLE, F.inline("cells"))
+    ranged = in_key_ranges(bundles, *BUNDLE, unfolded=cells.count()).select(*BUNDLE, F.inline("cells"))
     # Twins lie in one range and merge without another shuffle. There are at most 65,536 of them, one per old salt.
     return ranged.groupBy(*BUNDLE, "family", "qualifier").agg(latest_version()).select(*CELL, "latest.*")
 

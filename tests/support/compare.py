@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from saltwing.plans.registry import all_jobs
 from saltwing.plans.statements import statement
@@ -26,6 +27,12 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_per_writing_task(stored: DataFrame) -> list[int]:
+    """For rows that are read straight from one segment, how many of them each task has written."""
+    task = F.regexp_extract(F.input_file_name(), r"/part-(\d+)-", 1)
+    return [count for _, count in stored.select(task.alias("task")).groupBy("task").count().collect()]
+
+
 def shuffled_rows(frame: DataFrame) -> int:
     """Compute a frame, and count the rows that its shuffles have written."""
     return _shuffle_total(frame, "shuffleRecordsWritten")
