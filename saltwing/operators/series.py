@@ -18,10 +18,17 @@ from saltwing.functions.columns import slot_of, with_computed
 from saltwing.functions.keys import only_well_formed
 from saltwing.functions.packed import float32_array, int32_array, uint8_array, uint16_array
 from saltwing.schema import FLOAT_PARAM_ID, PAYLOAD_COLUMNS, SERIES, SERIES_QUALIFIERS
+from saltwing.sources.key_ranges import in_key_ranges
 
 # The parallel lists of a decoded chunk or merged series, each with the name that its element has in a point.
 POINT_LISTS = {"offsets": "offset_ms", "readings": "reading", "flags": "flag"}
 
+# The bytes that one point takes in each packed column.
+_POINT_BYTES = {"offset_bytes": 4, "value_bytes": 4, "flag_bytes": 1}
+
+# Ranges of keys hold like numbers of rows, so chunks are dealt out in pieces of at most this many points.
+POINTS_PER_PIECE = 256
+
 
 def current_rows(series_rows: DataFrame) -> DataFrame:
     """The latest version of each row. Columns are picked one by one, so that unused ones are never read."""
@@ -84,6 +91,20 @@ def points(chunks: DataFrame, keep_empty: bool = False) -> DataFrame:
     return unfolded if keep_empty else unfolded.where("position IS NOT NULL")
 
 
+def points_in_key_ranges(chunks: DataFrame) -> DataFrame:
+    """`points` in ranges of row key and position, ready to be written. A long chunk is spread over several ranges.
+
+    They are put in order while they are still packed, so single points are never shuffled.
+    """
+    total = chunks.agg(F.sum(point_count())).first()[0] or 0
+    starts = F.sequence(F.lit(0), F.greatest(point_count() - 1, F.lit(0)), F.lit(POINTS_PER_PIECE))
+    start = F.col("_start")
+    cuts = {name: F.substring(name, start * size + 1, POINTS_PER_PIECE * size) for name, size in _POINT_BYTES.items()}
+    pieces = chunks.withColumn("_start", F.explode(starts)).withColumns(cuts)
+    ordered = in_key_ranges(pieces, "row_key", "_start", unfolded=total).sortWithinPartitions("row_key", "_start")
+    return points(ordered).withColumn("position", start + F.col("position")).drop("_start")
+
+
 def good_points(chunks: DataFrame) -> DataFrame:
     """The series, `offset_ms` and `reading` of each good point."""
     return points(chunks).where("good").select(*SERIES, "offset_ms", "reading")

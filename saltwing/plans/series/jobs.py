@@ -30,8 +30,7 @@ def series_points(spark: SparkSession, dataset: str) -> DataFrame:
 
     Unusable points are included with their flag.
     """
-    # Chunks are put in order while they are still packed, so the points are never shuffled.
-    points = series.points(_chunks(spark, dataset).repartitionByRange("row_key").sortWithinPartitions("row_key"))
+    points = series.points_in_key_ranges(_chunks(spark, dataset))
     timed = points.withColumn("ts_ms", F.col("optime_ms") + F.col("offset_ms"))
     table = Warehouse.fresh(spark).table("points").create().upsert(timed, POINTS, ranged=True)
     return table.read().select(key_hex(), "*").drop("row_key", "region")
