@@ -47,6 +47,9 @@ EVENT_MAPPING = (
 # The cells that hold a date in one of several formats.
 DATE_FIELDS = (Field("dated", "dated", "date"), Field("received", "received", "date"))
 
+# Loads that make up this share of a table's bytes are indexed by a pass over all its keys instead of by lookups.
+MIN_BULK_SHARE = 0.1
+
 
 def read_mapping(spark: SparkSession, path: str) -> list[Field]:
     """A mapping from a JSON list of objects with `name`, `qualifier` and optionally `type` and `family`."""
@@ -86,16 +89,7 @@ def documents(cells: DataFrame, mapping: Sequence[Field] = EVENT_MAPPING) -> Dat
 
 def stored_documents(table: Table | Snapshot, mapping: Sequence[Field] = EVENT_MAPPING) -> DataFrame:
     """The documents of an event table. Whole rows are converted in place, without a shuffle."""
-
-    def documents_of(part: Part) -> DataFrame:
-        if part.kind == CELLS:
-            return documents(part.rows, mapping)
-        if part.kind != EVENT_ROWS:
-            raise ValueError(f"{part.kind.name} cannot be indexed")
-        has_mapped_cell = any(column_of(field, part) for field in mapping)
-        return part.rows.where(F.lit(has_mapped_cell)).select("row_key", *field_values(part, mapping))
-
-    return union_all(map(documents_of, table_parts(table)))
+    return union_all(_documents_of(part, mapping) for part in table_parts(table))
 
 
 def ensure_collection(collection: Table, fields: Sequence[Field], layout: Layout = STANDARD_LAYOUT) -> Table:
@@ -135,6 +129,11 @@ def update_collection(table: Table, mapping: Sequence[Field], collection: Table)
     if not indexed or indexed.since(snapshot).segments:
         return rebuild_collection(table, mapping, collection)
     news = snapshot.since(indexed)
+    if _is_bulk_load(news, snapshot):
+        fresh, contested = snapshot.arrivals(indexed)
+        merged = union_all(_documents_of(part, mapping) for part in contested).repartitionByRange("row_key")
+        docs = union_all([_documents_of(fresh, mapping), merged])
+        return collection.upsert(only_known_fields(docs, known.kind), known.kind, step, ranged=True)
     keys = KeySet(union_all(side.versions().select("row_key") for side in news.by_kind()))
     docs = stored_documents(snapshot.narrowed_to(keys), mapping)
     if news.only(CELLS).segments:
@@ -249,6 +248,20 @@ def normalise_dates(
     )
 
 
+def _documents_of(part: Part, mapping: Sequence[Field]) -> DataFrame:
+    if part.kind == CELLS:
+        return documents(part.rows, mapping)
+    if part.kind != EVENT_ROWS:
+        raise ValueError(f"{part.kind.name} cannot be indexed")
+    has_mapped_cell = any(column_of(field, part) for field in mapping)
+    return part.rows.where(F.lit(has_mapped_cell)).select("row_key", *field_values(part, mapping))
+
+
+def _is_bulk_load(news: Snapshot, table: Snapshot) -> bool:
+    only_loads = all(segment.kind_name == EVENT_ROWS.name and not segment.attached for segment in news.segments)
+    return only_loads and news.bytes > MIN_BULK_SHARE * table.bytes
+
+
 def _indexing(snapshot: Snapshot) -> Step:
     return Step(f"index of {snapshot.path}", snapshot.number)
 

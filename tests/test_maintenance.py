@@ -22,7 +22,8 @@ from saltwing.sources.kinds import CELLS
 from saltwing.sources.tables import Table
 from tests.support import plain
 from tests.support.build import START_MS, event_line, instant, week
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import assert_same_rows, rows_of, shuffled_rows
+from tests.support.settings import cluster_like
 
 MAPPING = [*mapped_fields("duration"), DATE_FIELDS[0]]
 
@@ -153,3 +154,37 @@ def test_a_collection_takes_up_loads_and_changes_without_a_rebuild(spark, wareho
     assert_same_rows(live_documents(collection), expected)
     assert_same_rows(collection.versions().groupBy("segment_no").count(), [(0, 3), (1, 3), (2, 1)])
     assert_same_rows(live_documents(update_collection(table.compact(), MAPPING, collection)), expected)
+
+
+def test_indexing_a_large_load_shuffles_only_the_rows_that_have_rivals(spark, warehouse, monkeypatch):
+    table = with_cells(warehouse.table("event"), (key(1), "f", "D", week(9), "9"))
+    load_lines(lines(spark, ("a", 3, 2, "3"), ("a", 1, 3, "1")), EVENT_LINES, table)
+    collection = update_collection(table, MAPPING, warehouse.table("docs"))
+    load_lines(lines(spark, *(("b", 2, offset, "2") for offset in range(2000))), EVENT_LINES, table)
+    stage, shuffled = Table.stage, []
+
+    def counting_stage(target, rows, kind, staging=None, ranged=False):
+        shuffled.append(shuffled_rows(rows if ranged else rows.repartitionByRange(*kind.keys)))
+        return stage(target, rows, kind, staging, ranged)
+
+    monkeypatch.setattr(Table, "stage", counting_stage)
+    update_collection(table, MAPPING, collection)
+    assert_same_rows(live_documents(collection).groupBy("duration").count(), [(2, 1998), (3, 1), (9, 1)])
+    assert len(shuffled) == 1 and shuffled[0] < 100
+
+
+@pytest.mark.parametrize("bulk_share, many_keys", [(0, False), (0, True), (1, False)])
+def test_loads_of_any_size_update_exactly_their_documents(spark, warehouse, monkeypatch, bulk_share, many_keys):
+    monkeypatch.setattr(documents, "MIN_BULK_SHARE", bulk_share)
+    edits = [(key(offset), "f", "D", week(9), "9") for offset in (2, 3)]
+    table = with_cells(warehouse.table("event"), (key(1), "f", "dated", week(0), "2024-03-05"), *edits)
+    load_lines(lines(spark, ("a", 4, 4, "4"), ("a", 4, 5, "4")), EVENT_LINES, table)
+    collection = update_collection(table, MAPPING, warehouse.table("docs"))
+    for number, offsets in ((2, (1, 2, 4, 6)), (1, (1, 6, 7))):
+        load_lines(lines(spark, *(("b", number, offset, str(number)) for offset in offsets)), EVENT_LINES, table)
+    with cluster_like(spark, many_keys):
+        update_collection(table, MAPPING, collection)
+    durations, dates = {1: 2, 2: 9, 3: 9, 4: 4, 5: 4, 6: 2, 7: 1}, {1: "2024-03-05T00:00:00.000Z"}
+    expected = [(plain.upper_hex(key(offset)), duration, dates.get(offset)) for offset, duration in durations.items()]
+    assert_same_rows(live_documents(collection), expected)
+    assert_same_rows(collection.versions().groupBy("segment_no").count(), [(0, 5), (1, 5)])
