@@ -20,7 +20,7 @@ from saltwing.sources.key_sets import KeySet
 from saltwing.sources.kinds import EVENT_ROWS, REJECTED_LINES, Kind
 from saltwing.sources.snapshots import Part, Snapshot
 from saltwing.sources.tables import Table
-from saltwing.sources.workspace import cached
+from saltwing.sources.workspace import cached, cut_lineage
 
 # The best line of each key in each file, where several files of one load had the key.
 RIVAL_LINES = Kind(
@@ -58,24 +58,28 @@ def withdraw_files(table: Table, files: DataFrame) -> KeySet:
     and cannot bring back what a compaction has discarded since.
     """
     faulty, rivals, snapshot = KeySet(files.select("file_path")), rival_lines(table), table.newest().taking(EVENT_ROWS)
-    keys = KeySet(faulty.select(snapshot.only(EVENT_ROWS).versions()).select("row_key"))
+    # One search tells both the keys concerned and the segments that have to be written anew.
+    withdrawn = cut_lineage(faulty.select(snapshot.only(EVENT_ROWS).versions()).select("row_key", "segment_no"))
+    keys = KeySet(withdrawn.select("row_key"))
     # This goes first: the table's own rows are what tells a repeated run that there is still work to do.
     rivals.remove(rivals.newest(), faulty.select, faulty.exclude)
     if keys.count:
         successors = _best_lines(rivals.newest().narrowed_to(keys).versions(), ["row_key"])
         restored = table.stage(_as_rows(keys.select(successors)), EVENT_ROWS, ranged=True)
-        table.remove(snapshot, faulty.select, faulty.exclude, EVENT_ROWS, added=[restored])
+        table.remove(snapshot, lambda _: withdrawn, faulty.exclude, EVENT_ROWS, added=[restored])
     return keys
 
 
 def withdrawal_outcome(before: Snapshot, after: Snapshot, keys: KeySet, shown: Sequence[str]) -> DataFrame:
     """For each key that a table had before a withdrawal: what became of it, and the `shown` fields that it has now.
 
-    Only the rows of the `keys` concerned are compared, and in them the 14 cells that a load can have written.
+    `after` is the table as the withdrawal left it. Only the rows of the `keys` concerned are compared, and in them the
+    14 cells that a load can have written.
     """
-    now = union_all(map(_row_states, after.parts()))
-    earlier = union_all(map(_row_states, before.narrowed_to(keys).parts())).selectExpr("row_key", "versions AS earlier")
-    compared = keys.select(earlier).join(keys.narrow(now), "row_key", "left")
+    # A withdrawal gives no key a new form. So one search serves both states, and puts a key in the same part of each.
+    in_both = before.keys_in_both_forms() if before.is_mixed else None
+    parts = zip(before.narrowed_to(keys).parts(in_both), after.parts(in_both), strict=True)
+    compared = union_all(_states_beside_earlier(now, earlier, keys) for earlier, now in parts)
 
     def count(condition: str) -> Column:
         pairs = f"zip_with(earlier, coalesce(versions, array()), (old, new) -> old IS NOT NULL AND {condition})"
@@ -83,7 +87,7 @@ def withdrawal_outcome(before: Snapshot, after: Snapshot, keys: KeySet, shown: S
 
     counts = {"cells_removed": count("new IS NULL"), "cells_restored": count("old != new")}
     changed = F.col("cells_removed") + F.col("cells_restored") > 0
-    return union_all([compared, keys.exclude(now)]).withColumns(counts).select(
+    return compared.withColumns(counts).select(
         key_hex(),
         F.when(F.col("cells").isNull(), "removed").when(changed, "restored").otherwise("kept").alias("outcome"),
         F.coalesce("cells", F.lit(0)).alias("cells"),
@@ -102,6 +106,16 @@ def _as_rows(winners: DataFrame) -> DataFrame:
     return with_event_fields(winners.repartitionByRange("row_key"))
 
 
+def _states_beside_earlier(now: Part, earlier: Part, keys: KeySet) -> DataFrame:
+    """The `_row_states` of a part, with the `earlier` versions of the `keys`, also of those that it no longer has."""
+    states = _row_states(now)
+    versions = keys.select(_row_states(earlier).selectExpr("row_key", "versions AS earlier"))
+    if now.kind == EVENT_ROWS:
+        return union_all([versions.join(keys.narrow(states), "row_key", "left"), keys.exclude(states)])
+    # Cells are gathered by key anyway, so all of them can meet their earlier versions without a further shuffle.
+    return versions.join(states, "row_key", "full")
+
+
 def _row_states(part: Part) -> DataFrame:
     """Each key with its number of `cells`, their latest time, and the `versions` of its 14 event cells or nulls."""
     if part.kind == EVENT_ROWS:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltwing.plans.registry import all_jobs
 from saltwing.plans.statements import statement
+from saltwing.sources.tables import Table
 
 # Joins without a key, and Python that is called row by row.
 _SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -35,26 +38,45 @@ def rows_per_writing_task(stored: DataFrame) -> list[int]:
 
 def shuffled_rows(frame: DataFrame) -> int:
     """Compute a frame, and count the rows that its shuffles have written."""
-    return _shuffle_total(frame, "shuffleRecordsWritten")
+    return _total(frame, "ShuffleExchangeExec", "shuffleRecordsWritten")
 
 
 def shuffled_bytes(frame: DataFrame) -> int:
     """Compute a frame, and sum the bytes that its shuffles have written, before compression."""
-    return _shuffle_total(frame, "dataSize")
+    return _total(frame, "ShuffleExchangeExec", "dataSize")
 
 
-def _shuffle_total(frame: DataFrame, metric: str) -> int:
-    def written(node) -> int:
+@contextmanager
+def scanned_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """For each frame that a block saves, collects or stages, count the rows that it reads from files."""
+    counts, frame_type = [], type(spark.range(0))
+
+    def counting(action):
+        def count_and_act(*arguments, **options):
+            frame = next(each for each in arguments if isinstance(each, DataFrame))
+            counts.append(_total(frame, "FileSourceScanExec", "numOutputRows"))
+            return action(*arguments, **options)
+
+        return count_and_act
+
+    with pytest.MonkeyPatch.context() as patch:
+        for owner, name in ((frame_type, "checkpoint"), (frame_type, "collect"), (Table, "stage")):
+            patch.setattr(owner, name, counting(getattr(owner, name)))
+        yield counts
+
+
+def _total(frame: DataFrame, operator: str, metric: str) -> int:
+    def counted(node) -> int:
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
-            return written(node.executedPlan())
+            return counted(node.executedPlan())
         if kind.endswith("QueryStageExec"):
-            return written(node.plan())
-        own = node.metrics().apply(metric).value() if kind == "ShuffleExchangeExec" else 0
-        return own + sum(written(node.children().apply(place)) for place in range(node.children().size()))
+            return counted(node.plan())
+        own = node.metrics().apply(metric).value() if kind == operator else 0
+        return own + sum(counted(node.children().apply(place)) for place in range(node.children().size()))
 
     frame.toArrow()
-    return written(frame._jdf.queryExecution().executedPlan())
+    return counted(frame._jdf.queryExecution().executedPlan())
 
 
 def assert_same_rows(actual: DataFrame, expected: Iterable[tuple]) -> None:

@@ -15,14 +15,14 @@ from saltwing.operators.documents import DATE_FIELDS, live_documents, mapped_fie
 from saltwing.operators.lines import EVENT_LINES
 from saltwing.operators.loading import load_lines, quarantine
 from saltwing.operators.routing import load_fleets, unrouted
-from saltwing.operators.withdrawal import load_withdrawably, withdraw_files
+from saltwing.operators.withdrawal import load_withdrawably, withdraw_files, withdrawal_outcome
 from saltwing.plans.loading.jobs import fleet_tables_load
 from saltwing.schema import CELL_SCHEMA, CHANGE_SCHEMA, LINE_SCHEMA
 from saltwing.sources.kinds import CELLS
 from saltwing.sources.tables import Table
 from tests.support import plain
 from tests.support.build import START_MS, event_line, instant, week
-from tests.support.compare import assert_same_rows, rows_of, shuffled_rows
+from tests.support.compare import assert_same_rows, rows_of, scanned_rows, shuffled_rows
 from tests.support.settings import cluster_like
 
 MAPPING = [*mapped_fields("duration"), DATE_FIELDS[0]]
@@ -118,6 +118,43 @@ def test_withdrawing_in_any_order_equals_never_loading(spark, warehouse, monkeyp
     assert_same_rows(table_cells(table), rows_of(table_cells(expected)))
 
 
+def test_a_withdrawal_and_its_outcome_do_not_repeat_their_searches(spark, warehouse):
+    table = with_cells(warehouse.table("event"), *((key(offset), "f", "D", week(0), "0") for offset in range(100)))
+    load = lines(spark, *(("ab"[offset % 2], 1, offset, "1") for offset in range(50, 150)))
+    before = load_withdrawably(load, table).newest()
+    with scanned_rows(spark) as withdrawing:
+        keys = withdraw_files(table, spark.createDataFrame([("a",)], "file_path string"))
+    with scanned_rows(spark) as comparing:
+        outcomes = [row.outcome for row in withdrawal_outcome(before, table.newest(), keys, ["dur"]).collect()]
+    assert [outcomes.count(outcome) for outcome in ("kept", "restored", "removed")] == [100, 25, 25]
+    assert 0 < sum(withdrawing) <= 200
+    assert 0 < sum(comparing) <= 1050
+
+
+@pytest.mark.parametrize("many_keys", [False, True])
+def test_the_outcome_of_a_withdrawal_covers_nulls_and_copies(spark, warehouse, many_keys):
+    stored = [(key(1), 0, "old"), (key(2), 9, None), (key(3), 0, "alone"), (key(4), 9, "edit"), (None, 0, "keyless")]
+    table = with_cells(warehouse.table("event"), *((each, "f", "D", week(at), text) for each, at, text in stored))
+    faulty = [("a", 2, offset, "a") for offset in (1, 2, 4, 5, 6)]
+    load = lines(spark, *faulty, *faulty, ("b", 2, 4, "0"), ("b", 2, 6, "0"), (None, 1, 7, "nameless"))
+    load = load.union(spark.createDataFrame([("a", "F", week(2), None), ("b", "F", week(2), "")], LINE_SCHEMA))
+    expected = [
+        (1, "restored", 1, 13, 1, week(0), "old"),
+        (2, "removed", 0, 13, 0, None, None),
+        (3, "kept", 1, 0, 0, week(0), "alone"),
+        (4, "kept", 14, 0, 0, week(9), "edit"),
+        (5, "removed", 0, 14, 0, None, None),
+        (6, "restored", 14, 0, 1, week(2), "0"),
+        (7, "kept", 14, 0, 0, week(1), "nameless"),
+    ]
+    expected = [(plain.upper_hex(key(offset)), *rest) for offset, *rest in expected]
+    with cluster_like(spark, many_keys):
+        before = load_withdrawably(load, table).newest()
+        keys = withdraw_files(table, spark.createDataFrame([("a",), ("a",), (None,)], "file_path string"))
+        outcome = withdrawal_outcome(before, table.newest(), keys, ["dur"])
+        assert_same_rows(outcome, [*expected, (None, "kept", 1, 0, 0, week(0), "keyless")])
+
+
 @pytest.mark.parametrize("commits_before_stop", range(4))
 def test_an_archiving_that_stops_anywhere_is_finished_by_the_next(spark, warehouse, monkeypatch, commits_before_stop):
     new, malformed = key(1, START_MS + 1), b"\x00\x01?"
