fleet_tables_load: read and parse the lines once for all fleets

Symptom: load_fleets scanned all event lines twice for each table and once more for lines without a table, so with fleets mixed in the files its cost grew with fleets times input.
Evidence: With three fleets and 1.57 million lines, fleet_tables_load read 13,793,586 rows, parsed every event line twice and had 6 Python steps in its plans.
Fix: The lines are judged in one pass and saved by table in a temporary folder, which is removed afterwards; each table's load reads only its own files, one to a task, and adds its own salts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 928 -> 883 s, shuffle 4.22 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 3.08 GB, longest task 10 -> 20 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3785 -> 3574 s, shuffle 26.20 -> 26.20 GB, spill 0.00 -> 0.00 GB, read 39.41 -> 18.46 GB, longest task 19 -> 34 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 917 -> 952 s, shuffle 4.23 -> 4.23 GB, spill 0.00 -> 0.00 GB, read 6.58 -> 3.08 GB, longest task 11 -> 21 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -76,6 +76,14 @@ def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[s
     return unset
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A further session that differs from this one only in some settings. Frames that it reads keep those."""
+    session = spark.newSession()
+    for key, value in {**spark.conf.getAll, **settings}.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """`fill_in_settings` for the length of a block."""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -55,6 +57,17 @@ class Files:
         if not system.rename(self._path(source), located):
             raise OSError(f"could not move {source} to {target}")
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """Make a folder with a new name below `parent`, and remove that folder alone when the block ends."""
+        folder = f"{parent}/temporary-{uuid4().hex}"
+        system, located = self._locate(folder)
+        system.mkdirs(located)
+        try:
+            yield folder
+        finally:
+            system.delete(located, True)
+
     def read_json(self, path: str) -> Any:
         system, located = self._find(path)
         stream = system.open(located)

@@ -10,10 +10,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from saltwing.session import is_local
+from saltwing.session import default_settings, is_local, session_with
+from saltwing.sources.files import Files
 
 log = logging.getLogger(__name__)
 
+# A task writes to this many folders at once before it resorts to sorting its rows. Each open file buffers a row group.
+MAX_OPEN_FILES = 16
+OPEN_FILE_BYTES = 4 << 20
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back on a temporary one."""
@@ -41,6 +46,21 @@ def cut_lineage(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+@contextmanager
+def saved_by(frame: DataFrame, *columns: str) -> Iterator[DataFrame]:
+    """Save a frame for the length of a block, split by some columns so that a filter on them reads nothing else.
+
+    Files are read back one to a task, so no task gets more rows than that filter would have left it of the frame.
+    """
+    spark = frame.sparkSession
+    one_file_per_task = {"spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")}
+    reader = session_with(spark, one_file_per_task).read.schema(frame.schema)
+    with Files(spark).temporary_folder(f"{shared_folder(spark)}/saltwing") as folder:
+        with default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}):
+            frame.write.partitionBy(*columns).option("parquet.block.size", OPEN_FILE_BYTES).parquet(f"{folder}/rows")
+        yield reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False).parquet(f"{folder}/rows")
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame on the executors for several actions. Lost parts are recomputed from its lineage."""

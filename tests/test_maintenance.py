@@ -12,16 +12,19 @@ from saltwing.operators.cells import event_field
 from saltwing.operators.changes import apply_changes
 from saltwing.operators.contents import table_cells, table_rows
 from saltwing.operators.documents import DATE_FIELDS, live_documents, mapped_fields, update_collection
-from saltwing.operators.lines import EVENT_LINES
+from saltwing.operators.lines import EVENT_LINES, SERIES_LINES
 from saltwing.operators.loading import load_lines, quarantine
 from saltwing.operators.routing import load_fleets, unrouted
 from saltwing.operators.withdrawal import load_withdrawably, withdraw_files, withdrawal_outcome
 from saltwing.plans.loading.jobs import fleet_tables_load
 from saltwing.schema import CELL_SCHEMA, CHANGE_SCHEMA, LINE_SCHEMA
+from saltwing.sources.exports import read_export
+from saltwing.sources.files import Files
 from saltwing.sources.kinds import CELLS
 from saltwing.sources.tables import Table
+from saltwing.sources.workspace import shared_folder
 from tests.support import plain
-from tests.support.build import START_MS, event_line, instant, week
+from tests.support.build import START_MS, event_line, instant, series_line, week, write_dataset
 from tests.support.compare import assert_same_rows, rows_of, scanned_rows, shuffled_rows
 from tests.support.settings import cluster_like
 
@@ -94,6 +97,36 @@ def test_lines_without_a_table_and_rejects_are_quarantined_once(spark, warehouse
     assert_same_rows(unrouted(warehouse, EVENT_LINES).read().select("file_path", "reason"), [("b", "no_table")])
 
 
+def test_lines_are_not_read_again_for_each_fleet(spark, warehouse, tmp_path):
+    texts = ["short", *(event_line(offset=offset) for offset in range(50))]
+    given = [("a", fleet, week(1), text) for text in texts for fleet in "FGH"]
+    mixed = read_export(spark, write_dataset(tmp_path, {"event_lines": given}), "event_lines")
+    tables = [warehouse.table(f"{fleet}:event").create() for fleet in "FGH"]
+    with scanned_rows(spark) as loading:
+        load_fleets(mixed, EVENT_LINES, warehouse)
+    assert [table.read().count() for table in tables] == [50, 50, 50]
+    assert sum(loading) == len(given)
+
+
+@pytest.mark.parametrize("line_format, text", [(EVENT_LINES, event_line()), (SERIES_LINES, series_line([0], [1.0]))])
+def test_routing_copes_with_nulls_copies_and_odd_fleet_names(spark, warehouse, line_format, text):
+    nameless, odd, idle = (warehouse.table(f"{fleet}:{line_format.name}").create() for fleet in ("", "a/b", "idle"))
+    given = [("", text), ("a/b", text), ("a/b", None), ("a/b", ""), (None, text), ("other", text), ("other", None)]
+    twice = spark.createDataFrame([("a", fleet, week(1), line) for fleet, line in given * 2], LINE_SCHEMA).coalesce(1)
+    load_fleets(twice, line_format, warehouse)
+    assert [table.read().count() for table in (nameless, odd, idle)] == [1, 1, 0]
+    shown = ["line", "reason", "payload", "copies"]
+    assert_same_rows(quarantine(odd).read().select(shown), [(None, "bad_optime", None, 2), ("", "short_line", None, 2)])
+    homeless = unrouted(warehouse, line_format).read().select(shown)
+    assert_same_rows(homeless, [(text, "no_table", None, 2), (None, "no_table", None, 2)])
+
+
+def test_a_failed_routing_leaves_no_copy_of_the_lines(spark, warehouse, monkeypatch):
+    with fail_at_commit(monkeypatch, 0):
+        load_fleets(lines(spark, ("a", 1, 1, "1")), EVENT_LINES, warehouse)
+    assert not [name for name in Files(spark).names(f"{shared_folder(spark)}/saltwing") if name.startswith("temporary")]
+
+
 @pytest.mark.parametrize("turns", [["ab"], *permutations("ab")])
 def test_withdrawing_in_any_order_equals_never_loading(spark, warehouse, monkeypatch, turns):
     first = [("a", 3, 1, "a"), ("b", 2, 1, "b"), ("c", 2, 1, "0"), ("a", 3, 2, "a"), ("b", 2, 3, "b"), ("c", 2, 4, "c")]

@@ -16,6 +16,7 @@ from saltwing.plans.registry import all_jobs
 from saltwing.sources import key_sets
 from saltwing.sources.exports import read_export
 from saltwing.sources.key_sets import KeySet, broadcast_if_small
+from saltwing.sources.workspace import saved_by
 from tests.support.build import week, write_dataset
 from tests.support.compare import plan_of
 
@@ -102,6 +103,16 @@ def test_bytes_rather_than_rows_decide_a_broadcast(spark, monkeypatch, text_leng
     assert ("BroadcastHashJoin" in plan_of(spark.range(99).join(broadcast_if_small(side), "id"))) == is_broadcast
 
 
+def test_saving_a_frame_by_a_column_keeps_its_tasks_and_settings(spark):
+    fresh = spark.newSession()
+    fresh.conf.set(session.SHUFFLE_PARTITIONS, "77")
+    before = fresh.conf.getAll
+    with saved_by(fresh.range(90, numPartitions=9).withColumn("rest", F.col("id") % 2), "rest") as saved:
+        assert saved.where("rest = 1").rdd.glom().map(len).collect() == [5] * 9
+        assert saved.sparkSession.conf.get(session.SHUFFLE_PARTITIONS) == "77"
+        assert fresh.conf.getAll == before
+
+
 def test_tuning_follows_the_size_of_the_input_and_respects_chosen_settings(spark, tmp_path, monkeypatch):
     fresh = spark.newSession()
     fresh.conf.set("spark.sql.autoBroadcastJoinThreshold", "77")
